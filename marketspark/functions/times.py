@@ -59,6 +59,11 @@ def start_of_minute(number: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + minutes(number)
 
 
+def minute_instant(name: str) -> Column:
+    """The minute of a timestamp as Spark's zoned type, which watermarks and zone rules ask for."""
+    return F.timestamp_seconds(epoch_minute(name) * 60)
+
+
 def date_of_minute(number: Column) -> Column:
     """The date of a numbered minute."""
     return F.date_from_unix_date(F.floor(number / MINUTES_PER_DAY).cast("int"))
@@ -74,8 +79,8 @@ class TradingSession:
 
     def local_minute(self, name: str) -> Column:
         """The numbered minute that the market's clock shows at a UTC timestamp."""
-        instant = F.timestamp_seconds(epoch_minute(name) * 60)
-        return F.floor(F.unix_seconds(F.from_utc_timestamp(instant, self.zone)) / 60)
+        # convert_timezone would say this directly, but it looks both zones up for every row.
+        return F.floor(F.unix_seconds(F.from_utc_timestamp(minute_instant(name), self.zone)) / 60)
 
     def is_open(self, local_minute: Column) -> Column:
         """Whether the market trades in a minute given by `local_minute`."""

@@ -19,6 +19,10 @@ AVERAGE_DAYS = 5
 PRICE_FEATURES = (*(f"return_{days}" for days in RETURN_DAYS), "ma_gap", "volatility")
 SENTIMENT_FEATURES = ("sentiment", *PRICE_FEATURES)
 
+# A sequence holds these values for each of a stock's last few samples.
+STEP_FEATURES = ("return_1", "sentiment")
+SEQUENCE_DAYS = 8
+
 
 def positive_closes(daily: DataFrame) -> DataFrame:
     """The closes that a return can be taken of."""
@@ -64,6 +68,24 @@ def with_news_sentiment(samples: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
+def with_sequences(samples: DataFrame) -> DataFrame:
+    """Add `sequence`: the STEP_FEATURES of the last SEQUENCE_DAYS samples, oldest first.
+
+    Zeros stand in for the days before a stock's first sample.
+    """
+    values = [
+        F.lag(name, age, 0.0).over(stock_history())
+        for age in reversed(range(SEQUENCE_DAYS))
+        for name in STEP_FEATURES
+    ]
+    return samples.withColumn("sequence", F.array(*values))
+
+
+def all_features(daily: DataFrame, news: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:
+    """Samples that suit every model. Spark leaves out the steps that a model does not read."""
+    return with_sequences(with_news_sentiment(price_samples(daily, split_date), news))
+
+
 def in_split(samples: DataFrame, *splits: str) -> DataFrame:
     """The samples of some of the splits 'train', 'test' and 'score'."""
     return samples.where(F.col("split").isin(*splits))

@@ -7,10 +7,11 @@ from pyspark.sql import SparkSession
 
 from marketspark.models.forecasting import ReturnModel
 from marketspark.models.linear import LinearModel
+from marketspark.models.recurrent import RecurrentModel
 from marketspark.models.trees import TreeModel
 from marketspark.sources.files import VersionLog
 
-_KINDS = {kind.__name__: kind for kind in (LinearModel, TreeModel)}
+_KINDS = {kind.__name__: kind for kind in (LinearModel, TreeModel, RecurrentModel)}
 
 
 def save_model(

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.models import features, linear, trees
+from marketspark.models import features, linear, recurrent, trees
 from marketspark.models.forecasting import ReturnModel
 from marketspark.models.registry import save_model
 from marketspark.plans import training
@@ -79,6 +79,13 @@ def sentiment_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out_forecasts(samples, fit, "sentiment")
 
 
+def sequence_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out weeks' closes as forecast by a recurrent network over returns and news tone."""
+    data = MarketData(spark, data_dir)
+    samples = features.all_features(data[FACT_DAILY_PRICES], data[FACT_NEWS])
+    return _held_out_forecasts(samples, recurrent.fit_recurrent)
+
+
 def per_stock_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each stock's return on its previous one. Returns the coefficients and next closes."""
     store = MarketData(spark, data_dir).warehouse_copy()

@@ -17,7 +17,7 @@ from marketspark.queries.ticks import (
 from marketspark.sources.feeds import MINUTE_BARS, RAW_NEWS, TICK_MESSAGES, TICKS
 from marketspark.sources.online import BARS, LATEST_PRICES
 from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES
-from marketspark.streaming import alerts, daily, feed, ingest, prices
+from marketspark.streaming import alerts, closed_bars, daily, feed, ingest, prices
 
 
 def tick_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,20 @@ SELECT * EXCLUDE (window_end, event_date) FROM ({BARS_OF_USED_TICKS_SQL})
 """
 
 
+def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that a ten-minute watermark has closed. Each is written once and never changes."""
+    store = MarketData(spark, data_dir).stream_through(TICK_MESSAGES, closed_bars.keep_closed_bars)
+    return store.read(closed_bars.CLOSED_BARS)
+
+
+STREAM_CLOSED_BARS_SQL = f"""
+WITH used AS ({ACCEPTED_MESSAGES_SQL} AND event_time <= received_at + INTERVAL 1 MINUTE)
+SELECT symbol, event_date, * EXCLUDE (symbol, event_date, tick_count)
+FROM ({BARS_OF_USED_TICKS_SQL})
+QUALIFY window_end <= max(window_start) OVER () - INTERVAL 10 MINUTE
+"""
+
+
 def stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed that clients follow: at most one update per symbol every two seconds."""
     store = MarketData(spark, data_dir).stream_through(TICK_MESSAGES, feed.keep_live_feed)

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_PARALLEL_ACTIONS = 8
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -77,7 +78,7 @@ def in_parallel[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> l
     """Run independent Spark actions side by side, within the caller's job group and tags."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

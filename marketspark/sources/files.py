@@ -1,6 +1,7 @@
 """Small files beside the tables, on whichever file system Spark is set up to reach."""
 
 import json
+import re
 import threading
 import uuid
 from typing import Any
@@ -29,9 +30,14 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The locations that match a glob pattern, sorted."""
-    file_system, path = _locate(spark, pattern)
+def literal(location: str) -> str:
+    """The glob pattern that matches `location` alone."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The locations in `folder` that match a glob pattern, sorted."""
+    file_system, path = _locate(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
@@ -40,10 +46,11 @@ class VersionLog:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._file_system, self._folder = _locate(spark, folder)
+        _, self._any_version = _locate(spark, f"{literal(folder)}/*.json")
 
     def newest(self) -> tuple[int, dict | None]:
         """The highest version and its document; (0, None) for an empty log."""
-        versions = self._file_system.globStatus(self._folder.suffix("/*.json"))
+        versions = self._file_system.globStatus(self._any_version)
         if not versions:
             return 0, None
         path = versions[-1].getPath()

@@ -170,7 +170,7 @@ class TableStore:
             for contents in self._tables.values()
             for folder in chain(*contents.pieces.values())
         }
-        return [f for f in files.matching(self.spark, f"{self.root}/*/write=*") if f not in used]
+        return [f for f in files.matching(self.spark, self.root, "*/write=*") if f not in used]
 
     def _contents(self, table: Table) -> _Contents:
         return self._tables.get(table.name, _Contents())
@@ -181,7 +181,8 @@ class TableStore:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(table.columns)
         reader = reader.option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).to(table.schema)
+        locations = (files.literal(f"{self.root}/{folder}") for folder in folders)
+        return reader.parquet(*locations).to(table.schema)
 
     def _write(self, table: Table, rows: DataFrame) -> Pieces:
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
@@ -189,7 +190,7 @@ class TableStore:
         if not table.partition_by:
             return {_UNPARTITIONED: [folder]}
         prefix = f"{folder}/{table.partition_by[0]}="
-        found = files.matching(self.spark, f"{self.root}/{prefix}*")
+        found = files.matching(self.spark, self.root, f"{prefix}*")
         return {value: [prefix + value] for value in (f.rpartition("=")[2] for f in found)}
 
     def _newest_version(self) -> tuple[int, dict[str, _Contents], dict[str, int]]:

@@ -1,0 +1,55 @@
+"""Bars for readers that cannot take corrections: each is emitted once, when its minute is over.
+
+This is the one job that trades completeness for finality. Open minutes wait in Spark's state
+store, which a watermark keeps small, and a tick that arrives behind the watermark is not counted.
+The ingest job's bar table counts every tick.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from marketspark.functions.times import minute_instant, minutes, start_of_minute
+from marketspark.operators.messages import TICK_FIELDS, accepted, parse_messages
+from marketspark.sources.feeds import MINUTE_BARS
+from marketspark.streaming.target import StreamTarget
+
+WATERMARK_DELAY = "10 minutes"
+
+# A sender whose clock is further ahead than this would close everyone's minutes too early.
+CLOCK_TOLERANCE_MINUTES = 1
+
+CLOSED_BARS = replace(MINUTE_BARS, name="closed_bars", partition_by=("event_date",))
+
+
+def closed_bars(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """The stream of minute bars that ended at least `delay` before the newest minute seen."""
+    is_plausible = F.col("event_time") <= F.col("received_at") + minutes(CLOCK_TOLERANCE_MINUTES)
+    window_start = start_of_minute(F.floor(F.unix_seconds("window.start") / 60))
+    return (
+        accepted(parse_messages(messages))
+        .where(is_plausible)
+        .select("seq", *TICK_FIELDS, minute_instant("event_time").alias("minute"))
+        .withWatermark("minute", delay)
+        .dropDuplicates(["seq", "minute"])
+        .groupBy("symbol", F.window("minute", "1 minute"))
+        .agg(
+            F.min_by("event_date", "seq").alias("event_date"),
+            F.min_by("price", "seq").alias("open_price"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.max_by("price", "seq").alias("close_price"),
+            F.try_sum("volume").alias("volume"),
+        )
+        .withColumns({"window_start": window_start, "window_end": window_start + minutes(1)})
+        .select(*MINUTE_BARS.schema.names)
+    )
+
+
+def keep_closed_bars(
+    messages: DataFrame, target: StreamTarget, delay: str = WATERMARK_DELAY
+) -> StreamingQuery:
+    """Append `closed_bars` to their table."""
+    return target.keep(CLOSED_BARS, closed_bars(messages, delay), lambda batch: batch)

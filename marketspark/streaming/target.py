@@ -11,7 +11,7 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.session import cached
 from marketspark.sources.store import Append, Change, TableStore
@@ -61,12 +61,9 @@ class StreamTarget:
             with cached(prepare(batch, store)) if prepare else nullcontext(batch) as rows:
                 store.publish(*changes(rows), batch=(stream_id, batch_id))
 
-        return self.writer(stream).foreachBatch(publish).start()
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer for `stream` with this target's checkpoint and pace."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", self.progress).trigger(**pace)
+        writer = stream.writeStream.option("checkpointLocation", self.progress).trigger(**pace)
+        return writer.foreachBatch(publish).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:
