@@ -1,6 +1,7 @@
 """The command line: `python -m marketspark <job> ...`, one subcommand per job."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -11,6 +12,8 @@ from marketspark.functions.symbols import parse_names, parse_symbols
 from marketspark.functions.text import MARKET_LEXICON, Lexicon
 from marketspark.models.features import SPLIT_DATE
 from marketspark.operators.forecasts import FORECAST_CLOSES
+from marketspark.operators.news import enriched_articles
+from marketspark.operators.rankings import BOARDS
 from marketspark.plans import (
     backfill,
     chains,
@@ -23,6 +26,7 @@ from marketspark.plans import (
     upkeep,
 )
 from marketspark.queries.catalog import all_queries
+from marketspark.serving import MarketViews
 from marketspark.session import build_session
 from marketspark.sources import feeds, online, warehouse
 from marketspark.sources.readers import read_files, stream_files, stream_tick_topic
@@ -35,6 +39,7 @@ type Arguments = argparse.Namespace
 type Command = Callable[[SparkSession, Arguments], object]
 
 KAFKA_PREFIX = "kafka://"
+SHOWN_ROWS = 500
 
 # Each streaming job with the feed that it reads and the warehouse tables that it looks up.
 STREAMS = {
@@ -72,6 +77,7 @@ def _dates(setting: str) -> list[date]:
 OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": STREAMS},
+    "view": {"choices": [name for name in vars(MarketViews) if not name.startswith("_")]},
     "question": {"nargs": "+"},
     "--data": {"required": True, "help": "a folder of <table>.parquet"},
     "--store": {"required": True, "help": "the table store to work on"},
@@ -81,6 +87,8 @@ OPTIONS = {
     "--progress": {"required": True, "help": "the stream's checkpoint folder"},
     "--every": {"help": "keep running, with this much time between batches, such as '2 seconds'"},
     "--warehouse": {"help": "the store to look stocks and closes up in, by default --store"},
+    "--online": {"help": "the store of ticks, bars and latest prices, by default --store"},
+    "--enrich": {"action": "store_true", "help": "clean the text and tag the symbols it names"},
     "--model": {"required": True, "help": "where models are saved"},
     "--dates": {"type": _dates, "help": "comma-separated days to work on, by default all"},
     "--since": {"type": date.fromisoformat, "help": "the first day to work on"},
@@ -91,7 +99,12 @@ OPTIONS = {
     "--positive": {"type": parse_names, "default": MARKET_LEXICON.positive},
     "--negative": {"type": parse_names, "default": MARKET_LEXICON.negative},
     "--closes": {"type": int, "default": FORECAST_CLOSES},
-    "--length": {"type": int, "help": "how many stocks to rank"},
+    "--length": {"type": int, "help": "how many rows to list"},
+    "--symbol": {},
+    "--day": {"type": date.fromisoformat},
+    "--text": {"help": "what to search for"},
+    "--sector": {},
+    "--by": {"choices": BOARDS},
 }
 
 COMMANDS: dict[str, tuple[Command, list[str]]] = {}
@@ -122,6 +135,20 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
+@command("view --store --online --symbol --day --text --sector --by --length")
+def show(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Look something up in the stores."""
+    views = MarketViews(TableStore(spark, args.store), TableStore(spark, args.online or args.store))
+    view = getattr(views, args.view)
+    given = {}
+    for name, parameter in inspect.signature(view).parameters.items():
+        if (value := getattr(args, name)) is not None:
+            given[name] = value
+        elif parameter.default is parameter.empty:
+            raise SystemExit(f"{args.view} needs --{name}")
+    return view(**given)
+
+
 @command("job --source --format --store --progress --every --warehouse")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job, resuming where it last stopped."""
@@ -179,10 +206,13 @@ def load_prices(spark: SparkSession, args: Arguments) -> price_load.PriceLoad:
     return price_load.load_prices(store, bars, args.dates, args.symbols, args.run_time)
 
 
-@command("--store --source --format --dates")
+@command("--store --source --format --dates --enrich --warehouse")
 def store_news(spark: SparkSession, args: Arguments) -> str:
     """Upsert crawled articles into the online store."""
     store, crawl = TableStore(spark, args.store), _source(spark, args, feeds.RAW_NEWS)
+    if args.enrich:
+        stocks = TableStore(spark, args.warehouse or args.store).read(warehouse.DIM_STOCK)
+        crawl = enriched_articles(crawl, stocks)
     return f"stored {news_load.store_articles(store, crawl, args.dates)} articles"
 
 
@@ -250,6 +280,15 @@ def ask(spark: SparkSession, args: Arguments) -> DataFrame:
     return entries.select("user_question", "status", "answer")
 
 
+@command("--store")
+def tidy(spark: SparkSession, args: Arguments) -> str:
+    """Compact the tick and bar tables, and list the folders that the store no longer uses."""
+    store = TableStore(spark, args.store)
+    for table in (online.RAW_TICKS, online.BARS):
+        store.compact(table)
+    return "\n".join(store.unused_folders())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands. It leaves the chosen one in the arguments' `run`."""
     parser = argparse.ArgumentParser(prog="marketspark", description="Market-data jobs on Spark.")
@@ -269,6 +308,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("marketspark").setLevel(logging.INFO)
     outcome = args.run(spark or build_session(), args)
     if isinstance(outcome, DataFrame):
-        outcome.show(40, truncate=False)
+        outcome.show(SHOWN_ROWS, truncate=False)
     elif outcome is not None:
         print(outcome)

@@ -94,14 +94,18 @@ def session_gaps(
     bars: DataFrame, session: TradingSession = HOME_SESSION, min_minutes: int = MIN_GAP_MINUTES
 ) -> DataFrame:
     """The stretches of at least `min_minutes` between two of a symbol's bars in one session."""
-    local_minute = F.col("local_minute")
-    in_session = bars.select(
-        "symbol", "window_start", session.local_minute("window_start").alias("local_minute")
-    ).where(session.is_open(local_minute))
-    day = Window.partitionBy("symbol", date_of_minute(local_minute)).orderBy("window_start")
-    return in_session.select(
-        "symbol",
-        (F.lag("window_start").over(day) + minutes(1)).alias("gap_start"),
-        F.col("window_start").alias("gap_end"),
-        (local_minute - F.lag(local_minute).over(day) - 1).cast("int").alias("missing_minutes"),
-    ).where(F.col("missing_minutes") >= min_minutes)
+    minute, previous = F.col("local_minute"), F.col("previous_minute")
+    day = Window.partitionBy("symbol", date_of_minute(minute)).orderBy("window_start")
+    missing = (minute - previous - 1).cast("int")
+    # A session is one unbroken stretch of the day, so a gap lies in it if both its ends do.
+    return (
+        bars.withColumn("local_minute", session.local_minute("window_start"))
+        .withColumn("previous_minute", F.lag(minute).over(day))
+        .where((missing >= min_minutes) & session.is_open(previous) & session.is_open(minute))
+        .select(
+            "symbol",
+            (F.col("window_start") - minutes(missing)).alias("gap_start"),
+            F.col("window_start").alias("gap_end"),
+            missing.alias("missing_minutes"),
+        )
+    )

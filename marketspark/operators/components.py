@@ -1,53 +1,73 @@
-"""Connected components by repeated contraction, with joins and aggregates only."""
+"""Connected components by repeated contraction."""
 
+import sys
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.session import checkpointed
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each `node` of the undirected edges (a, b) a `component`: one node that stands for it.
-
-    In every pass each node merges into whichever of itself and its neighbours has the lowest
-    hash, and the edges are redrawn between the merged nodes. A fresh hash removes a constant
-    share of the nodes each time, so passes grow with the logarithm of the largest component even
-    for a long chain, and each has less to do than the last (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). Nodes whose only edge is a loop are left
-    out.
+    """Give each `node` of the undirected bigint edges (a, b) a node that names its `component`.
+
+    In every pass, each task works out what its own slice of the edges connects. A node then
+    merges into the lowest-ranked node that any task found it connected to, and the edges are
+    redrawn between the merged nodes. Slices are cut by size, so a hub's edges are spread out.
+
+    Ranks are hashes drawn anew for each pass. Even if no slice showed a node more than its
+    neighbours, that would remove a constant share of the nodes each time, so passes grow at most
+    with the logarithm of the largest component (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). A node whose only edge is a loop is left out.
     """
-    remaining = checkpointed(_both_ways(edges))
-    merges = []
+    remaining, merges = _proper(edges), []
     for pass_no in count():
         if remaining.isEmpty():
             break
-        merge = _lowest_neighbours(remaining, pass_no)
-        merges.append(merge)
-        redrawn = (
-            remaining.where(F.col("a") < F.col("b"))
-            .join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
+        ranks = (F.xxhash64(end, F.lit(pass_no)).alias(f"rank_{end}") for end in ("a", "b"))
+        merge = checkpointed(
+            remaining.hint("rebalance")
+            .select("a", "b", *ranks)
+            .mapInArrow(_merges_within_slice, "node bigint, target bigint, rank bigint")
+            .groupBy("node")
+            .agg(F.min_by("target", "rank").alias("target"))
         )
-        remaining = checkpointed(_both_ways(redrawn.select("new_a", "new_b").toDF("a", "b")))
+        merges.append(merge)
+        redrawn = remaining.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
+        remaining = _proper(redrawn.select("new_a", "new_b").toDF("a", "b"))
 
-    labels = remaining.toDF("node", "component")
+    labels = merges.pop() if merges else remaining
     for merge in reversed(merges):
         labels = merge.join(labels.toDF("target", "component"), "target", "left").select(
-            "node", F.coalesce("component", "target").alias("component")
+            "node", F.coalesce("component", "target")
         )
-    return labels
+    return labels.toDF("node", "component")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    mirrored = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.inline(F.array(F.struct("a", "b"), mirrored))).distinct()
+def _proper(edges: DataFrame) -> DataFrame:
+    """Each edge once, without loops, and with its lineage cut."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return checkpointed(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
-    own, other = (F.xxhash64(end, F.lit(pass_no)) for end in ("a", "b"))
-    lower_end = F.when(other < own, F.col("b")).otherwise(F.col("a"))
-    target = F.min_by(lower_end, F.least(own, other))
-    return edges.groupBy("a").agg(target).toDF("node", "target")
+def _merges_within_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a slice of edges, the lowest-ranked node that the slice connects it to."""
+    if not (edges := list(batches)):
+        return
+    a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(edges).columns)
+    ranks, first, ends = np.unique(np.r_[rank_a, rank_b], return_index=True, return_inverse=True)
+    nodes, ends, root = np.r_[a, b][first], ends.reshape(2, -1), np.arange(len(ranks))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    yield pa.record_batch({"node": nodes, "target": nodes[root], "rank": ranks[root]})

@@ -59,18 +59,21 @@ def backtest(daily: DataFrame, lengths: Sequence[int] = BACKTEST_CLOSES) -> Data
         forecast = F.signum(mean) * F.floor(F.abs(mean) + 0.5)
         return (forecast - F.col("close")) / UNITS_PER_PRICE
 
-    errors = {str(length): error(length) for length in lengths}
+    def measures(length: int) -> Column:
+        errors = F.col(f"error_{length}")
+        return F.struct(
+            F.lit(length).alias("window_days"),
+            F.count(errors).alias("forecasts"),
+            *_error_measures(errors, F.col("close") / UNITS_PER_PRICE),
+        )
+
     return (
         with_close_units(daily)
-        .withColumns(errors)
-        .unpivot(["stock_id", "close"], list(errors), "window_days", "error")
-        .where(F.isnotnull("error"))
-        .groupBy("stock_id", "window_days")
-        .agg(
-            F.count("*").alias("forecasts"),
-            *_error_measures(F.col("error"), F.col("close") / UNITS_PER_PRICE),
-        )
-        .withColumn("window_days", F.col("window_days").cast("int"))
+        .withColumns({f"error_{length}": error(length) for length in lengths})
+        .groupBy("stock_id")
+        .agg(F.array(*map(measures, lengths)).alias("by_length"))
+        .select("stock_id", F.inline("by_length"))
+        .where(F.col("forecasts") > 0)
     )
 
 

@@ -44,42 +44,59 @@ def daily_indicators(daily: DataFrame, days: int = INDICATOR_DAYS) -> DataFrame:
 
 
 def macd(daily: DataFrame) -> DataFrame:
-    """Fast and slow exponential averages of each stock's closes, their gap and its own average."""
-    fast, slow = f"ema_{MACD_FAST}", f"ema_{MACD_SLOW}"
-    steps = (
-        daily.where(F.isnotnull("close_price"))
-        .select("stock_id", "date_id", F.col("close_price").cast("double").alias("close"))
-        .withColumn("step", F.row_number().over(stock_history()))
-        .withColumn("block", F.floor(F.col("step") / BLOCK_STEPS))
+    """Fast and slow exponential averages of each stock's closes, their gap and its own average.
+
+    Each average starts at the first close. It trails the close by a decayed sum of the moves.
+    """
+    close, step = F.col("close"), F.row_number().over(stock_history())
+    moves = with_close_units(daily).withColumns(
+        {
+            "move": or_zero(close - F.lag(close).over(stock_history())) / UNITS_PER_PRICE,
+            "step": step,
+            "block": F.ceil(step / BLOCK_STEPS),
+        }
     )
-    averages = {fast: _ema("close", MACD_FAST), slow: _ema("close", MACD_SLOW)}
-    averaged = with_decayed_sums(steps, ["stock_id"], "block", "step", averages)
-    gaps = averaged.withColumn("macd", F.col(fast) - F.col(slow))
-    signal = {"macd_signal": _ema("macd", MACD_SIGNAL)}
-    return with_decayed_sums(gaps, ["stock_id"], "block", "step", signal).select(
-        "stock_id", "date_id", fast, slow, "macd", "macd_signal"
+    decays = {f"trail_{n}": 1 - 2 / (n + 1) for n in (MACD_FAST, MACD_SLOW, MACD_SIGNAL)}
+    trails = {name: Decaying(F.col("move") * decay, decay) for name, decay in decays.items()}
+    fast, slow, signal = map(F.col, trails)
+
+    def smoothed_again(trail: Column, length: int) -> Column:
+        # By partial fractions, the exponential average of an exponential average is a fixed blend
+        # of the two plain averages. The signal line thus needs no second pass.
+        return signal + (trail - signal) * ((length - 1) / (length - MACD_SIGNAL))
+
+    blocks = moves.withColumn("block_end", F.col("block") * BLOCK_STEPS)
+    return with_decayed_sums(blocks, ["stock_id"], trails).select(
+        "stock_id",
+        "date_id",
+        (close / UNITS_PER_PRICE - fast).alias(f"ema_{MACD_FAST}"),
+        (close / UNITS_PER_PRICE - slow).alias(f"ema_{MACD_SLOW}"),
+        (slow - fast).alias("macd"),
+        (smoothed_again(slow, MACD_SLOW) - smoothed_again(fast, MACD_FAST)).alias("macd_signal"),
     )
 
 
-def _ema(name: str, length: int) -> Decaying:
-    """An exponential average that starts at the series' first value."""
-    weight = 2 / (length + 1)
-    return Decaying(F.when(F.col("step") == 1, 1.0).otherwise(weight) * F.col(name), 1 - weight)
-
-
 def relative_strength(bars: DataFrame, length: int = RSI_BARS) -> DataFrame:
     """Wilder's smoothed relative strength index along each symbol's bars, across days."""
+
+    def above_zero(value: Column) -> Column:
+        return F.greatest(value, F.lit(0))
+
     # The first `length` moves share step 0, where their terms add up to the plain mean that the
     # smoothing starts from.
-    moves = _bar_moves(bars).withColumn("step", F.greatest(F.col("moves") - length, F.lit(0)))
-    decay = 1 - 1 / length
+    moves = _bar_moves(bars).withColumns(
+        {
+            "step": above_zero(F.col("moves") - length),
+            "block_end": above_zero(F.col("moves_by_midnight") - length),
+        }
+    )
     averages = {
-        "gain": Decaying(F.greatest(F.col("move"), F.lit(0.0)) / length, decay),
-        "loss": Decaying(F.greatest(-F.col("move"), F.lit(0.0)) / length, decay),
+        "gain": Decaying(above_zero(F.col("move")) / length, 1 - 1 / length),
+        "loss": Decaying(above_zero(-F.col("move")) / length, 1 - 1 / length),
     }
     gain_share = F.try_divide("gain", F.col("gain") + F.col("loss"))
     return (
-        with_decayed_sums(moves, ["symbol"], "day", "step", averages)
+        with_decayed_sums(moves.withColumnRenamed("day", "block"), ["symbol"], averages)
         .where(F.col("moves") >= length)
         .select("symbol", "window_start", (F.coalesce(gain_share, F.lit(0.5)) * 100).alias("rsi"))
     )
@@ -93,27 +110,28 @@ def _bar_moves(bars: DataFrame) -> DataFrame:
     closes = (
         bars.where(finite("close_price").isNotNull())
         .withColumn("day", F.col("window_start").cast("date"))
+        # The joins below imply this filter. Stated here, it lets them all share one shuffle.
+        .where(F.isnotnull("symbol") & F.isnotnull("day"))
         .repartition("symbol", "day")
         .groupBy("symbol", "day", "window_start")
         .agg(F.max_by("close_price", "event_date").alias("close"))
     )
     days = Window.partitionBy("symbol").orderBy("day")
-    openings = (
+    summaries = (
         closes.groupBy("symbol", "day")
         .agg(F.count("*").alias("bars"), F.max_by("close", "window_start").alias("last_close"))
-        .select(
-            "symbol",
-            "day",
-            (F.sum("bars").over(days) - F.col("bars")).alias("earlier_bars"),
-            F.lag("last_close").over(days).alias("earlier_close"),
+        .withColumns(
+            {
+                "moves_by_midnight": F.sum("bars").over(days) - 1,
+                "earlier_close": F.lag("last_close").over(days),
+            }
         )
     )
     in_day = Window.partitionBy("symbol", "day").orderBy("window_start")
     previous_close = F.coalesce(F.lag("close").over(in_day), "earlier_close")
-    return closes.join(openings, ["symbol", "day"]).select(
-        "symbol",
-        "day",
-        "window_start",
-        or_zero(F.col("close") - previous_close).alias("move"),
-        (F.col("earlier_bars") + F.row_number().over(in_day) - 1).alias("moves"),
+    return closes.join(summaries, ["symbol", "day"]).withColumns(
+        {
+            "move": or_zero(F.col("close") - previous_close),
+            "moves": F.col("moves_by_midnight") - F.col("bars") + F.row_number().over(in_day),
+        }
     )

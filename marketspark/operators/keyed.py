@@ -17,11 +17,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str = "seq") -> Da
 
 
 def _pick_per_key(
-    rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[str, str], Column]
+    rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[Column, str], Column]
 ) -> DataFrame:
-    # Column by column, unused columns are pruned and numeric rows keep the hash aggregate.
-    picked = [pick(name, order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picked).select(*rows.columns)
+    values = F.struct(*(name for name in rows.columns if name not in key))
+    picked = rows.groupBy(*key).agg(pick(values, order).alias("picked"))
+    return picked.select(*key, "picked.*").select(*rows.columns)
 
 
 def top_per_key(

@@ -12,8 +12,8 @@ from marketspark.functions.times import minutes
 TICK_FIELDS = ("symbol", "event_time", "event_date", "price", "volume", "source")
 UNKNOWN_SOURCE = "unknown"
 
-_ENVELOPE = """items array<struct<symbol string, event_time string, price string, volume string,
-    source string, seal string>>, damage string"""
+# Every field is read as text, so that a value of the wrong type fails its own rule only.
+_SENT = "symbol string, event_time string, price string, volume string, source string, damage string"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 
 _NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
@@ -25,14 +25,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the TICK_FIELDS read from `payload`, and `reason`, which is null for a usable tick."""
     sent = F.col("sent")
     typed = (
-        messages.withColumn("envelope", _envelope())
-        .withColumn("sent", _sent_object(F.col("envelope")))
+        messages.withColumn("sent", F.from_json("payload", _SENT, _JSON_OPTIONS))
         .withColumn("zone", _zone_suffix(sent["event_time"]))
         .withColumn("sender_time", _sender_time(sent["event_time"], F.col("zone")))
         .withColumns({"price": _number(sent["price"]), "volume": _volume(sent["volume"])})
     )
     reason = (
-        F.when(sent.isNull(), "bad_json")
+        F.when(sent.isNull() | sent["damage"].isNotNull() | ~_ends_with_its_object(), "bad_json")
         .when(sent["symbol"].isNull() | (F.trim(sent["symbol"]) == ""), "bad_symbol")
         .when(F.isnull("sender_time"), "bad_time")
         .when(finite("price").isNull(), "bad_price")
@@ -85,24 +84,16 @@ def distinct_messages(parsed: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("deliveries"))
 
 
-def _seal() -> Column:
-    return F.xxhash64("payload").cast("string")
+def _ends_with_its_object() -> Column:
+    """Whether nothing follows the payload's leading object, which `from_json` does not check.
 
-
-def _envelope() -> Column:
-    """The payload parsed as the first item of a list that ends with a seal.
-
-    On its own, `from_json` stops after the first value and overlooks whatever follows. The seal
-    turns up as the second item only if the payload is exactly one complete value.
+    That is plain when the first closing brace is the last character. Any other payload is put in
+    a list before a seal of its own hash, which comes out second only if nothing is in between.
     """
-    text = F.concat(F.lit('{"items":['), "payload", F.lit(',{"seal":"'), _seal(), F.lit('"}]}'))
-    return F.from_json(text, _ENVELOPE, _JSON_OPTIONS)
-
-
-def _sent_object(envelope: Column) -> Column:
-    items = envelope["items"]
-    intact = envelope["damage"].isNull() & (F.get(items, 1)["seal"] == _seal())
-    return F.when(intact, F.get(items, 0))
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    second = F.get(F.from_json(sealed, "array<struct<seal string>>", _JSON_OPTIONS), 1)
+    return (F.instr("payload", "}") == F.length("payload")) | second["seal"].eqNullSafe(seal)
 
 
 def _zone_suffix(text: Column) -> Column:

@@ -20,7 +20,7 @@ from marketspark.functions.times import period_start
 from marketspark.operators.keyed import best_per_key, last_per_key, top_per_key
 from marketspark.operators.merge import absent
 
-ARTICLE_KEY = ("source", "crawl_date", "published_at", "url")
+ARTICLE_KEY = ("published_at", "source", "crawl_date", "url")
 NEWEST_PER_OUTLET = 500
 
 
@@ -52,8 +52,11 @@ def newest_articles(articles: DataFrame, count: int = NEWEST_PER_OUTLET) -> Data
 
 def cleaned_articles(articles: DataFrame) -> DataFrame:
     """Each article's title and content without markup, entities and stray white space."""
-    texts = articles.select("seq", "title", "content").distinct()
-    return texts.withColumns({name: clean_text(name) for name in ("title", "content")})
+    return _with_clean_text(articles.select("seq", "title", "content").distinct())
+
+
+def _with_clean_text(articles: DataFrame) -> DataFrame:
+    return articles.withColumns({name: clean_text(name) for name in ("title", "content")})
 
 
 def with_sentiment(articles: DataFrame, lexicon: Lexicon = MARKET_LEXICON) -> DataFrame:
@@ -118,6 +121,17 @@ def mentioned_symbols(articles: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def enriched_articles(articles: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Each article cleaned, and tagged with the listed symbols that only its text names."""
+    cleaned = _with_clean_text(articles.dropDuplicates(["seq"]))
+    symbols = F.concat(F.coalesce("symbols", F.array()), "untagged_symbols")
+    return (
+        cleaned.join(mentioned_symbols(cleaned, stocks), "seq")
+        .withColumn("symbols", symbols)
+        .select(*articles.columns)
+    )
+
+
 def _symbol_shaped_word(stocks: DataFrame) -> Column:
     """A pattern for whole words made only of characters that listed symbols use.
 

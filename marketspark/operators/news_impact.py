@@ -11,6 +11,7 @@ from marketspark.functions.prices import or_zero, percent_change
 from marketspark.functions.times import minutes, period_start
 from marketspark.operators.news import per_tagged_symbol
 from marketspark.operators.ticks import traded
+from marketspark.session import broadcast_if_small, checkpointed
 
 REACTION_MINUTES = 30
 
@@ -57,7 +58,7 @@ def price_reactions(
     articles: DataFrame, ticks: DataFrame, stocks: DataFrame, span_minutes: int = REACTION_MINUTES
 ) -> DataFrame:
     """Per dated article and tagged stock, the trading in the `span_minutes` after publication."""
-    mentions = (
+    mentions = checkpointed(
         per_tagged_symbol(articles.where(F.isnotnull("published_at")))
         .select("seq", "symbol", "published_at")
         .distinct()
@@ -88,12 +89,13 @@ def trading_so_far(questions: DataFrame, ticks: DataFrame) -> DataFrame:
     """Add to each (symbol, event_time) the last `price`, `tick_count` and `volume` up to then.
 
     Whole minutes before a question come from one total per minute, so a symbol's timeline is
-    bounded by the clock however many ticks it has. Only the ticks of a question's own minute
-    are placed one by one, and each such minute is a separate group.
+    bounded by the clock, however many ticks and questions it has. Only within a question's own
+    minute are instants told apart, and each such minute is a separate group.
     """
-    minute = period_start("event_time", "1 minute").alias("minute")
-    asked = questions.select("symbol", minute, "event_time", F.struct("*").alias("question"))
-    trades = ticks.select("symbol", minute, "event_time", "seq", "price", "volume")
+    minute = period_start("event_time", "1 minute")
+    asked, trades = questions.withColumn("minute", minute), ticks.withColumn("minute", minute)
+    minute_key, instant_key = ["symbol", "minute"], ["symbol", "minute", "event_time"]
+    asked_minutes = asked.groupBy(*minute_key).agg(F.max("event_time").alias("last_asked"))
 
     def totals(order: Column) -> list[Column]:
         return [
@@ -102,29 +104,33 @@ def trading_so_far(questions: DataFrame, ticks: DataFrame) -> DataFrame:
             F.sum("volume").alias("volume"),
         ]
 
-    by_instant = (
-        trades.join(asked.select("symbol", "minute").distinct(), ["symbol", "minute"], "left_semi")
-        .groupBy("symbol", "minute", "event_time")
-        .agg(*totals(F.col("seq")))
+    before = _answers(
+        asked_minutes.select(*minute_key),
+        trades.groupBy(*minute_key).agg(*totals(F.struct("event_time", "seq"))),
+        Window.partitionBy("symbol").orderBy("minute", F.isnotnull("tick_count")),
     )
-    is_question = F.isnotnull("question")
-    in_minute = Window.partitionBy("symbol", "minute").orderBy("event_time", is_question)
-    asked = _answer(asked, by_instant, in_minute, "in_minute")
-
-    by_minute = trades.groupBy("symbol", "minute").agg(*totals(F.struct("event_time", "seq")))
-    before_minute = Window.partitionBy("symbol").orderBy("minute", ~is_question)
-    asked = _answer(asked, by_minute, before_minute, "before")
-
-    return asked.select(
-        "question.*",
-        F.coalesce("in_minute.price", "before.price").alias("price"),
-        (F.col("before.tick_count") + F.col("in_minute.tick_count")).alias("tick_count"),
-        (F.col("before.volume") + F.col("in_minute.volume")).alias("volume"),
+    in_minute = _answers(
+        asked.select(*instant_key).distinct(),
+        trades.join(broadcast_if_small(asked_minutes), minute_key)
+        .where(F.col("event_time") <= F.col("last_asked"))
+        .groupBy(*instant_key)
+        .agg(*totals(F.col("seq"))),
+        Window.partitionBy(*minute_key).orderBy("event_time", F.isnull("tick_count")),
+    )
+    return (
+        asked.join(before.toDF(*minute_key, "before"), minute_key)
+        .join(in_minute.toDF(*instant_key, "in_minute"), instant_key)
+        .select(
+            *questions.columns,
+            F.coalesce("in_minute.price", "before.price").alias("price"),
+            (F.col("before.tick_count") + F.col("in_minute.tick_count")).alias("tick_count"),
+            (F.col("before.volume") + F.col("in_minute.volume")).alias("volume"),
+        )
     )
 
 
-def _answer(asked: DataFrame, totals: DataFrame, timeline: WindowSpec, name: str) -> DataFrame:
-    """Add to each question the struct `name`: the `totals` that precede it on the timeline."""
+def _answers(points: DataFrame, totals: DataFrame, timeline: WindowSpec) -> DataFrame:
+    """`points` with one more column: a struct of the `totals` before each on the timeline."""
     so_far = _up_to_row(timeline)
     running = F.struct(
         F.last("price", ignorenulls=True).over(so_far).alias("price"),
@@ -132,9 +138,10 @@ def _answer(asked: DataFrame, totals: DataFrame, timeline: WindowSpec, name: str
         or_zero(F.sum("volume").over(so_far)).alias("volume"),
     )
     return (
-        asked.unionByName(totals, allowMissingColumns=True)
-        .select(*asked.columns, running.alias(name))
-        .where(F.isnotnull("question"))
+        points.unionByName(totals, allowMissingColumns=True)
+        .withColumn("running", running)
+        .where(F.isnull("tick_count"))
+        .select(*points.columns, "running")
     )
 
 

@@ -1,14 +1,17 @@
 """Rankings and roll-ups of the daily price fact."""
 
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.prices import PRICE_COLUMNS, day_change_percent, total
+from marketspark.functions.prices import PRICE_COLUMNS, day_change_percent, percent_change, total
 from marketspark.functions.times import date_of_key
 from marketspark.operators import limits
 from marketspark.operators.keyed import top, top_per_key
+from marketspark.session import broadcast_if_small
 
 type Board = Literal["gainers", "losers", "volume"]
 
@@ -41,17 +44,43 @@ def day_ranking(
 
 
 def rankings_by_day(daily: DataFrame, stocks: DataFrame, length: int | None = None) -> DataFrame:
-    """All boards for every date of the fact, from one scan."""
+    """All boards for every date of the fact."""
+    count = limits.RANKING.clamp(length)
     entries = [F.struct(F.lit(b).alias("board"), _standing(b).alias("standing")) for b in BOARDS]
     rows = (
-        daily.join(stocks, "stock_id")
+        _contenders(daily.join(stocks, "stock_id"), count)
         .select("date_id", "symbol", day_change_percent().alias("change_percent"), "volume")
         .select("*", F.inline(F.array(*entries)))
     )
     order = [F.asc_nulls_last("standing"), "symbol"]
-    leaders = top_per_key(rows, ["date_id", "board"], order, limits.RANKING.clamp(length))
     price_date = date_of_key(F.col("date_id")).alias("price_date")
-    return leaders.select(price_date, "board", "position", "symbol", "change_percent", "volume")
+    return top_per_key(rows, ["date_id", "board"], order, count).select(
+        price_date, "board", "position", "symbol", "change_percent", "volume"
+    )
+
+
+def _contenders(daily: DataFrame, count: int) -> DataFrame:
+    """The rows that can be among their day's first `count` on some board, found without a sort.
+
+    Stocks are split into heats. If the winners of `count` heats are clearly ahead of a row, it
+    cannot be a leader. Doubles suffice for that, with a margin wider than any rounding.
+    """
+    change = percent_change(F.col("open_price").cast("double"), F.col("close_price").cast("double"))
+    values = {"change_percent": change, "volume": F.col("volume").cast("double")}
+    rough = {board: values[name] * sign for board, (name, sign) in BOARDS.items()}
+    to_beat = (
+        daily.groupBy("date_id", F.pmod(F.hash("stock_id"), F.lit(4 * count)))
+        .agg(*(F.min(standing).alias(board) for board, standing in rough.items()))
+        .groupBy("date_id")
+        .agg(*(F.get(F.sort_array(F.collect_list(b)), count - 1).alias(f"{b}_mark") for b in BOARDS))
+    )
+
+    def may_lead(board: Board) -> Column:
+        mark = F.col(f"{board}_mark")
+        return mark.isNull() | (rough[board] <= mark + 0.001 + F.abs(mark) * 1e-9)
+
+    # Three numbers per calendar day: about a megabyte for a century.
+    return daily.join(F.broadcast(to_beat), "date_id").where(reduce(or_, map(may_lead, BOARDS)))
 
 
 def _standing(board: Board) -> Column:
@@ -101,7 +130,7 @@ def sector_performance(daily: DataFrame, stock_profiles: DataFrame) -> DataFrame
     sector = F.when(F.col("sector") != "", F.col("sector")).otherwise(UNKNOWN_SECTOR)
     change = F.col("change")
     return (
-        daily.join(stock_profiles, "stock_id", "left")
+        daily.join(broadcast_if_small(stock_profiles.select("stock_id", "sector")), "stock_id", "left")
         .select(sector.alias("sector"), "date_id", day_change_percent().alias("change"), "volume")
         .groupBy("sector", "date_id")
         .agg(

@@ -1,9 +1,8 @@
-"""Exponential smoothing over whole histories, with window functions.
+"""Exponential smoothing over whole histories, with aggregates and window functions.
 
 The recurrence y[t] = decay * y[t - 1] + x[t] looks sequential, but it is a weighted sum:
 y[t] = sum of x[s] * decay ** (t - s). So a history is cut into blocks, each block sums its own
-rows, and the earlier blocks enter through one carried number. No task holds more than a block of
-a history's rows, and nothing is truncated.
+rows, and all earlier blocks enter through one carried number. Nothing is truncated.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The steps within one block lie at most this far apart: the minutes of a day.
+# The longest block: the minutes of a day.
 BLOCK_STEPS = 1440
 
 # Weights within a block fall to decay ** BLOCK_STEPS, which doubles must hold with room to spare.
@@ -26,57 +25,39 @@ class Decaying(NamedTuple):
     decay: float
 
 
-def with_decayed_sums(
-    rows: DataFrame, key: Sequence[str], block: str, step: str, sums: Mapping[str, Decaying]
-) -> DataFrame:
+def with_decayed_sums(rows: DataFrame, key: Sequence[str], sums: Mapping[str, Decaying]) -> DataFrame:
     """Add, per name in `sums`, the decayed sum of its term over the key's rows up to this step.
 
-    `step` is a whole-number position in the key's history; rows that share one are added up.
-    `block` cuts the history into ordered stretches of at most BLOCK_STEPS steps.
+    `rows` place themselves in their key's history with three columns:
+        step: a whole-number position. Rows that share one are added up.
+        block: what orders the stretches of at most BLOCK_STEPS steps that the history is cut into.
+        block_end: the step at which the row's block ends.
     """
     if any(not MIN_DECAY <= decay < 1 for _, decay in sums.values()):
         raise ValueError(f"a decay must be at least {MIN_DECAY} and below 1")
 
-    in_block = Window.partitionBy(*key, block).orderBy(step)
-    steps_left = BLOCK_STEPS - (F.col(step) - F.min(step).over(in_block))
-    weights = {name: F.pow(decay, "steps_left") for name, (_, decay) in sums.items()}
-    local = rows.withColumn("steps_left", steps_left).withColumns(
-        {
-            name: F.sum(term * weights[name]).over(in_block) / weights[name]
-            for name, (term, _) in sums.items()
-        }
-    )
+    # Within a block, everything is valued as of the block's end, where plain addition works.
+    steps_left = F.col("block_end") - F.col("step")
+    weights = {name: F.pow(decay, steps_left) for name, (_, decay) in sums.items()}
+    at_end = {name: F.sum(term * weights[name]) for name, (term, _) in sums.items()}
 
-    carried = _carried_into_blocks(local, key, block, step, sums)
-    since = F.col(step) - F.col("carried.last_step")
-    whole = {
-        name: F.col(name) + F.coalesce(F.col("carried")[name] * F.pow(decay, since), F.lit(0.0))
-        for name, (_, decay) in sums.items()
-    }
-    return local.join(carried, [*key, block]).withColumns(whole).drop("steps_left", "carried")
+    def carried(name: str) -> Column:
+        def add(so_far: Column, block: Column) -> Column:
+            age = F.col("block_end") - block["block_end"]
+            return so_far + block[name] * F.pow(sums[name].decay, age)
 
+        return F.aggregate("earlier_blocks", F.lit(0.0), add).alias(name)
 
-def _carried_into_blocks(
-    local: DataFrame, key: Sequence[str], block: str, step: str, sums: Mapping[str, Decaying]
-) -> DataFrame:
-    """Per block, the struct `carried`: the whole sums at the last step before it."""
-    ends = local.groupBy(*key, block).agg(
-        F.max(step).alias("last_step"), *(F.max_by(name, step).alias(name) for name in sums)
+    before = Window.partitionBy(*key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carries = (
+        rows.groupBy(*key, "block", "block_end")
+        .agg(*(total.alias(name) for name, total in at_end.items()))
+        .withColumn("earlier_blocks", F.collect_list(F.struct("block_end", *sums)).over(before))
+        .select(*key, "block", F.struct(*map(carried, sums)).alias("carried"))
     )
-    before = Window.partitionBy(*key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.select(
-        *key,
-        block,
-        F.collect_list(F.struct("last_step", *sums)).over(before).alias("earlier"),
-        F.max("last_step").over(before).alias("previous_step"),
-    )
-
-    def whole_sum(name: str) -> Column:
-        def add(so_far: Column, end: Column) -> Column:
-            age = F.col("previous_step") - end["last_step"]
-            return so_far + end[name] * F.pow(sums[name].decay, age)
-
-        return F.aggregate("earlier", F.lit(0.0), add).alias(name)
-
-    carried = F.struct(F.col("previous_step").alias("last_step"), *map(whole_sum, sums))
-    return ends.select(*key, block, carried.alias("carried"))
+    in_block = Window.partitionBy(*key, "block").orderBy("step")
+    whole = {
+        name: (F.col("carried")[name] + total.over(in_block)) / weights[name]
+        for name, total in at_end.items()
+    }
+    return rows.join(carries, [*key, "block"]).withColumns(whole).drop("carried")

@@ -4,7 +4,7 @@ Arrival order, `seq`, decides which tick is the latest. A late tick with an old
 therefore does replace a newer price, as it would on a live screen.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.prices import finite, total
@@ -13,7 +13,8 @@ from marketspark.operators.keyed import last_per_key, top_per_key
 
 HISTORY_LENGTH = 40
 
-RAW_TICK_KEY = ("symbol", "event_date", "event_time")
+# Spark sorts by a key in this order, and sorts fastest with the most telling column first.
+RAW_TICK_KEY = ("event_time", "symbol", "event_date")
 
 
 def with_finite_price(ticks: DataFrame) -> DataFrame:
@@ -39,36 +40,35 @@ def raw_ticks(ticks: DataFrame) -> DataFrame:
     return last_per_key(keyed, RAW_TICK_KEY)
 
 
+def of_last_arrival(*names: str) -> list[Column]:
+    """Aggregates that take these columns from a group's row with the highest seq."""
+    return [F.max_by(name, "seq").alias(name) for name in names]
+
+
 def latest_quotes(ticks: DataFrame) -> DataFrame:
     """The price and volume of each symbol's last arrival."""
-    latest = last_per_key(ticks.select("symbol", "seq", "price", "volume"), ["symbol"])
-    return with_finite_price(latest).drop("seq")
+    return with_finite_price(ticks.groupBy("symbol").agg(*of_last_arrival("price", "volume")))
 
 
 def latest_ticks(ticks: DataFrame) -> DataFrame:
     """Each symbol's last arrival, with its event time and feed."""
     # Picking a text column makes Spark sort its input. As a key, the feed's name lets the large
     # first step hash instead, and leaves a handful of rows per symbol to sort.
-    columns = ticks.select("symbol", "seq", "price", "volume", "event_time", "source")
-    per_feed = last_per_key(columns, ["symbol", "source"])
-    return with_finite_price(last_per_key(per_feed, ["symbol"]))
+    numbers = of_last_arrival("seq", "price", "volume", "event_time")
+    per_feed = ticks.groupBy("symbol", "source").agg(*numbers)
+    return with_finite_price(per_feed.groupBy("symbol").agg(*numbers, *of_last_arrival("source")))
 
 
 def latest_against_newest(ticks: DataFrame) -> DataFrame:
     """Each symbol's last arrival beside its newest tick by event time, which may be another."""
-    newest_times = ticks.groupBy("symbol").agg(F.max("event_time").alias("event_time"))
-    newest = (
-        ticks.join(newest_times, ["symbol", "event_time"], "left_semi")
+    return (
+        with_finite_price(ticks)
         .groupBy("symbol")
         .agg(
+            *of_last_arrival("price", "volume", "event_time", "source"),
             F.max("event_time").alias("newest_event_time"),
-            F.max_by(finite("price"), "seq").alias("newest_price"),
+            F.max_by("price", F.struct("event_time", "seq")).alias("newest_price"),
         )
-    )
-    return (
-        latest_ticks(ticks)
-        .drop("seq")
-        .join(newest, "symbol")
         .withColumn("is_stale", F.col("event_time") < F.col("newest_event_time"))
     )
 
@@ -102,14 +102,17 @@ def session_shares(ticks: DataFrame, session: TradingSession = HOME_SESSION) ->
 
 def daily_turnover(ticks: DataFrame) -> DataFrame:
     """Per symbol and sender date, the turnover and volume-weighted average price of its trades."""
+    turnover, volume = F.sum(F.col("price") * F.col("volume")), F.sum("volume")
+    # Rounding could otherwise leave the average of equal prices a hair beside them.
+    vwap = F.greatest(F.min("price"), F.least(F.max("price"), turnover / volume))
     return (
         traded(ticks)
         .where(F.col("volume") > 0)
         .groupBy("symbol", "event_date")
         .agg(
             F.count("*").alias("tick_count"),
-            F.sum("volume").alias("volume"),
-            F.sum(F.col("price") * F.col("volume")).alias("turnover"),
+            volume.alias("volume"),
+            turnover.alias("turnover"),
+            vwap.alias("vwap"),
         )
-        .withColumn("vwap", F.col("turnover") / F.col("volume"))
     )

@@ -1,7 +1,6 @@
 """Chains of jobs. Every step can be repeated, so a stopped chain is simply run again."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from marketspark.plans.backfill import overwriting_bars
 from marketspark.plans.prediction import run_predictions
 from marketspark.plans.price_load import load_prices
 from marketspark.plans.upkeep import check_warehouse
-from marketspark.session import cached, in_parallel
+from marketspark.session import cached
 from marketspark.sources.online import BARS, REJECTED_MESSAGES
 from marketspark.sources.store import Append, TableStore, partitions_of
 from marketspark.sources.warehouse import DIM_COMPANY, DIM_STOCK, FACT_DAILY_PRICES
@@ -25,14 +24,11 @@ def end_of_day(store: TableStore, bars: DataFrame, run_time: datetime | None = N
     """Load `bars` into the daily fact, report on its quality, and forecast from the new closes.
 
     A failed load raises before any forecast is written. Quality findings are reported but hold
-    nothing back, so the check runs beside the forecasts, which are returned.
+    nothing back. Returns the forecasts.
     """
     load_prices(store, bars, run_time=run_time, with_intraday=False)
-    check = partial(check_warehouse, TableStore(store.spark, store.root), [FACT_DAILY_PRICES.name])
-    forecast = partial(run_predictions, store, run_time=run_time)
-    _, forecasts = in_parallel(store.spark, [check, forecast])
-    store.refresh()
-    return forecasts
+    check_warehouse(store, [FACT_DAILY_PRICES.name])
+    return run_predictions(store, run_time=run_time)
 
 
 def messages_to_movers(

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass, field
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def load_prices(
     Args:
         dates: the sender dates to load, by default all.
         symbols: the symbols to load, by default all.
-        run_time: the `created_at` of new daily rows; by default the end of the last loaded day.
+        run_time: the `created_at` of new daily rows, by default the present.
         with_intraday: whether to keep the intraday fact too.
     """
     bars = bars.where(among("event_date", dates) & among_symbols(symbols))
@@ -61,8 +61,6 @@ def load_prices(
         F.count_if(is_listed).alias("daily_rows"),
         F.count_distinct(F.when(~is_listed, F.col("symbol"))).alias("skipped_symbols"),
     ).first()
-    if run_time is None and found.days:
-        run_time = datetime.combine(max(found.days) + timedelta(days=1), time())
 
     date_ids = [date_key_value(day) for day in found.days]
     new_rows = listed(candles).withColumn("created_at", stamp(run_time))

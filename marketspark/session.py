@@ -9,11 +9,13 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
+MAX_BROADCAST_BYTES = 64 * 1024**2
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,6 +65,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a derived lookup table, and have it broadcast if its measured size allows.
+
+    Spark can only guess the size of a join's or an aggregate's result, and would start to shuffle
+    the large side before it knew better. Beyond the limit, the join is an ordinary shuffle join,
+    whose hot keys adaptive execution splits.
+    """
+    rows = checkpointed(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in executor storage for a block that reads them several times."""

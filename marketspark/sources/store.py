@@ -12,9 +12,10 @@ and as no folder is ever overwritten, a query that has begun is not disturbed by
 
 import uuid
 from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from itertools import chain
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from marketspark.sources.table import Table
 type Pieces = dict[str, list[str]]
 
 _UNPARTITIONED = ""
+_NEW, _FOLDED = "write=new-", "write=folded-"
 
 
 class ConcurrentChange(RuntimeError):
@@ -62,16 +64,24 @@ class _Contents:
     imported: str | None = None
     replaced_imports: list[str] = field(default_factory=list)
 
-    def after(self, change: Change, written: Pieces) -> "_Contents":
+    def adding(self, written: Pieces) -> Self:
+        grown = {value: self.pieces.get(value, []) + new for value, new in written.items()}
+        return replace(self, pieces=self.pieces | grown)
+
+    def without(self, folders: Iterable[str]) -> Self:
+        gone = set(folders)
+        left = {value: [f for f in own if f not in gone] for value, own in self.pieces.items()}
+        return replace(self, pieces={value: own for value, own in left.items() if own})
+
+    def after(self, change: Change, written: Pieces) -> Self:
         if isinstance(change, Append):
-            grown = {value: self.pieces.get(value, []) + new for value, new in written.items()}
-            return _Contents(self.pieces | grown, self.imported, self.replaced_imports)
+            return self.adding(written)
         if not change.table.partition_by:
-            return _Contents(written)
+            return replace(self, pieces=written, imported=None)
         values = {*written, *map(str, change.partitions)}
-        kept = {value: folders for value, folders in self.pieces.items() if value not in values}
+        kept = {value: own for value, own in self.pieces.items() if value not in values}
         replaced_imports = sorted(values.union(self.replaced_imports)) if self.imported else []
-        return _Contents(kept | written, self.imported, replaced_imports)
+        return replace(self, pieces=kept | written, replaced_imports=replaced_imports)
 
 
 class TableStore:
@@ -150,18 +160,12 @@ class TableStore:
         )
         self._last_written = {change.table.name: new for change, new in outcomes}
         for change in changes:
-            self.compact(change.table, change.table.max_pieces)
+            self._fold(change.table, _crowded(self._contents(change.table).pieces, change.table))
 
-    def compact(self, table: Table, max_pieces: int = 1) -> None:
-        """Rewrite each partition made of more than `max_pieces` appends. No result changes."""
-        contents = self._contents(table)
-        calm = {value: f for value, f in contents.pieces.items() if len(f) <= max_pieces}
-        crowded = [f for value in contents.pieces.keys() - calm for f in contents.pieces[value]]
-        if crowded:
-            rows = self._scan(table, crowded)
-            written = self._write(table, table.combine(rows) if table.combine else rows)
-            compacted = _Contents(calm | written, contents.imported, contents.replaced_imports)
-            self._commit({table.name: compacted})
+    def compact(self, table: Table) -> None:
+        """Rewrite as one each partition that several writes make up. No result changes."""
+        pieces = self._contents(table).pieces
+        self._fold(table, [f for folders in pieces.values() if len(folders) > 1 for f in folders])
 
     def unused_folders(self) -> list[str]:
         """The writes that no table uses any more or yet, for a retention policy to act on."""
@@ -184,8 +188,14 @@ class TableStore:
         locations = (files.literal(f"{self.root}/{folder}") for folder in folders)
         return reader.parquet(*locations).to(table.schema)
 
-    def _write(self, table: Table, rows: DataFrame) -> Pieces:
-        folder = f"{table.name}/write=w{uuid.uuid4().hex}"
+    def _fold(self, table: Table, folders: list[str]) -> None:
+        if folders:
+            rows = self._scan(table, folders)
+            written = self._write(table, table.combine(rows) if table.combine else rows, _FOLDED)
+            self._commit({table.name: self._contents(table).without(folders).adding(written)})
+
+    def _write(self, table: Table, rows: DataFrame, kind: str = _NEW) -> Pieces:
+        folder = f"{table.name}/{kind}{uuid.uuid4().hex}"
         rows.to(table.schema).write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         if not table.partition_by:
             return {_UNPARTITIONED: [folder]}
@@ -215,6 +225,19 @@ class TableStore:
         self._batches |= progress
 
 
+def _crowded(pieces: Pieces, table: Table) -> list[str]:
+    """The folders to fold so that no partition has more than the table allows.
+
+    While new writes are the majority, only they are folded, so a growing day is seldom rewritten.
+    """
+    crowded = []
+    for folders in pieces.values():
+        if len(folders) > table.max_pieces:
+            new = [folder for folder in folders if _NEW in folder]
+            crowded += new if 2 * len(new) > len(folders) else folders
+    return crowded
+
+
 def _in_partitions(table: Table, values: Iterable[str]) -> Column:
     column = table.schema[table.partition_by[0]]
     value_type = column.dataType.simpleString()

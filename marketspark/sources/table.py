@@ -19,7 +19,7 @@ class Table:
             replace; it is a date or a date key, so the calendar bounds their number.
         combine: for tables that are upserted by appending, the associative way to merge rows
             that share a key. Such rows must share their first partition value too.
-        max_pieces: how many appends a partition collects before it is rewritten as one.
+        max_pieces: how many writes a partition may consist of before some are folded into one.
     """
 
     name: str
@@ -27,7 +27,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
-    max_pieces: int = 24
+    max_pieces: int = 32
 
     @cached_property
     def schema(self) -> StructType:

@@ -11,7 +11,7 @@ from marketspark.functions.text import MARKET_LEXICON, Lexicon
 from marketspark.operators.keyed import first_per_key
 from marketspark.operators.news import per_tagged_symbol, with_sentiment
 from marketspark.operators.ticks import priced
-from marketspark.session import checkpointed
+from marketspark.session import broadcast_if_small
 from marketspark.sources.table import Table
 from marketspark.streaming.target import StreamTarget
 
@@ -47,7 +47,7 @@ def watch_price_limits(
     Limits are set around each stock's newest close above 0 as of the job's start, so restart
     the job after the day's price load.
     """
-    ref_prices = checkpointed(
+    ref_prices = broadcast_if_small(
         daily.where(F.col("close_price") > 0)
         .groupBy("stock_id")
         .agg(F.max_by("close_price", "date_id").alias("ref_price"))
@@ -56,21 +56,19 @@ def watch_price_limits(
     )
     price, ref_price = F.col("price"), F.col("ref_price").cast("double")
     is_above, is_below = price > ref_price * CEILING_FACTOR, price < ref_price * FLOOR_FACTOR
-    breaches = (
-        priced(ticks)
-        .join(ref_prices, "symbol")
-        .where(is_above | is_below)
-        .select(
-            "symbol",
-            "event_date",
-            F.when(is_above, "ceiling").otherwise("floor").alias("side"),
-            "ref_price",
-            F.lit(1).alias("breach_count"),
-            F.col("seq").alias("first_seq"),
-            price.alias("extreme_price"),
-        )
-    )
-    return target.keep(PRICE_LIMIT_ALERTS, breaches, _merge_breaches)
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        breaches = batch.join(ref_prices, "symbol").where(is_above | is_below)
+        as_alert = {
+            "side": F.when(is_above, "ceiling").otherwise("floor"),
+            "breach_count": F.lit(1),
+            "first_seq": F.col("seq"),
+            "extreme_price": price,
+        }
+        return _merge_breaches(breaches.withColumns(as_alert))
+
+    usable = priced(ticks).select("symbol", "event_date", "seq", "price")
+    return target.keep(PRICE_LIMIT_ALERTS, usable, alerts)
 
 
 _STORY_KEY = ("symbol", "url")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.operators.messages import accepted
+from marketspark.operators.ticks import of_last_arrival
 from marketspark.sources.store import Append
 from marketspark.sources.table import Table
 from marketspark.streaming.deliveries import consume_messages
@@ -14,9 +15,8 @@ PUSH_INTERVAL = "2 seconds"
 
 
 def _merge_updates(parts: DataFrame) -> DataFrame:
-    latest = ("seq", "price", "volume", "event_time", "source")
     return parts.groupBy("symbol", "push_time").agg(
-        *(F.max_by(name, "seq").alias(name) for name in latest),
+        *of_last_arrival("seq", "price", "volume", "event_time", "source"),
         F.sum("tick_count").alias("tick_count"),
         F.col("push_time").cast("date").alias("push_date"),
     )

@@ -19,6 +19,9 @@ from marketspark.sources.table import Table
 
 type Step = Callable[[DataFrame], DataFrame]
 
+# The id that Spark keeps in a query's checkpoint, within which batch numbers are unique.
+_QUERY_ID = "sql.streaming.queryId"
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -55,8 +58,10 @@ class StreamTarget:
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             store = TableStore(spark, self.output)
-            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            stream_id = spark.sparkContext.getLocalProperty(_QUERY_ID) or self.progress
             if store.has_batch(stream_id, batch_id):
+                # Stateful operators upstream move on only when their batch is computed.
+                batch.write.format("noop").mode("append").save()
                 return
             with cached(prepare(batch, store)) if prepare else nullcontext(batch) as rows:
                 store.publish(*changes(rows), batch=(stream_id, batch_id))

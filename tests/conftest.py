@@ -36,6 +36,14 @@ def awkward_market(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps Spark from gathering a test's few rows into one task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

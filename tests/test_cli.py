@@ -20,19 +20,24 @@ def test_query_writes_its_result(spark, awkward_market, tmp_path):
     assert_same_rows(spark.read.parquet(output), run_sql(awkward_market, TOP_GAINERS_SQL))
 
 
-def test_a_first_day_from_empty_stores(spark, awkward_market, tmp_path):
+def test_a_first_day_from_empty_stores(spark, awkward_market, tmp_path, capsys):
     feeds, online, dw = awkward_market, tmp_path / "online", tmp_path / "warehouse"
     for line in [
         f"seed --store {dw} --source {feeds}/raw_company_info.parquet",
         f"""stream ingest --store {online} --source {feeds}/tick_messages.parquet
             --progress {tmp_path}/progress""",
         f"load-prices --store {dw} --source {online} --format store --dates 2025-03-07,2025-03-08",
-        f"store-news --store {online} --source {feeds}/raw_news.parquet",
+        f"store-news --store {online} --source {feeds}/raw_news.parquet --enrich --warehouse {dw}",
         f"load-news --store {dw} --source {online} --format store --outlets wire",
         f"predict --store {dw}",
+        f"tidy --store {online}",
+        f"show quote --store {dw} --online {online} --symbol unheard",
     ]:
         main(line.split(), spark)
 
+    assert "UNHEARD" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="needs --day"):
+        main(f"show intraday --store {online} --symbol aaa".split(), spark)
     warehouse = TableStore(spark, str(dw))
     targets = warehouse.read(FACT_PREDICTIONS).selectExpr("string(target_date)").distinct()
     assert values(targets) == [("2025-03-09",)]

@@ -49,6 +49,7 @@ def test_stories_about_the_whole_market_are_counted_not_paired(spark):
     assert left_out == ("S29999", "S29999", 1, 0)
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = set(range(300)), set(range(1000, 1100))
     edges = [*((n, n + 1) for n in range(299)), *((n, 1000) for n in star), (5000, 5000)]

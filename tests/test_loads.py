@@ -68,7 +68,8 @@ def test_price_load(warehouse, data):
 
 
 def test_price_load_of_some_dates_and_symbols(warehouse, data):
-    load = load_prices(warehouse, data[feeds.MINUTE_BARS], [date(2025, 3, 7)], [" ccc", "nope"])
+    days, run_time = [date(2025, 3, 7)], datetime.fromisoformat("2025-03-08T07:00+07:00")
+    load = load_prices(warehouse, data[feeds.MINUTE_BARS], days, [" ccc", "nope"], run_time)
     changed = values(load.daily.where("action != 'kept'"), "stock_id date_id created_at")
     assert changed == [(STOCK_IDS["CCC"], 20250307, datetime(2025, 3, 8))]
     assert load.skipped_symbols == 1

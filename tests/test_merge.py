@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from marketspark.operators.merge import absent, upsert, with_new_ids
@@ -30,14 +31,11 @@ def test_new_ids_are_unique_and_independent_of_partitioning(spark):
     assert dict(values(with_new_ids(rows.repartition(3), ["key"], stored))) == ids
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_running_counts_continue_across_ranges(spark):
     rows = spark.range(1, 1001).repartition(5)
     conditions = {"all": F.lit(True), "thirds": F.col("id") % 3 == 0}
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        counted, totals = with_running_counts(rows, ["id"], conditions)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    counted, totals = with_running_counts(rows, ["id"], conditions)
     assert totals == {"all": 1000, "thirds": 333}
     assert values(counted) == [(number, number, number // 3) for number in range(1, 1001)]
 

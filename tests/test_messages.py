@@ -1,5 +1,6 @@
 """Parsing tick messages. All payloads, the damaged ones too, are made up for these tests."""
 
+import re
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
@@ -40,6 +41,7 @@ def test_only_one_complete_object_is_json(spark):
         f"{good} x",
         f"{good},{good}",
         f"{good}]}} x",
+        f"{good}] x",
         good + ',{"seal":"0"}]}',
         good.replace('"', "'"),
     ]
@@ -104,10 +106,11 @@ def test_defaults_and_order_of_reasons(spark):
     assert (empty.reason, twice_bad.reason) == ("bad_symbol", "bad_price")
 
 
-def test_each_payload_is_parsed_once(spark, awkward_market, capsys):
+def test_the_fields_of_a_payload_are_parsed_once(spark, awkward_market, capsys):
     messages = spark.read.parquet(TICK_MESSAGES.location_in(awkward_market))
     distinct_ticks(messages).where("price > 0 AND symbol = 'AAA'").explain()
-    assert capsys.readouterr().out.count("from_json") == 1
+    first_fields = re.findall(r"from_json\(.*?StructField\((\w+)", capsys.readouterr().out)
+    assert sorted(first_fields) == ["seal", "symbol"]
 
 
 def test_kafka_records_keep_their_order_within_a_partition(spark):

@@ -102,6 +102,14 @@ def test_appends_to_a_keyed_table_upsert_before_and_after_compaction(spark, stor
     assert append(("a", 3, MON)) == [("a", 3), ("b", 2)]
     assert writes_read(MON) == 1
 
+    folded = set(store.read(KEYED, [MON]).inputFiles())
+    append(("c", 5, MON))
+    assert append(("c", 4, MON)) == [("a", 3), ("b", 2), ("c", 5)]
+    assert writes_read(MON) == 2 and folded < set(store.read(KEYED, [MON]).inputFiles())
+    store.compact(KEYED)
+    assert writes_read(MON) == 1
+    assert values(store.read(KEYED), "name seq") == [("a", 3), ("b", 2), ("c", 5)]
+
 
 def test_root_may_hold_characters_that_patterns_use(spark, tmp_path, days):
     store = TableStore(spark, str(tmp_path / "odd [1] {a,b} 50%"))

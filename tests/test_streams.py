@@ -88,6 +88,12 @@ def test_files_hold_at_most_forty_prices_per_symbol(spark, awkward_market):
     assert max(values(held, "count")) == (40,)
 
 
+@pytest.mark.usefixtures("rough_ride")
+def test_a_replay_closes_no_bar_twice(spark, awkward_market):
+    keys = values(streams.stream_closed_bars(spark, awkward_market), "symbol window_start")
+    assert len(keys) == len(set(keys)) > 0
+
+
 def test_a_running_stream_emits_each_closed_bar_once(spark, tmp_path):
     topic = Path(tmp_path, "topic")
     topic.mkdir()

@@ -164,6 +164,17 @@ def test_cleaning(spark):
     assert [text for _, text in values(articles, "seq content")] == list(cleaned.values())
 
 
+def test_enriching_tags_what_the_clean_text_names(spark):
+    # Made-up articles.
+    rows = [(1, "$AA and <a href=CC>BB</a>, not aa or AAX", ["bb"]), (2, None, None)] * 2
+    stocks = frame(spark, DIM_STOCK, "symbol", zip(["AA", "BB", "CC"]))
+    enriched = news.enriched_articles(frame(spark, RAW_NEWS, "seq content symbols", rows), stocks)
+    assert values(enriched, "seq content symbols") == [
+        (1, "$AA and BB , not aa or AAX", ["bb", "AA"]),
+        (2, None, []),
+    ]
+
+
 def test_search_is_literal_and_marks_the_first_hits(spark):
     profiles = [(f"S{n}", "50% Café", "HOSE" if n > 4 else None, "Power", None) for n in range(7)]
     profiles = small_frame(
