@@ -38,6 +38,7 @@ def price_samples(daily: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:
     history, close = stock_history(), F.col("close")
     recent = history.rowsBetween(1 - AVERAGE_DAYS, 0)
     mean = F.avg(close).over(recent)
+    returns = {days: close / F.lag(close, days).over(history) - 1 for days in RETURN_DAYS}
     split = (
         F.when(F.isnull("next_date_id"), "score")
         .when(F.col("next_date_id") < date_key_value(split_date), "train")
@@ -49,7 +50,7 @@ def price_samples(daily: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:
             "stock_id",
             "date_id",
             "close_price",
-            *((close / F.lag(close, n).over(history) - 1).alias(f"return_{n}") for n in RETURN_DAYS),
+            *(value.alias(f"return_{days}") for days, value in returns.items()),
             (mean / close - 1).alias("ma_gap"),
             (F.stddev_pop(close).over(recent) / mean).alias("volatility"),
             F.lead("date_id").over(history).alias("next_date_id"),

@@ -17,7 +17,7 @@ _KINDS = {kind.__name__: kind for kind in (LinearModel, TreeModel, RecurrentMode
 def save_model(
     spark: SparkSession, model: ReturnModel, location: str, candidates: Sequence[dict] = ()
 ) -> None:
-    """Make `model` the newest at `location`, with a record of the `candidates` it was picked from."""
+    """Make `model` the newest at `location`, recording the `candidates` it was picked from."""
     folder = f"files-{uuid.uuid4().hex}"
     document = {
         "kind": type(model).__name__,

@@ -132,10 +132,10 @@ def stocks_behind(stocks: DataFrame, daily: DataFrame) -> DataFrame:
         .when(F.isnull("last_close_date"), "no_closes")
         .otherwise("outdated")
     )
-    days_behind = F.datediff(newest_date, "last_close_date")
     return (
         stocks.join(histories, "stock_id", "left")
-        .select("symbol", status.alias("status"), "last_close_date", days_behind.alias("days_behind"))
+        .select("symbol", status.alias("status"), "last_close_date")
+        .withColumn("days_behind", F.datediff(newest_date, "last_close_date"))
         .where(~F.col("days_behind").eqNullSafe(0))
     )
 

@@ -87,8 +87,9 @@ def search_profiles(stock_profiles: DataFrame, searches: Sequence[Search]) -> Da
     hits = stock_profiles.select(F.explode(matched).alias("search_no"), *PROFILE_COLUMNS)
     # Ranking all hits would put a broad search into one task, so only the leaders are ranked.
     widgets = top_per_key(hits, ["search_no"], display_order(), WIDGET_COUNT)
+    key = ["search_no", "symbol"]
     return (
-        hits.join(widgets.select("search_no", "symbol", "position"), ["search_no", "symbol"], "left")
+        hits.join(widgets.select(*key, "position"), key, "left")
         .withColumn("is_widget", F.isnotnull("position"))
         .drop("position")
     )

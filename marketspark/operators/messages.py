@@ -13,7 +13,8 @@ TICK_FIELDS = ("symbol", "event_time", "event_date", "price", "volume", "source"
 UNKNOWN_SOURCE = "unknown"
 
 # Every field is read as text, so that a value of the wrong type fails its own rule only.
-_SENT = "symbol string, event_time string, price string, volume string, source string, damage string"
+_SENT = """symbol string, event_time string, price string, volume string, source string,
+    damage string"""
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 
 _NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"

@@ -68,11 +68,12 @@ def _contenders(daily: DataFrame, count: int) -> DataFrame:
     change = percent_change(F.col("open_price").cast("double"), F.col("close_price").cast("double"))
     values = {"change_percent": change, "volume": F.col("volume").cast("double")}
     rough = {board: values[name] * sign for board, (name, sign) in BOARDS.items()}
+    marks = {board: F.get(F.sort_array(F.collect_list(board)), count - 1) for board in BOARDS}
     to_beat = (
         daily.groupBy("date_id", F.pmod(F.hash("stock_id"), F.lit(4 * count)))
         .agg(*(F.min(standing).alias(board) for board, standing in rough.items()))
         .groupBy("date_id")
-        .agg(*(F.get(F.sort_array(F.collect_list(b)), count - 1).alias(f"{b}_mark") for b in BOARDS))
+        .agg(*(mark.alias(f"{board}_mark") for board, mark in marks.items()))
     )
 
     def may_lead(board: Board) -> Column:
@@ -129,8 +130,9 @@ def sector_performance(daily: DataFrame, stock_profiles: DataFrame) -> DataFrame
     """Each sector's advances, declines, average change and volume per day."""
     sector = F.when(F.col("sector") != "", F.col("sector")).otherwise(UNKNOWN_SECTOR)
     change = F.col("change")
+    stock_sectors = broadcast_if_small(stock_profiles.select("stock_id", "sector"))
     return (
-        daily.join(broadcast_if_small(stock_profiles.select("stock_id", "sector")), "stock_id", "left")
+        daily.join(stock_sectors, "stock_id", "left")
         .select(sector.alias("sector"), "date_id", day_change_percent().alias("change"), "volume")
         .groupBy("sector", "date_id")
         .agg(

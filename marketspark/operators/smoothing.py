@@ -25,7 +25,9 @@ class Decaying(NamedTuple):
     decay: float
 
 
-def with_decayed_sums(rows: DataFrame, key: Sequence[str], sums: Mapping[str, Decaying]) -> DataFrame:
+def with_decayed_sums(
+    rows: DataFrame, key: Sequence[str], sums: Mapping[str, Decaying]
+) -> DataFrame:
     """Add, per name in `sums`, the decayed sum of its term over the key's rows up to this step.
 
     `rows` place themselves in their key's history with three columns:

@@ -41,8 +41,8 @@ def run_predictions(
     """
     run_time = _run_time(store, run_time)
     stocks = store.read(DIM_STOCK).where(among_symbols(symbols)).select("stock_id", "symbol")
-    forecasts = moving_average_forecasts(_daily_until(store, run_time), closes)
-    forecasts = _labelled(forecasts.join(stocks, "stock_id"), run_time, BASELINE_NAME, MODEL_VERSION)
+    means = moving_average_forecasts(_daily_until(store, run_time), closes)
+    forecasts = _labelled(means.join(stocks, "stock_id"), run_time, BASELINE_NAME, MODEL_VERSION)
     if symbols is not None and len(symbols) == 1 and forecasts.isEmpty():
         raise NoPrices(f"{next(iter(symbols))} has no daily closes to forecast from")
     _store_forecasts(store, forecasts, run_time)

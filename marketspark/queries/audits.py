@@ -114,7 +114,9 @@ WITH findings AS (
         'negative_volume': count_if(volume < 0),
         'unknown_stock': count_if(stock_id NOT IN (SELECT stock_id FROM dim_stock)),
         'duplicate_key': count_if(sharing > 1)} AS failures
-    FROM (SELECT *, count(*) OVER (PARTITION BY stock_id, date_id) AS sharing FROM fact_daily_prices)
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY stock_id, date_id) AS sharing FROM fact_daily_prices
+    )
     UNION ALL
     SELECT 'fact_news', count(*), MAP {
         'null_key': count_if(stock_id IS NULL OR date_id IS NULL OR url IS NULL),

@@ -80,7 +80,9 @@ QUALIFY missing_minutes >= 5
 """
 
 
-def intraday_latest_bars(spark: SparkSession, data_dir: str, length: int | None = None) -> DataFrame:
+def intraday_latest_bars(
+    spark: SparkSession, data_dir: str, length: int | None = None
+) -> DataFrame:
     """The newest bars of every symbol and day: 120, or a `length` of up to 500."""
     return history.newest_bars(MarketData(spark, data_dir)[MINUTE_BARS], length)
 

@@ -47,5 +47,6 @@ class MarketData:
         """Run a streaming `job` over all of a feed, and return the new store that it filled."""
         run = new_run_folder(self.spark, "stream")
         target = StreamTarget(output=f"{run}/tables", progress=f"{run}/progress")
-        run_to_end(job(stream_files(self.spark, feed, feed.location_in(self.folder)), target, *args))
+        stream = stream_files(self.spark, feed, feed.location_in(self.folder))
+        run_to_end(job(stream, target, *args))
         return TableStore(self.spark, target.output)

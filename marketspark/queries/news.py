@@ -118,10 +118,12 @@ WITH words AS (
 ), found AS (
     SELECT seq, list(symbol ORDER BY symbol) AS named,
         list(symbol ORDER BY symbol) FILTER (stock_id IS NULL) AS untagged
-    FROM words SEMI JOIN dim_stock USING (symbol) LEFT JOIN ({TAGGED_STOCKS_SQL}) USING (seq, symbol)
+    FROM words SEMI JOIN dim_stock USING (symbol)
+    LEFT JOIN ({TAGGED_STOCKS_SQL}) USING (seq, symbol)
     GROUP BY seq
 )
-SELECT DISTINCT seq, coalesce(named, []) AS found_symbols, coalesce(untagged, []) AS untagged_symbols
+SELECT DISTINCT seq, coalesce(named, []) AS found_symbols,
+    coalesce(untagged, []) AS untagged_symbols
 FROM raw_news LEFT JOIN found USING (seq)
 """
 

@@ -21,7 +21,7 @@ from marketspark.streaming import alerts, closed_bars, daily, feed, ingest, pric
 
 
 def tick_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the tick topic into raw ticks, latest prices, bars and quarantine. Returns the bars."""
+    """Consume the topic into raw ticks, latest prices, bars and quarantine. Returns the bars."""
     store = MarketData(spark, data_dir).stream_through(TICK_MESSAGES, ingest.ingest_ticks)
     return store.read(BARS).drop("tick_count", *BAR_BOOKKEEPING)
 

@@ -127,7 +127,7 @@ def session_tick_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.session_shares(MarketData(spark, data_dir)[TICKS])
 
 
-# The home market's zone has been seven hours ahead of UTC all year round since 1975.
+# The home market's zone has been a constant seven hours ahead of UTC since 1975.
 IN_SESSION_SQL = """
 isodow(local_time) <= 5
     AND CAST(local_time AS TIME) >= TIME '09:30' AND CAST(local_time AS TIME) < TIME '15:01'

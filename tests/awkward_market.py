@@ -14,7 +14,7 @@ from marketspark.sources import feeds, warehouse
 from tests.support import write_file
 
 BIG_ID = 5_000_000_000
-LISTED = ["AAA", "AAB", "BBB2", "CCC", "DDD", "EEE", "FFF", "GGG", "ĐAB", "Mixed", "L" * 21, "QUIET"]
+LISTED = [*"AAA AAB BBB2 CCC DDD EEE FFF GGG ĐAB Mixed".split(), "L" * 21, "QUIET"]
 STOCK_IDS = {symbol: BIG_ID + 3 * number for number, symbol in enumerate(LISTED)}
 TRADED = [*["AAA"] * 6, *LISTED[:-1], "NOPE", "aaa", " AAA"]
 FACT_STOCK_IDS = [*list(STOCK_IDS.values())[:-1], 404]

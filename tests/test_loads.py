@@ -122,7 +122,8 @@ def test_rebuilding_a_date_leaves_the_other_dates_bars(store, data):
     backfill.rebuild_bars(store, all_ticks.where("symbol != 'CCC'"), [day])
 
     kept = f"FROM ({bars.OHLCV_MINUTE_BARS_SQL}) WHERE symbol <> 'CCC' OR event_date <> '{day}'"
-    assert_same_rows(store.read(online.BARS).drop(*bars.BAR_BOOKKEEPING), run_sql(data.folder, kept))
+    stored = store.read(online.BARS).drop(*bars.BAR_BOOKKEEPING)
+    assert_same_rows(stored, run_sql(data.folder, kept))
 
 
 def test_compacting_ticks_in_parts_or_again_gives_the_same_table(store, data):
@@ -173,7 +174,7 @@ def test_outlets_get_ids_once(warehouse, data):
     first = dimension_load.extend_outlets(warehouse, data[feeds.RAW_NEWS])
     second = dimension_load.extend_outlets(warehouse, data[feeds.RAW_NEWS])
 
-    sources = list({a["seq"]: a["source"] for a in records_of(feeds.RAW_NEWS, data.folder)}.values())
+    sources = [source for _, source in set(values(data[feeds.RAW_NEWS], "seq source"))]
     is_new = {"Wire": True, "newcomer": True, "post": False, "silent": False, "wire": False}
     expected = [(name, new, sources.count(name)) for name, new in is_new.items()]
     assert values(first, "source_name is_new article_count") == expected

@@ -68,7 +68,8 @@ def test_batch_scoring(spark, awkward_market):
         model_version="v1",
         predicted_close=scored.price * (1 + least_squares(known, scored)),
     )
-    assert_same_rows(queries.model_batch_scoring(spark, awkward_market), expected.to_dict("records"))
+    forecasts = queries.model_batch_scoring(spark, awkward_market)
+    assert_same_rows(forecasts, expected.to_dict("records"))
 
 
 def test_walk_forward(spark, awkward_market):

@@ -35,7 +35,8 @@ def test_common_questions_are_answered_and_logged(warehouse, awkward_market):
     }
     entries = answer_questions(warehouse, list(expected), row_limit=5).collect()
     for entry in entries:
-        ((column, wanted),) = run_sql(awkward_market, expected[entry.user_question]).to_pydict().items()
+        result = run_sql(awkward_market, expected[entry.user_question])
+        ((column, wanted),) = result.to_pydict().items()
         assert [json.loads(row)[column] for row in entry.answer] == wanted[:5], entry
 
     answer_questions(warehouse, ["Will it rain?"])

@@ -39,7 +39,11 @@ def daily_closes(spark, closes_by_stock):
 
 
 def test_arrival_decides_open_and_close(spark):
-    rows = [(1, "A", at("03:00:30"), 5, 1), (2, "A", at("03:00:10"), 9, 2), (3, "A", at("03:00"), 3, 4)]
+    rows = [
+        (1, "A", at("03:00:30"), 5, 1),
+        (2, "A", at("03:00:10"), 9, 2),
+        (3, "A", at("03:00:00"), 3, 4),
+    ]
     built = bars.minute_bars(frame(spark, TICKS, "seq symbol event_time price volume", rows))
     assert values(built, f"window_end {OHLCV}") == [(at("03:01"), 5, 9, 3, 3, 7)]
 
@@ -142,7 +146,8 @@ def test_moving_average_forecasts(spark):
 
 def test_sentiment_counts_terms_inside_words_once(spark):
     # Made-up headlines.
-    titles = ["Gains, GAINS", "Again mission", "gains higher upbeat strong resilient supports", None]
+    every_good_term = "gains higher upbeat strong resilient supports"
+    titles = ["Gains, GAINS", "Again mission", every_good_term, None]
     articles = frame(spark, RAW_NEWS, "seq title", enumerate(titles))
     scores = values(news.with_sentiment(articles), "seq sentiment_score")
     assert [score for _, score in scores] == [Decimal("0.4"), 0, 1, 0]
