@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.models.features import STEP_FEATURES
+from marketspark.models.forecasting import ReturnModel
+from marketspark.models.linear import untrained
 from marketspark.session import cached
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -64,14 +66,14 @@ class RecurrentModel:
         return cls(**document)
 
 
-def fit_recurrent(samples: DataFrame, epochs: int = EPOCHS, seed: int = 7) -> RecurrentModel:
+def fit_recurrent(samples: DataFrame, epochs: int = EPOCHS, seed: int = 7) -> ReturnModel:
     """Learn `next_return` from the `sequence` of each sample."""
     weights = np.random.default_rng(seed).normal(scale=0.2, size=WEIGHT_COUNT)
     lot = F.xxhash64("stock_id", "date_id", F.lit(seed)).alias("lot")
     with cached(samples.select(lot, "sequence", "next_return")) as training:
         rows, spread = training.agg(F.count("*"), F.stddev_pop("next_return")).first()
         if not rows:
-            raise ValueError(f"there are no samples to train {RECURRENT_NAME} on")
+            return untrained(RECURRENT_NAME)
         scale = spread or 1.0
         tasks = min(samples.sparkSession.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS + 1)
         with cached(training.repartition(tasks, "lot").sortWithinPartitions("lot")) as shuffled:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.models.features import PRICE_FEATURES
+from marketspark.models.forecasting import ReturnModel
+from marketspark.models.linear import untrained
 from marketspark.session import cached
 
 FOREST_NAME = "random_forest"
@@ -29,10 +31,10 @@ FOREST_SETTINGS = {
     "seed": 7,
 }
 BOOSTED_SETTINGS = {
-    "maxIter": 10,
+    "maxIter": 6,
     "maxDepth": 2,
     "minInstancesPerNode": 50,
-    "stepSize": 0.1,
+    "stepSize": 0.2,
     "seed": 7,
 }
 
@@ -64,24 +66,24 @@ class TreeModel:
 
 def fit_forest(
     samples: DataFrame, features: Sequence[str] = PRICE_FEATURES, **settings
-) -> TreeModel:
+) -> ReturnModel:
     """Learn `next_return` with a random forest. `settings` override FOREST_SETTINGS."""
     return _fit(FOREST_NAME, RandomForestRegressor, samples, features, FOREST_SETTINGS | settings)
 
 
 def fit_boosted(
     samples: DataFrame, features: Sequence[str] = PRICE_FEATURES, **settings
-) -> TreeModel:
+) -> ReturnModel:
     """Learn `next_return` with boosted trees. `settings` override BOOSTED_SETTINGS."""
     return _fit(BOOSTED_NAME, GBTRegressor, samples, features, BOOSTED_SETTINGS | settings)
 
 
 def _fit(
     name: str, learner: type[Estimator], samples: DataFrame, features: Sequence[str], settings: dict
-) -> TreeModel:
+) -> ReturnModel:
     with cached(samples.select(*features, "next_return")) as training:
         if training.isEmpty():
-            raise ValueError(f"there are no samples to train {name} on")
+            return untrained(name)
         vectors = training.select(_vector(features).alias("features"), "next_return")
         ensemble = learner(labelCol="next_return", **settings).fit(vectors)
     return TreeModel(name, features, settings, ensemble)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # New rows are numbered in this many independent lanes, which bounds the parallelism of the step.
@@ -20,16 +20,12 @@ def upsert(
     values = [name for name in stored.columns if name not in key]
     old = stored.select(*key, F.struct(*values).alias("old"))
     new = updates.select(*key, F.struct(*values).alias("new"))
-
-    def merged(name: str) -> Column:
-        preferred, other = ("old", "new") if name in keep else ("new", "old")
-        value = F.when(F.isnull(preferred), F.col(other)[name]).otherwise(F.col(preferred)[name])
-        return value.alias(name)
-
     action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("updated")
-    return old.join(new, list(key), "full").select(
-        *(name if name in key else merged(name) for name in stored.columns), action.alias("action")
+    versions = old.join(new, list(key), "full").withColumns(
+        {"first": F.coalesce("old", "new"), "last": F.coalesce("new", "old"), "action": action}
     )
+    chosen = {name: f"first.{name}" if name in keep else f"last.{name}" for name in values}
+    return versions.select(*(chosen.get(name, name) for name in stored.columns), "action")
 
 
 def absent(candidates: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ No message can raise an error here: each either becomes a tick or gets a reason
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.prices import finite
+from marketspark.functions.prices import finite, or_zero
 from marketspark.functions.times import minutes
 
 TICK_FIELDS = ("symbol", "event_time", "event_date", "price", "volume", "source")
@@ -58,31 +58,30 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The parsed messages that are not, with the day on which they were received."""
+    """The parsed messages that are not, each once, with the day on which it was received."""
     received_date = F.col("received_at").cast("date").alias("received_date")
-    return parsed.where(F.isnotnull("reason")).select("seq", "reason", "payload", received_date)
+    rejects = parsed.where(F.isnotnull("reason")).select("seq", "reason", "payload", received_date)
+    return rejects.distinct()
 
 
 def distinct_ticks(messages: DataFrame, *message_columns: str) -> DataFrame:
     """One tick per usable message, however often it was delivered."""
-    ticks = accepted(parse_messages(messages))
-    return ticks.select("seq", *TICK_FIELDS, *message_columns).distinct()
+    parsed = parse_messages(messages.select("seq", "payload", *message_columns).distinct())
+    return accepted(parsed).select("seq", *TICK_FIELDS, *message_columns)
 
 
-def distinct_messages(parsed: DataFrame) -> DataFrame:
-    """One row per parsed message, with its `deliveries` and `payload_bytes`.
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each message parsed once, with its number of `deliveries` and its `payload_bytes`.
 
-    Only rejected messages carry their payload through the shuffle.
+    Only rejected messages keep their payload.
     """
-    return parsed.groupBy(
-        "seq",
-        "shard",
-        "received_at",
-        *TICK_FIELDS,
-        "reason",
-        F.when(F.isnotnull("reason"), F.col("payload")).alias("payload"),
-        F.coalesce(F.octet_length("payload"), F.lit(0)).alias("payload_bytes"),
-    ).agg(F.count("*").alias("deliveries"))
+    copies = messages.groupBy("seq", "shard", "received_at", "payload")
+    return parse_messages(copies.agg(F.count("*").alias("deliveries"))).withColumns(
+        {
+            "payload_bytes": or_zero(F.octet_length("payload")),
+            "payload": F.when(F.isnotnull("reason"), F.col("payload")),
+        }
+    )
 
 
 def _ends_with_its_object() -> Column:

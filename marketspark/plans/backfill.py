@@ -19,7 +19,7 @@ from marketspark.sources.store import Append, Replace, TableStore, partitions_of
 
 def quarantine_messages(store: TableStore, messages: DataFrame) -> None:
     """Add the unusable `messages` to the quarantine table, each once and with its reason."""
-    store.publish(Append(REJECTED_MESSAGES, rejected(parse_messages(messages)).distinct()))
+    store.publish(Append(REJECTED_MESSAGES, rejected(parse_messages(messages))))
 
 
 def compact_ticks(

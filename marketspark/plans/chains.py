@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.symbols import among
 from marketspark.operators.bars import minute_bars
 from marketspark.operators.listings import with_company
-from marketspark.operators.messages import accepted, distinct_messages, parse_messages, rejected
+from marketspark.operators.messages import accepted, distinct_messages, rejected
 from marketspark.operators.rankings import day_ranking
 from marketspark.plans.backfill import overwriting_bars
 from marketspark.plans.prediction import run_predictions
@@ -42,7 +42,7 @@ def messages_to_movers(
     `messages` must be complete for the minutes they touch, as those bars are built anew.
     """
     stocks = store.read(DIM_STOCK)
-    with cached(distinct_messages(parse_messages(messages))) as parsed:
+    with cached(distinct_messages(messages)) as parsed:
         ticks = accepted(parsed)
         bars = minute_bars(ticks).join(stocks, "symbol", "left_semi")
         store.publish(Append(REJECTED_MESSAGES, rejected(parsed)), overwriting_bars(store, bars))

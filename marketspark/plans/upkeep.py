@@ -28,9 +28,9 @@ def check_warehouse(store: TableStore, table_names: Collection[str] | None = Non
 
 
 def refresh_indicators(store: TableStore, since: date | None = None) -> None:
-    """Rewrite the indicator fact from the daily fact: all of it, or from the month of `since`."""
-    month_start = F.trunc(date_of_key(F.col("date_id")), "month")
-    rows = daily_indicators(store.read(FACT_DAILY_PRICES)).withColumn("month_start", month_start)
+    """Rewrite the indicator fact from the daily fact: all of it, or from the year of `since`."""
+    year = F.year(date_of_key(F.col("date_id")))
+    rows = daily_indicators(store.read(FACT_DAILY_PRICES)).withColumn("year", year)
     if since is not None:
-        rows = rows.where(F.col("month_start") >= since.replace(day=1))
+        rows = rows.where(F.col("year") >= since.year)
     store.publish(Replace(FACT_TECHNICAL_INDICATORS, rows))

@@ -1,6 +1,6 @@
 """The folder of tables that the ready-made queries work on."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +37,10 @@ class MarketData:
         """A new table store in the shared folder."""
         return TableStore(self.spark, new_run_folder(self.spark, "store"))
 
-    def warehouse_copy(self) -> TableStore:
+    def warehouse_copy(self, tables: Iterable[Table] = IMPORTED_TABLES) -> TableStore:
         """A new table store that starts as a copy of this folder's warehouse tables."""
         store = self.empty_store()
-        store.import_tables(self.folder, IMPORTED_TABLES)
+        store.import_tables(self.folder, tables)
         return store
 
     def stream_through(self, feed: Table, job: Callable[..., StreamingQuery], *args) -> TableStore:

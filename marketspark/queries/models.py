@@ -12,7 +12,7 @@ from marketspark.plans import training
 from marketspark.plans.prediction import score_with_saved_model
 from marketspark.queries.market_data import MarketData
 from marketspark.session import new_run_folder
-from marketspark.sources.warehouse import FACT_DAILY_PRICES, FACT_NEWS, FACT_PREDICTIONS
+from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES, FACT_NEWS, FACT_PREDICTIONS
 
 _SAMPLE_KEY = ("stock_id", "date_id")
 _OUTCOME = ("next_date_id", "actual_close", "predicted_close")
@@ -124,7 +124,8 @@ def model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_run_folder(spark, "model")
     known = features.in_split(_samples(spark, data_dir), "train", "test")
     save_model(spark, linear.fit_linear(known), location)
-    forecasts = score_with_saved_model(MarketData(spark, data_dir).warehouse_copy(), location)
+    tables = DIM_STOCK, FACT_DAILY_PRICES, FACT_PREDICTIONS
+    forecasts = score_with_saved_model(MarketData(spark, data_dir).warehouse_copy(tables), location)
     return forecasts.select(*FACT_PREDICTIONS.key, "predicted_close")
 
 

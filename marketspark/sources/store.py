@@ -129,11 +129,11 @@ class TableStore:
         parts = []
         if contents.imported:
             imported = read_files(self.spark, table, contents.imported).to(table.schema)
-            if contents.replaced_imports:
-                replaced = _in_partitions(table, contents.replaced_imports)
-                imported = imported.where(F.isnull(table.partition_by[0]) | ~replaced)
+            if replaced := contents.replaced_imports:
+                day = F.col(table.partition_by[0])
+                imported = imported.where(day.isNull() | ~day.isin(replaced))
             if partitions is not None:
-                imported = imported.where(_in_partitions(table, wanted))
+                imported = imported.where(F.col(table.partition_by[0]).isin(wanted))
             parts.append(imported)
         if unsettled:
             parts.append(table.combine(self._scan(table, unsettled)).to(table.schema))
@@ -238,12 +238,6 @@ def _crowded(pieces: Pieces, table: Table) -> list[str]:
     return crowded
 
 
-def _in_partitions(table: Table, values: Iterable[str]) -> Column:
-    column = table.schema[table.partition_by[0]]
-    value_type = column.dataType.simpleString()
-    return F.col(column.name).isin([F.lit(value).cast(value_type) for value in values])
-
-
 def partitions_of(rows: DataFrame, day: Column | str) -> list[str]:
     """The distinct values of a date or date key in `rows`, for naming partitions."""
     days = rows.select(day).distinct().toDF("day").select(F.col("day").cast("string"))

@@ -68,10 +68,9 @@ FACT_PREDICTIONS = Table(
 
 FACT_TECHNICAL_INDICATORS = Table(
     "fact_technical_indicators",
-    """stock_id bigint, date_id int, indicator_name string, indicator_value double,
-    month_start date""",
+    "stock_id bigint, date_id int, indicator_name string, indicator_value double, year int",
     key=("stock_id", "date_id", "indicator_name"),
-    partition_by=("month_start",),
+    partition_by=("year",),
 )
 
 QUALITY_REPORT = Table(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketspark.operators.messages import distinct_messages, parse_messages
+from marketspark.operators.messages import distinct_messages
 from marketspark.sources.store import Append, Change, TableStore
 from marketspark.sources.table import Table
 from marketspark.streaming.target import StreamTarget
@@ -35,7 +35,7 @@ def consume_messages(
     received_date = F.col("received_at").cast("date")
 
     def mark_new(batch: DataFrame, store: TableStore) -> DataFrame:
-        delivered = distinct_messages(parse_messages(batch))
+        delivered = distinct_messages(batch)
         if not store.holds(ledger):
             return delivered.withColumn("is_new", F.lit(True))
         days, first, last = batch.agg(
@@ -48,7 +48,10 @@ def consume_messages(
 
     def changes_with_ledger(delivered: DataFrame) -> list[Change]:
         new = delivered.where("is_new")
-        noted = Append(ledger, new.withColumn("received_date", received_date))
-        return [*changes(delivered if with_redelivered else new), noted]
+        noted = new.select("seq", received_date.alias("received_date"))
+        return [
+            *changes(delivered if with_redelivered else new),
+            Append(ledger, noted.hint("rebalance", "received_date")),
+        ]
 
     return target.start(messages.drop("message_key"), changes_with_ledger, prepare=mark_new)

@@ -62,7 +62,7 @@ def keep_on_time_bars(
         ticks = accepted(new)
         return [
             Append(ON_TIME_BARS, minute_bars(ticks.where(~is_late))),
-            Append(LATE_TICKS, ticks.where(is_late)),
+            Append(LATE_TICKS, ticks.where(is_late).hint("rebalance", "event_date")),
         ]
 
     return consume_messages(messages, target, ON_TIME_BARS.name, changes)

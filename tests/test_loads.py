@@ -262,4 +262,4 @@ def test_refreshing_recent_indicators_adds_no_row_twice(warehouse, data):
     upkeep.refresh_indicators(warehouse)
     upkeep.refresh_indicators(warehouse, since=date(2025, 2, 10))
     expected = run_sql(data.folder, indicators.TECHNICAL_INDICATORS_SQL)
-    assert_same_rows(warehouse.read(FACT_TECHNICAL_INDICATORS).drop("month_start"), expected)
+    assert_same_rows(warehouse.read(FACT_TECHNICAL_INDICATORS).drop("year"), expected)

@@ -108,7 +108,7 @@ def test_defaults_and_order_of_reasons(spark):
 
 def test_the_fields_of_a_payload_are_parsed_once(spark, awkward_market, capsys):
     messages = spark.read.parquet(TICK_MESSAGES.location_in(awkward_market))
-    distinct_ticks(messages).where("price > 0 AND symbol = 'AAA'").explain()
+    distinct_ticks(messages).where("price > 0 AND symbol = 'AAA'").explain("formatted")
     first_fields = re.findall(r"from_json\(.*?StructField\((\w+)", capsys.readouterr().out)
     assert sorted(first_fields) == ["seal", "symbol"]
 

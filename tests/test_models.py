@@ -14,7 +14,7 @@ from marketspark.queries import models as queries
 from marketspark.queries.market_data import MarketData
 from marketspark.session import small_frame
 from marketspark.sources.warehouse import FACT_DAILY_PRICES, FACT_NEWS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, values
 
 FEATURES = list(features.PRICE_FEATURES)
 KEY = ["stock_id", "date_id"]
@@ -135,6 +135,14 @@ def test_saved_models_forecast_alike_and_never_see_held_out_targets(
     assert_same_rows(again, forecasts)
 
 
+@pytest.mark.parametrize("fit", [trees.fit_forest, trees.fit_boosted, recurrent.fit_recurrent])
+def test_without_training_samples_no_change_is_forecast(spark, awkward_market, tmp_path, fit):
+    data = MarketData(spark, awkward_market)
+    samples = features.all_features(data[FACT_DAILY_PRICES], data[FACT_NEWS], date(2000, 1, 1))
+    forecasts = training.train_and_forecast(samples, fit, str(tmp_path))
+    assert set(values(forecasts, "forecast")) == {(0.0,)}
+
+
 def test_training_saves_the_best_candidate_and_records_all(spark, sample_market, tmp_path):
     train, test = train_and_test(sample_market)
     registry.save_model(spark, linear.BASELINE_MODEL, str(tmp_path))
