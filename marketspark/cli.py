@@ -100,11 +100,11 @@ OPTIONS = {
     "--negative": {"type": parse_names, "default": MARKET_LEXICON.negative},
     "--closes": {"type": int, "default": FORECAST_CLOSES},
     "--length": {"type": int, "help": "how many rows to list"},
-    "--symbol": {},
-    "--day": {"type": date.fromisoformat},
+    "--symbol": {"help": "the symbol to look up, in any case"},
+    "--day": {"type": date.fromisoformat, "help": "the sender date to look at"},
     "--text": {"help": "what to search for"},
-    "--sector": {},
-    "--by": {"choices": BOARDS},
+    "--sector": {"help": "the only sector to list"},
+    "--by": {"choices": BOARDS, "help": "what to rank by"},
 }
 
 COMMANDS: dict[str, tuple[Command, list[str]]] = {}
@@ -153,6 +153,8 @@ def show(spark: SparkSession, args: Arguments) -> DataFrame:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job, resuming where it last stopped."""
     job, source, *looked_up = STREAMS[args.job]
+    if args.format == "store":
+        raise SystemExit("a stream reads files or Kafka, not a store")
     if not args.source.startswith(KAFKA_PREFIX):
         rows = stream_files(spark, source, args.source, args.format)
     elif source is feeds.TICK_MESSAGES:
@@ -228,7 +230,10 @@ def load_news(spark: SparkSession, args: Arguments) -> news_load.NewsLoad:
 def predict(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store moving-average forecasts of the next close."""
     store = TableStore(spark, args.store)
-    return prediction.run_predictions(store, args.symbols, args.run_time, args.closes)
+    try:
+        return prediction.run_predictions(store, args.symbols, args.run_time, args.closes)
+    except prediction.NoPrices as error:
+        raise SystemExit(str(error)) from error
 
 
 @command("--store --model --split-date")

@@ -38,6 +38,9 @@ BOOSTED_SETTINGS = {
     "seed": 7,
 }
 
+# Every level of every tree is a pass over all tasks, so none should be nearly empty.
+MIN_TASK_ROWS = 25_000
+
 _SAVED_AS = {FOREST_NAME: RandomForestRegressionModel, BOOSTED_NAME: GBTRegressionModel}
 
 
@@ -82,9 +85,11 @@ def _fit(
     name: str, learner: type[Estimator], samples: DataFrame, features: Sequence[str], settings: dict
 ) -> ReturnModel:
     with cached(samples.select(*features, "next_return")) as training:
-        if training.isEmpty():
+        if not (rows := training.count()):
             return untrained(name)
-        vectors = training.select(_vector(features).alias("features"), "next_return")
+        vectors = training.coalesce(rows // MIN_TASK_ROWS + 1).select(
+            _vector(features).alias("features"), "next_return"
+        )
         ensemble = learner(labelCol="next_return", **settings).fit(vectors)
     return TreeModel(name, features, settings, ensemble)
 

@@ -19,6 +19,7 @@ from marketspark.operators.news import per_tagged_symbol
 from marketspark.session import checkpointed
 
 NARROW_STORY_STOCKS = 64
+STORY_SALTS = 16
 
 
 def comention_groups(
@@ -143,7 +144,12 @@ def _cohort_candidates(stories: DataFrame) -> DataFrame:
     """
     widest = stories.groupBy("cohort").agg(F.max(F.struct("width", "url"))["url"].alias("url"))
     rest = stories.join(widest, ["cohort", "url"], "left_anti").select("url", "cohort")
-    return rest.toDF("url", "left").join(rest.toDF("url", "right"), "url").drop("url").distinct()
+    # Few rows can have many partners here, so a story is shared out regardless of its bytes.
+    tasks = stories.sparkSession.sparkContext.defaultParallelism
+    left = rest.toDF("url", "left").withColumn("salt", F.pmod(F.hash("left"), F.lit(STORY_SALTS)))
+    right = rest.toDF("url", "right").withColumn("salt", F.explode(F.lit(list(range(STORY_SALTS)))))
+    met = left.repartition(tasks, "url", "salt").join(right, ["url", "salt"])
+    return met.select("left", "right").distinct()
 
 
 def _shared_stories(pairs: DataFrame, stories: DataFrame) -> DataFrame:

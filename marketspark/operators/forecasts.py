@@ -79,7 +79,8 @@ def backtest(daily: DataFrame, lengths: Sequence[int] = BACKTEST_CLOSES) -> Data
 
 def stored_forecast_accuracy(predictions: DataFrame, daily: DataFrame) -> DataFrame:
     """Per model, day and horizon, how far stored forecasts were from the close on their target."""
-    closes = daily.where(F.col("close_price") > 0).select("stock_id", "date_id", "close_price")
+    first_target = predictions.agg(date_key(F.min("target_date"))).scalar()
+    closes = daily.where((F.col("close_price") > 0) & (F.col("date_id") >= first_target))
     horizon = F.datediff("target_date", "prediction_date").alias("horizon_days")
     error = F.col("error")
     scored_confidence = F.when(error.isNotNull(), F.col("confidence").cast("double"))

@@ -147,7 +147,7 @@ def _symbol_shaped_word(stocks: DataFrame) -> Column:
 
 
 def first_sightings(mentions: DataFrame, news: DataFrame) -> DataFrame:
-    """The (seq, stock_id) of the `mentions` that bring a stock a url that `news` does not hold.
+    """The (seq, source, stock_id) of the `mentions` that bring a stock a url that `news` lacks.
 
     Articles count in load order: by crawl day and outlet, newest first. One without a url
     matches nothing and is always new.
@@ -158,7 +158,7 @@ def first_sightings(mentions: DataFrame, news: DataFrame) -> DataFrame:
     new_urls = absent(firsts, news.select(*key).dropna().distinct(), key)
 
     # With no url to go by, a rerun recognises its own facts by the crawl they came from.
-    crawl = ["seq", "crawl_date", "stock_id"]
     loaded = news.where(F.isnull("url")).withColumnRenamed("crawl_seq", "seq")
-    without_url = absent(mentions.where(F.isnull("url")).select(*crawl).distinct(), loaded, crawl)
-    return new_urls.select("seq", "stock_id").unionByName(without_url.select("seq", "stock_id"))
+    without_url = absent(mentions.where(F.isnull("url")), loaded, ["seq", "crawl_date", "stock_id"])
+    sighting = ["seq", "source", "stock_id"]
+    return new_urls.select(*sighting).unionByName(without_url.select(*sighting).distinct())

@@ -35,18 +35,16 @@ def sentiment_with_next_move(news: DataFrame, daily: DataFrame) -> DataFrame:
     timeline = daily_sentiment(news).unionByName(closes, allowMissingColumns=True)
 
     # A stock has at most two rows per calendar day here: its close, then its news.
-    place = F.col("date_id") * 2 + F.isnull("close_price").cast("int")
-    earlier = _up_to_row(Window.partitionBy("stock_id").orderBy(place))
-    later = _up_to_row(Window.partitionBy("stock_id").orderBy(place.desc()))
-    close_date = F.when(F.isnotnull("close_price"), F.col("date_id"))
+    in_order = Window.partitionBy("stock_id").orderBy("date_id", F.isnull("close_price"))
+    neighbours = {
+        "base_close": "lag(close_price)",
+        "next_date_id": "lead(nvl2(close_price, date_id, NULL))",
+        "next_close": "lead(close_price)",
+    }
     next_return = F.col("next_close").cast("double") / F.col("base_close").cast("double") - 1
     return (
         timeline.withColumns(
-            {
-                "base_close": F.last("close_price", ignorenulls=True).over(earlier),
-                "next_date_id": F.last(close_date, ignorenulls=True).over(later),
-                "next_close": F.last("close_price", ignorenulls=True).over(later),
-            }
+            {name: F.expr(f"{row} IGNORE NULLS").over(in_order) for name, row in neighbours.items()}
         )
         .where(F.isnotnull("article_count"))
         .drop("close_price")
@@ -131,11 +129,12 @@ def trading_so_far(questions: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def _answers(points: DataFrame, totals: DataFrame, timeline: WindowSpec) -> DataFrame:
     """`points` with one more column: a struct of the `totals` before each on the timeline."""
-    so_far = _up_to_row(timeline)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.struct(
         F.last("price", ignorenulls=True).over(so_far).alias("price"),
         or_zero(F.sum("tick_count").over(so_far)).alias("tick_count"),
-        or_zero(F.sum("volume").over(so_far)).alias("volume"),
+        # A whole history's volume may exceed 64 bits where that of no half hour does.
+        or_zero(F.sum(F.col("volume").cast("decimal(19,0)")).over(so_far)).alias("volume"),
     )
     return (
         points.unionByName(totals, allowMissingColumns=True)
@@ -143,7 +142,3 @@ def _answers(points: DataFrame, totals: DataFrame, timeline: WindowSpec) -> Data
         .where(F.isnull("tick_count"))
         .select(*points.columns, "running")
     )
-
-
-def _up_to_row(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -17,11 +17,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
 MAX_BROADCAST_BYTES = 64 * 1024**2
 
+# Lets adaptive execution size a cached result's partitions, and with them the files written.
+SIZED_CACHES_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SIZED_CACHES_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

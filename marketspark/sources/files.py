@@ -4,6 +4,8 @@ import json
 import re
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,32 +44,38 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 class VersionLog:
-    """Numbered JSON documents in a folder. Each appears whole and is never changed."""
+    """Numbered JSON documents in a folder. Each appears whole and is never changed.
+
+    They are filed by the thousand, so finding the newest stays quick after months of streaming.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._file_system, self._folder = _locate(spark, folder)
-        _, self._any_version = _locate(spark, f"{literal(folder)}/*.json")
+        _, self._pattern = _locate(spark, literal(folder))
 
     def newest(self) -> tuple[int, dict | None]:
         """The highest version and its document; (0, None) for an empty log."""
-        versions = self._file_system.globStatus(self._any_version)
-        if not versions:
-            return 0, None
-        path = versions[-1].getPath()
-        stream = self._file_system.open(path)
-        try:
-            return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        for thousand in self._last_first("/*xxx"):
+            for path in self._last_first(f"/{thousand.getName()}/*.json"):
+                with closing(self._file_system.open(path)) as stream:
+                    document = json.loads(stream.readAllBytes())
+                return int(path.getName().removesuffix(".json")), document
+        return 0, None
 
     def add(self, version: int, document: dict) -> bool:
         """Store `document` as `version`; False if another writer has taken that number."""
-        draft = self._folder.suffix(f"/{uuid.uuid4().hex}.draft")
-        final = self._folder.suffix(f"/{version:012d}.json")
-        stream = self._file_system.create(draft, False)
-        try:
+        thousand = self._folder.suffix(f"/{version // 1000:09d}xxx")
+        draft = thousand.suffix(f"/{uuid.uuid4().hex}.draft")
+        final = thousand.suffix(f"/{version:012d}.json")
+        with closing(self._file_system.create(draft, False)) as stream:
             stream.write(json.dumps(document, indent=1).encode())
-        finally:
-            stream.close()
         with _RENAME_LOCK:
-            return not self._file_system.exists(final) and self._file_system.rename(draft, final)
+            if not self._file_system.exists(final) and self._file_system.rename(draft, final):
+                return True
+        if not self._file_system.exists(final):
+            raise OSError(f"could not create {final.toString()}")
+        return False
+
+    def _last_first(self, pattern: str) -> Iterator[Any]:
+        found = self._file_system.globStatus(self._pattern.suffix(pattern)) or []
+        return (status.getPath() for status in reversed(found))

@@ -4,14 +4,14 @@ A load touches several tables, and Parquet has no transactions. So Spark writes
 a new folder, and one small version file then names the folders that make up every table:
 
     <root>/<table>/write=<id>/<partition column>=<value>/part-*.parquet
-    <root>/_versions/000000000007.json
+    <root>/_versions/000000000xxx/000000000007.json
 
 Readers follow the newest version file. A job that stops before writing it has changed nothing,
 and as no folder is ever overwritten, a query that has begun is not disturbed by later loads.
 """
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from itertools import chain
@@ -64,26 +64,42 @@ class _Contents:
     imported: str | None = None
     replaced_imports: list[str] = field(default_factory=list)
 
+    def folders(self) -> set[str]:
+        return set(chain(*self.pieces.values()))
+
     def adding(self, written: Pieces) -> Self:
         grown = {value: self.pieces.get(value, []) + new for value, new in written.items()}
         return replace(self, pieces=self.pieces | grown)
 
-    def without(self, folders: Iterable[str]) -> Self:
-        gone = set(folders)
-        left = {value: [f for f in own if f not in gone] for value, own in self.pieces.items()}
-        return replace(self, pieces={value: own for value, own in left.items() if own})
-
-    def after(self, change: Change, written: Pieces) -> Self:
-        if isinstance(change, Append):
+    def after_fold(self, folded: set[str], written: Pieces) -> Self:
+        if not folded <= self.folders():
+            # Another job has folded or replaced these rows meanwhile, and its outcome stands.
+            return self
+        left = {value: [f for f in own if f not in folded] for value, own in self.pieces.items()}
+        return replace(self, pieces={v: own for v, own in left.items() if own}).adding(written)
+
+    def after_change(self, change: Change, written: Pieces, seen: Self) -> Self:
+        """These contents after a change that was worked out from the contents `seen`."""
+        table, is_append = change.table, isinstance(change, Append)
+        replaced = set() if is_append else {*written, *map(str, change.partitions)}
+        # Rows that combine can be added in any order. In other tables, ids and absent keys
+        # depend on every row.
+        is_outdated = any(self.pieces.get(value) != seen.pieces.get(value) for value in replaced)
+        if is_outdated or (not table.combine and self != seen):
+            raise ConcurrentChange(f"{table.name} was changed by another job")
+
+        if is_append:
             return self.adding(written)
-        if not change.table.partition_by:
+        if not table.partition_by:
             return replace(self, pieces=written, imported=None)
-        values = {*written, *map(str, change.partitions)}
-        kept = {value: own for value, own in self.pieces.items() if value not in values}
-        replaced_imports = sorted(values.union(self.replaced_imports)) if self.imported else []
+        kept = {value: own for value, own in self.pieces.items() if value not in replaced}
+        replaced_imports = sorted(replaced.union(self.replaced_imports)) if self.imported else []
         return replace(self, pieces=kept | written, replaced_imports=replaced_imports)
 
 
+type _Edit = Callable[[_Contents], _Contents]
+
+
 class TableStore:
     """The tables under `root`, as of the last `refresh` plus what this object has published."""
 
@@ -105,8 +121,12 @@ class TableStore:
         here only once a job replaces it.
         """
         source = files.qualified(self.spark, folder)
-        absent = [table for table in tables if table.name not in self._tables]
-        self._commit({t.name: _Contents(imported=t.location_in(source)) for t in absent})
+
+        def imported(table: Table, contents: _Contents) -> _Contents:
+            is_new = contents == _Contents()
+            return _Contents(imported=table.location_in(source)) if is_new else contents
+
+        self._commit({table.name: partial(imported, table) for table in tables})
 
     def holds(self, table: Table) -> bool:
         """Whether any files have been imported or written for `table`."""
@@ -154,11 +174,13 @@ class TableStore:
         if len({change.table.name for change in changes}) < len(changes):
             raise ValueError("a publication takes one change per table")
         written = in_parallel(self.spark, [partial(self._write, c.table, c.rows) for c in changes])
-        outcomes = list(zip(changes, written))
-        self._commit(
-            {c.table.name: self._contents(c.table).after(c, new) for c, new in outcomes}, batch
-        )
-        self._last_written = {change.table.name: new for change, new in outcomes}
+        self._last_written = {change.table.name: new for change, new in zip(changes, written)}
+
+        def changed(change: Change, contents: _Contents) -> _Contents:
+            new, seen = self._last_written[change.table.name], self._contents(change.table)
+            return contents.after_change(change, new, seen)
+
+        self._commit({change.table.name: partial(changed, change) for change in changes}, batch)
         for change in changes:
             self._fold(change.table, _crowded(self._contents(change.table).pieces, change.table))
 
@@ -172,7 +194,7 @@ class TableStore:
         used = {
             "/".join([self.root, *folder.split("/")[:2]])
             for contents in self._tables.values()
-            for folder in chain(*contents.pieces.values())
+            for folder in contents.folders()
         }
         return [f for f in files.matching(self.spark, self.root, "*/write=*") if f not in used]
 
@@ -192,7 +214,7 @@ class TableStore:
         if folders:
             rows = self._scan(table, folders)
             written = self._write(table, table.combine(rows) if table.combine else rows, _FOLDED)
-            self._commit({table.name: self._contents(table).without(folders).adding(written)})
+            self._commit({table.name: lambda contents: contents.after_fold(set(folders), written)})
 
     def _write(self, table: Table, rows: DataFrame, kind: str = _NEW) -> Pieces:
         folder = f"{table.name}/{kind}{uuid.uuid4().hex}"
@@ -210,18 +232,18 @@ class TableStore:
         tables = {name: _Contents(**entry) for name, entry in document["tables"].items()}
         return version, tables, document["batches"]
 
-    def _commit(self, changed: dict[str, _Contents], batch: tuple[str, int] | None = None) -> None:
-        """Add a version file. Jobs that change different tables may do so at the same time."""
+    def _commit(self, edits: dict[str, _Edit], batch: tuple[str, int] | None = None) -> None:
+        """Add a version file: the newest one with these edits, whoever has written it."""
         progress = dict([batch] if batch else [])
         while True:
             version, tables, batches = self._newest_version()
-            for name in changed:
-                if tables.get(name) != self._tables.get(name):
-                    raise ConcurrentChange(f"{name} in {self.root} was changed by another job")
-            entries = {name: asdict(contents) for name, contents in (tables | changed).items()}
+            if any(batches.get(stream, -1) >= number for stream, number in progress.items()):
+                raise ConcurrentChange("another run of the stream has published this batch")
+            edited = {name: edit(tables.get(name, _Contents())) for name, edit in edits.items()}
+            entries = {name: asdict(contents) for name, contents in (tables | edited).items()}
             if self._log.add(version + 1, {"tables": entries, "batches": batches | progress}):
                 break
-        self._tables |= changed
+        self._tables |= edited
         self._batches |= progress
 
 

@@ -26,6 +26,7 @@ def keep_daily_prices(bars: DataFrame, target: StreamTarget, stocks: DataFrame)
     """Fold bars, each delivered once and in any order, into the candles of listed stocks.
 
     A batch writes only the stock days it has bars for, so a late bar corrects its own day.
+    `bars` may be a stream of files, or the `closed_bars` of the tick topic.
     """
     return target.keep(
         RUNNING_DAILY_PRICES,

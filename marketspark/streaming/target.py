@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketspark.session import cached
+from marketspark.session import SIZED_CACHES_SETTING, cached
 from marketspark.sources.store import Append, Change, TableStore
 from marketspark.sources.table import Table
 
@@ -63,6 +63,8 @@ class StreamTarget:
                 # Stateful operators upstream move on only when their batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
+            # A batch's session is the query's own copy, so the caller's settings stay as they are.
+            batch.sparkSession.conf.set(SIZED_CACHES_SETTING, "true")
             with cached(prepare(batch, store)) if prepare else nullcontext(batch) as rows:
                 store.publish(*changes(rows), batch=(stream_id, batch_id))
 

@@ -161,7 +161,7 @@ def test_training_saves_the_best_candidate_and_records_all(spark, sample_market,
     assert registry.load_model(spark, str(tmp_path)).name == best
     recorded = registry.load_candidates(spark, str(tmp_path))
     assert {entry["name"]: entry["rmse"] for entry in recorded if entry["settings"]} == errors
-    assert len(list(Path(tmp_path).glob("*.json"))) == 2
+    assert len(list(Path(tmp_path).glob("*xxx/*.json"))) == 2
 
 
 def test_backpropagation_agrees_with_finite_differences():

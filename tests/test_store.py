@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketspark.operators.keyed import last_per_key
+from marketspark.sources.files import VersionLog
 from marketspark.sources.readers import read_files
 from marketspark.sources.store import Append, ConcurrentChange, Replace, TableStore
 from marketspark.sources.table import Table
@@ -111,6 +112,35 @@ def test_appends_to_a_keyed_table_upsert_before_and_after_compaction(spark, stor
     assert values(store.read(KEYED), "name seq") == [("a", 3), ("b", 2), ("c", 5)]
 
 
+def test_upkeep_can_run_beside_a_stream(spark, store):
+    def rows(*entries):
+        return frame(spark, KEYED, "name seq day", entries)
+
+    store.publish(Append(KEYED, rows(("a", 1, MON), ("a", 1, TUE))), batch=("stream", 0))
+    store.publish(Append(KEYED, rows(("a", 2, TUE))), batch=("stream", 1))
+    compactor, backfill, too_late, second_run = (TableStore(spark, store.root) for _ in range(4))
+    store.publish(Append(KEYED, rows(("b", 3, TUE))), batch=("stream", 2))
+
+    compactor.compact(KEYED)
+    backfill.publish(Replace(KEYED, rows(("c", 0, MON))))
+    with pytest.raises(ConcurrentChange):
+        too_late.publish(Replace(KEYED, rows(("c", 0, TUE))))
+    with pytest.raises(ConcurrentChange):
+        second_run.publish(Append(KEYED, rows(("b", 3, TUE))), batch=("stream", 2))
+
+    store.publish(Append(KEYED, rows(("d", 4, WED))), batch=("stream", 3))
+    assert values(store.read(KEYED)) == [("a", 2, TUE), ("b", 3, TUE), ("c", 0, MON), ("d", 4, WED)]
+
+
+def test_a_version_number_is_taken_once_and_the_highest_is_newest(spark, tmp_path):
+    log = VersionLog(spark, str(tmp_path))
+    assert log.newest() == (0, None)
+    added = [log.add(version, {"by": name}) for version, name in [(999, "a"), (1000, "b")]]
+    assert added == [True, True] and not log.add(1000, {"by": "c"})
+    (tmp_path / "000000002xxx").mkdir()
+    assert log.newest() == (1000, {"by": "b"})
+
+
 def test_root_may_hold_characters_that_patterns_use(spark, tmp_path, days):
     store = TableStore(spark, str(tmp_path / "odd [1] {a,b} 50%"))
     store.publish(Append(DAYS, days(("a", MON))))

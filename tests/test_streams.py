@@ -1,7 +1,7 @@
 """No streaming table depends on how its feed is cut into batches, or on stops and replays."""
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -94,6 +94,21 @@ def test_a_replay_closes_no_bar_twice(spark, awkward_market):
     assert len(keys) == len(set(keys)) > 0
 
 
+def test_ticks_at_the_limits_of_time_and_size_do_not_stop_the_ingest(spark, target, tmp_path):
+    # Made-up messages that are valid but absurd.
+    times = ["0001-01-01T00:00:00+07:00", "9999-12-31T23:59:59-05:00"]
+    for seq, event_time in enumerate(times * 2):
+        tick = {"symbol": "A", "event_time": event_time, "price": 1e308, "volume": 2**63 - 1}
+        message = {"seq": seq, "received_at": at("03:00"), "payload": json.dumps(tick)}
+        write_file(TICK_MESSAGES, [message], tmp_path / f"topic/{seq}.parquet")
+
+    messages = stream_files(spark, TICK_MESSAGES, str(tmp_path / "topic"), files_per_batch=2)
+    run_to_end(ingest.ingest_ticks(messages, target))
+    bars = TableStore(spark, target.output).read(online.BARS)
+    expected = [(date.min, 2, None), (date.max, 2, None)]
+    assert values(bars, "event_date tick_count volume") == expected
+
+
 def test_a_running_stream_emits_each_closed_bar_once(spark, tmp_path):
     topic = Path(tmp_path, "topic")
     topic.mkdir()
