@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.prices import or_zero
 from marketspark.functions.times import date_key_value
+from marketspark.operators.forecasts import newest_closes
 from marketspark.operators.indicators import stock_history, with_close_units
 from marketspark.operators.news_impact import daily_sentiment
 
@@ -23,12 +24,27 @@ SENTIMENT_FEATURES = ("sentiment", *PRICE_FEATURES)
 STEP_FEATURES = ("return_1", "sentiment")
 SEQUENCE_DAYS = 8
 
+# No feature of a sample rests on more than this many closes, its own included.
+FEATURE_CLOSES = max(RETURN_DAYS) + SEQUENCE_DAYS
+
 
 def positive_closes(daily: DataFrame) -> DataFrame:
     """The closes that a return can be taken of."""
     return with_close_units(daily.where(F.col("close_price") > 0))
 
 
+def closes_for_scoring(daily: DataFrame) -> DataFrame:
+    """The few daily rows that each stock's last sample rests on, however long its history."""
+    return newest_closes(daily.where(F.col("close_price") > 0), FEATURE_CLOSES).drop("position")
+
+
+def split_closes(daily: DataFrame, split_date: date) -> tuple[DataFrame, DataFrame]:
+    """The daily rows that the 'train' samples rest on, and those that the 'test' samples do."""
+    is_earlier = F.col("date_id") < date_key_value(split_date)
+    lead_in = closes_for_scoring(daily.where(is_earlier))
+    return daily.where(is_earlier), lead_in.union(daily.where(~is_earlier).select(*lead_in.columns))
+
+
 def price_samples(daily: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:
     """One sample per close with enough history: PRICE_FEATURES, the next close and a `split`.
 
@@ -82,9 +98,12 @@ def with_sequences(samples: DataFrame) -> DataFrame:
     return samples.withColumn("sequence", F.array(*values))
 
 
-def all_features(daily: DataFrame, news: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:
-    """Samples that suit every model. Spark leaves out the steps that a model does not read."""
-    return with_sequences(with_news_sentiment(price_samples(daily, split_date), news))
+def all_features(
+    daily: DataFrame, news: DataFrame | None, split_date: date = SPLIT_DATE
+) -> DataFrame:
+    """Samples with every feature that can be had. Spark leaves out those a model does not read."""
+    samples = price_samples(daily, split_date)
+    return samples if news is None else with_sequences(with_news_sentiment(samples, news))
 
 
 def in_split(samples: DataFrame, *splits: str) -> DataFrame:

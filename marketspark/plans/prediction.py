@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.prices import warehouse_price
 from marketspark.functions.symbols import among_symbols
 from marketspark.functions.times import date_key_value, date_of_key
-from marketspark.models.features import all_features, in_split
+from marketspark.models.features import all_features, closes_for_scoring, in_split
 from marketspark.models.forecasting import with_predicted_close
 from marketspark.models.registry import load_model
 from marketspark.operators.forecasts import BASELINE_NAME, FORECAST_CLOSES, moving_average_forecasts
@@ -58,7 +58,7 @@ def score_with_saved_model(
     """Store and return a saved model's forecast for every listed stock with enough history."""
     model = load_model(store.spark, model_location)
     run_time = _run_time(store, run_time)
-    samples = all_features(_daily_until(store, run_time), store.read(FACT_NEWS))
+    samples = all_features(closes_for_scoring(_daily_until(store, run_time)), store.read(FACT_NEWS))
     samples = in_split(samples, "score").join(store.read(DIM_STOCK), "stock_id", "left_semi")
     scored = with_predicted_close(model, samples).select("stock_id", "predicted_close")
     forecasts = _labelled(scored, run_time, model.name, version)

@@ -7,7 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from marketspark.models.features import SPLIT_DATE, in_split, price_samples
+from marketspark.models.features import (
+    SPLIT_DATE,
+    all_features,
+    in_split,
+    price_samples,
+    split_closes,
+)
 from marketspark.models.forecasting import ReturnModel, evaluate, with_predicted_close
 from marketspark.models.linear import BASELINE_MODEL, fit_linear, per_stock_fits
 from marketspark.models.registry import save_model
@@ -44,12 +50,20 @@ def fit_stock_models(store: TableStore) -> None:
 
 
 def train_and_forecast(
-    samples: DataFrame, fit: Callable[[DataFrame], ReturnModel], model_location: str
+    daily: DataFrame,
+    fit: Callable[[DataFrame], ReturnModel],
+    model_location: str,
+    news: DataFrame | None = None,
+    split_date: date = SPLIT_DATE,
 ) -> DataFrame:
-    """Train on the 'train' samples, save the model, and forecast the held-out samples' closes."""
-    model = fit(in_split(samples, "train"))
-    save_model(samples.sparkSession, model, model_location)
-    return with_predicted_close(model, in_split(samples, "test"))
+    """Train on the closes before `split_date`, save the model, and forecast the held-out samples.
+
+    `news` is needed by models that use its sentiment.
+    """
+    known, held_out = (all_features(c, news, split_date) for c in split_closes(daily, split_date))
+    model = fit(in_split(known, "train"))
+    save_model(daily.sparkSession, model, model_location)
+    return with_predicted_close(model, in_split(held_out, "test"))
 
 
 def train_best_model(

@@ -49,41 +49,42 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out_forecasts(
-    samples: DataFrame, fit: Callable[[DataFrame], ReturnModel], *shown: str
+    spark: SparkSession,
+    data_dir: str,
+    fit: Callable[[DataFrame], ReturnModel],
+    with_news: bool = False,
 ) -> DataFrame:
-    location = new_run_folder(samples.sparkSession, "model")
-    forecasts = training.train_and_forecast(samples, fit, location)
-    return forecasts.select(*_SAMPLE_KEY, *shown, *_OUTCOME)
+    data, location = MarketData(spark, data_dir), new_run_folder(spark, "model")
+    news = data[FACT_NEWS] if with_news else None
+    return training.train_and_forecast(data[FACT_DAILY_PRICES], fit, location, news)
 
 
 def linear_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out weeks' closes as forecast by one least squares fit over all stocks."""
-    return _held_out_forecasts(_samples(spark, data_dir), linear.fit_linear)
+    return _held_out_forecasts(spark, data_dir, linear.fit_linear).select(*_SAMPLE_KEY, *_OUTCOME)
 
 
 def forest_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out weeks' closes as forecast by a random forest over all stocks."""
-    return _held_out_forecasts(_samples(spark, data_dir), trees.fit_forest)
+    return _held_out_forecasts(spark, data_dir, trees.fit_forest).select(*_SAMPLE_KEY, *_OUTCOME)
 
 
 def boosted_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out weeks' closes as forecast by gradient-boosted trees over all stocks."""
-    return _held_out_forecasts(_samples(spark, data_dir), trees.fit_boosted)
+    return _held_out_forecasts(spark, data_dir, trees.fit_boosted).select(*_SAMPLE_KEY, *_OUTCOME)
 
 
 def sentiment_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out weeks' closes as forecast by a linear fit that also sees the day's news tone."""
-    news = MarketData(spark, data_dir)[FACT_NEWS]
-    samples = features.with_news_sentiment(_samples(spark, data_dir), news)
     fit = partial(linear.fit_linear, features=features.SENTIMENT_FEATURES)
-    return _held_out_forecasts(samples, fit, "sentiment")
+    forecasts = _held_out_forecasts(spark, data_dir, fit, with_news=True)
+    return forecasts.select(*_SAMPLE_KEY, "sentiment", *_OUTCOME)
 
 
 def sequence_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out weeks' closes as forecast by a recurrent network over returns and news tone."""
-    data = MarketData(spark, data_dir)
-    samples = features.all_features(data[FACT_DAILY_PRICES], data[FACT_NEWS])
-    return _held_out_forecasts(samples, recurrent.fit_recurrent)
+    forecasts = _held_out_forecasts(spark, data_dir, recurrent.fit_recurrent, with_news=True)
+    return forecasts.select(*_SAMPLE_KEY, *_OUTCOME)
 
 
 def per_stock_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,6 +128,22 @@ FROM raw_news LEFT JOIN found USING (seq)
 """
 
 
+def news_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl made ready for storing: clean text, tagged with every listed symbol it names."""
+    data = MarketData(spark, data_dir)
+    return news.enriched_articles(data[RAW_NEWS], data[DIM_STOCK])
+
+
+NEWS_ENRICH_SQL = f"""
+WITH cleaned AS (
+    SELECT DISTINCT raw.* REPLACE (clean.title AS title, clean.content AS content)
+    FROM raw_news raw JOIN ({NEWS_CLEAN_SQL}) clean USING (seq)
+)
+SELECT cleaned.* REPLACE (list_concat(symbols, untagged_symbols) AS symbols)
+FROM cleaned JOIN (WITH raw_news AS (FROM cleaned) FROM ({NEWS_EXTRACT_SYMBOLS_SQL})) USING (seq)
+"""
+
+
 def news_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the crawl into a copy of the warehouse, and return the news facts that were inserted."""
     data = MarketData(spark, data_dir)

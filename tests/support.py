@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketspark.sources.table import Table
 
+type Rows = DataFrame | pa.Table | list[dict]
+
 
 def at(text: str) -> datetime:
     """A timestamp; a bare clock time lies on Friday 2024-01-05."""
@@ -56,7 +58,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[dict]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows in any order, doubles agreeing up to rounding noise."""
     found, wanted = _sorted_records(actual), _sorted_records(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
@@ -65,7 +67,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[di
         assert all(_agree(row[name], wanted_row[name]) for name in row), f"{row} != {wanted_row}"
 
 
-def _sorted_records(rows: DataFrame | pa.Table | list[dict]) -> list[dict]:
+def _sorted_records(rows: Rows) -> list[dict]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):

@@ -2,11 +2,11 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from marketspark.models import features, linear, recurrent, registry, trees
 from marketspark.plans import training
@@ -120,26 +120,31 @@ def test_held_out_error_is_close_to_the_linear_fits(spark, sample_market, query)
 @pytest.mark.parametrize(
     "fit", [linear.fit_linear, trees.fit_forest, trees.fit_boosted, recurrent.fit_recurrent]
 )
-def test_saved_models_forecast_alike_and_never_see_held_out_targets(
-    spark, awkward_market, tmp_path, fit
-):
+def test_a_loaded_model_forecasts_alike_from_whole_histories(spark, awkward_market, tmp_path, fit):
     data = MarketData(spark, awkward_market)
-    samples = features.all_features(data[FACT_DAILY_PRICES], data[FACT_NEWS])
-    hidden = F.when(F.col("split") == "train", F.col("next_return")).otherwise(float("nan"))
-    forecasts = training.train_and_forecast(
-        samples.withColumn("next_return", hidden), fit, str(tmp_path)
-    ).select(*KEY, "forecast")
+    daily, news = data[FACT_DAILY_PRICES], data[FACT_NEWS]
+    forecasts = training.train_and_forecast(daily, fit, str(tmp_path), news)
+
+    held_out = features.in_split(features.all_features(daily, news), "test")
+    again = registry.load_model(spark, str(tmp_path)).predict(held_out, "forecast")
+    assert_same_rows(again.select(*KEY, "forecast"), forecasts.select(*KEY, "forecast"))
+
 
-    loaded = registry.load_model(spark, str(tmp_path))
-    again = loaded.predict(features.in_split(samples, "test"), "forecast").select(*KEY, "forecast")
-    assert_same_rows(again, forecasts)
+def test_a_model_is_given_the_training_samples_and_no_others(spark, awkward_market, tmp_path):
+    fit = Mock(return_value=linear.BASELINE_MODEL)
+    daily = MarketData(spark, awkward_market)[FACT_DAILY_PRICES]
+    training.train_and_forecast(daily, fit, str(tmp_path))
+
+    expected = run_sql(awkward_market, f"FROM ({queries.PRICE_FEATURES_SQL}) WHERE split = 'train'")
+    assert_same_rows(fit.call_args.args[0].select(*expected.column_names), expected)
 
 
 @pytest.mark.parametrize("fit", [trees.fit_forest, trees.fit_boosted, recurrent.fit_recurrent])
 def test_without_training_samples_no_change_is_forecast(spark, awkward_market, tmp_path, fit):
     data = MarketData(spark, awkward_market)
-    samples = features.all_features(data[FACT_DAILY_PRICES], data[FACT_NEWS], date(2000, 1, 1))
-    forecasts = training.train_and_forecast(samples, fit, str(tmp_path))
+    forecasts = training.train_and_forecast(
+        data[FACT_DAILY_PRICES], fit, str(tmp_path), data[FACT_NEWS], split_date=date(2000, 1, 1)
+    )
     assert set(values(forecasts, "forecast")) == {(0.0,)}
 
 

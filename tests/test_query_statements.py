@@ -1,6 +1,7 @@
 """Every ready-made query returns what its SQL statement says, by a plan that can scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,16 +11,34 @@ from tests.support import assert_same_rows, run_sql
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The run of each selected case. Small queries mostly wait, so several run at a time."""
+
+    def run(name, folder):
+        result = STATED[name](spark, folder)
+        return result, result.toArrow()
+
+    cases = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["market"]))
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("market", ["sample_market", "awkward_market"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, capsys, name, market):
+def test_query_matches_its_statement(runs, request, capsys, name, market):
     folder = request.getfixturevalue(market)
     expected = run_sql(folder, statement_of(STATED[name]))
-    result = STATED[name](spark, folder)
+    result, rows = runs[name, folder].result()
 
     assert expected.num_rows
     assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
 
     result.explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
