@@ -6,11 +6,11 @@ So stories are told apart by width, and the answer is exact wherever that line i
 
 * A narrow story names few stocks, so it gives each of them a bounded number of partners.
 * The stocks of a wide story are never paired. Stocks that appear in the very same wide stories
-  form a cohort and behave alike, so links through wide stories are found between cohorts and
-  counted from their sizes.
+  form a cohort and behave alike. A story's stocks are held as a bitmap, in words of 64 ids, and a
+  cohort's links are the bits that two of its stories have set.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.prices import or_zero
@@ -87,84 +87,96 @@ def _single_links(pairs: DataFrame) -> DataFrame:
 
 
 def _links_with_wide_stories(narrow_pairs: DataFrame, wide: DataFrame) -> DataFrame:
-    """All links in the form of `_single_links`, where one row may stand for a whole cohort."""
+    """All links in the form of `_single_links`, where one row may stand for many."""
     cohorts = checkpointed(_cohorts(wide))
-    heads = cohorts.where(F.col("stock") == F.col("cohort"))
-    stories = checkpointed(wide.join(heads, "stock").select("url", "width", "cohort", "stories"))
-
-    # Pairs that need a narrow story to reach two, each linked on its own.
-    cohort_of = cohorts.select("stock", "cohort")
-    pairs = checkpointed(
-        narrow_pairs.join(cohort_of.toDF("a", "left"), "a", "left").join(
-            cohort_of.toDF("b", "right"), "b", "left"
-        )
-    )
-    shared = _shared_stories(pairs.select("left", "right").dropna().distinct(), stories)
-    wide_stories = or_zero("wide_stories")
-    single = pairs.join(shared, ["left", "right"], "left").where(
-        (wide_stories < 2) & (wide_stories + F.col("narrow_stories") >= 2)
+    bitmaps = wide.groupBy("url", _word("stock")).agg(F.bit_or(_bit("stock")).alias("bits"))
+    widest_bitmaps = bitmaps.toDF("widest", "word", "in_widest")
+
+    # A cohort's widest story alone links nobody. It is looked up only for the words that its
+    # other stories reach, so the widest story of all costs no more than its own size.
+    also_in_widest = F.col("once").bitwiseAND(or_zero("in_widest"))
+    met = checkpointed(
+        _met_outside_widest(wide, cohorts, bitmaps)
+        .join(widest_bitmaps, ["widest", "word"], "left")
+        .select("cohort", "word", "once", also_in_widest.bitwiseOR(F.col("twice")).alias("twice"))
     )
 
-    # Cohorts that share two wide stories link each stock of one to each stock of the other.
-    linked = checkpointed(
-        _shared_stories(_cohort_candidates(stories), stories).where(F.col("wide_stories") >= 2)
-    )
-    reach = (
-        linked.join(heads, F.col("right") == F.col("cohort"))
-        .groupBy(F.col("left").alias("cohort"))
-        .agg((F.sum("members") - 1).alias("links"))
+    def has_b(bitmap: str) -> Column:
+        return or_zero(bitmap).bitwiseAND(_bit("b")) != 0
+
+    has_two_stories = (F.col("narrow_stories") >= 2) | has_b("once") | has_b("in_widest")
+    needing_narrow_stories = (
+        narrow_pairs.select("*", _word("b"))
+        .join(cohorts.withColumnRenamed("stock", "a"), "a", "left")
+        .join(met, ["cohort", "word"], "left")
+        .join(widest_bitmaps, ["widest", "word"], "left")
+        .where(has_two_stories & ~has_b("twice"))
     )
-    to_own_cohort = cohorts.join(reach, "cohort").select("stock", "cohort", "links")
-    between_cohorts = linked.select("left", "right", F.lit(0))
-    return _single_links(single).union(to_own_cohort).union(between_cohorts)
+    return _single_links(needing_narrow_stories).union(_cohort_links(cohorts, met))
+
+
+def _word(stock: str) -> Column:
+    return F.shiftright(stock, 6).alias("word")
+
+
+def _bit(stock: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({stock} & 63))")
 
 
 def _cohorts(wide: DataFrame) -> DataFrame:
-    """Each stock's `cohort`, named by its lowest stock, with its `members` and `stories` counts.
+    """Each stock's `cohort`, named by its lowest stock, and the url of its `widest` story.
 
     A set of stories is recognised by a 128-bit digest, so no stock's stories are collected.
     """
-    digest = ["stories", "high_digest", "low_digest"]
+    digest = ["high_digest", "low_digest"]
     digests = wide.groupBy("stock").agg(
-        F.count("*").alias("stories"),
-        F.bit_xor(F.xxhash64(F.lit(1), "url")).alias("high_digest"),
-        F.bit_xor(F.xxhash64(F.lit(2), "url")).alias("low_digest"),
+        *(F.bit_xor(F.xxhash64(F.lit(half), "url")).alias(half) for half in digest),
+        F.max(F.struct("width", "url"))["url"].alias("widest"),
     )
-    names = digests.groupBy(*digest).agg(
-        F.min("stock").alias("cohort"), F.count("*").alias("members")
+    names = digests.groupBy(*digest).agg(F.min("stock").alias("cohort"))
+    return digests.join(names, digest).select("stock", "cohort", "widest")
+
+
+def _met_outside_widest(wide: DataFrame, cohorts: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Per cohort and word, the stocks that its other stories name at least `once` and `twice`."""
+    is_head = F.col("stock") == F.col("cohort")
+    stories = wide.join(cohorts.where(is_head), "stock").where(F.col("url") != F.col("widest"))
+
+    # One row can meet many words here, so a story is shared out regardless of its bytes.
+    tasks = wide.sparkSession.sparkContext.defaultParallelism
+    salted = stories.withColumn("salt", F.pmod(F.hash("cohort"), F.lit(STORY_SALTS)))
+    copies = bitmaps.withColumn("salt", F.explode(F.lit(list(range(STORY_SALTS)))))
+
+    in_turn = Window.partitionBy("cohort", "word").orderBy("url")
+    met_before = F.bit_or("bits").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        salted.repartition(tasks, "url", "salt")
+        .join(copies, ["url", "salt"])
+        .withColumn("met_again", or_zero(met_before).bitwiseAND(F.col("bits")))
+        .groupBy("cohort", "word", "widest")
+        .agg(F.bit_or("bits").alias("once"), F.bit_or("met_again").alias("twice"))
     )
-    return digests.join(names, digest).select("stock", "cohort", "members", "stories")
 
 
-def _cohort_candidates(stories: DataFrame) -> DataFrame:
-    """The cohorts (left, right) that may share two stories, in both orders and with themselves.
+def _cohort_links(cohorts: DataFrame, met: DataFrame) -> DataFrame:
+    """The links of each cohort's stocks to those it met twice, with just enough connections.
 
-    Of two shared stories, the narrower is the widest of neither cohort. Each cohort's widest
-    story can thus be left out of the search (the prefix filter of set-similarity joins).
+    A stock connects to its cohort, the cohort to the highest linked stock of each word, and that
+    one to the word's other linked stocks.
     """
-    widest = stories.groupBy("cohort").agg(F.max(F.struct("width", "url"))["url"].alias("url"))
-    rest = stories.join(widest, ["cohort", "url"], "left_anti").select("url", "cohort")
-    # Few rows can have many partners here, so a story is shared out regardless of its bytes.
-    tasks = stories.sparkSession.sparkContext.defaultParallelism
-    left = rest.toDF("url", "left").withColumn("salt", F.pmod(F.hash("left"), F.lit(STORY_SALTS)))
-    right = rest.toDF("url", "right").withColumn("salt", F.explode(F.lit(list(range(STORY_SALTS)))))
-    met = left.repartition(tasks, "url", "salt").join(right, ["url", "salt"])
-    return met.select("left", "right").distinct()
-
-
-def _shared_stories(pairs: DataFrame, stories: DataFrame) -> DataFrame:
-    """Count the `wide_stories` of cohorts (left, right), walking those of the one with fewer."""
-    counts = stories.select("cohort", "stories").distinct()
-    memberships = stories.select("cohort", "url")
-    left_is_rarer = F.col("left_stories") <= F.col("right_stories")
-    left, right = F.col("left"), F.col("right")
+    first_of_word = F.col("word") * 64
+    highest = first_of_word + (F.length(F.bin("twice")) - 1)
+    linked = met.where(F.col("twice") != 0).withColumn("highest", highest)
+    others = linked.groupBy("cohort").agg((F.sum(F.bit_count("twice")) - 1).alias("links"))
+    within_words = (
+        linked.groupBy("word", "highest")
+        .agg(F.bit_or("twice").alias("bits"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("bits", F.col("place")) == 1)
+    )
     return (
-        pairs.join(counts.toDF("left", "left_stories"), "left")
-        .join(counts.toDF("right", "right_stories"), "right")
-        .withColumn("rarer", F.when(left_is_rarer, left).otherwise(right))
-        .withColumn("commoner", F.when(left_is_rarer, right).otherwise(left))
-        .join(memberships.toDF("rarer", "url"), "rarer")
-        .join(memberships.toDF("commoner", "url"), ["commoner", "url"], "left_semi")
-        .groupBy("left", "right")
-        .agg(F.count("*").alias("wide_stories"))
+        cohorts.join(others, "cohort")
+        .select("stock", "cohort", "links")
+        .union(linked.select("cohort", "highest", F.lit(0)))
+        .union(within_words.select("highest", first_of_word + F.col("place"), F.lit(0)))
     )

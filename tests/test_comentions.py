@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import count, permutations
 
 import pytest
 
@@ -14,7 +14,7 @@ from tests.support import frame, values
 
 def groups_of(spark, stories, symbols, **options):
     articles = frame(spark, RAW_NEWS, "url symbols", ((str(n), s) for n, s in enumerate(stories)))
-    stocks = frame(spark, DIM_STOCK, "stock_id symbol", enumerate(symbols))
+    stocks = frame(spark, DIM_STOCK, "stock_id symbol", zip(count(-70, 7), symbols))
     return values(comention_groups(articles, stocks, **options))
 
 
@@ -42,6 +42,13 @@ def test_groups_are_exact_wherever_narrow_ends(spark, narrow_width):
     assert found == list(brute_force_groups(stories, symbols))
 
 
+def test_many_overlapping_wide_stories(spark):
+    chance = random.Random(8)
+    symbols = [f"S{number:03}" for number in range(400)]
+    stories = [chance.sample(half, 70) for half in (symbols[::2], symbols[1::2]) for _ in range(5)]
+    assert groups_of(spark, stories, symbols) == list(brute_force_groups(stories, symbols))
+
+
 def test_stories_about_the_whole_market_are_counted_not_paired(spark):
     symbols = [f"S{number:05}" for number in range(30_000)]
     *linked, left_out = groups_of(spark, [symbols, symbols[:-1]], symbols)
