@@ -81,9 +81,10 @@ def answer_questions(
 
 
 def _warehouse_session(store: TableStore) -> SparkSession:
-    """A separate session whose only views are the warehouse's tables, and that reads no paths."""
+    """A separate session that sees the warehouse's tables, but no paths and no environment."""
     session = store.spark.newSession()
     session.conf.set("spark.sql.runSQLOnFiles", "false")
+    session.conf.set("spark.sql.variable.substitute", "false")
     warehouse = TableStore(session, store.root)
     for table in (*IMPORTED_TABLES, DIM_DATE):
         warehouse.read(table).createTempView(table.name)

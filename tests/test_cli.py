@@ -42,3 +42,28 @@ def test_a_first_day_from_empty_stores(spark, awkward_market, tmp_path, capsys):
     targets = warehouse.read(FACT_PREDICTIONS).selectExpr("string(target_date)").distinct()
     assert values(targets) == [("2025-03-09",)]
     assert warehouse.read(FACT_NEWS).select("source_id").distinct().count() == 1
+
+
+def test_the_other_jobs_on_an_imported_warehouse(spark, awkward_market, tmp_path, capsys):
+    feeds, store = awkward_market, tmp_path / "store"
+    printed_by_line = {
+        f"import-warehouse --data {feeds}": "",
+        f"refresh-companies --source {feeds}/raw_company_info.parquet": "true",
+        f"compact-ticks --source {feeds}/ticks.parquet --dates 2025-03-07": "",
+        f"rebuild-bars --source {store} --format store": "",
+        f"end-of-day --source {store} --format store": "2025-03-08",
+        f"movers --source {feeds}/tick_messages.parquet --length 1": "losers",
+        f"stream price-alerts --source {feeds}/ticks.parquet --progress {tmp_path}/progress": "",
+        f"train --model {tmp_path}/model --split-date 2025-01-15": "boosted_trees",
+        f"score --model {tmp_path}/model": "2025-03-11",
+        "indicators --since 2025-01-01": "",
+        "check": "long_symbol",
+        "ask gainers": "answered",
+        "show stocks --text bbb": "BBB2",
+    }
+    for line, printed in printed_by_line.items():
+        main([*line.split(), "--store", str(store)], spark)
+        assert printed in capsys.readouterr().out, line
+
+    with pytest.raises(SystemExit, match="QUIET has no daily closes"):
+        main(f"predict --store {store} --symbols quiet".split(), spark)

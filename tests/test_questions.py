@@ -62,6 +62,11 @@ def test_only_queries_over_the_warehouse_run(spark, warehouse, awkward_market, t
     assert not (tmp_path / "out").exists()
 
 
+def test_a_query_cannot_read_the_environment(warehouse):
+    (entry,) = run_as_sql(warehouse, ["SELECT '${env:PATH}' AS text"])
+    assert [json.loads(row) for row in entry.answer] == [{"text": "${env:PATH}"}]
+
+
 @pytest.mark.parametrize("row_limit, is_truncated", [(11, True), (12, False)])
 def test_answers_are_cut_to_the_row_limit(warehouse, row_limit, is_truncated):
     statement = "WITH listed AS (SELECT symbol FROM dim_stock) SELECT * FROM listed;"
