@@ -15,6 +15,8 @@ from marketspark.session import checkpointed
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EDGES_PER_SLICE = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected bigint edges (a, b) a node that names its `component`.
@@ -36,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = checkpointed(
             remaining.hint("rebalance")
             .select("a", "b", *ranks)
-            .mapInArrow(_merges_within_slice, "node bigint, target bigint, rank bigint")
+            .mapInArrow(_merges_within_slices, "node bigint, target bigint, rank bigint")
             .groupBy("node")
             .agg(F.min_by("target", "rank").alias("target"))
         )
@@ -58,16 +60,34 @@ def _proper(edges: DataFrame) -> DataFrame:
     return checkpointed(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _merges_within_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a slice of edges, the lowest-ranked node that the slice connects it to."""
-    if not (edges := list(batches)):
-        return
-    a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(edges).columns)
-    ranks, first, ends = np.unique(np.r_[rank_a, rank_b], return_index=True, return_inverse=True)
-    nodes, ends, root = np.r_[a, b][first], ends.reshape(2, -1), np.arange(len(ranks))
+def lowest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes 0 to `n_nodes` - 1, the lowest node that the edges (two rows of ends) lead to."""
+    root = np.arange(n_nodes)
     while (ends[0] != ends[1]).any():
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
-    yield pa.record_batch({"node": nodes, "target": nodes[root], "rank": ranks[root]})
+    return root
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's edges in slices that fit in memory, however many the task is given."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= EDGES_PER_SLICE:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
+def _merges_within_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a slice of edges, the lowest-ranked node that the slice connects it to."""
+    for edges in _slices(batches):
+        a, b, rank_a, rank_b = (column.to_numpy() for column in edges.columns)
+        both = np.r_[rank_a, rank_b]
+        ranks, first, ends = np.unique(both, return_index=True, return_inverse=True)
+        nodes, root = np.r_[a, b][first], lowest_connected(ends.reshape(2, -1), len(ranks))
+        yield pa.record_batch({"node": nodes, "target": nodes[root], "rank": ranks[root]})

@@ -72,6 +72,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows`, as measured now, are few enough to be sent to every executor."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a derived lookup table, and have it broadcast if its measured size allows.
 
@@ -80,8 +86,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     whose hot keys adaptive execution splits.
     """
     rows = checkpointed(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 @contextmanager
