@@ -1,5 +1,6 @@
 """Connected components by repeated contraction."""
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import count
@@ -23,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every pass, each task works out what its own slice of the edges connects. A node then
     merges into the lowest-ranked node that any task found it connected to, and the edges are
-    redrawn between the merged nodes. Slices are cut by size, so a hub's edges are spread out.
+    redrawn between the merged nodes. A slice holds about EDGES_PER_SLICE edges at most, dealt in
+    turn, so a hub's edges are spread out.
 
     Ranks are hashes drawn anew for each pass. Even if no slice showed a node more than its
     neighbours, that would remove a constant share of the nodes each time, so passes grow at most
@@ -32,13 +34,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     remaining, merges = _proper(edges), []
     for pass_no in count():
-        if remaining.isEmpty():
+        if not (n_edges := remaining.count()):
             break
         ranks = (F.xxhash64(end, F.lit(pass_no)).alias(f"rank_{end}") for end in ("a", "b"))
         merge = checkpointed(
-            remaining.hint("rebalance")
+            remaining.repartition(math.ceil(n_edges / EDGES_PER_SLICE))
             .select("a", "b", *ranks)
-            .mapInArrow(_merges_within_slices, "node bigint, target bigint, rank bigint")
+            .mapInArrow(_merges_within_slice, "node bigint, target bigint, rank bigint")
             .groupBy("node")
             .agg(F.min_by("target", "rank").alias("target"))
         )
@@ -71,23 +73,11 @@ def lowest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
     return root
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """A task's edges in slices that fit in memory, however many the task is given."""
-    gathered = []
-    for batch in batches:
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= EDGES_PER_SLICE:
-            yield pa.Table.from_batches(gathered)
-            gathered = []
-    if gathered:
-        yield pa.Table.from_batches(gathered)
-
-
-def _merges_within_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merges_within_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a slice of edges, the lowest-ranked node that the slice connects it to."""
-    for edges in _slices(batches):
-        a, b, rank_a, rank_b = (column.to_numpy() for column in edges.columns)
-        both = np.r_[rank_a, rank_b]
-        ranks, first, ends = np.unique(both, return_index=True, return_inverse=True)
-        nodes, root = np.r_[a, b][first], lowest_connected(ends.reshape(2, -1), len(ranks))
-        yield pa.record_batch({"node": nodes, "target": nodes[root], "rank": ranks[root]})
+    if not (edges := list(batches)):
+        return
+    a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(edges).columns)
+    ranks, first, ends = np.unique(np.r_[rank_a, rank_b], return_index=True, return_inverse=True)
+    nodes, root = np.r_[a, b][first], lowest_connected(ends.reshape(2, -1), len(ranks))
+    yield pa.record_batch({"node": nodes, "target": nodes[root], "rank": ranks[root]})
