@@ -102,7 +102,9 @@ def _numbered(kmers: Column) -> Column:
         )
 
     def rehashed(kmer: Column, number: Column) -> Column:
-        return _placed(F.xxhash64(_hash_of(kmer), number), kmer.bitwiseAND(_POSITION))
+        # Spark sorts an array much faster if it knows that no element is null.
+        position = F.coalesce(kmer.bitwiseAND(_POSITION), F.lit(0))
+        return _placed(F.xxhash64(_hash_of(kmer), number), position)
 
     bounds = F.filter(F.sequence(F.lit(0), count), starts_run)
     return F.zip_with(kmers, _once(bounds, occurrence_numbers), rehashed)
