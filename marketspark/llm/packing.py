@@ -24,7 +24,7 @@ from marketspark.llm.words import offsets_of, positions_within
 GROUP_BYTES = 16 * 1024**2
 # Each row counts this many bytes more than its text has, which bounds groups of tiny texts.
 _ROW_BYTES = 64
-_ENCODING_BYTES = 32 * 1024**2
+_ENCODING_BYTES = 12 * 1024**2
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 

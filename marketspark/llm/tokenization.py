@@ -1,6 +1,7 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -8,18 +9,33 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from marketspark.llm.words import list_array, offsets_of, spaced_words
+from marketspark.llm.words import Words, list_array, offsets_of, spaced_words
+
+MAX_REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 256
-# Shows whether a tokenizer keeps any trace of the white space between words.
-_SPACING_PROBE = " One two,  three\n4\t\tfive's \r\n six\x0b(seven)\x0ceight. "
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", "[!-&(-/:;?]"
+# Shows whether a tokenizer's ids depend on white space, on case, or on a word's closing marks.
+_PROBE = " One TWO,  Ünë three.\n4\t\tfive's \r\n six\x0b(seven)\x0ceight?! nine$$ "
+
+
+def _simplified_words(texts: pa.Array) -> Words:
+    """`spaced_words`, with words of Latin letters in lower case and their closing marks apart."""
+
+    def simplified(words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, f"^{_LETTERS}{_MARKS}*$")
+        parted = pc.replace_substring_regex(pc.utf8_lower(words), f"{_MARKS}+", r" \0")
+        return pc.if_else(is_plain, parted, words)
+
+    return spaced_words(texts).rewritten(simplified)
 
 
 class TextEncoder:
     """Encodes texts just as `Tokenizer.encode(text, add_special_tokens=False)` does.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Each different
-    word of a batch is then encoded only once, which is several times faster.
+    word is then encoded once and remembered, which is several times faster. If it also ignores
+    case and splits off punctuation, there are fewer different words still.
     """
 
     def __init__(self, definition: str) -> None:
@@ -28,30 +44,38 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = chain.from_iterable(map(self._ids, _SPACING_PROBE.split()))
-        self._drops_spaces = self._ids(_SPACING_PROBE) == list(by_word)
+        self._split = next(filter(self._is_blind_to, (_simplified_words, spaced_words)), None)
+        self._known, self._known_ids = pa.array([], "string"), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and how many each text has."""
-        if self._drops_spaces:
-            words = spaced_words(texts)
-            return words.expanded(self._ids_by_word(words.vocabulary))
-        each = [np.array(self._ids(text.as_py()), np.uint32) for text in texts]
-        return np.concatenate(each), np.array([len(ids) for ids in each])
+        if self._split is None:
+            each = [np.array(self._ids(text.as_py()), np.uint32) for text in texts]
+            return np.concatenate(each), np.array([len(ids) for ids in each])
+
+        words = self._split(texts.cast("string"))
+        new = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, self._known)))
+        known = pa.concat_arrays([self._known, new])
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        known_ids = pa.concat_arrays([self._known_ids, *map(self._ids_by_word, calls)])
+        self._known, self._known_ids = (own[:MAX_REMEMBERED_WORDS] for own in (known, known_ids))
+        return words.expanded(known_ids.take(pc.index_in(words.vocabulary, known)))
+
+    def _is_blind_to(self, split: Callable[[pa.Array], Words]) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + " ".join(token.content for token in added)
+        words = split(pa.array([probe]))
+        by_word = map(self._ids, words.vocabulary.take(words.codes).to_pylist())
+        return self._ids(probe) == list(chain.from_iterable(by_word))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _ids_by_word(self, vocabulary: pa.Array) -> pa.ListArray:
+    def _ids_by_word(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in one call, and tell their ids apart by where each token starts."""
-        ids, counts = [], []
-        sizes = pc.utf8_length(vocabulary).to_numpy() + 1
-        firsts = np.arange(0, len(vocabulary), _WORDS_PER_CALL)
-        calls = list_array(vocabulary.cast("string"), np.diff(firsts, append=len(vocabulary)))
-        for first, line in zip(firsts, pc.binary_join(calls, " ").to_pylist()):
-            encoded = self._tokenizer.encode(line, add_special_tokens=False)
-            token_starts = np.array([start for start, _ in encoded.offsets])
-            word_starts = offsets_of(sizes[first : first + _WORDS_PER_CALL])
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.diff(np.searchsorted(token_starts, word_starts)))
-        return list_array(np.concatenate(ids), np.concatenate(counts))
+        line = pc.binary_join(list_array(words, [len(words)]), " ")[0].as_py()
+        encoded = self._tokenizer.encode(line, add_special_tokens=False)
+        token_starts = [start for start, _ in encoded.offsets]
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        counts = np.diff(np.searchsorted(token_starts, word_starts))
+        return list_array(np.array(encoded.ids, np.uint32), counts)
