@@ -1,15 +1,14 @@
 """A small recurrent network over each stock's recent returns and news tone.
 
-Training is data-parallel. In each epoch every task streams its share of the samples through
-minibatch descent, starting from the same weights, and Spark averages the outcomes (McDonald, Hall
-and Mann, "Distributed training strategies for the structured perceptron", 2010). Only the weights
-ever leave the executors, and a lost task is simply run again.
+Training is synchronous and data-parallel. A hash of its key puts each sample in one of a fixed
+number of batches. For each step, all tasks add up the gradient of their samples of that batch, so
+the network does not depend on how many tasks or cores there are. Only gradients ever leave the
+executors, and a lost task is simply run again.
 """
 
 import sys
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +28,9 @@ RECURRENT_NAME = "recurrent_network"
 
 HIDDEN_UNITS = 8
 EPOCHS = 4
-MINIBATCH_ROWS = 128
-LEARNING_RATE = 0.1
-
-# A task needs this many samples for its descent to get anywhere within an epoch.
-MIN_TASK_ROWS = 32 * MINIBATCH_ROWS
+BATCHES = 6
+LEARNING_RATE = 0.15
+MOMENTUM = 0.5
 
 # The cell reads a day's features, its own previous state and a constant.
 _CELL_INPUTS = len(STEP_FEATURES) + HIDDEN_UNITS + 1
@@ -69,38 +66,36 @@ class RecurrentModel:
 def fit_recurrent(samples: DataFrame, epochs: int = EPOCHS, seed: int = 7) -> ReturnModel:
     """Learn `next_return` from the `sequence` of each sample."""
     weights = np.random.default_rng(seed).normal(scale=0.2, size=WEIGHT_COUNT)
-    lot = F.xxhash64("stock_id", "date_id", F.lit(seed)).alias("lot")
-    with cached(samples.select(lot, "sequence", "next_return")) as training:
+    batch_no = F.pmod(F.xxhash64("stock_id", "date_id", F.lit(seed)), F.lit(BATCHES))
+    with cached(samples.select(batch_no.alias("batch_no"), "sequence", "next_return")) as training:
         rows, spread = training.agg(F.count("*"), F.stddev_pop("next_return")).first()
         if not rows:
             return untrained(RECURRENT_NAME)
-        scale = spread or 1.0
-        tasks = min(samples.sparkSession.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS + 1)
-        with cached(training.repartition(tasks, "lot").sortWithinPartitions("lot")) as shuffled:
-            for epoch in range(epochs):
-                descend = partial(_descend, weights, scale, LEARNING_RATE / (epoch + 1))
-                weights = _averaged(shuffled.mapInArrow(descend, "index long, weight double"))
+        scale, velocity = spread or 1.0, 0
+        rates = np.linspace(LEARNING_RATE, 0, epochs * BATCHES, endpoint=False)
+        for step, rate in enumerate(rates):
+            batch = training.where(F.col("batch_no") == step % BATCHES)
+            slope = _mean_gradient(batch, weights, scale)
+            velocity = MOMENTUM * velocity + slope / max(1.0, np.linalg.norm(slope))
+            weights = weights - rate * velocity
     settings = {"hidden_units": HIDDEN_UNITS, "epochs": epochs, "seed": seed}
     return RecurrentModel(RECURRENT_NAME, settings, scale, weights.tolist())
 
 
-def _averaged(task_weights: DataFrame) -> np.ndarray:
-    means = task_weights.groupBy("index").agg(F.avg("weight")).collect()
-    return np.array([weight for _, weight in sorted(means)])
+def _mean_gradient(samples: DataFrame, weights: np.ndarray, scale: float) -> np.ndarray:
+    """The gradient over all `samples`, wherever they lie. It is zero if there are none."""
 
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, rows = np.zeros(WEIGHT_COUNT), np.zeros(WEIGHT_COUNT)
+        for batch in filter(len, batches):
+            days, targets = _days(batch["sequence"], scale), batch["next_return"].to_numpy() / scale
+            slope += gradient(weights, days, targets) * len(batch)
+            rows += len(batch)
+        yield pa.record_batch({"index": np.arange(WEIGHT_COUNT), "slope": slope, "rows": rows})
 
-def _descend(
-    start: np.ndarray, scale: float, rate: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One pass of clipped gradient descent over a task's samples; yields the weights it ends at."""
-    weights = start.copy()
-    for batch in batches:
-        days, targets = _days(batch["sequence"], scale), batch["next_return"].to_numpy() / scale
-        for first in range(0, len(targets), MINIBATCH_ROWS):
-            chosen = slice(first, first + MINIBATCH_ROWS)
-            slope = gradient(weights, days[:, chosen], targets[chosen])
-            weights -= rate * slope / max(1.0, np.linalg.norm(slope))
-    yield pa.record_batch({"index": np.arange(WEIGHT_COUNT), "weight": weights})
+    sums = samples.mapInArrow(summed, "index long, slope double, rows double")
+    means = dict(sums.groupBy("index").agg(F.try_divide(F.sum("slope"), F.sum("rows"))).collect())
+    return np.array([means.get(index) or 0.0 for index in range(WEIGHT_COUNT)])
 
 
 def _days(sequences: pa.Array, scale: float) -> np.ndarray:

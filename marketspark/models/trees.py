@@ -38,8 +38,9 @@ BOOSTED_SETTINGS = {
     "seed": 7,
 }
 
-# Every level of every tree is a pass over all tasks, so none should be nearly empty.
-MIN_TASK_ROWS = 25_000
+# MLlib draws its samples partition by partition. Dealing the rows by key into a stated number of
+# shards keeps a model the same on any cluster. A large market needs more than these.
+SHARDS = 8
 
 _SAVED_AS = {FOREST_NAME: RandomForestRegressionModel, BOOSTED_NAME: GBTRegressionModel}
 
@@ -68,29 +69,34 @@ class TreeModel:
 
 
 def fit_forest(
-    samples: DataFrame, features: Sequence[str] = PRICE_FEATURES, **settings
+    samples: DataFrame, features: Sequence[str] = PRICE_FEATURES, shards: int = SHARDS, **settings
 ) -> ReturnModel:
     """Learn `next_return` with a random forest. `settings` override FOREST_SETTINGS."""
-    return _fit(FOREST_NAME, RandomForestRegressor, samples, features, FOREST_SETTINGS | settings)
+    training = _dealt(samples, features, shards)
+    return _fit(FOREST_NAME, RandomForestRegressor, training, features, FOREST_SETTINGS | settings)
 
 
 def fit_boosted(
-    samples: DataFrame, features: Sequence[str] = PRICE_FEATURES, **settings
+    samples: DataFrame, features: Sequence[str] = PRICE_FEATURES, shards: int = SHARDS, **settings
 ) -> ReturnModel:
     """Learn `next_return` with boosted trees. `settings` override BOOSTED_SETTINGS."""
-    return _fit(BOOSTED_NAME, GBTRegressor, samples, features, BOOSTED_SETTINGS | settings)
+    training = _dealt(samples, features, shards)
+    return _fit(BOOSTED_NAME, GBTRegressor, training, features, BOOSTED_SETTINGS | settings)
+
+
+def _dealt(samples: DataFrame, features: Sequence[str], shards: int) -> DataFrame:
+    key = ["stock_id", "date_id"]
+    dealt = samples.repartition(shards, *key).sortWithinPartitions(*key)
+    return dealt.select(_vector(features).alias("features"), "next_return")
 
 
 def _fit(
     name: str, learner: type[Estimator], samples: DataFrame, features: Sequence[str], settings: dict
 ) -> ReturnModel:
-    with cached(samples.select(*features, "next_return")) as training:
-        if not (rows := training.count()):
+    with cached(samples) as training:
+        if training.isEmpty():
             return untrained(name)
-        vectors = training.coalesce(rows // MIN_TASK_ROWS + 1).select(
-            _vector(features).alias("features"), "next_return"
-        )
-        ensemble = learner(labelCol="next_return", **settings).fit(vectors)
+        ensemble = learner(labelCol="next_return", **settings).fit(training)
     return TreeModel(name, features, settings, ensemble)
 
 

@@ -1,6 +1,7 @@
 """Linear models against NumPy's least squares, and the others by their held-out accuracy."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -12,7 +13,7 @@ from marketspark.models import features, linear, recurrent, registry, trees
 from marketspark.plans import training
 from marketspark.queries import models as queries
 from marketspark.queries.market_data import MarketData
-from marketspark.session import small_frame
+from marketspark.session import checkpointed, small_frame
 from marketspark.sources.warehouse import FACT_DAILY_PRICES, FACT_NEWS
 from tests.support import assert_same_rows, run_sql, values
 
@@ -180,3 +181,15 @@ def test_backpropagation_agrees_with_finite_differences():
     steps = np.eye(len(weights)) * 1e-6
     numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
     assert recurrent.gradient(weights, days, targets) == pytest.approx(numeric, abs=1e-7)
+
+
+@pytest.mark.parametrize("fit", [trees.fit_forest, partial(recurrent.fit_recurrent, epochs=1)])
+def test_a_model_does_not_depend_on_the_parallelism(spark, awkward_market, fit):
+    data = MarketData(spark, awkward_market)
+    samples = features.all_features(data[FACT_DAILY_PRICES], data[FACT_NEWS])
+    samples = checkpointed(features.in_split(samples, "train"))
+    one, several = (
+        fit(samples.repartition(tasks)).predict(samples, "forecast").select(*KEY, "forecast")
+        for tasks in (1, 5)
+    )
+    assert_same_rows(one, several)
