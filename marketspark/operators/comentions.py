@@ -6,26 +6,32 @@ So stories are told apart by width, and the answer is exact wherever that line i
 
 * A narrow story names few stocks, so it gives each of them a bounded number of partners.
 * The stocks of a wide story are never paired. Stocks that appear in the very same wide stories
-  form a cohort and behave alike. A story's stocks are held as a bitmap, in words of 64 ids, and a
-  cohort's links are the bits that two of its stories have set.
+  form a cohort and behave alike. Stocks are numbered without gaps, a story's are held as a bitmap
+  in words of 64, and a cohort's links are the bits that two of its stories have set.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.prices import or_zero
 from marketspark.operators.components import connected_components
 from marketspark.operators.news import per_tagged_symbol
+from marketspark.operators.numbering import with_running_counts
+from marketspark.operators.skew import lookup_join, salted_join
 from marketspark.session import checkpointed
 
 NARROW_STORY_STOCKS = 64
-STORY_SALTS = 16
+# A wide story is compared with itself in squares of about this many stocks a side.
+SQUARE_STOCKS = 4096
 
 
 def comention_groups(
     articles: DataFrame, stocks: DataFrame, narrow_width: int = NARROW_STORY_STOCKS
 ) -> DataFrame:
     """Every stock with its number of links, and the size and smallest symbol of its group."""
+    stocks, _ = with_running_counts(stocks.select("symbol"), ["symbol"], {"stock": F.lit(True)})
     mentions = checkpointed(_story_mentions(articles, stocks))
     narrow_pairs = _narrow_pairs(mentions.where(F.col("width") <= narrow_width))
     wide = mentions.where(F.col("width") > narrow_width)
@@ -35,14 +41,14 @@ def comention_groups(
         links = _links_with_wide_stories(narrow_pairs, wide)
     links = checkpointed(links)
 
-    link_counts = links.groupBy(F.col("a").alias("stock_id")).agg(F.sum("links").alias("links"))
-    components = connected_components(links.select("a", "b")).toDF("stock_id", "component")
+    link_counts = links.groupBy(F.col("a").alias("stock")).agg(F.sum("links").alias("links"))
+    components = connected_components(links.select("a", "b")).toDF("stock", "component")
     members = checkpointed(
-        stocks.join(components, "stock_id", "left")
-        .join(link_counts, "stock_id", "left")
+        stocks.join(components, "stock", "left")
+        .join(link_counts, "stock", "left")
         .select(
             "symbol",
-            F.coalesce("component", "stock_id").alias("component"),
+            F.coalesce("component", "stock").alias("component"),
             or_zero("links").alias("link_count"),
         )
     )
@@ -56,15 +62,10 @@ def comention_groups(
 
 def _story_mentions(articles: DataFrame, stocks: DataFrame) -> DataFrame:
     """The distinct (url, stock) of stories about several stocks, with the story's `width`."""
-    mentions = (
-        per_tagged_symbol(articles.where(F.isnotnull("url")))
-        .select("url", "symbol")
-        .distinct()
-        .join(stocks, "symbol")
-        .select("url", F.col("stock_id").alias("stock"))
-    )
+    tags = per_tagged_symbol(articles.where(F.isnotnull("url"))).select("url", "symbol").distinct()
+    mentions = checkpointed(lookup_join(tags, stocks, "symbol", "url").select("url", "stock"))
     widths = mentions.groupBy("url").agg(F.count("stock").alias("width"))
-    return mentions.join(widths.where(F.col("width") > 1), "url")
+    return salted_join(mentions, widths.where(F.col("width") > 1), "url", "stock")
 
 
 def _narrow_pairs(mentions: DataFrame) -> DataFrame:
@@ -138,23 +139,39 @@ def _cohorts(wide: DataFrame) -> DataFrame:
 
 
 def _met_outside_widest(wide: DataFrame, cohorts: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Per cohort and word, the stocks that its other stories name at least `once` and `twice`."""
-    is_head = F.col("stock") == F.col("cohort")
-    stories = wide.join(cohorts.where(is_head), "stock").where(F.col("url") != F.col("widest"))
-
-    # One row can meet many words here, so a story is shared out regardless of its bytes.
-    tasks = wide.sparkSession.sparkContext.defaultParallelism
-    salted = stories.withColumn("salt", F.pmod(F.hash("cohort"), F.lit(STORY_SALTS)))
-    copies = bitmaps.withColumn("salt", F.explode(F.lit(list(range(STORY_SALTS)))))
+    """Per cohort and word, the stocks that its other stories name at least `once` and `twice`.
 
-    in_turn = Window.partitionBy("cohort", "word").orderBy("url")
-    met_before = F.bit_or("bits").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    Two stories differ in some binary digit of their numbers. So a stock is named twice if, for
+    some digit, stories with either value name it, and plain ORs can be merged in any order.
+    """
+    squares = F.ceil(F.col("width") / SQUARE_STOCKS).alias("squares")
+    urls = wide.select("url", squares).distinct()
+    numbered, totals = with_running_counts(urls, ["url"], {"story": F.lit(True)})
+    words = bitmaps.join(numbered, "url")
+    words = words.withColumn("lane", F.floor(F.col("word") * 64 / SQUARE_STOCKS))
+    heads = wide.join(cohorts.where(F.col("stock") == F.col("cohort")), "stock")
+    visits = (
+        heads.where(F.col("url") != F.col("widest"))
+        .join(words.select("url", "story", "squares", "lane").distinct(), "url")
+        .withColumn("row", F.pmod(F.hash("cohort"), "squares"))
+    )
+    row = F.explode(F.sequence(F.lit(0), F.col("squares") - 1)).alias("row")
+    copies = words.select("story", "lane", "word", "bits", row)
+
+    def named_by(digit: int, value: int) -> Column:
+        is_meant = F.bit_get("story", F.lit(digit)) == value
+        return F.bit_or(F.when(is_meant, F.col("bits")).otherwise(0))
+
+    digits = range(totals["story"].bit_length())
+    by_both = [named_by(digit, 0).bitwiseAND(named_by(digit, 1)) for digit in digits]
+    twice = reduce(lambda some, more: some.bitwiseOR(more), by_both)
+    # One row meets up to 64 words here, so the squares are shared out regardless of their bytes.
+    tasks, square = wide.sparkSession.sparkContext.defaultParallelism, ["story", "lane", "row"]
     return (
-        salted.repartition(tasks, "url", "salt")
-        .join(copies, ["url", "salt"])
-        .withColumn("met_again", or_zero(met_before).bitwiseAND(F.col("bits")))
+        visits.repartition(tasks, *square)
+        .join(copies, square)
         .groupBy("cohort", "word", "widest")
-        .agg(F.bit_or("bits").alias("once"), F.bit_or("met_again").alias("twice"))
+        .agg(F.bit_or("bits").alias("once"), twice.alias("twice"))
     )
 
 

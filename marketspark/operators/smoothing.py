@@ -2,12 +2,14 @@
 
 The recurrence y[t] = decay * y[t - 1] + x[t] looks sequential, but it is a weighted sum:
 y[t] = sum of x[s] * decay ** (t - s). So a history is cut into blocks, each block sums its own
-rows, and all earlier blocks enter through one carried number. Nothing is truncated.
+rows, and all earlier blocks enter through one number, carried along in a single scan of the block
+totals. Nothing is truncated.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,23 +45,30 @@ def with_decayed_sums(
     weights = {name: F.pow(decay, steps_left) for name, (_, decay) in sums.items()}
     at_end = {name: F.sum(term * weights[name]) for name, (term, _) in sums.items()}
 
-    def carried(name: str) -> Column:
-        def add(so_far: Column, block: Column) -> Column:
-            age = F.col("block_end") - block["block_end"]
-            return so_far + block[name] * F.pow(sums[name].decay, age)
+    totals = rows.groupBy(*key, "block", "block_end").agg(
+        F.array(*at_end.values()).cast("array<double>").alias("carried")
+    )
+    decays = [decay for _, decay in sums.values()]
 
-        return F.aggregate("earlier_blocks", F.lit(0.0), add).alias(name)
+    def carry_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put in place of each block's totals what all earlier blocks carry into it."""
+        current = last_end = held = None
+        for batch in batches:
+            blocks = batch.to_pylist()
+            for block in blocks:
+                if (own_key := [block[name] for name in key]) != current:
+                    current, last_end, held = own_key, block["block_end"], [0.0] * len(decays)
+                age, last_end = block["block_end"] - last_end, block["block_end"]
+                carried = [value * decay**age for value, decay in zip(held, decays)]
+                held = [earlier + own for earlier, own in zip(carried, block["carried"])]
+                block["carried"] = carried
+            yield pa.RecordBatch.from_pylist(blocks, batch.schema)
 
-    before = Window.partitionBy(*key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        rows.groupBy(*key, "block", "block_end")
-        .agg(*(total.alias(name) for name, total in at_end.items()))
-        .withColumn("earlier_blocks", F.collect_list(F.struct("block_end", *sums)).over(before))
-        .select(*key, "block", F.struct(*map(carried, sums)).alias("carried"))
-    )
+    in_order = totals.repartition(*key).sortWithinPartitions(*key, "block")
+    carries = in_order.mapInArrow(carry_forward, totals.schema).drop("block_end")
     in_block = Window.partitionBy(*key, "block").orderBy("step")
     whole = {
-        name: (F.col("carried")[name] + total.over(in_block)) / weights[name]
-        for name, total in at_end.items()
+        name: (F.col("carried")[place] + total.over(in_block)) / weights[name]
+        for place, (name, total) in enumerate(at_end.items())
     }
     return rows.join(carries, [*key, "block"]).withColumns(whole).drop("carried")

@@ -4,6 +4,7 @@ from itertools import count, permutations
 
 import pytest
 
+from marketspark.operators import comentions, components
 from marketspark.operators.comentions import comention_groups
 from marketspark.operators.components import connected_components
 from marketspark.session import small_frame
@@ -14,7 +15,7 @@ from tests.support import frame, values
 
 def groups_of(spark, stories, symbols, **options):
     articles = frame(spark, RAW_NEWS, "url symbols", ((str(n), s) for n, s in enumerate(stories)))
-    stocks = frame(spark, DIM_STOCK, "stock_id symbol", zip(count(-70, 7), symbols))
+    stocks = frame(spark, DIM_STOCK, "stock_id symbol", zip(count(-(2**62), 2**47 + 1), symbols))
     return values(comention_groups(articles, stocks, **options))
 
 
@@ -42,10 +43,11 @@ def test_groups_are_exact_wherever_narrow_ends(spark, narrow_width):
     assert found == list(brute_force_groups(stories, symbols))
 
 
-def test_many_overlapping_wide_stories(spark):
+def test_many_overlapping_wide_stories(spark, monkeypatch):
+    monkeypatch.setattr(comentions, "SQUARE_STOCKS", 32)
     chance = random.Random(8)
-    symbols = [f"S{number:03}" for number in range(400)]
-    stories = [chance.sample(half, 70) for half in (symbols[::2], symbols[1::2]) for _ in range(5)]
+    symbols = [f"S{number:04}" for number in range(1_600)]
+    stories = [chance.sample(half, 70) for half in [symbols[::2], symbols[1::2]] * 20]
     assert groups_of(spark, stories, symbols) == list(brute_force_groups(stories, symbols))
 
 
@@ -56,8 +58,8 @@ def test_stories_about_the_whole_market_are_counted_not_paired(spark):
     assert left_out == ("S29999", "S29999", 1, 0)
 
 
-@pytest.mark.usefixtures("many_tasks")
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_SLICE", 50)
     chain, star = set(range(300)), set(range(1000, 1100))
     edges = [*((n, n + 1) for n in range(299)), *((n, 1000) for n in star), (5000, 5000)]
     members = defaultdict(set)
