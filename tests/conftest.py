@@ -25,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_market() -> str:
     """A folder of market tables of a realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
