@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +14,13 @@ from marketspark.functions.symbols import parse_names, parse_symbols
 from marketspark.functions.text import MARKET_LEXICON, Lexicon
 from marketspark.models.features import SPLIT_DATE
 from marketspark.operators.forecasts import FORECAST_CLOSES
+from marketspark.operators.messages import distinct_ticks
 from marketspark.operators.news import enriched_articles
 from marketspark.operators.rankings import BOARDS
 from marketspark.plans import (
     backfill,
     chains,
+    dashboard,
     dimension_load,
     news_load,
     prediction,
@@ -27,12 +31,12 @@ from marketspark.plans import (
 )
 from marketspark.queries.catalog import all_queries
 from marketspark.serving import MarketViews
-from marketspark.session import build_session
+from marketspark.session import build_session, small_frame
 from marketspark.sources import feeds, online, warehouse
 from marketspark.sources.readers import read_files, stream_files, stream_tick_topic
 from marketspark.sources.store import TableStore
 from marketspark.sources.table import Table
-from marketspark.streaming import alerts, closed_bars, daily, feed, ingest, prices
+from marketspark.streaming import alerts, daily, feed, ingest, prices
 from marketspark.streaming.target import StreamTarget, run_to_end
 
 type Arguments = argparse.Namespace
@@ -40,34 +44,26 @@ type Command = Callable[[SparkSession, Arguments], object]
 
 KAFKA_PREFIX = "kafka://"
 SHOWN_ROWS = 500
+LOAD_INTERVAL_SECONDS = 300
 
-# Each streaming job with the feed that it reads and the warehouse tables that it looks up.
+# Each streaming job with the feed that it reads.
 STREAMS = {
     "ingest": (ingest.ingest_ticks, feeds.TICK_MESSAGES),
     "on-time-bars": (ingest.keep_on_time_bars, feeds.TICK_MESSAGES),
-    "closed-bars": (closed_bars.keep_closed_bars, feeds.TICK_MESSAGES),
     "live-feed": (feed.keep_live_feed, feeds.TICK_MESSAGES),
     "message-rates": (feed.keep_message_rates, feeds.TICK_MESSAGES),
     "latest-prices": (prices.keep_latest_prices, feeds.TICKS),
     "tick-archive": (prices.archive_ticks, feeds.TICKS),
     "price-histories": (prices.keep_price_histories, feeds.TICKS),
     "moving-indicators": (prices.keep_moving_indicators, feeds.TICKS),
-    "daily-prices": (daily.keep_daily_prices, feeds.MINUTE_BARS, warehouse.DIM_STOCK),
-    "news-alerts": (alerts.raise_news_alerts, feeds.RAW_NEWS, warehouse.DIM_STOCK),
-    "price-alerts": (
-        alerts.watch_price_limits,
-        feeds.TICKS,
-        warehouse.DIM_STOCK,
-        warehouse.FACT_DAILY_PRICES,
-    ),
+    "daily-prices": (daily.keep_daily_prices, feeds.MINUTE_BARS),
+    "news-alerts": (alerts.raise_news_alerts, feeds.RAW_NEWS),
+    "price-alerts": (alerts.watch_price_limits, feeds.TICKS),
 }
 
-# The online table that stands in for a feed when the source is a store.
-ONLINE_TABLES = {
-    feeds.TICKS: online.RAW_TICKS,
-    feeds.MINUTE_BARS: online.BARS,
-    feeds.RAW_NEWS: online.ARTICLES,
-}
+# The online table that stands in for a feed when the source is a store. Raw ticks cannot stand in
+# for ticks, as they keep only one of a millisecond.
+ONLINE_TABLES = {feeds.MINUTE_BARS: online.BARS, feeds.RAW_NEWS: online.ARTICLES}
 
 
 def _dates(setting: str) -> list[date]:
@@ -83,12 +79,16 @@ OPTIONS = {
     "--store": {"required": True, "help": "the table store to work on"},
     "--source": {"required": True, "help": "the input's location, or kafka://servers/topic"},
     "--format": {"default": "parquet", "choices": ["parquet", "orc", "json", "csv", "store"]},
-    "--output": {"help": "a new folder for the result, which is otherwise shown"},
+    "--output": {"help": "a new folder for the whole result, whose start is otherwise shown"},
     "--progress": {"required": True, "help": "the stream's checkpoint folder"},
-    "--every": {"help": "keep running, with this much time between batches, such as '2 seconds'"},
+    "--every": {"help": "keep running, with this much time between batches, such as '1 minute'"},
     "--warehouse": {"help": "the store to look stocks and closes up in, by default --store"},
     "--online": {"help": "the store of ticks, bars and latest prices, by default --store"},
     "--enrich": {"action": "store_true", "help": "clean the text and tag the symbols it names"},
+    "--messages": {"action": "store_true", "help": "the source holds tick messages, not ticks"},
+    "--companies": {"required": True, "help": "a Parquet folder of crawled company records"},
+    "--panels": {"required": True, "help": "a new folder for the dashboard's panels"},
+    "--interval": {"type": float, "default": LOAD_INTERVAL_SECONDS, "help": "seconds per load"},
     "--model": {"required": True, "help": "where models are saved"},
     "--dates": {"type": _dates, "help": "comma-separated days to work on, by default all"},
     "--since": {"type": date.fromisoformat, "help": "the first day to work on"},
@@ -124,22 +124,28 @@ def _source(spark: SparkSession, args: Arguments, table: Table) -> DataFrame:
     if args.format != "store":
         return read_files(spark, table, args.source, args.format)
     if table not in ONLINE_TABLES:
-        raise SystemExit(f"a store does not hold {table.name}")
-    return TableStore(spark, args.source).read(ONLINE_TABLES[table]).select(*table.schema.names)
+        raise SystemExit(f"a store does not hold all {table.name}; read them from their files")
+    store, stored = TableStore(spark, args.source), ONLINE_TABLES[table]
+    dates = getattr(args, "dates", None)
+    rows = store.read(stored) if dates is None else store.read_days(stored, dates)
+    return rows.select(*table.schema.names)
+
+
+def _stores(spark: SparkSession, args: Arguments) -> tuple[TableStore, TableStore]:
+    """The warehouse and the online store."""
+    return TableStore(spark, args.store), TableStore(spark, args.online or args.store)
 
 
 @command("name --data --output")
-def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
-    result = all_queries()[args.name](spark, args.data)
-    return result.write.parquet(args.output) if args.output else result
+    return all_queries()[args.name](spark, args.data)
 
 
-@command("view --store --online --symbol --day --text --sector --by --length")
+@command("view --store --online --symbol --day --text --sector --by --length --output")
 def show(spark: SparkSession, args: Arguments) -> DataFrame:
     """Look something up in the stores."""
-    views = MarketViews(TableStore(spark, args.store), TableStore(spark, args.online or args.store))
-    view = getattr(views, args.view)
+    view = getattr(MarketViews(*_stores(spark, args)), args.view)
     given = {}
     for name, parameter in inspect.signature(view).parameters.items():
         if (value := getattr(args, name)) is not None:
@@ -149,20 +155,27 @@ def show(spark: SparkSession, args: Arguments) -> DataFrame:
     return view(**given)
 
 
+@command("--store --online --panels")
+def write_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Write the board, breadth, leaders, widget histories and charts in full."""
+    dashboard.write_dashboard(MarketViews(*_stores(spark, args)), args.panels)
+
+
 @command("job --source --format --store --progress --every --warehouse")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job, resuming where it last stopped."""
-    job, source, *looked_up = STREAMS[args.job]
+    job, source = STREAMS[args.job]
     if args.format == "store":
-        raise SystemExit("a stream reads files or Kafka, not a store")
+        raise SystemExit("a stream reads files or Kafka, not a store; see load-changes")
     if not args.source.startswith(KAFKA_PREFIX):
         rows = stream_files(spark, source, args.source, args.format)
     elif source is feeds.TICK_MESSAGES:
         rows = stream_tick_topic(spark, *args.source.removeprefix(KAFKA_PREFIX).split("/", 1))
     else:
         raise SystemExit(f"{args.job} reads {source.name}, which Kafka does not carry")
-    lookups = map(TableStore(spark, args.warehouse or args.store).read, looked_up)
-    run_to_end(job(rows, StreamTarget(args.store, args.progress, args.every), *lookups))
+    if "warehouse" in inspect.signature(job).parameters:
+        job = partial(job, warehouse=TableStore(spark, args.warehouse or args.store))
+    run_to_end(job(rows, StreamTarget(args.store, args.progress, args.every)))
 
 
 @command("--store --data")
@@ -194,10 +207,13 @@ def compact_ticks(spark: SparkSession, args: Arguments) -> None:
     backfill.compact_ticks(TableStore(spark, args.store), ticks, args.dates)
 
 
-@command("--store --source --format --dates")
+@command("--store --source --format --messages --dates")
 def rebuild_bars(spark: SparkSession, args: Arguments) -> None:
-    """Build one-minute bars anew from parsed ticks."""
-    ticks = _source(spark, args, feeds.TICKS)
+    """Build one-minute bars anew from the files of parsed ticks or of tick messages."""
+    if args.messages:
+        ticks = distinct_ticks(_source(spark, args, feeds.TICK_MESSAGES))
+    else:
+        ticks = _source(spark, args, feeds.TICKS)
     backfill.rebuild_bars(TableStore(spark, args.store), ticks, args.dates)
 
 
@@ -208,6 +224,32 @@ def load_prices(spark: SparkSession, args: Arguments) -> price_load.PriceLoad:
     return price_load.load_prices(store, bars, args.dates, args.symbols, args.run_time)
 
 
+@command("--store --online --run-time --interval")
+def load_changes(spark: SparkSession, args: Arguments) -> price_load.PriceLoad | None:
+    """Load the dates whose online bars have changed: once for a run time, or else repeatedly."""
+    stores = _stores(spark, args)
+    while args.run_time is None:
+        due = time.monotonic() + args.interval
+        price_load.load_changed_prices(*stores)
+        time.sleep(max(due - time.monotonic(), 0))
+    return price_load.load_changed_prices(*stores, args.run_time)
+
+
+@command("--store --companies --source --format --dates --run-time")
+def refresh_star(spark: SparkSession, args: Arguments) -> chains.StarRefresh:
+    """List new stocks, load their bars and all others, renew the indicators and check quality."""
+    store, bars = TableStore(spark, args.store), _source(spark, args, feeds.MINUTE_BARS)
+    records = read_files(spark, feeds.RAW_COMPANY_INFO, args.companies)
+    return chains.refresh_star(store, records, bars, args.dates, args.run_time)
+
+
+@command("--store --online --source --format --dates --run-time")
+def crawl_to_facts(spark: SparkSession, args: Arguments) -> chains.NewsChain:
+    """Clean, tag and store crawled articles, and load the new ones into the news fact."""
+    crawl = _source(spark, args, feeds.RAW_NEWS)
+    return chains.crawl_to_facts(*_stores(spark, args), crawl, args.dates, args.run_time)
+
+
 @command("--store --source --format --dates --enrich --warehouse")
 def store_news(spark: SparkSession, args: Arguments) -> str:
     """Upsert crawled articles into the online store."""
@@ -281,17 +323,16 @@ def movers(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("question --store")
 def ask(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer questions about the warehouse, and log them."""
-    entries = questions.answer_questions(TableStore(spark, args.store), args.question)
+    numbered = [(number, None, None, text) for number, text in enumerate(args.question, 1)]
+    asked = small_frame(spark, numbered, feeds.USER_QUESTIONS.columns)
+    entries = questions.answer_questions(TableStore(spark, args.store), asked)
     return entries.select("user_question", "status", "answer")
 
 
 @command("--store")
 def tidy(spark: SparkSession, args: Arguments) -> str:
-    """Compact the tick and bar tables, and list the folders that the store no longer uses."""
-    store = TableStore(spark, args.store)
-    for table in (online.RAW_TICKS, online.BARS):
-        store.compact(table)
-    return "\n".join(store.unused_folders())
+    """List the folders that the store no longer uses."""
+    return "\n".join(TableStore(spark, args.store).unused_folders())
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -312,7 +353,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("marketspark").setLevel(logging.INFO)
     outcome = args.run(spark or build_session(), args)
-    if isinstance(outcome, DataFrame):
+    if getattr(args, "output", None):
+        outcome.write.parquet(args.output)
+    elif isinstance(outcome, DataFrame):
         outcome.show(SHOWN_ROWS, truncate=False)
     elif outcome is not None:
         print(outcome)

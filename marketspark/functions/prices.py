@@ -60,8 +60,16 @@ def or_zero(value: Column | str) -> Column:
 
 
 def total(value: Column | str) -> Column:
-    """The sum of `value` over a group, 0 when there is nothing to add."""
-    return or_zero(F.sum(value))
+    """The sum of `value` over a group, 0 when there is nothing to add.
+
+    A sum of whole numbers that does not fit in 64 bits is null, and stops no job.
+    """
+    return F.when(F.count(value) > 0, F.try_sum(value)).otherwise(0)
+
+
+def total_of_totals(name: str) -> Column:
+    """The sum of partial totals over a group. It is null if it or any of them has overflowed."""
+    return F.when(F.count(name) == F.count("*"), F.try_sum(name))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

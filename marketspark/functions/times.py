@@ -47,6 +47,12 @@ def micros_between(earlier: str, later: str) -> Column:
     return ((F.col(later) - F.col(earlier)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
+def micros_since_year_one(name: str) -> Column:
+    """A timestamp column as a number that keeps its exact order."""
+    elapsed = F.col(name) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return elapsed.cast("decimal(18,6)") * 1_000_000
+
+
 def epoch_minute(name: str) -> Column:
     """The number of the minute, counted from 1970, in which a timestamp lies."""
     # The cast cuts toward zero, which is downward only when counting from the start of time.
@@ -60,7 +66,7 @@ def start_of_minute(number: Column) -> Column:
 
 
 def minute_instant(name: str) -> Column:
-    """The minute of a timestamp as Spark's zoned type, which watermarks and zone rules ask for."""
+    """The minute of a timestamp as Spark's zoned type, which zone rules ask for."""
     return F.timestamp_seconds(epoch_minute(name) * 60)
 
 

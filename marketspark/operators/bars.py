@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.functions.prices import PRICE_COLUMNS, finite, or_zero, total
+from marketspark.functions.prices import PRICE_COLUMNS, finite, or_zero, total, total_of_totals
 from marketspark.functions.times import (
     HOME_SESSION,
     TradingSession,
@@ -47,7 +47,6 @@ def merge_bars(parts: DataFrame) -> DataFrame:
 
     A volume beyond 64 bits becomes null and stays so, where it would otherwise stop the job.
     """
-    volume = F.when(F.count("volume") == F.count("*"), F.try_sum("volume"))
     return parts.groupBy(*BAR_KEY).agg(
         (F.col("window_start") + minutes(1)).alias("window_end"),
         F.min_by("event_date", "first_seq").alias("event_date"),
@@ -55,11 +54,10 @@ def merge_bars(parts: DataFrame) -> DataFrame:
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.max_by("close_price", "last_seq").alias("close_price"),
-        volume.alias("volume"),
+        total_of_totals("volume").alias("volume"),
         F.sum("tick_count").alias("tick_count"),
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
-        F.col("window_start").cast("date").alias("utc_date"),
     )
 
 

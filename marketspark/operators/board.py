@@ -15,7 +15,7 @@ from marketspark.operators import limits
 from marketspark.operators.history import newest_news_first, newest_predictions_first
 from marketspark.operators.keyed import best_per_key, top, top_per_key
 from marketspark.operators.listings import ALL_SECTORS, display_order
-from marketspark.operators.ticks import HISTORY_LENGTH, recent_prices, with_finite_price
+from marketspark.operators.ticks import HISTORY_LENGTH, with_finite_price
 from marketspark.session import checkpointed
 
 PLACEHOLDER_SOURCE = "placeholder"
@@ -32,7 +32,7 @@ def price_board(
 
     `ref_price`, the oldest of the last `history_length` prices, anchors change and price limits.
     """
-    price, ref_price = F.col("price"), F.col("ref_price")
+    price = F.col("price")
     # Priced and unpriced ticks are ranked apart, so one scan yields both the history, which skips
     # unpriced ticks, and the last arrival, which may be one.
     arrivals = with_finite_price(ticks.select("symbol", "seq", "price", "volume"))
@@ -44,6 +44,23 @@ def price_board(
         F.max(price).alias("high_price"),
         F.min(price).alias("low_price"),
     )
+    return _board_rows(stocks, live)
+
+
+def stored_price_board(stocks: DataFrame, latest: DataFrame, histories: DataFrame) -> DataFrame:
+    """`price_board`, from each symbol's `latest` tick and the `recent` prices in `histories`."""
+    ranges = histories.select(
+        "symbol",
+        F.get("recent.price", 0).alias("ref_price"),
+        F.array_max("recent.price").alias("high_price"),
+        F.array_min("recent.price").alias("low_price"),
+    )
+    live = latest.select("symbol", "price", "volume").join(ranges, "symbol", "left")
+    return _board_rows(stocks, live)
+
+
+def _board_rows(stocks: DataFrame, live: DataFrame) -> DataFrame:
+    price, ref_price = F.col("price"), F.col("ref_price")
     return stocks.join(live, "symbol", "left").select(
         *stocks.columns,
         price,
@@ -90,14 +107,12 @@ def _whole_percent(part: str, whole: str) -> Column:
     return F.round(F.col(part) * 100 / F.greatest(whole, F.lit(1))).cast("int")
 
 
-def widget_histories(
-    stocks: DataFrame, ticks: DataFrame, length: int = HISTORY_LENGTH
-) -> DataFrame:
-    """Every stock's last `length` prices and the change across them, 0 where there is none."""
+def widget_histories(stocks: DataFrame, histories: DataFrame) -> DataFrame:
+    """Every stock's `recent` prices and the change across them, 0 where there is none."""
     history = F.coalesce("recent.price", F.array())
     change = percent_change(F.get("history", 0), F.try_element_at("history", F.lit(-1)))
     return (
-        stocks.join(recent_prices(ticks, length), "symbol", "left")
+        stocks.join(histories, "symbol", "left")
         .select("symbol", history.alias("history"))
         .withColumn("change_percent", or_zero(change))
         .withColumn("is_positive", F.col("change_percent") >= 0)
@@ -119,7 +134,8 @@ def live_volume_leaders(
     """The priced stocks with the largest latest volume, and the length of their share bars."""
     # The ranking and the market total both read this, and the ticks behind it are large.
     latest = checkpointed(latest.select("symbol", "price", or_zero("volume").alias("volume")))
-    market_volume = latest.agg(F.greatest(F.sum("volume"), F.lit(1))).scalar()
+    all_volume = F.sum(F.col("volume").cast("decimal(19,0)")).cast("double")
+    market_volume = latest.agg(F.greatest(all_volume, F.lit(1))).scalar()
     candidates = stocks.join(latest.where(F.isnotnull("price")), "symbol")
     share = F.least(F.lit(100.0), F.col("volume") / market_volume * SHARE_BAR_SCALE)
     leaders = top(candidates, [F.desc("volume"), *display_order()], count)

@@ -10,6 +10,7 @@ from marketspark.functions.prices import UNITS_PER_PRICE, finite, or_zero, price
 from marketspark.operators.smoothing import BLOCK_STEPS, Decaying, with_decayed_sums
 
 INDICATOR_DAYS = 5
+INDICATOR_NAMES = (f"sma_{INDICATOR_DAYS}", f"volatility_{INDICATOR_DAYS}", "day_return")
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 RSI_BARS = 14
 

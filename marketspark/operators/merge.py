@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # New rows are numbered in this many independent lanes, which bounds the parallelism of the step.
@@ -34,15 +34,14 @@ def absent(candidates: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
 
 
 def with_new_ids(
-    rows: DataFrame, key: Sequence[str], stored: DataFrame, id_column: str = "id"
+    rows: DataFrame, key: Sequence[str], highest: Column | int, id_column: str = "id"
 ) -> DataFrame:
-    """Give `rows`, which hold each key once, unique ids above those of `stored`.
+    """Give `rows`, which hold each key once, unique ids above `highest`.
 
     Keys are hashed into lanes, and lane k counts k, k + ID_LANES, k + 2 * ID_LANES and so on.
     That needs no global order, and the ids depend on the keys alone: a retried task, or a second
     table that refers to these rows, arrives at the same ones.
     """
-    highest = stored.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
     lane = F.pmod(F.xxhash64(*key), F.lit(ID_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") - 1
     numbered = rows.withColumn(id_column, turn * ID_LANES + lane + 1)
@@ -53,4 +52,5 @@ def new_members(
     candidates: DataFrame, dimension: DataFrame, key: Sequence[str], id_column: str
 ) -> DataFrame:
     """The `candidates` that a dimension lacks, each with a new id."""
-    return with_new_ids(absent(candidates, dimension, key), key, dimension, id_column)
+    highest = dimension.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+    return with_new_ids(absent(candidates, dimension, key), key, highest, id_column)

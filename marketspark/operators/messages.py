@@ -58,30 +58,29 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The parsed messages that are not, each once, with the day on which it was received."""
-    received_date = F.col("received_at").cast("date").alias("received_date")
-    rejects = parsed.where(F.isnotnull("reason")).select("seq", "reason", "payload", received_date)
-    return rejects.distinct()
+    """The parsed messages that are not, each once, with the time at which it was received."""
+    rejects = parsed.where(F.isnotnull("reason"))
+    return rejects.select("seq", "reason", "payload", "received_at").distinct()
 
 
 def distinct_ticks(messages: DataFrame, *message_columns: str) -> DataFrame:
     """One tick per usable message, however often it was delivered."""
-    parsed = parse_messages(messages.select("seq", "payload", *message_columns).distinct())
-    return accepted(parsed).select("seq", *TICK_FIELDS, *message_columns)
+    parsed = parse_messages(messages.select("seq", "payload", *message_columns))
+    return accepted(parsed).select("seq", *TICK_FIELDS, *message_columns).distinct()
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message parsed once, with its number of `deliveries` and its `payload_bytes`.
+    """Each message once, parsed, with its number of `deliveries` and its `payload_bytes`.
 
-    Only rejected messages keep their payload.
+    Only rejected messages keep their payload, so it is typed rows that are shuffled.
     """
-    copies = messages.groupBy("seq", "shard", "received_at", "payload")
-    return parse_messages(copies.agg(F.count("*").alias("deliveries"))).withColumns(
+    parsed = parse_messages(messages.select("seq", "shard", "received_at", "payload")).withColumns(
         {
             "payload_bytes": or_zero(F.octet_length("payload")),
             "payload": F.when(F.isnotnull("reason"), F.col("payload")),
         }
     )
+    return parsed.groupBy(*parsed.columns).agg(F.count("*").alias("deliveries"))
 
 
 def _ends_with_its_object() -> Column:

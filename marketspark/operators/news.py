@@ -19,6 +19,8 @@ from marketspark.functions.text import (
 from marketspark.functions.times import period_start
 from marketspark.operators.keyed import best_per_key, last_per_key, top_per_key
 from marketspark.operators.merge import absent
+from marketspark.operators.skew import lookup_join
+from marketspark.session import broadcast_if_small, checkpointed
 
 ARTICLE_KEY = ("published_at", "source", "crawl_date", "url")
 NEWEST_PER_OUTLET = 500
@@ -90,11 +92,9 @@ def tag_links(articles: DataFrame, stocks: DataFrame) -> DataFrame:
         .withColumns({"position": F.col("index") + 1, "symbol": F.upper("tag")})
     )
     occurrence = F.row_number().over(Window.partitionBy("seq", "symbol").orderBy("position"))
-    return (
-        tags.withColumn("is_repeat", F.isnotnull("symbol") & (occurrence > 1))
-        .join(stocks, "symbol", "left")
-        .select("seq", "position", "url", "symbol", "stock_id", "is_repeat")
-    )
+    tags = tags.withColumn("is_repeat", F.isnotnull("symbol") & (occurrence > 1))
+    linked = lookup_join(tags, stocks.select("symbol", "stock_id"), "symbol", "seq", "left")
+    return linked.select("seq", "position", "url", "symbol", "stock_id", "is_repeat")
 
 
 def mentioned_symbols(articles: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -111,8 +111,9 @@ def mentioned_symbols(articles: DataFrame, stocks: DataFrame) -> DataFrame:
         "seq", "word", F.array_contains("tags", F.col("word")).alias("is_tagged")
     )
     untagged = F.when(~F.col("is_tagged"), F.col("symbol"))
+    listed = stocks.select(F.col("symbol").alias("word"), "symbol")
     return (
-        candidates.join(stocks, F.col("word") == F.col("symbol"), "left")
+        lookup_join(candidates, listed, "word", "seq", "left")
         .groupBy("seq")
         .agg(
             F.sort_array(F.collect_set("symbol")).alias("found_symbols"),
@@ -123,10 +124,11 @@ def mentioned_symbols(articles: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def enriched_articles(articles: DataFrame, stocks: DataFrame) -> DataFrame:
     """Each article cleaned, and tagged with the listed symbols that only its text names."""
-    cleaned = _with_clean_text(articles.dropDuplicates(["seq"]))
+    cleaned = checkpointed(_with_clean_text(articles))
     symbols = F.concat(F.coalesce("symbols", F.array()), "untagged_symbols")
     return (
-        cleaned.join(mentioned_symbols(cleaned, stocks), "seq")
+        cleaned.dropDuplicates(["seq"])
+        .join(mentioned_symbols(cleaned, stocks), "seq")
         .withColumn("symbols", symbols)
         .select(*articles.columns)
     )
@@ -155,7 +157,14 @@ def first_sightings(mentions: DataFrame, news: DataFrame) -> DataFrame:
     load_order = ["crawl_date", "source", F.desc_nulls_last("published_at"), F.desc("seq")]
     key = ["stock_id", "url"]
     firsts = best_per_key(mentions.where(F.isnotnull("url")), key, load_order)
-    new_urls = absent(firsts, news.select(*key).dropna().distinct(), key)
+
+    # Only the stored facts that could match one of these mentions are shuffled, not all history.
+    def story(seq: str) -> Column:
+        return F.xxhash64(F.coalesce("url", F.col(seq).cast("string"))).alias("story")
+
+    stories = broadcast_if_small(mentions.select(story("seq")).distinct())
+    news = news.select("*", story("crawl_seq")).join(stories, "story", "left_semi")
+    new_urls = absent(firsts, news.select(*key).distinct(), key)
 
     # With no url to go by, a rerun recognises its own facts by the crawl they came from.
     loaded = news.where(F.isnull("url")).withColumnRenamed("crawl_seq", "seq")

@@ -77,7 +77,7 @@ def price_reactions(
             at(0, "price").alias("price_before"),
             F.when(tick_count > 0, at(1, "price")).alias("price_after"),
             tick_count.alias("tick_count"),
-            (at(1, "volume") - at(0, "volume")).cast("bigint").alias("volume"),
+            (at(1, "volume") - at(0, "volume")).try_cast("bigint").alias("volume"),
         )
         .withColumn("change_percent", percent_change(F.col("price_before"), F.col("price_after")))
     )
@@ -99,7 +99,8 @@ def trading_so_far(questions: DataFrame, ticks: DataFrame) -> DataFrame:
         return [
             F.max_by("price", order).alias("price"),
             F.count("*").alias("tick_count"),
-            F.sum("volume").alias("volume"),
+            # A whole history's volume may exceed 64 bits where that of no half hour does.
+            F.sum(F.col("volume").cast("decimal(19,0)")).alias("volume"),
         ]
 
     before = _answers(
@@ -133,8 +134,7 @@ def _answers(points: DataFrame, totals: DataFrame, timeline: WindowSpec) -> Data
     running = F.struct(
         F.last("price", ignorenulls=True).over(so_far).alias("price"),
         or_zero(F.sum("tick_count").over(so_far)).alias("tick_count"),
-        # A whole history's volume may exceed 64 bits where that of no half hour does.
-        or_zero(F.sum(F.col("volume").cast("decimal(19,0)")).over(so_far)).alias("volume"),
+        or_zero(F.sum("volume").over(so_far)).alias("volume"),
     )
     return (
         points.unionByName(totals, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.prices import total
@@ -78,6 +78,16 @@ def check_tables(
     return reduce(DataFrame.unionByName, reports)
 
 
+def with_failed_rules(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add `failed_rules`: the sorted names of the conditions and the key rule that a row breaks."""
+    failures = {rule: F.expr(condition) for rule, condition in rules.conditions.items()}
+    if rules.unique:
+        is_repeated = F.count("*").over(Window.partitionBy(*rules.unique)) > 1
+        failures["duplicate_key"] = reduce(and_, map(F.isnotnull, rules.unique), is_repeated)
+    names = (F.when(failures[rule], rule) for rule in sorted(failures))
+    return rows.withColumn("failed_rules", F.array_compact(F.array(*names)))
+
+
 def _check_table(name: str, tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
     """Count all of a table's rules in one scan.
 

@@ -4,11 +4,19 @@ Arrival order, `seq`, decides which tick is the latest. A late tick with an old
 therefore does replace a newer price, as it would on a live screen.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.prices import finite, total
-from marketspark.functions.times import HOME_SESSION, TradingSession, date_of_minute, period_start
+from marketspark.functions.times import (
+    HOME_SESSION,
+    TradingSession,
+    date_of_minute,
+    micros_since_year_one,
+    period_start,
+)
 from marketspark.operators.keyed import last_per_key, top_per_key
 
 HISTORY_LENGTH = 40
@@ -61,14 +69,24 @@ def latest_ticks(ticks: DataFrame) -> DataFrame:
 
 def latest_against_newest(ticks: DataFrame) -> DataFrame:
     """Each symbol's last arrival beside its newest tick by event time, which may be another."""
+    # Event time, then seq, as one number: ordering by a struct would make Spark sort all ticks.
+    micros = micros_since_year_one("event_time").cast("decimal(18,0)")
+    order = micros * F.lit(Decimal(2**64)) + F.col("seq")
+    numbers = [
+        *of_last_arrival("seq", "price", "volume", "event_time"),
+        F.max("newest_event_time").alias("newest_event_time"),
+        F.max_by("newest_price", "order").alias("newest_price"),
+        F.max("order").alias("order"),
+    ]
+    newest = {"newest_event_time": F.col("event_time"), "newest_price": F.col("price")}
     return (
         with_finite_price(ticks)
+        .withColumns(newest | {"order": order})
+        .groupBy("symbol", "source")
+        .agg(*numbers)
         .groupBy("symbol")
-        .agg(
-            *of_last_arrival("price", "volume", "event_time", "source"),
-            F.max("event_time").alias("newest_event_time"),
-            F.max_by("price", F.struct("event_time", "seq")).alias("newest_price"),
-        )
+        .agg(*numbers, *of_last_arrival("source"))
+        .select("symbol", "price", "volume", "event_time", "source", *newest)
         .withColumn("is_stale", F.col("event_time") < F.col("newest_event_time"))
     )
 
@@ -81,6 +99,21 @@ def recent_prices(ticks: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     return kept.groupBy("symbol").agg(in_order.alias("recent"))
 
 
+def price_histories(ticks: DataFrame) -> DataFrame:
+    """`recent_prices`, with the number of finite `prices_seen` for each symbol."""
+    seen = priced(ticks).groupBy("symbol").agg(F.count("*").alias("prices_seen"))
+    return recent_prices(ticks).join(seen, "symbol")
+
+
+def merge_histories(parts: DataFrame) -> DataFrame:
+    """Merge `price_histories` of different ticks, in any order and grouping."""
+    newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
+    return parts.groupBy("symbol").agg(
+        F.reverse(F.slice(newest_first, 1, HISTORY_LENGTH)).alias("recent"),
+        F.sum("prices_seen").alias("prices_seen"),
+    )
+
+
 def session_shares(ticks: DataFrame, session: TradingSession = HOME_SESSION) -> DataFrame:
     """Per symbol and local day, the ticks and volume inside and outside the trading session."""
     local_minute = F.col("local_minute")
@@ -102,16 +135,17 @@ def session_shares(ticks: DataFrame, session: TradingSession = HOME_SESSION) ->
 
 def daily_turnover(ticks: DataFrame) -> DataFrame:
     """Per symbol and sender date, the turnover and volume-weighted average price of its trades."""
-    turnover, volume = F.sum(F.col("price") * F.col("volume")), F.sum("volume")
+    turnover = F.sum(F.col("price") * F.col("volume"))
+    shares = F.sum(F.col("volume").cast("double"))
     # Rounding could otherwise leave the average of equal prices a hair beside them.
-    vwap = F.greatest(F.min("price"), F.least(F.max("price"), turnover / volume))
+    vwap = F.greatest(F.min("price"), F.least(F.max("price"), turnover / shares))
     return (
         traded(ticks)
         .where(F.col("volume") > 0)
         .groupBy("symbol", "event_date")
         .agg(
             F.count("*").alias("tick_count"),
-            volume.alias("volume"),
+            total("volume").alias("volume"),
             turnover.alias("turnover"),
             vwap.alias("vwap"),
         )

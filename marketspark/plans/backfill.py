@@ -14,20 +14,20 @@ from marketspark.operators.messages import parse_messages, rejected
 from marketspark.operators.ticks import raw_ticks
 from marketspark.session import checkpointed
 from marketspark.sources.online import BARS, RAW_TICKS, REJECTED_MESSAGES
-from marketspark.sources.store import Append, Replace, TableStore, partitions_of
+from marketspark.sources.store import Replace, TableStore, partitions_of
+from marketspark.sources.upserts import upserting
 
 
 def quarantine_messages(store: TableStore, messages: DataFrame) -> None:
     """Add the unusable `messages` to the quarantine table, each once and with its reason."""
-    store.publish(Append(REJECTED_MESSAGES, rejected(parse_messages(messages))))
+    store.publish(upserting(store, REJECTED_MESSAGES, rejected(parse_messages(messages))))
 
 
 def compact_ticks(
     store: TableStore, ticks: DataFrame, dates: Collection[date] | None = None
 ) -> None:
     """Upsert the `ticks` of some sender dates, or of all, into the raw tick table."""
-    store.publish(Append(RAW_TICKS, raw_ticks(ticks.where(among("event_date", dates)))))
-    store.compact(RAW_TICKS)
+    store.publish(upserting(store, RAW_TICKS, raw_ticks(ticks.where(among("event_date", dates)))))
 
 
 def rebuild_bars(
@@ -35,7 +35,8 @@ def rebuild_bars(
 ) -> None:
     """Build the bars of some sender dates, or of all that `ticks` give, anew.
 
-    The bars of other dates stay as they are.
+    The bars of other dates stay as they are. `ticks` must be complete, so they cannot come from
+    the raw tick table, which keeps one tick per millisecond.
     """
     if dates is not None:
         # Senders in other zones date the same minute differently, so ticks are chosen by time.
@@ -55,6 +56,7 @@ def overwriting_bars(
         return Replace(BARS, bars)
     bars = checkpointed(bars)
     is_cleared = among("event_date", cleared_dates)
-    days = partitions_of(bars.unionByName(store.read(BARS).where(is_cleared)), "utc_date")
-    others = absent(store.read(BARS, days).where(~is_cleared), bars, BAR_KEY)
-    return Replace(BARS, bars.unionByName(others), days)
+    cleared = store.read_days(BARS, cleared_dates)
+    hours = partitions_of(bars.unionByName(cleared), BARS.partition())
+    others = absent(store.read(BARS, hours).where(~is_cleared), bars, BAR_KEY)
+    return Replace(BARS, bars.unionByName(others), hours)

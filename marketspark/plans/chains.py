@@ -1,23 +1,111 @@
 """Chains of jobs. Every step can be repeated, so a stopped chain is simply run again."""
 
-from datetime import datetime
+import logging
+from collections.abc import Collection
+from dataclasses import dataclass, field
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.symbols import among
+from marketspark.functions.times import date_of_key
 from marketspark.operators.bars import minute_bars
+from marketspark.operators.indicators import INDICATOR_NAMES
 from marketspark.operators.listings import with_company
 from marketspark.operators.messages import accepted, distinct_messages, rejected
+from marketspark.operators.news import enriched_articles
+from marketspark.operators.quality import WAREHOUSE_RULES, with_failed_rules
 from marketspark.operators.rankings import day_ranking
 from marketspark.plans.backfill import overwriting_bars
+from marketspark.plans.dimension_load import seed_dimensions, with_is_new
+from marketspark.plans.news_load import NewsLoad, load_news, store_articles
 from marketspark.plans.prediction import run_predictions
-from marketspark.plans.price_load import load_prices
-from marketspark.plans.upkeep import check_warehouse
+from marketspark.plans.price_load import PriceLoad, load_prices
+from marketspark.plans.upkeep import check_warehouse, refresh_indicators
 from marketspark.session import cached
-from marketspark.sources.online import BARS, REJECTED_MESSAGES
-from marketspark.sources.store import Append, TableStore, partitions_of
-from marketspark.sources.warehouse import DIM_COMPANY, DIM_STOCK, FACT_DAILY_PRICES
+from marketspark.sources.online import ARTICLES, BARS, REJECTED_MESSAGES
+from marketspark.sources.store import TableStore, partitions_of
+from marketspark.sources.upserts import upserting
+from marketspark.sources.warehouse import (
+    DIM_COMPANY,
+    DIM_STOCK,
+    FACT_DAILY_PRICES,
+    FACT_TECHNICAL_INDICATORS,
+)
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class NewsChain:
+    """What the news chain did."""
+
+    stored_articles: int
+    load: NewsLoad
+
+
+@dataclass(frozen=True)
+class StarRefresh:
+    """What the daily job did. `rows` are the loaded days with their indicators and findings."""
+
+    listed_stocks: int
+    load: PriceLoad
+    rows: DataFrame = field(repr=False)
+
+
+def crawl_to_facts(
+    store: TableStore,
+    online: TableStore,
+    crawl: DataFrame,
+    crawl_dates: Collection[date] | None = None,
+    run_time: datetime | None = None,
+) -> NewsChain:
+    """Clean and tag crawled articles, keep them in `online`, and load its articles into `store`."""
+    crawl = crawl.where(among("crawl_date", crawl_dates))
+    stored = store_articles(online, enriched_articles(crawl, store.read(DIM_STOCK)))
+    store.refresh()
+    articles = online.read(ARTICLES, crawl_dates)
+    return NewsChain(stored, load_news(store, articles, run_time=run_time))
+
+
+def refresh_star(
+    store: TableStore,
+    company_records: DataFrame,
+    bars: DataFrame,
+    dates: Collection[date] | None = None,
+    run_time: datetime | None = None,
+) -> StarRefresh:
+    """List newly crawled stocks, load all listed stocks' days, renew indicators, check quality."""
+    stocks_before = store.read(DIM_STOCK)
+    seed_dimensions(store, company_records, run_time)
+    new_stocks = store.read_last_written(DIM_STOCK)
+    stocks = with_is_new(stocks_before, new_stocks).withColumnRenamed("is_new", "is_new_stock")
+
+    load = load_prices(store, bars, dates, run_time=run_time, with_intraday=False)
+    loaded = load.daily.where(F.col("action") != "kept")
+    first_id, first_day = loaded.agg(F.min("date_id"), date_of_key(F.min("date_id"))).first()
+    if not store.holds(FACT_TECHNICAL_INDICATORS):
+        refresh_indicators(store, run_time=run_time)
+    elif first_day:
+        refresh_indicators(store, first_day, run_time)
+    check_warehouse(store)
+
+    indicators = (
+        store.read(FACT_TECHNICAL_INDICATORS)
+        .where(F.col("date_id") >= first_id)
+        .groupBy(*FACT_DAILY_PRICES.key)
+        .pivot("indicator_name", list(INDICATOR_NAMES))
+        .max("indicator_value")
+    )
+    rows = (
+        with_failed_rules(loaded, WAREHOUSE_RULES[FACT_DAILY_PRICES.name])
+        .join(indicators, list(FACT_DAILY_PRICES.key), "left")
+        .join(stocks.select("stock_id", "symbol", "is_new_stock"), "stock_id")
+    )
+    refresh = StarRefresh(new_stocks.count(), load, rows)
+    log.info("%s", refresh)
+    return refresh
 
 
 def end_of_day(store: TableStore, bars: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -45,11 +133,11 @@ def messages_to_movers(
     with cached(distinct_messages(messages)) as parsed:
         ticks = accepted(parsed)
         bars = minute_bars(ticks).join(stocks, "symbol", "left_semi")
-        store.publish(Append(REJECTED_MESSAGES, rejected(parsed)), overwriting_bars(store, bars))
+        quarantining = upserting(store, REJECTED_MESSAGES, rejected(parsed))
+        store.publish(quarantining, overwriting_bars(store, bars))
         dates = partitions_of(ticks, "event_date")
 
-    day_bars = store.read(BARS).where(among("event_date", dates))
-    load_prices(store, day_bars, run_time=run_time, with_intraday=False)
+    load_prices(store, store.read_days(BARS, dates), run_time=run_time, with_intraday=False)
 
     daily, named = store.read(FACT_DAILY_PRICES), with_company(stocks, store.read(DIM_COMPANY))
     gainers, losers = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.prices import warehouse_price
-from marketspark.functions.symbols import among_symbols
+from marketspark.functions.symbols import among, among_symbols
 from marketspark.functions.times import date_key_value, date_of_key
 from marketspark.models.features import all_features, closes_for_scoring, in_split
 from marketspark.models.forecasting import with_predicted_close
@@ -41,7 +41,7 @@ def run_predictions(
     """
     run_time = _run_time(store, run_time)
     stocks = store.read(DIM_STOCK).where(among_symbols(symbols)).select("stock_id", "symbol")
-    means = moving_average_forecasts(_daily_until(store, run_time), closes)
+    means = moving_average_forecasts(daily_prices_of(store, symbols, run_time), closes)
     forecasts = _labelled(means.join(stocks, "stock_id"), run_time, BASELINE_NAME, MODEL_VERSION)
     if symbols is not None and len(symbols) == 1 and forecasts.isEmpty():
         raise NoPrices(f"{next(iter(symbols))} has no daily closes to forecast from")
@@ -58,7 +58,8 @@ def score_with_saved_model(
     """Store and return a saved model's forecast for every listed stock with enough history."""
     model = load_model(store.spark, model_location)
     run_time = _run_time(store, run_time)
-    samples = all_features(closes_for_scoring(_daily_until(store, run_time)), store.read(FACT_NEWS))
+    closes = closes_for_scoring(daily_prices_of(store, None, run_time))
+    samples = all_features(closes, store.read(FACT_NEWS))
     samples = in_split(samples, "score").join(store.read(DIM_STOCK), "stock_id", "left_semi")
     scored = with_predicted_close(model, samples).select("stock_id", "predicted_close")
     forecasts = _labelled(scored, run_time, model.name, version)
@@ -70,6 +71,17 @@ def score_with_saved_model(
     return forecasts
 
 
+def daily_prices_of(
+    store: TableStore, symbols: Collection[str] | None, run_time: datetime
+) -> DataFrame:
+    """The daily rows of all stocks or some, up to a run's day, by filters that reach the scan."""
+    daily = store.read(FACT_DAILY_PRICES).where(F.col("date_id") <= date_key_value(run_time))
+    if symbols is None:
+        return daily
+    stocks = store.read(DIM_STOCK).where(among_symbols(symbols)).select("stock_id").collect()
+    return daily.where(among("stock_id", [stock.stock_id for stock in stocks]))
+
+
 def _run_time(store: TableStore, run_time: datetime | None) -> datetime:
     if run_time is None:
         newest_date = store.read(FACT_DAILY_PRICES).agg(date_of_key(F.max("date_id"))).first()[0]
@@ -77,10 +89,6 @@ def _run_time(store: TableStore, run_time: datetime | None) -> datetime:
     return utc_time(run_time)
 
 
-def _daily_until(store: TableStore, run_time: datetime) -> DataFrame:
-    return store.read(FACT_DAILY_PRICES).where(F.col("date_id") <= date_key_value(run_time))
-
-
 def _labelled(forecasts: DataFrame, run_time: datetime, name: str, version: str) -> DataFrame:
     """`forecasts` with the rest of their key, computed once for the write and for the caller."""
     labels = {

@@ -5,16 +5,16 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.prices import total
 from marketspark.functions.symbols import among, among_symbols
 from marketspark.functions.times import date_key_value
-from marketspark.operators.merge import upsert
 from marketspark.operators.price_facts import daily_candles, intraday_rows, listed
 from marketspark.plans.facts import adding_dates, stamp, upserted_partitions
 from marketspark.session import checkpointed
+from marketspark.sources.online import BARS
 from marketspark.sources.store import Replace, TableStore, partitions_of
 from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES, FACT_INTRADAY_PRICES
 
@@ -39,6 +39,7 @@ def load_prices(
     symbols: Collection[str] | None = None,
     run_time: datetime | None = None,
     with_intraday: bool = True,
+    batch: tuple[str, int] | None = None,
 ) -> PriceLoad:
     """Upsert `bars` into the daily and intraday facts and extend the date dimension, all at once.
 
@@ -48,9 +49,11 @@ def load_prices(
     Args:
         dates: the sender dates to load, by default all.
         symbols: the symbols to load, by default all.
-        run_time: the `created_at` of new daily rows, by default the present.
+        run_time: the `created_at` of new rows, by default the present.
         with_intraday: whether to keep the intraday fact too.
+        batch: the source and number under which the load is recorded.
     """
+    created_at = stamp(run_time)
     bars = bars.where(among("event_date", dates) & among_symbols(symbols))
     candles = checkpointed(daily_candles(bars, store.read(DIM_STOCK)))
     is_listed = F.isnotnull("stock_id")
@@ -63,7 +66,7 @@ def load_prices(
     ).first()
 
     date_ids = [date_key_value(day) for day in found.days]
-    new_rows = listed(candles).withColumn("created_at", stamp(run_time))
+    new_rows = listed(candles).withColumn("created_at", created_at)
     loaded_days = checkpointed(
         upserted_partitions(store, FACT_DAILY_PRICES, new_rows, date_ids, keep=["created_at"])
     )
@@ -72,8 +75,8 @@ def load_prices(
         adding_dates(store, candles.select("event_date")),
     ]
     if with_intraday:
-        changes.append(_upserting_intraday(store, bars))
-    store.publish(*changes)
+        changes.append(_upserting_intraday(store, bars, created_at))
+    store.publish(*changes, batch=batch)
 
     other_days = store.read(FACT_DAILY_PRICES).where(~among("date_id", date_ids))
     load = PriceLoad(
@@ -87,15 +90,34 @@ def load_prices(
     return load
 
 
-def load_intraday_prices(store: TableStore, bars: DataFrame) -> None:
+def load_changed_prices(
+    store: TableStore, online: TableStore, run_time: datetime | None = None
+) -> PriceLoad | None:
+    """Load the sender dates whose `online` bars have changed since the last such load, if any have.
+
+    The online store's version is published with the load, so a stopped load is simply made again.
+    Late ticks thus correct minutes and days that were loaded earlier. A newly listed stock gets
+    its prices from the changed dates on; `load_prices` can add its older ones.
+    """
+    online.refresh()
+    store.refresh()
+    source = f"{online.root}/{BARS.name}"
+    if not (days := online.days_changed_since(store.last_batch(source), BARS)):
+        log.info("no bars have changed")
+        return None
+    bars = online.read_days(BARS, days)
+    return load_prices(store, bars, run_time=run_time, batch=(source, online.version))
+
+
+def load_intraday_prices(
+    store: TableStore, bars: DataFrame, run_time: datetime | None = None
+) -> None:
     """Upsert `bars` into the intraday fact alone. Several dates load as if one after another."""
-    store.publish(_upserting_intraday(store, bars))
+    store.publish(_upserting_intraday(store, bars, stamp(run_time)))
 
 
-def _upserting_intraday(store: TableStore, bars: DataFrame) -> Replace:
-    fact = FACT_INTRADAY_PRICES
-    rows = intraday_rows(bars, store.read(DIM_STOCK))
-    if store.holds(fact):
-        stored = store.read(fact, partitions_of(bars, F.col("window_start").cast("date")))
-        rows = upsert(stored, rows, fact.key, keep=["first_load_date"])
-    return Replace(fact, rows)
+def _upserting_intraday(store: TableStore, bars: DataFrame, created_at: Column) -> Replace:
+    fact, kept = FACT_INTRADAY_PRICES, ["first_load_date", "created_at"]
+    rows = intraday_rows(bars, store.read(DIM_STOCK)).withColumn("created_at", created_at)
+    days = partitions_of(bars, F.col("window_start").cast("date")) if store.holds(fact) else []
+    return Replace(fact, upserted_partitions(store, fact, rows, days, kept))

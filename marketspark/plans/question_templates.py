@@ -1,52 +1,163 @@
-"""The common questions about the warehouse, and the SQL that answers each."""
+"""The questions about the warehouse that are understood, and the SQL that answers each kind.
 
-import re
+A wording must match the whole question, so a question with any further condition is not understood
+rather than answered wrongly. What a question names is data for the statement, never part of its
+text: each statement answers all rows of a view `requests` (stock_id, date_id) at once.
+"""
 
-_NEWEST_DAY = """SELECT symbol, close_price, volume,
-    round(try_divide(close_price - open_price, open_price) * 100, 4) AS change_percent
-FROM fact_daily_prices JOIN dim_stock USING (stock_id)
-WHERE date_id = (SELECT max(date_id) FROM fact_daily_prices)"""
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+RANKING_ROWS = 5
+
+_OPENING = r"(?:(?:what|who) (?:is|are|was|were) |(?:show|give|list)(?: me)? |any )?(?:the )?"
+_OF_SYMBOL = r" (?:of|for|about) (?<symbol>[a-z0-9][a-z0-9.-]*)"
+_ON_DAY = r" on (?<day>\d{4}-\d\d-\d\d)"
+_TOP = r"top (?:(?<count>\d+) )?"
+
+_PRICES = "date_id AS price_date_id, open_price, high_price, low_price, close_price, volume"
+_DAY_MOVES = """(
+    SELECT date_id, date_id AS price_date_id, symbol, close_price, volume,
+        round(try_divide(close_price - open_price, open_price) * 100, 4) AS change_percent
+    FROM fact_daily_prices JOIN dim_stock USING (stock_id) SEMI JOIN requests USING (date_id))"""
+
+
+class Template(NamedTuple):
+    """A kind of question.
+
+    Attributes:
+        wording: a pattern, whose groups `symbol`, `day` and `count` are the request.
+        key: the columns of `requests` on which the answer depends.
+        columns, source, order: the parts of the statement.
+        rows: how many rows answer a question that names no count; None for all.
+    """
+
+    wording: str
+    key: tuple[str, ...]
+    columns: str
+    source: str
+    order: str
+    rows: int | None = None
+
+    def statement(self, max_rows: int) -> str:
+        """The SQL that gives each request its first `max_rows` rows, each with its `place`."""
+        key = ", ".join(self.key) or "0"
+        return f"""SELECT * FROM (
+SELECT {key}, struct({self.columns}) AS answer_row,
+    row_number() OVER (PARTITION BY {key} ORDER BY {self.order}) AS place
+FROM {self.source})
+WHERE place <= {max_rows}"""
+
+    def request(self, intent: str, text: Column) -> Column:
+        """`intent` and the `symbol`, `day` and `count` that `text` names, if the wording fits."""
+        pattern = f"^{_OPENING}(?:{self.wording})$"
+        groups = [part.partition(">")[0] for part in pattern.split("(?<")[1:]]
+
+        def named(name: str) -> Column:
+            if name not in groups:
+                return F.lit(None).cast("string").alias(name)
+            found = F.regexp_extract(text, pattern, groups.index(name) + 1)
+            return F.nullif(found, F.lit("")).alias(name)
+
+        parts = F.lit(intent).alias("intent"), *map(named, ("symbol", "day", "count"))
+        return F.when(text.rlike(pattern), F.struct(*parts))
+
+
+def _of_stock(fact: str) -> str:
+    return f"{fact} SEMI JOIN requests USING (stock_id)"
+
+
+def _ranking(wording: str, order: str) -> Template:
+    columns = "symbol, price_date_id, close_price, change_percent, volume"
+    order = f"{order} NULLS LAST, symbol"
+    wording = f"(?:{wording})(?:{_ON_DAY})?"
+    return Template(wording, ("date_id",), columns, _DAY_MOVES, order, RANKING_ROWS)
 
-# Only letters, digits and dots of a question ever reach the SQL.
-_OF_SYMBOL = r" (?:of|for|about|on) (?P<symbol>[A-Z0-9]+(?:\.[A-Z0-9]+)?)"
 
 TEMPLATES = {
-    f"(?:prices|history){_OF_SYMBOL}": """SELECT date_id, open_price, close_price, volume
-FROM fact_daily_prices JOIN dim_stock USING (stock_id)
-WHERE symbol = upper('{symbol}')
-ORDER BY date_id DESC""",
-    f"(?:forecast|prediction)s?{_OF_SYMBOL}": """SELECT target_date, predicted_close, model_name
-FROM fact_predictions JOIN dim_stock USING (stock_id)
-WHERE symbol = upper('{symbol}')
-ORDER BY prediction_date DESC, target_date DESC, id DESC""",
-    f"(?:news|headlines){_OF_SYMBOL}": """SELECT published_at, title, sentiment_score
-FROM fact_news JOIN dim_stock USING (stock_id)
-WHERE symbol = upper('{symbol}')
-ORDER BY published_at DESC, id DESC""",
-    f"profile{_OF_SYMBOL}": """SELECT symbol, company_name, exchange, industry, sector_name
-FROM dim_stock LEFT JOIN dim_company USING (company_id) LEFT JOIN dim_sector USING (sector_id)
-WHERE symbol = upper('{symbol}')""",
-    "gainers|rose": f"{_NEWEST_DAY}\nORDER BY change_percent DESC NULLS LAST, symbol",
-    "losers|fell": f"{_NEWEST_DAY}\nORDER BY change_percent NULLS LAST, symbol",
-    "most traded": f"{_NEWEST_DAY}\nORDER BY volume DESC NULLS LAST, symbol",
-    "sectors": """SELECT sector_name, count(*) AS stocks, sum(volume) AS volume
-FROM (SELECT stock_id, sum(volume) AS volume FROM fact_daily_prices GROUP BY stock_id)
-JOIN dim_stock USING (stock_id)
-JOIN dim_company USING (company_id)
-JOIN dim_sector USING (sector_id)
-GROUP BY sector_name
-ORDER BY volume DESC, sector_name""",
-    "outlets|news sources": """SELECT source_name, count(*) AS articles,
-    avg(sentiment_score) AS average_sentiment
-FROM fact_news JOIN dim_news_source USING (source_id)
-GROUP BY source_name
-ORDER BY articles DESC, source_name""",
+    "profile": Template(
+        f"profile{_OF_SYMBOL}",
+        ("stock_id",),
+        "symbol, company_name, exchange, industry, sector_name",
+        f"""{_of_stock("dim_stock")}
+    LEFT JOIN dim_company USING (company_id) LEFT JOIN dim_sector USING (sector_id)""",
+        "symbol",
+    ),
+    "price": Template(
+        f"price{_OF_SYMBOL}",
+        ("stock_id",),
+        _PRICES,
+        _of_stock("fact_daily_prices"),
+        "date_id DESC, id DESC",
+        rows=1,
+    ),
+    "price_on_day": Template(
+        f"price{_OF_SYMBOL}{_ON_DAY}",
+        ("stock_id", "date_id"),
+        _PRICES,
+        "fact_daily_prices SEMI JOIN requests USING (stock_id, date_id)",
+        "id DESC",
+        rows=1,
+    ),
+    "history": Template(
+        f"(?:prices|(?:price )?history){_OF_SYMBOL}",
+        ("stock_id",),
+        _PRICES,
+        _of_stock("fact_daily_prices"),
+        "date_id DESC, id DESC",
+    ),
+    "forecast": Template(
+        f"(?:forecast|prediction)s?{_OF_SYMBOL}",
+        ("stock_id",),
+        "prediction_date, target_date, predicted_close, confidence, model_name",
+        _of_stock("fact_predictions"),
+        "prediction_date DESC, target_date DESC, id DESC",
+    ),
+    "news": Template(
+        f"(?:news|headlines){_OF_SYMBOL}",
+        ("stock_id",),
+        "published_at, title, sentiment_score",
+        _of_stock("fact_news"),
+        "published_at DESC, id DESC",
+    ),
+    "gainers": _ranking(
+        f"(?:{_TOP})?gainers|(?:what|which stocks) rose (?:the )?most", "change_percent DESC"
+    ),
+    "losers": _ranking(
+        f"(?:{_TOP})?losers|(?:what|which stocks) fell (?:the )?most", "change_percent"
+    ),
+    "volume": _ranking(f"{_TOP}volume|most traded(?: stocks)?", "volume DESC"),
+    "sectors": Template(
+        "how busy are the sectors|volume by sector",
+        (),
+        "sector_name, volume",
+        """(
+    SELECT sector_name, try_sum(volume) AS volume
+    FROM (SELECT stock_id, sum(volume :: DECIMAL(19)) AS volume FROM fact_daily_prices GROUP BY 1)
+    JOIN dim_stock USING (stock_id) JOIN dim_company USING (company_id)
+    JOIN dim_sector USING (sector_id) GROUP BY sector_name)""",
+        "volume DESC, sector_name",
+    ),
+    "outlets": Template(
+        "which outlets (?:write|publish) (?:the )?most|articles by outlet",
+        (),
+        "source_name, articles, average_sentiment",
+        """(
+    SELECT source_id, count(*) AS articles, avg(sentiment_score) AS average_sentiment
+    FROM fact_news GROUP BY source_id) JOIN dim_news_source USING (source_id)""",
+        "articles DESC, source_name",
+    ),
 }
 
 
-def templated_sql(question: str) -> str | None:
-    """The SQL of the first template whose wording occurs in `question`, if there is one."""
-    for wording, sql in TEMPLATES.items():
-        if found := re.search(rf"\b(?:{wording})\b", question, re.IGNORECASE):
-            return sql.format(**found.groupdict())
-    return None
+def plain_question(name: str) -> Column:
+    """A question in lower case, without surplus white space and closing marks."""
+    spaced = F.regexp_replace(F.lower(name), r"\s+", " ")
+    return F.ltrim(F.rtrim(spaced, F.lit(" ?.!")))
+
+
+def parse_question(text: Column) -> Column:
+    """A plain question's `intent`, `symbol`, `day` and `count`; null if no wording fits."""
+    return F.coalesce(*(template.request(intent, text) for intent, template in TEMPLATES.items()))

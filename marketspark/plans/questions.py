@@ -1,142 +1,164 @@
-"""Answering users' questions about the warehouse with generated SQL, which is never trusted.
+"""Answering users' questions about the warehouse with generated SQL, and logging each.
 
-Whatever writes the SQL, a statement runs only if it is a single query over the warehouse's own
-tables. Its answer is cut to a row limit, it is cancelled after a time limit, and it is logged.
+A question ends as 'answered', 'no_data', 'not_understood', 'refused', 'timed_out' or 'failed'. An
+answer is a list of JSON rows.
 """
 
-import re
-import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.functions.times import date_key
+from marketspark.operators.skew import lookup_join
 from marketspark.plans.facts import stamp
-from marketspark.plans.question_templates import templated_sql
-from marketspark.session import in_parallel, small_frame
+from marketspark.plans.guarded_sql import (
+    TOO_LARGE,
+    Limits,
+    Outcome,
+    first_rows,
+    run_guarded,
+    warehouse_session,
+)
+from marketspark.plans.question_templates import TEMPLATES, parse_question, plain_question
+from marketspark.session import checkpointed, in_parallel, new_run_folder, small_frame
+from marketspark.sources.feeds import USER_QUESTIONS
 from marketspark.sources.store import Append, TableStore
 from marketspark.sources.table import Table
-from marketspark.sources.warehouse import DIM_DATE, IMPORTED_TABLES
-
-ROW_LIMIT = 20
-TIMEOUT_SECONDS = 600
+from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES
 
-_ENTRY = """question_no int, user_question string, generated_sql string, status string,
-    answer array<string>, is_truncated boolean, problem string"""
+_ENTRY = f"""{USER_QUESTIONS.columns}, generated_sql string, status string, answer array<string>,
+    is_truncated boolean, problem string"""
 
 QUESTION_LOG = Table(
-    "question_log",
-    f"{_ENTRY}, created_at timestamp_ntz, asked_date date",
-    partition_by=("asked_date",),
+    "question_log", f"{_ENTRY}, created_at timestamp_ntz, answered_date date", day="answered_date"
 )
 
-# Functions that call into the JVM, and the clause that could spell their names in disguise.
-_CALLS_CODE = re.compile(r"\b(?:(?:try_)?reflect|java_method|identifier)\b", re.IGNORECASE)
-
-# In a resolved plan: an external program, or a table of some catalog, whose name is qualified.
-_LEAVES_WAREHOUSE = re.compile(r"ScriptTransformation|SubqueryAlias \S+\.")
-
-
-class Refused(ValueError):
-    """A statement is not a plain query over the warehouse."""
-
-
-class Outcome(NamedTuple):
-    """How a question ended: 'answered', 'not_understood', 'refused', 'timed_out' or 'failed'."""
-
-    status: str
-    answer: list[str] | None = None
-    is_truncated: bool = False
-    problem: str | None = None
-
 
 def answer_questions(
+    store: TableStore,
+    questions: DataFrame,
+    limits: Limits = Limits(),
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Answer a table of `questions` and return their entries in the log.
+
+    Questions are parsed where they lie. One guarded statement per kind then answers all the
+    different requests of that kind, however many users made them.
+    """
+    # The statements run in a session of their own, which can reach the requests only as files.
+    folder = new_run_folder(store.spark, "questions")
+    _parsed(store, questions).write.parquet(folder)
+    parsed = store.spark.read.parquet(folder)
+    intents = sorted(parsed.agg(F.collect_set("intent")).first()[0])
+
+    def run(intent: str) -> tuple[str, Outcome[DataFrame]]:
+        session, sql = warehouse_session(store), TEMPLATES[intent].statement(limits.rows + 1)
+        session.read.parquet(folder).where(F.col("intent") == intent).createTempView("requests")
+        return sql, run_guarded(session, sql, partial(_answers, intent), limits.seconds)
+
+    runs = dict(zip(intents, in_parallel(store.spark, [partial(run, name) for name in intents])))
+    endings = [(intent, sql, end.status, end.problem) for intent, (sql, end) in runs.items()]
+    columns = "intent string, generated_sql string, ending string, fault string"
+    nothing = small_frame(store.spark, [], "request string, found array<string>")
+    answers = reduce(
+        DataFrame.union, (end.result for _, end in runs.values() if end.result is not None), nothing
+    )
+    # There is one ending for each kind of question.
+    asked = parsed.join(F.broadcast(small_frame(store.spark, endings, columns)), "intent", "left")
+    answered = lookup_join(asked, answers, "request", "question_no", "left")
+    return _logged(store, _with_outcome(answered, limits), run_time)
+
+
+def answer_with_writer(
     store: TableStore,
     questions: Sequence[str],
-    write_sql: Callable[[str], str | None] = templated_sql,
-    row_limit: int = ROW_LIMIT,
-    timeout_seconds: float = TIMEOUT_SECONDS,
+    write_sql: Callable[[str], str | None],
+    limits: Limits = Limits(),
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Answer `questions` and return their entries in the log. An answer is a list of JSON rows.
+    """Answer a few `questions` by any writer of SQL, such as a language model, and log them.
 
-    `write_sql` turns a question into SQL, or into None if it cannot.
+    `write_sql` turns a question into a statement, or into None if it cannot.
     """
-    session = _warehouse_session(store)
-    statements = [write_sql(question) for question in questions]
-    runs = [partial(_run, session, sql, row_limit, timeout_seconds) for sql in statements]
-    outcomes = zip(questions, statements, in_parallel(store.spark, runs))
-    entries = [(no, asked, sql, *outcome) for no, (asked, sql, outcome) in enumerate(outcomes, 1)]
-    logged = small_frame(store.spark, entries, _ENTRY).withColumn("created_at", stamp(run_time))
-    asked_date = F.col("created_at").cast("date")
-    store.publish(Append(QUESTION_LOG, logged.withColumn("asked_date", asked_date)))
+    session = warehouse_session(store)
+
+    def entry(number: int, question: str) -> tuple:
+        outcome = Outcome("not_understood")
+        if (sql := write_sql(question)) is not None:
+            outcome = run_guarded(session, sql, partial(first_rows, limits=limits), limits.seconds)
+        rows, status = outcome.result or [], "no_data" if outcome.result == [] else outcome.status
+        answer, is_truncated = rows[: limits.rows] or None, len(rows) > limits.rows
+        return number, None, None, question, sql, status, answer, is_truncated, outcome.problem
+
+    asking = [partial(entry, *numbered) for numbered in enumerate(questions, 1)]
+    entries = small_frame(store.spark, in_parallel(store.spark, asking), _ENTRY)
+    return _logged(store, entries, run_time)
+
+
+def _parsed(store: TableStore, questions: DataFrame) -> DataFrame:
+    """Each question's `intent`, `request` and `wanted` rows, or else its `problem`."""
+    given = USER_QUESTIONS.schema.names
+    named = (
+        questions.select(*given, plain_question("user_question").alias("text"))
+        .select(*given, F.inline_outer(F.array(parse_question(F.col("text")))))
+        .withColumn("symbol", F.upper("symbol"))
+    )
+    stocks = store.read(DIM_STOCK).groupBy("symbol").agg(F.min("stock_id").alias("stock_id"))
+    newest_day = store.read(FACT_DAILY_PRICES).agg(F.max("date_id")).scalar()
+    intent, day = F.col("intent"), F.col("day").try_cast("date")
+    needs_day = intent.isin([name for name, kind in TEMPLATES.items() if "date_id" in kind.key])
+    usual = (F.when(intent == name, kind.rows) for name, kind in TEMPLATES.items() if kind.rows)
+    problem = (
+        F.when(intent.isNull(), "no known wording")
+        .when(F.isnotnull("symbol") & F.isnull("stock_id"), "no such stock")
+        .when(F.isnotnull("day") & day.isNull(), "no such date")
+        .when(F.col("count").cast("double") == 0, "no rows asked for")
+    )
+    resolved = lookup_join(named, stocks, "symbol", "question_no", "left").withColumns(
+        {
+            "problem": problem,
+            "date_id": F.when(needs_day, F.coalesce(date_key(day), newest_day)),
+            "wanted": F.coalesce(F.col("count").cast("double"), *usual, F.lit(float("inf"))),
+        }
+    )
+    understood = resolved.withColumn("intent", F.when(F.isnull("problem"), intent))
+    return understood.withColumn("request", F.concat_ws(" ", intent, "stock_id", "date_id"))
+
+
+def _answers(intent: str, rows: DataFrame) -> DataFrame:
+    """The rows `found` for each `request`. The statement has already bounded their number."""
+    request = F.concat_ws(" ", F.lit(intent), *TEMPLATES[intent].key).alias("request")
+    placed = F.sort_array(F.collect_list(F.struct("place", F.to_json("answer_row").alias("row"))))
+    return checkpointed(rows.groupBy(request).agg(placed["row"].alias("found")))
+
+
+def _with_outcome(answered: DataFrame, limits: Limits) -> DataFrame:
+    def is_too_large(row: Column) -> Column:
+        return F.octet_length(row) > limits.row_bytes
+
+    answer = F.slice("found", 1, F.least("wanted", F.lit(limits.rows)).cast("int"))
+    problem = F.coalesce("problem", "fault", F.when(F.exists(answer, is_too_large), TOO_LARGE))
+    status = (
+        F.when(F.isnull("intent"), "not_understood")
+        .when(F.col("ending") != "answered", F.col("ending"))
+        .when(F.isnull("found"), "no_data")
+        .when(F.isnotnull("problem"), "refused")
+        .otherwise("answered")
+    )
+    is_answered = F.col("status") == "answered"
+    goes_on = F.least("wanted", F.array_size("found")) > limits.rows
+    return (
+        answered.withColumn("problem", problem)
+        .withColumn("status", status)
+        .withColumns({"answer": F.when(is_answered, answer), "is_truncated": is_answered & goes_on})
+    )
+
+
+def _logged(store: TableStore, entries: DataFrame, run_time: datetime | None) -> DataFrame:
+    created_at = stamp(run_time)
+    dated = {"created_at": created_at, "answered_date": created_at.cast("date")}
+    store.publish(Append(QUESTION_LOG, entries.withColumns(dated)))
     return store.read_last_written(QUESTION_LOG)
-
-
-def _warehouse_session(store: TableStore) -> SparkSession:
-    """A separate session that sees the warehouse's tables, but no paths and no environment."""
-    session = store.spark.newSession()
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    session.conf.set("spark.sql.variable.substitute", "false")
-    warehouse = TableStore(session, store.root)
-    for table in (*IMPORTED_TABLES, DIM_DATE):
-        warehouse.read(table).createTempView(table.name)
-    return session
-
-
-def _run(session: SparkSession, sql: str | None, row_limit: int, timeout_seconds: float) -> Outcome:
-    if sql is None:
-        return Outcome("not_understood")
-    try:
-        # The extra row shows whether the answer goes on.
-        limited = _checked_query(session, sql).limit(row_limit + 1)
-        rows = _collect_within(limited.select(F.to_json(F.struct("*"))), timeout_seconds)
-    except Refused as refusal:
-        return Outcome("refused", problem=str(refusal))
-    except TimeoutError:
-        return Outcome("timed_out")
-    except (PySparkException, Py4JJavaError) as error:
-        return Outcome("failed", problem=_first_line(error))
-    return Outcome("answered", [row[0] for row in rows[:row_limit]], len(rows) > row_limit)
-
-
-def _checked_query(session: SparkSession, sql: str) -> DataFrame:
-    if _CALLS_CODE.search(sql):
-        raise Refused("the query calls code")
-    try:
-        # Only a query can stand in this place, so Spark's own grammar turns every command away.
-        query = session.sql(f"SELECT * FROM (\n{sql.strip().removesuffix(';')}\n)")
-    except AnalysisException as error:
-        raise Refused(_first_line(error)) from error
-    if _LEAVES_WAREHOUSE.search(query._jdf.queryExecution().analyzed().toString()):
-        raise Refused("the query reaches beyond the warehouse")
-    return query
-
-
-def _collect_within(rows: DataFrame, seconds: float) -> list[Row]:
-    context, tag = rows.sparkSession.sparkContext, f"question-{uuid.uuid4().hex}"
-
-    def collect() -> list[Row]:
-        context.addJobTag(tag)
-        return rows.collect()
-
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(inheritable_thread_target(rows.sparkSession)(collect))
-        try:
-            return running.result(seconds)
-        finally:
-            # A query is several jobs, and one cancellation can fall between two of them.
-            while not running.done():
-                context.cancelJobsWithTag(tag)
-                wait([running], timeout=0.1)
-
-
-def _first_line(error: Exception) -> str:
-    return str(error).strip().partition("\n")[0]

@@ -1,15 +1,18 @@
 """Jobs that follow a load: the quality report and the indicator fact."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from marketspark.functions.symbols import among
-from marketspark.functions.times import date_of_key
-from marketspark.operators.indicators import daily_indicators
+from marketspark.functions.times import date_key_value
+from marketspark.operators.indicators import INDICATOR_DAYS, daily_indicators
+from marketspark.operators.keyed import top_per_key
+from marketspark.operators.merge import upsert, with_new_ids
 from marketspark.operators.quality import WAREHOUSE_RULES, check_tables
-from marketspark.sources.store import Replace, TableStore
+from marketspark.plans.facts import stamp
+from marketspark.sources.store import Replace, TableStore, partitions_of
 from marketspark.sources.warehouse import (
     FACT_DAILY_PRICES,
     FACT_TECHNICAL_INDICATORS,
@@ -27,10 +30,27 @@ def check_warehouse(store: TableStore, table_names: Collection[str] | None = Non
     store.publish(Replace(QUALITY_REPORT, check_tables(tables, rules).unionByName(others)))
 
 
-def refresh_indicators(store: TableStore, since: date | None = None) -> None:
-    """Rewrite the indicator fact from the daily fact: all of it, or from the year of `since`."""
-    year = F.year(date_of_key(F.col("date_id")))
-    rows = daily_indicators(store.read(FACT_DAILY_PRICES)).withColumn("year", year)
-    if since is not None:
-        rows = rows.where(F.col("year") >= since.year)
-    store.publish(Replace(FACT_TECHNICAL_INDICATORS, rows))
+def refresh_indicators(
+    store: TableStore, since: date | None = None, run_time: datetime | None = None
+) -> None:
+    """Bring the indicator fact in line with the daily fact: all of it, or from `since`'s month on.
+
+    Of earlier months, only each stock's last few closes are used. A row that stays keeps its id
+    and `created_at`, and one that the closes no longer define goes.
+    """
+    fact, daily = FACT_TECHNICAL_INDICATORS, store.read(FACT_DAILY_PRICES)
+    first_day = date_key_value(since.replace(day=1)) if since else 0
+    is_due = F.col("date_id") >= first_day
+    if since:
+        earlier = daily.where(~is_due & F.isnotnull("close_price"))
+        lead_in = top_per_key(earlier, ["stock_id"], [F.desc("date_id")], INDICATOR_DAYS - 1)
+        daily = daily.where(is_due).unionByName(lead_in.drop("position"))
+
+    added = {"created_at": stamp(run_time), "month_id": (F.col("date_id") / 100).cast("int")}
+    rows = daily_indicators(daily).where(is_due).withColumns(added)
+    rows, months = with_new_ids(rows, fact.key, store.highest_id(fact)), []
+    if store.holds(fact):
+        stored = store.read(fact).where(F.col("month_id") >= first_day // 100)
+        months = partitions_of(stored, "month_id")
+        rows = upsert(stored, rows, fact.key, keep=["id", "created_at"]).where("action != 'kept'")
+    store.publish(Replace(fact, rows, months))

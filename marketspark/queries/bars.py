@@ -10,8 +10,8 @@ from marketspark.queries.ticks import IN_SESSION_SQL, LATEST_TICKS_SQL
 from marketspark.sources.feeds import MINUTE_BARS, TICKS
 from marketspark.sources.online import BARS
 
-# What the bar table holds only in order to merge and to lay out its rows.
-BAR_BOOKKEEPING = ("first_seq", "last_seq", "utc_date")
+# What the bar table holds only in order to merge its rows.
+BAR_BOOKKEEPING = ("first_seq", "last_seq")
 
 # The bars of a relation of ticks named `used`.
 BARS_OF_USED_TICKS_SQL = """

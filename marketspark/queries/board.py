@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.operators import board, listings
-from marketspark.operators.ticks import latest_quotes, latest_ticks
+from marketspark.operators.ticks import latest_quotes, latest_ticks, recent_prices
 from marketspark.queries.market_data import MarketData
 from marketspark.queries.ticks import LATEST_TICKS_SQL
 from marketspark.sources.feeds import RAW_COMPANY_INFO, TICKS
@@ -99,7 +99,7 @@ GROUP BY sector
 def price_history_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stock's widget draws: its last 40 prices and the change across them."""
     data = MarketData(spark, data_dir)
-    return board.widget_histories(data[DIM_STOCK], data[TICKS])
+    return board.widget_histories(data[DIM_STOCK], recent_prices(data[TICKS]))
 
 
 PRICE_HISTORY_CHANGE_SQL = f"""

@@ -9,19 +9,24 @@ from marketspark.queries import (
     audits,
     bars,
     board,
+    chains,
     daily,
     forecasts,
     indicators,
     loads,
     models,
     news,
+    questions,
     streams,
     ticks,
 )
 
 type Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ticks, bars, board, daily, loads, audits, news, streams, indicators, forecasts, models)
+_MODULES = (
+    *(ticks, bars, board, daily, loads, audits, news, streams),
+    *(indicators, forecasts, models, chains, questions),
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -13,7 +13,7 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the indicator fact: five-day average, volatility and daily return."""
     store = MarketData(spark, data_dir).warehouse_copy()
     refresh_indicators(store)
-    return store.read(FACT_TECHNICAL_INDICATORS).drop("year")
+    return store.read(FACT_TECHNICAL_INDICATORS).drop("id", "created_at", "month_id")
 
 
 TECHNICAL_INDICATORS_SQL = """

@@ -67,7 +67,7 @@ def intraday_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MarketData(spark, data_dir)
     store = data.warehouse_copy()
     price_load.load_intraday_prices(store, data[MINUTE_BARS])
-    return store.read(FACT_INTRADAY_PRICES).drop("utc_date")
+    return store.read(FACT_INTRADAY_PRICES).drop("id", "created_at", "utc_date")
 
 
 INTRADAY_FACT_UPSERT_SQL = f"""

@@ -15,9 +15,8 @@ from marketspark.queries.ticks import (
     PARSED_MESSAGES_SQL,
 )
 from marketspark.sources.feeds import MINUTE_BARS, RAW_NEWS, TICK_MESSAGES, TICKS
-from marketspark.sources.online import BARS, LATEST_PRICES
-from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES
-from marketspark.streaming import alerts, closed_bars, daily, feed, ingest, prices
+from marketspark.sources.online import BARS, LATEST_PRICES, PRICE_HISTORIES
+from marketspark.streaming import alerts, daily, feed, ingest, prices
 
 
 def tick_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,20 +43,6 @@ SELECT * EXCLUDE (window_end, event_date) FROM ({BARS_OF_USED_TICKS_SQL})
 """
 
 
-def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that a ten-minute watermark has closed. Each is written once and never changes."""
-    store = MarketData(spark, data_dir).stream_through(TICK_MESSAGES, closed_bars.keep_closed_bars)
-    return store.read(closed_bars.CLOSED_BARS)
-
-
-STREAM_CLOSED_BARS_SQL = f"""
-WITH used AS ({ACCEPTED_MESSAGES_SQL} AND event_time <= received_at + INTERVAL 1 MINUTE)
-SELECT symbol, event_date, * EXCLUDE (symbol, event_date, tick_count)
-FROM ({BARS_OF_USED_TICKS_SQL})
-QUALIFY window_end <= max(window_start) OVER () - INTERVAL 10 MINUTE
-"""
-
-
 def stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed that clients follow: at most one update per symbol every two seconds."""
     store = MarketData(spark, data_dir).stream_through(TICK_MESSAGES, feed.keep_live_feed)
@@ -115,7 +100,7 @@ SELECT min(seq) AS first_seq, * EXCLUDE (seq) FROM ({FINITE_TICKS_SQL}) GROUP BY
 def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's last 40 prices, kept current from the tick stream."""
     store = MarketData(spark, data_dir).stream_through(TICKS, prices.keep_price_histories)
-    return store.read(prices.PRICE_HISTORIES).select(
+    return store.read(PRICE_HISTORIES).select(
         "symbol",
         F.col("recent.price").alias("history"),
         F.array_max("recent.seq").alias("last_seq"),
@@ -148,7 +133,7 @@ GROUP BY symbol, window_end
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily candles of listed stocks, kept current from bars that may come in any order."""
     data = MarketData(spark, data_dir)
-    store = data.stream_through(MINUTE_BARS, daily.keep_daily_prices, data[DIM_STOCK])
+    store = data.stream_through(MINUTE_BARS, daily.keep_daily_prices, data.warehouse_copy())
     return store.read(daily.RUNNING_DAILY_PRICES).drop("first_bar", "last_bar")
 
 
@@ -158,9 +143,7 @@ STREAM_DAILY_PRICES_SQL = DAILY_CANDLES_SQL
 def stream_price_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a stock ticked more than 7% above or below its last warehouse close."""
     data = MarketData(spark, data_dir)
-    store = data.stream_through(
-        TICKS, alerts.watch_price_limits, data[DIM_STOCK], data[FACT_DAILY_PRICES]
-    )
+    store = data.stream_through(TICKS, alerts.watch_price_limits, data.warehouse_copy())
     return store.read(alerts.PRICE_LIMIT_ALERTS)
 
 
@@ -187,7 +170,7 @@ GROUP BY symbol, event_date, side, ref_price
 def stream_news_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scored alert for each article about a listed stock, raised when it is first crawled."""
     data = MarketData(spark, data_dir)
-    store = data.stream_through(RAW_NEWS, alerts.raise_news_alerts, data[DIM_STOCK])
+    store = data.stream_through(RAW_NEWS, alerts.raise_news_alerts, data.warehouse_copy())
     return store.read(alerts.NEWS_ALERTS)
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.symbols import among_symbols
-from marketspark.operators import board, history, listings, rankings
+from marketspark.operators import board, charts, history, listings, rankings
 from marketspark.operators.listings import ALL_SECTORS, Search
 from marketspark.session import small_frame
-from marketspark.sources.online import BARS, LATEST_PRICES, RAW_TICKS
+from marketspark.sources.online import BARS, LATEST_PRICES, PRICE_HISTORIES
 from marketspark.sources.store import TableStore
 from marketspark.sources.table import Table
 from marketspark.sources.warehouse import (
@@ -40,8 +40,10 @@ class MarketViews:
         return found.drop("stock_id").orderBy(*listings.display_order())
 
     def profile(self, symbol: str) -> DataFrame:
-        """One stock's company details; no row if it is not listed."""
-        return self._profiles().where(among_symbols([symbol])).drop("stock_id")
+        """One stock's company details, which are null if it is not listed."""
+        request = small_frame(self.warehouse.spark, [(symbol.strip().upper(),)], "symbol string")
+        listed = self._profiles().where(among_symbols([symbol])).drop("stock_id")
+        return request.join(listed, "symbol", "left")
 
     def quote(self, symbol: str) -> DataFrame:
         """One symbol's latest price, or a placeholder if it has not ticked."""
@@ -57,14 +59,31 @@ class MarketViews:
         """The market in one row."""
         return board.summary(self.warehouse.read(DIM_STOCK), self.online.read(LATEST_PRICES))
 
-    def price_board(self, day: date, text: str = "", sector: str = ALL_SECTORS) -> DataFrame:
-        """The board of the stocks that a search finds, from one day's stored ticks."""
-        rows = board.price_board(self.stocks(text, sector), self.online.read(RAW_TICKS, [day]))
-        return rows.orderBy(*listings.display_order())
+    def price_board(self, text: str = "", sector: str = ALL_SECTORS) -> DataFrame:
+        """The board of the stocks that a search finds, however long ago each last ticked."""
+        return self._board_of(self.stocks(text, sector)).orderBy(*listings.display_order())
+
+    def breadth(self) -> DataFrame:
+        """The rising, falling and waiting stocks of the whole market and of each sector."""
+        return board.breadth(self._board_of(self._profiles()))
+
+    def leaders(self) -> DataFrame:
+        """The live stocks with the largest latest volume."""
+        return board.live_volume_leaders(self._profiles(), self.online.read(LATEST_PRICES))
+
+    def histories(self, text: str = "", sector: str = ALL_SECTORS) -> DataFrame:
+        """The recent prices of the stocks that a search finds, for their widgets."""
+        return board.widget_histories(self.stocks(text, sector), self.online.read(PRICE_HISTORIES))
+
+    def charts(self, symbol: str | None = None) -> DataFrame:
+        """Every symbol's chart, or one's: the bars of its newest day, then any live bar."""
+        is_wanted = among_symbols(symbol and [symbol])
+        bars, latest = (self.online.read(table).where(is_wanted) for table in (BARS, LATEST_PRICES))
+        return charts.chart_series(bars, latest)
 
     def intraday(self, symbol: str, day: date, length: int | None = None) -> DataFrame:
         """One symbol's newest one-minute bars of a day."""
-        bars = self.online.read(BARS).where(among_symbols([symbol]) & (F.col("event_date") == day))
+        bars = self.online.read_days(BARS, [day]).where(among_symbols([symbol]))
         return history.newest_bars(bars, length).orderBy("position")
 
     def daily(self, symbol: str, length: int | None = None) -> DataFrame:
@@ -88,6 +107,10 @@ class MarketViews:
         daily = self.warehouse.read(FACT_DAILY_PRICES)
         return rankings.day_ranking(daily, self._profiles(), by, length).orderBy("position")
 
+    def _board_of(self, stocks: DataFrame) -> DataFrame:
+        latest, histories = map(self.online.read, (LATEST_PRICES, PRICE_HISTORIES))
+        return board.stored_price_board(stocks, latest, histories)
+
     def _profiles(self) -> DataFrame:
         return listings.profiles(*map(self.warehouse.read, (DIM_STOCK, DIM_COMPANY, DIM_SECTOR)))
 

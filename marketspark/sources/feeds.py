@@ -36,3 +36,9 @@ RAW_COMPANY_INFO = Table(
     industry string, profile string, updated_at timestamp_ntz""",
     key=("seq",),
 )
+
+USER_QUESTIONS = Table(
+    "user_questions",
+    "question_no bigint, user_id bigint, asked_at timestamp_ntz, user_question string",
+    key=("question_no",),
+)

@@ -57,16 +57,19 @@ class VersionLog:
         """The highest version and its document; (0, None) for an empty log."""
         for thousand in self._last_first("/*xxx"):
             for path in self._last_first(f"/{thousand.getName()}/*.json"):
-                with closing(self._file_system.open(path)) as stream:
-                    document = json.loads(stream.readAllBytes())
-                return int(path.getName().removesuffix(".json")), document
+                version = int(path.getName().removesuffix(".json"))
+                return version, self.read(version)
         return 0, None
 
+    def read(self, version: int) -> dict:
+        """The document of an existing version."""
+        with closing(self._file_system.open(self._path_of(version))) as stream:
+            return json.loads(stream.readAllBytes())
+
     def add(self, version: int, document: dict) -> bool:
         """Store `document` as `version`; False if another writer has taken that number."""
-        thousand = self._folder.suffix(f"/{version // 1000:09d}xxx")
-        draft = thousand.suffix(f"/{uuid.uuid4().hex}.draft")
-        final = thousand.suffix(f"/{version:012d}.json")
+        final = self._path_of(version)
+        draft = final.getParent().suffix(f"/{uuid.uuid4().hex}.draft")
         with closing(self._file_system.create(draft, False)) as stream:
             stream.write(json.dumps(document, indent=1).encode())
         with _RENAME_LOCK:
@@ -76,6 +79,9 @@ class VersionLog:
             raise OSError(f"could not create {final.toString()}")
         return False
 
+    def _path_of(self, version: int) -> Any:
+        return self._folder.suffix(f"/{version // 1000:09d}xxx/{version:012d}.json")
+
     def _last_first(self, pattern: str) -> Iterator[Any]:
         found = self._file_system.globStatus(self._pattern.suffix(pattern)) or []
         return (status.getPath() for status in reversed(found))

@@ -1,7 +1,7 @@
 """The online store: what the tick topic and the news crawler leave behind, by key.
 
-These tables are upserted by appending. A write costs what the new rows cost, however large the
-day has grown, and the table's `combine` settles a key that several writes hold.
+Tick tables are filed by day and, within it, by the hour of their key. A batch thus rewrites the
+hours that it touches and never a whole day.
 """
 
 from functools import partial
@@ -9,16 +9,17 @@ from functools import partial
 from marketspark.operators.bars import BAR_KEY, merge_bars
 from marketspark.operators.keyed import last_per_key
 from marketspark.operators.news import ARTICLE_KEY
-from marketspark.operators.ticks import RAW_TICK_KEY
+from marketspark.operators.ticks import RAW_TICK_KEY, merge_histories
 from marketspark.sources.feeds import RAW_NEWS
-from marketspark.sources.table import Table
+from marketspark.sources.table import Table, hour_of
 
 RAW_TICKS = Table(
     "raw_ticks",
     """symbol string, event_date date, event_time timestamp_ntz, seq bigint, price double,
     volume bigint, source string""",
     key=RAW_TICK_KEY,
-    partition_by=("event_date",),
+    day="event_date",
+    slot=hour_of("event_time"),
     combine=partial(last_per_key, key=RAW_TICK_KEY),
 )
 
@@ -28,26 +29,33 @@ LATEST_PRICES = Table(
     source string""",
     key=("symbol",),
     combine=partial(last_per_key, key=["symbol"]),
-    max_pieces=1,
 )
 
-# A bar takes its event_date from its first tick, so parts of one bar can differ in it. The UTC
-# date above it keeps them together.
+PRICE_HISTORIES = Table(
+    "price_histories",
+    "symbol string, recent array<struct<seq bigint, price double>>, prices_seen bigint",
+    key=("symbol",),
+    combine=merge_histories,
+)
+
+# A bar takes its event_date from its first tick, so a late tick can move it to another day's
+# folder. Its hour stays the same.
 BARS = Table(
     "bars",
     """symbol string, window_start timestamp_ntz, window_end timestamp_ntz, event_date date,
     open_price double, high_price double, low_price double, close_price double, volume bigint,
-    tick_count bigint, first_seq bigint, last_seq bigint, utc_date date""",
+    tick_count bigint, first_seq bigint, last_seq bigint""",
     key=BAR_KEY,
-    partition_by=("utc_date", "event_date"),
+    day="event_date",
+    slot=hour_of("window_start"),
     combine=merge_bars,
 )
 
 REJECTED_MESSAGES = Table(
     "rejected_messages",
-    "seq bigint, reason string, payload string, received_date date",
+    "seq bigint, reason string, payload string, received_at timestamp_ntz",
     key=("seq",),
-    partition_by=("received_date",),
+    slot=hour_of("received_at"),
     combine=lambda rows: rows.distinct(),
 )
 
@@ -55,15 +63,14 @@ ARTICLES = Table(
     "articles",
     RAW_NEWS.columns,
     key=ARTICLE_KEY,
-    partition_by=("crawl_date",),
+    day="crawl_date",
     combine=partial(last_per_key, key=ARTICLE_KEY),
-    max_pieces=1,
 )
 
 REJECTED_ARTICLES = Table(
     "rejected_articles",
     f"reason string, {RAW_NEWS.columns}",
     key=("reason", "seq"),
-    partition_by=("crawl_date",),
+    day="crawl_date",
     combine=lambda rows: rows.distinct(),
 )

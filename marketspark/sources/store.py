@@ -3,17 +3,18 @@
 A load touches several tables, and Parquet has no transactions. So Spark writes each change into
 a new folder, and one small version file then names the folders that make up every table:
 
-    <root>/<table>/write=<id>/<partition column>=<value>/part-*.parquet
+    <root>/<table>/write=<id>/<day column>=<day>/slot=<number>/part-*.parquet
     <root>/_versions/000000000xxx/000000000007.json
 
-Readers follow the newest version file. A job that stops before writing it has changed nothing,
-and as no folder is ever overwritten, a query that has begun is not disturbed by later loads.
+The folders of the newest version are the finished table, and any Parquet reader can read them.
+A job that stops before writing its version has changed nothing, and as no folder is ever
+overwritten, a query that has begun is not disturbed by later loads.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 from itertools import chain
 from typing import Self
 
@@ -23,13 +24,12 @@ from pyspark.sql import functions as F
 from marketspark.session import in_parallel
 from marketspark.sources import files
 from marketspark.sources.readers import read_files
-from marketspark.sources.table import Table
+from marketspark.sources.table import SLOT, Table
 
 # The folders of a table, relative to the root, by the text of their partition value.
 type Pieces = dict[str, list[str]]
 
 _UNPARTITIONED = ""
-_NEW, _FOLDED = "write=new-", "write=folded-"
 
 
 class ConcurrentChange(RuntimeError):
@@ -38,10 +38,11 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. If it has a `combine`, they hold each key once and are upserted."""
+    """Add rows to a table, after emptying any named `partitions`."""
 
     table: Table
     rows: DataFrame
+    partitions: Collection = ()
 
 
 @dataclass(frozen=True)
@@ -63,38 +64,27 @@ class _Contents:
     pieces: Pieces = field(default_factory=dict)
     imported: str | None = None
     replaced_imports: list[str] = field(default_factory=list)
+    highest_id: int | None = None
 
     def folders(self) -> set[str]:
         return set(chain(*self.pieces.values()))
 
-    def adding(self, written: Pieces) -> Self:
-        grown = {value: self.pieces.get(value, []) + new for value, new in written.items()}
-        return replace(self, pieces=self.pieces | grown)
-
-    def after_fold(self, folded: set[str], written: Pieces) -> Self:
-        if not folded <= self.folders():
-            # Another job has folded or replaced these rows meanwhile, and its outcome stands.
-            return self
-        left = {value: [f for f in own if f not in folded] for value, own in self.pieces.items()}
-        return replace(self, pieces={v: own for v, own in left.items() if own}).adding(written)
-
-    def after_change(self, change: Change, written: Pieces, seen: Self) -> Self:
+    def after(self, change: Change, written: Self, seen: Self) -> Self:
         """These contents after a change that was worked out from the contents `seen`."""
-        table, is_append = change.table, isinstance(change, Append)
-        replaced = set() if is_append else {*written, *map(str, change.partitions)}
-        # Rows that combine can be added in any order. In other tables, ids and absent keys
-        # depend on every row.
-        is_outdated = any(self.pieces.get(value) != seen.pieces.get(value) for value in replaced)
+        table, emptied = change.table, set(map(str, change.partitions))
+        if isinstance(change, Replace):
+            emptied |= written.pieces.keys()
+        # An upsert depends on its own partitions only. New ids and absent keys depend on every row.
+        touched = emptied | written.pieces.keys()
+        is_outdated = any(self.pieces.get(value) != seen.pieces.get(value) for value in touched)
         if is_outdated or (not table.combine and self != seen):
             raise ConcurrentChange(f"{table.name} was changed by another job")
 
-        if is_append:
-            return self.adding(written)
-        if not table.partition_by:
-            return replace(self, pieces=written, imported=None)
-        kept = {value: own for value, own in self.pieces.items() if value not in replaced}
-        replaced_imports = sorted(replaced.union(self.replaced_imports)) if self.imported else []
-        return replace(self, pieces=kept | written, replaced_imports=replaced_imports)
+        kept = {value: own for value, own in self.pieces.items() if value not in emptied}
+        pieces = kept | {value: kept.get(value, []) + new for value, new in written.pieces.items()}
+        imported = None if _UNPARTITIONED in emptied else self.imported
+        replaced_imports = sorted(emptied.union(self.replaced_imports)) if imported else []
+        return _Contents(pieces, imported, replaced_imports, written.highest_id)
 
 
 type _Edit = Callable[[_Contents], _Contents]
@@ -107,12 +97,12 @@ class TableStore:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self._log = files.VersionLog(spark, f"{self.root}/_versions")
-        self._last_written: dict[str, Pieces] = {}
+        self._last_written: dict[str, _Contents] = {}
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with what other jobs have published."""
-        _, self._tables, self._batches = self._newest_version()
+        """Catch up with what other jobs have published. `version` is the version then seen."""
+        self.version, self._tables, self._batches = self._newest_version()
 
     def import_tables(self, folder: str, tables: Iterable[Table]) -> None:
         """Start `tables` as copies of the plain Parquet tables in `folder`, unless they exist.
@@ -133,42 +123,56 @@ class TableStore:
         contents = self._contents(table)
         return bool(contents.pieces or contents.imported)
 
-    def has_batch(self, stream_id: str, batch_id: int) -> bool:
-        """Whether this batch of a streaming query has been published."""
-        return batch_id <= self._batches.get(stream_id, -1)
+    def folders(self, table: Table) -> tuple[str, ...]:
+        """The written folders that make up `table` now."""
+        return tuple(f"{self.root}/{folder}" for folder in sorted(self._contents(table).folders()))
+
+    def last_batch(self, source: str) -> int:
+        """The number of the last batch published from a stream or another store; -1 if none."""
+        return self._batches.get(source, -1)
+
+    def days_changed_since(self, version: int, table: Table) -> list[str]:
+        """The days in which `table` differs from what it was in an earlier version."""
+        earlier = _tables_of(self._log.read(version)) if version > 0 else {}
+        changed = self._contents(table).folders() ^ earlier.get(table.name, _Contents()).folders()
+        return sorted(set(map(_day_of, changed)))
+
+    def highest_id(self, table: Table) -> int:
+        """The highest `id` of a fact, or 0. Only an imported fact is scanned, until it changes."""
+        contents = self._contents(table)
+        if contents.highest_id is None:
+            highest = _highest_id(self.read(table)) if self.holds(table) else 0
+            self._commit({table.name: partial(_with_highest_id, highest, contents)})
+        return self._contents(table).highest_id
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The rows of `table`, or of some partitions. A table not yet written is empty."""
         contents = self._contents(table)
         wanted = contents.pieces if partitions is None else sorted(set(map(str, partitions)))
-        settled, unsettled = [], []
-        for value in wanted:
-            folders = contents.pieces.get(value, [])
-            (unsettled if table.combine and len(folders) > 1 else settled).extend(folders)
-
-        parts = []
-        if contents.imported:
-            imported = read_files(self.spark, table, contents.imported).to(table.schema)
-            if replaced := contents.replaced_imports:
-                day = F.col(table.partition_by[0])
-                imported = imported.where(day.isNull() | ~day.isin(replaced))
-            if partitions is not None:
-                imported = imported.where(F.col(table.partition_by[0]).isin(wanted))
-            parts.append(imported)
-        if unsettled:
-            parts.append(table.combine(self._scan(table, unsettled)).to(table.schema))
-        if settled or not parts:
-            parts.append(self._scan(table, settled))
-        return reduce(DataFrame.unionByName, parts)
+        folders = [folder for value in wanted for folder in contents.pieces.get(value, [])]
+        if not contents.imported:
+            return self._scan(table, folders)
+
+        rows = read_files(self.spark, table, contents.imported).to(table.schema)
+        if replaced := contents.replaced_imports:
+            rows = rows.where(table.partition().isNull() | ~table.partition().isin(replaced))
+        if partitions is not None:
+            rows = rows.where(table.partition().isin(wanted))
+        return rows.unionByName(self._scan(table, folders)) if folders else rows
+
+    def read_days(self, table: Table, days: Collection) -> DataFrame:
+        """The rows of some days of a written table, without listing the other days' files."""
+        wanted, folders = set(map(str, days)), self._contents(table).folders()
+        return self._scan(table, [folder for folder in folders if _day_of(folder) in wanted])
 
     def read_last_written(self, table: Table) -> DataFrame:
         """Just the rows that this object's last `publish` wrote to `table`."""
-        return self._scan(table, list(chain(*self._last_written[table.name].values())))
+        return self._scan(table, self._last_written[table.name].folders())
 
     def publish(self, *changes: Change, batch: tuple[str, int] | None = None) -> None:
         """Write one change per table, then make them all visible at once.
 
-        `batch` names the streaming query and batch that they come from. It is recorded in the
+        `batch` names the source and the numbered batch that they come from. It is recorded in the
         same step, so a batch that is replayed after a stop can be recognised.
         """
         if len({change.table.name for change in changes}) < len(changes):
@@ -178,16 +182,9 @@ class TableStore:
 
         def changed(change: Change, contents: _Contents) -> _Contents:
             new, seen = self._last_written[change.table.name], self._contents(change.table)
-            return contents.after_change(change, new, seen)
+            return contents.after(change, new, seen)
 
         self._commit({change.table.name: partial(changed, change) for change in changes}, batch)
-        for change in changes:
-            self._fold(change.table, _crowded(self._contents(change.table).pieces, change.table))
-
-    def compact(self, table: Table) -> None:
-        """Rewrite as one each partition that several writes make up. No result changes."""
-        pieces = self._contents(table).pieces
-        self._fold(table, [f for folders in pieces.values() if len(folders) > 1 for f in folders])
 
     def unused_folders(self) -> list[str]:
         """The writes that no table uses any more or yet, for a retention policy to act on."""
@@ -201,44 +198,42 @@ class TableStore:
     def _contents(self, table: Table) -> _Contents:
         return self._tables.get(table.name, _Contents())
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(table.columns)
         reader = reader.option("basePath", f"{self.root}/{table.name}")
-        locations = (files.literal(f"{self.root}/{folder}") for folder in folders)
+        locations = (files.literal(f"{self.root}/{folder}") for folder in sorted(folders))
         return reader.parquet(*locations).to(table.schema)
 
-    def _fold(self, table: Table, folders: list[str]) -> None:
-        if folders:
-            rows = self._scan(table, folders)
-            written = self._write(table, table.combine(rows) if table.combine else rows, _FOLDED)
-            self._commit({table.name: lambda contents: contents.after_fold(set(folders), written)})
-
-    def _write(self, table: Table, rows: DataFrame, kind: str = _NEW) -> Pieces:
-        folder = f"{table.name}/{kind}{uuid.uuid4().hex}"
-        rows.to(table.schema).write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
-        if not table.partition_by:
-            return {_UNPARTITIONED: [folder]}
-        prefix = f"{folder}/{table.partition_by[0]}="
-        found = files.matching(self.spark, self.root, f"{prefix}*")
-        return {value: [prefix + value] for value in (f.rpartition("=")[2] for f in found)}
+    def _write(self, table: Table, rows: DataFrame) -> _Contents:
+        folder, rows = f"{table.name}/write={uuid.uuid4()}", rows.to(table.schema)
+        if table.slot:
+            rows = rows.withColumn(SLOT, table.slot()).hint("rebalance", *table.levels)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.levels)
+
+        pieces = {}
+        for found in files.matching(self.spark, self.root, folder + "/*=*" * len(table.levels)):
+            value = found.rpartition("=")[2] if table.levels else _UNPARTITIONED
+            pieces.setdefault(value, []).append(found[found.rindex(folder) :])
+        written = _Contents(pieces)
+        if (before := self._contents(table).highest_id) is None:
+            return written
+        highest = _highest_id(self._scan(table, written.folders()))
+        return replace(written, highest_id=max(before, highest))
 
     def _newest_version(self) -> tuple[int, dict[str, _Contents], dict[str, int]]:
         version, document = self._log.newest()
-        if document is None:
-            return version, {}, {}
-        tables = {name: _Contents(**entry) for name, entry in document["tables"].items()}
-        return version, tables, document["batches"]
+        return (version, _tables_of(document), document["batches"]) if document else (0, {}, {})
 
     def _commit(self, edits: dict[str, _Edit], batch: tuple[str, int] | None = None) -> None:
         """Add a version file: the newest one with these edits, whoever has written it."""
         progress = dict([batch] if batch else [])
         while True:
             version, tables, batches = self._newest_version()
-            if any(batches.get(stream, -1) >= number for stream, number in progress.items()):
-                raise ConcurrentChange("another run of the stream has published this batch")
+            if any(batches.get(source, -1) >= number for source, number in progress.items()):
+                raise ConcurrentChange("another run has published this batch")
             edited = {name: edit(tables.get(name, _Contents())) for name, edit in edits.items()}
             entries = {name: asdict(contents) for name, contents in (tables | edited).items()}
             if self._log.add(version + 1, {"tables": entries, "batches": batches | progress}):
@@ -247,20 +242,25 @@ class TableStore:
         self._batches |= progress
 
 
-def _crowded(pieces: Pieces, table: Table) -> list[str]:
-    """The folders to fold so that no partition has more than the table allows.
+def _tables_of(document: dict) -> dict[str, _Contents]:
+    return {name: _Contents(**entry) for name, entry in document["tables"].items()}
+
+
+def _day_of(folder: str) -> str:
+    return folder.split("/")[2].partition("=")[2]
+
+
+def _highest_id(rows: DataFrame) -> int:
+    return rows.agg(F.max("id")).first()[0] or 0
+
 
-    While new writes are the majority, only they are folded, so a growing day is seldom rewritten.
-    """
-    crowded = []
-    for folders in pieces.values():
-        if len(folders) > table.max_pieces:
-            new = [folder for folder in folders if _NEW in folder]
-            crowded += new if 2 * len(new) > len(folders) else folders
-    return crowded
+def _with_highest_id(highest: int, seen: _Contents, contents: _Contents) -> _Contents:
+    if replace(contents, highest_id=None) != seen:
+        raise ConcurrentChange("another job has added ids meanwhile")
+    return replace(contents, highest_id=highest)
 
 
-def partitions_of(rows: DataFrame, day: Column | str) -> list[str]:
-    """The distinct values of a date or date key in `rows`, for naming partitions."""
-    days = rows.select(day).distinct().toDF("day").select(F.col("day").cast("string"))
-    return sorted(row.day for row in days.collect())
+def partitions_of(rows: DataFrame, partition: Column | str) -> list[str]:
+    """The distinct values of a day or slot in `rows`, which the calendar or the table bounds."""
+    values = rows.select(partition).distinct().toDF("value").select(F.col("value").cast("string"))
+    return sorted(row.value for row in values.collect())

@@ -4,9 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketspark.functions.times import epoch_minute
+
+SLOT = "slot"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -15,24 +20,43 @@ class Table:
     Attributes:
         columns: the schema, as DDL.
         key: the columns that identify a row.
-        partition_by: the folder levels. A value of the first is the unit that jobs read and
-            replace; it is a date or a date key, so the calendar bounds their number.
-        combine: for tables that are upserted by appending, the associative way to merge rows
-            that share a key. Such rows must share their first partition value too.
-        max_pieces: how many writes a partition may consist of before some are folded into one.
+        day: the date or date key by which rows are filed in folders.
+        slot: a number that the key determines, such as its hour, as a further level of folders.
+            Jobs read and replace a table by partition: by slot if it has them, or else by day.
+        combine: for tables that are upserted, the associative way to merge rows that share a key.
+            Such rows must share their partition too.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    day: str | None = None
+    slot: Callable[[], Column] | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
-    max_pieces: int = 32
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def levels(self) -> list[str]:
+        """The names of the folder levels. The last one holds the partitions."""
+        return [name for name in (self.day, self.slot and SLOT) if name]
+
+    def partition(self) -> Column:
+        """The partition of a row, in a table that has any."""
+        return self.slot() if self.slot else F.col(self.day)
+
     def location_in(self, folder: str) -> str:
         """Where a folder of plain Parquet tables keeps this one."""
         return f"{folder.rstrip('/')}/{self.name}.parquet"
+
+
+def hour_of(timestamp: str) -> Callable[[], Column]:
+    """Slots by the hour, counted from 1970, of a timestamp column."""
+    return lambda: F.floor(epoch_minute(timestamp) / 60)
+
+
+def bucket_of(column: str, buckets: int) -> Callable[[], Column]:
+    """Slots by a hash of a key column, for keys that hold no time."""
+    return lambda: F.pmod(F.xxhash64(column), F.lit(buckets))

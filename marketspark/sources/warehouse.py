@@ -35,16 +35,16 @@ FACT_DAILY_PRICES = Table(
     high_price decimal(18,4), low_price decimal(18,4), close_price decimal(18,4), volume bigint,
     created_at timestamp_ntz""",
     key=("stock_id", "date_id"),
-    partition_by=("date_id",),
+    day="date_id",
 )
 
 FACT_INTRADAY_PRICES = Table(
     "fact_intraday_prices",
-    """stock_id bigint, event_time timestamp_ntz, open_price decimal(18,4),
+    """id bigint, stock_id bigint, event_time timestamp_ntz, open_price decimal(18,4),
     high_price decimal(18,4), low_price decimal(18,4), close_price decimal(18,4), volume bigint,
-    first_load_date date, utc_date date""",
+    first_load_date date, created_at timestamp_ntz, utc_date date""",
     key=("stock_id", "event_time"),
-    partition_by=("utc_date",),
+    day="utc_date",
 )
 
 # crawl_seq and crawl_date lead back to the crawled article; they are null in imported history.
@@ -54,7 +54,7 @@ FACT_NEWS = Table(
     title string, content string, url string, sentiment_score decimal(4,3),
     created_at timestamp_ntz, crawl_seq bigint, crawl_date date""",
     key=("stock_id", "url"),
-    partition_by=("crawl_date",),
+    day="crawl_date",
 )
 
 FACT_PREDICTIONS = Table(
@@ -63,14 +63,15 @@ FACT_PREDICTIONS = Table(
     predicted_close decimal(18,4), confidence decimal(5,4), model_name string,
     model_version string, created_at timestamp_ntz""",
     key=("stock_id", "prediction_date", "target_date", "model_name", "model_version"),
-    partition_by=("prediction_date",),
+    day="prediction_date",
 )
 
 FACT_TECHNICAL_INDICATORS = Table(
     "fact_technical_indicators",
-    "stock_id bigint, date_id int, indicator_name string, indicator_value double, year int",
+    """id bigint, stock_id bigint, date_id int, indicator_name string, indicator_value double,
+    created_at timestamp_ntz, month_id int""",
     key=("stock_id", "date_id", "indicator_name"),
-    partition_by=("year",),
+    day="month_id",
 )
 
 QUALITY_REPORT = Table(

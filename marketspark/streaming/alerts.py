@@ -1,6 +1,6 @@
 """Alerts on prices beyond their daily limits and on new articles about listed stocks."""
 
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,13 @@ from marketspark.functions.prices import CEILING_FACTOR, FLOOR_FACTOR
 from marketspark.functions.text import MARKET_LEXICON, Lexicon
 from marketspark.operators.keyed import first_per_key
 from marketspark.operators.news import per_tagged_symbol, with_sentiment
+from marketspark.operators.skew import lookup_join
 from marketspark.operators.ticks import priced
-from marketspark.session import broadcast_if_small
-from marketspark.sources.table import Table
+from marketspark.session import checkpointed
+from marketspark.sources.store import TableStore
+from marketspark.sources.table import Table, bucket_of
+from marketspark.sources.upserts import adding_firsts
+from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES
 from marketspark.streaming.target import StreamTarget
 
 _BREACH_KEY = ("symbol", "event_date", "side")
@@ -34,31 +38,38 @@ PRICE_LIMIT_ALERTS = Table(
     """symbol string, event_date date, side string, ref_price decimal(18,4), breach_count bigint,
     first_seq bigint, extreme_price double""",
     key=_BREACH_KEY,
-    partition_by=("event_date",),
+    day="event_date",
     combine=_merge_breaches,
 )
 
 
 def watch_price_limits(
-    ticks: DataFrame, target: StreamTarget, stocks: DataFrame, daily: DataFrame
+    ticks: DataFrame, target: StreamTarget, warehouse: TableStore
 ) -> StreamingQuery:
     """Keep one alert per symbol, sender date and side on which ticks broke the price limit.
 
-    Limits are set around each stock's newest close above 0 as of the job's start, so restart
-    the job after the day's price load.
+    Limits are set around each stock's newest close above 0. They are worked out again for the
+    first batch after stocks were listed or prices loaded.
     """
-    ref_prices = broadcast_if_small(
-        daily.where(F.col("close_price") > 0)
-        .groupBy("stock_id")
-        .agg(F.max_by("close_price", "date_id").alias("ref_price"))
-        .join(stocks, "stock_id")
-        .select("symbol", "ref_price")
-    )
+
+    @lru_cache(maxsize=1)
+    def ref_prices(warehouse_folders: tuple[str, ...]) -> DataFrame:
+        return checkpointed(
+            warehouse.read(FACT_DAILY_PRICES)
+            .where(F.col("close_price") > 0)
+            .groupBy("stock_id")
+            .agg(F.max_by("close_price", "date_id").alias("ref_price"))
+            .join(warehouse.read(DIM_STOCK), "stock_id")
+            .select("symbol", "ref_price")
+        )
+
     price, ref_price = F.col("price"), F.col("ref_price").cast("double")
     is_above, is_below = price > ref_price * CEILING_FACTOR, price < ref_price * FLOOR_FACTOR
 
     def alerts(batch: DataFrame) -> DataFrame:
-        breaches = batch.join(ref_prices, "symbol").where(is_above | is_below)
+        warehouse.refresh()
+        closes = ref_prices(warehouse.folders(DIM_STOCK) + warehouse.folders(FACT_DAILY_PRICES))
+        breaches = lookup_join(batch, closes, "symbol", "seq").where(is_above | is_below)
         as_alert = {
             "side": F.when(is_above, "ceiling").otherwise("floor"),
             "breach_count": F.lit(1),
@@ -78,18 +89,27 @@ NEWS_ALERTS = Table(
     """symbol string, url string, seq bigint, source string, published_at timestamp_ntz,
     title string, sentiment_score decimal(4,3)""",
     key=_STORY_KEY,
+    slot=bucket_of("url", 16),
     combine=partial(first_per_key, key=_STORY_KEY),
 )
 
 
 def raise_news_alerts(
-    articles: DataFrame, target: StreamTarget, stocks: DataFrame, lexicon: Lexicon = MARKET_LEXICON
+    articles: DataFrame,
+    target: StreamTarget,
+    warehouse: TableStore,
+    lexicon: Lexicon = MARKET_LEXICON,
 ) -> StreamingQuery:
-    """Keep one scored alert per listed symbol and url, from the first crawl that links the two."""
+    """Write one scored alert per listed symbol and url, from the first crawl that links the two.
+
+    A later crawl writes nothing. Stocks are looked up anew for each batch.
+    """
     scored = with_sentiment(articles.where(F.isnotnull("url")), lexicon)
     mentions = per_tagged_symbol(scored).select(*NEWS_ALERTS.schema.names)
-    return target.keep(
-        NEWS_ALERTS,
-        mentions,
-        lambda batch: first_per_key(batch, _STORY_KEY).join(stocks, "symbol", "left_semi"),
-    )
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        warehouse.refresh()
+        firsts = first_per_key(batch, _STORY_KEY)
+        return lookup_join(firsts, warehouse.read(DIM_STOCK), "symbol", "url", "left_semi")
+
+    return target.keep(NEWS_ALERTS, mentions, alerts, write=adding_firsts)

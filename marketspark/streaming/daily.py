@@ -2,14 +2,23 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.operators.price_facts import daily_candles, listed, merge_candles
-from marketspark.sources.table import Table
+from marketspark.sources.store import TableStore
+from marketspark.sources.table import Table, bucket_of
+from marketspark.sources.warehouse import DIM_STOCK
 from marketspark.streaming.target import StreamTarget
 
 _STOCK_DAY = ("stock_id", "date_id")
+_BUCKETS_PER_DAY = 8
+
+
+def _day_and_bucket() -> Column:
+    return F.col("date_id").cast("bigint") * 100 + bucket_of("stock_id", _BUCKETS_PER_DAY)()
+
 
 RUNNING_DAILY_PRICES = Table(
     "running_daily_prices",
@@ -17,19 +26,23 @@ RUNNING_DAILY_PRICES = Table(
     low_price decimal(18,4), close_price decimal(18,4), volume bigint, bar_count bigint,
     first_bar timestamp_ntz, last_bar timestamp_ntz""",
     key=_STOCK_DAY,
-    partition_by=("date_id",),
+    day="date_id",
+    slot=_day_and_bucket,
     combine=partial(merge_candles, key=_STOCK_DAY),
 )
 
 
-def keep_daily_prices(bars: DataFrame, target: StreamTarget, stocks: DataFrame) -> StreamingQuery:
+def keep_daily_prices(
+    bars: DataFrame, target: StreamTarget, warehouse: TableStore
+) -> StreamingQuery:
     """Fold bars, each delivered once and in any order, into the candles of listed stocks.
 
-    A batch writes only the stock days it has bars for, so a late bar corrects its own day.
-    `bars` may be a stream of files, or the `closed_bars` of the tick topic.
+    A batch changes only the stock days it has bars for, so a late bar corrects its own day.
+    Stocks are looked up anew for each batch.
     """
-    return target.keep(
-        RUNNING_DAILY_PRICES,
-        bars.drop("window_end"),
-        lambda batch: listed(daily_candles(batch, stocks)),
-    )
+
+    def candles(batch: DataFrame) -> DataFrame:
+        warehouse.refresh()
+        return listed(daily_candles(batch, warehouse.read(DIM_STOCK)))
+
+    return target.keep(RUNNING_DAILY_PRICES, bars.drop("window_end"), candles)

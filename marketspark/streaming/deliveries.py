@@ -1,54 +1,51 @@
 """Consuming the tick topic, which may deliver a message again at any later time.
 
 Each consumer notes the seq of the messages it has taken in a ledger table, published with its
-other changes. A batch looks up only the days and the seq range that it spans, so the check stays
+other changes. A batch looks up only the hours and the seq range that it spans, so the check stays
 as small as the batch while remaining exact for redeliveries of any age.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.operators.messages import distinct_messages
-from marketspark.sources.store import Append, Change, TableStore
-from marketspark.sources.table import Table
-from marketspark.streaming.target import StreamTarget
+from marketspark.sources.store import TableStore
+from marketspark.sources.table import Table, hour_of
+from marketspark.streaming.target import StreamTarget, Updates
 
 
 def consume_messages(
     messages: DataFrame,
     target: StreamTarget,
     consumer: str,
-    changes: Callable[[DataFrame], Sequence[Change]],
+    updates: Updates,
     with_redelivered: bool = False,
 ) -> StreamingQuery:
-    """Start publishing the `changes` that each batch's `distinct_messages` call for.
+    """Start publishing the `updates` that each batch's `distinct_messages` call for.
 
     Messages that `consumer` took in an earlier batch are left out, or if `with_redelivered`,
     passed on with `is_new` false.
     """
     ledger = Table(
-        f"{consumer}_ledger", "seq bigint, received_date date", partition_by=("received_date",)
+        f"{consumer}_ledger",
+        "seq bigint, received_at timestamp_ntz",
+        slot=hour_of("received_at"),
+        combine=lambda never_repeated: never_repeated,
     )
-    received_date = F.col("received_at").cast("date")
 
     def mark_new(batch: DataFrame, store: TableStore) -> DataFrame:
         delivered = distinct_messages(batch)
         if not store.holds(ledger):
             return delivered.withColumn("is_new", F.lit(True))
-        days, first, last = batch.agg(
-            F.collect_set(received_date), F.min("seq"), F.max("seq")
-        ).first()
-        taken = store.read(ledger, days).where(F.col("seq").between(first, last))
-        return delivered.join(taken, "seq", "left").select(
-            *delivered.columns, F.isnull("received_date").alias("is_new")
-        )
-
-    def changes_with_ledger(delivered: DataFrame) -> list[Change]:
+        spans = F.collect_set(ledger.partition()), F.min("seq"), F.max("seq")
+        hours, first, last = batch.agg(*spans).first()
+        taken = store.read(ledger, hours).where(F.col("seq").between(first, last))
+        marked = delivered.join(taken.select("seq", F.lit(False).alias("is_new")), "seq", "left")
+        return marked.fillna(True, "is_new")
+
+    def updates_with_ledger(delivered: DataFrame) -> dict[Table, DataFrame]:
         new = delivered.where("is_new")
-        noted = Append(ledger, new.withColumn("received_date", received_date))
-        return [*changes(delivered if with_redelivered else new), noted]
+        return {**updates(delivered if with_redelivered else new), ledger: new}
 
-    return target.start(messages.drop("message_key"), changes_with_ledger, prepare=mark_new)
+    return target.start(messages.drop("message_key"), updates_with_ledger, prepare=mark_new)

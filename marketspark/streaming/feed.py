@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.operators.messages import accepted
 from marketspark.operators.ticks import of_last_arrival
-from marketspark.sources.store import Append
-from marketspark.sources.table import Table
+from marketspark.sources.table import Table, hour_of
 from marketspark.streaming.deliveries import consume_messages
 from marketspark.streaming.target import StreamTarget
 
@@ -27,7 +26,8 @@ LIVE_FEED = Table(
     """symbol string, push_time timestamp_ntz, price double, volume bigint,
     event_time timestamp_ntz, source string, tick_count bigint, seq bigint, push_date date""",
     key=("symbol", "push_time"),
-    partition_by=("push_date",),
+    day="push_date",
+    slot=hour_of("push_time"),
     combine=_merge_updates,
 )
 
@@ -37,11 +37,11 @@ def keep_live_feed(
 ) -> StreamingQuery:
     """Thin the ticks to one update per symbol and `interval`: the last to arrive in it."""
 
-    def changes(new: DataFrame) -> list[Append]:
+    def changes(new: DataFrame) -> dict[Table, DataFrame]:
         updates = accepted(new).withColumns(
             {"push_time": F.window("received_at", interval)["end"], "tick_count": F.lit(1)}
         )
-        return [Append(LIVE_FEED, _merge_updates(updates))]
+        return {LIVE_FEED: _merge_updates(updates)}
 
     return consume_messages(messages, target, LIVE_FEED.name, changes)
 
@@ -60,7 +60,8 @@ MESSAGE_RATES = Table(
     """shard int, minute_start timestamp_ntz, deliveries bigint, messages bigint,
     redeliveries bigint, rejected bigint, payload_bytes bigint, received_date date""",
     key=("shard", "minute_start"),
-    partition_by=("received_date",),
+    day="received_date",
+    slot=hour_of("minute_start"),
     combine=_merge_rates,
 )
 
@@ -69,7 +70,7 @@ def keep_message_rates(messages: DataFrame, target: StreamTarget) -> StreamingQu
     """Count the topic's deliveries, distinct messages, rejects and bytes per shard and minute."""
     is_new = F.col("is_new")
 
-    def changes(delivered: DataFrame) -> list[Append]:
+    def changes(delivered: DataFrame) -> dict[Table, DataFrame]:
         counts = delivered.select(
             "shard",
             F.window("received_at", "1 minute")["start"].alias("minute_start"),
@@ -78,6 +79,6 @@ def keep_message_rates(messages: DataFrame, target: StreamTarget) -> StreamingQu
             (is_new & F.isnotnull("reason")).cast("int").alias("rejected"),
             F.when(is_new, F.col("payload_bytes")).otherwise(0).alias("payload_bytes"),
         )
-        return [Append(MESSAGE_RATES, _merge_rates(counts))]
+        return {MESSAGE_RATES: _merge_rates(counts)}
 
     return consume_messages(messages, target, MESSAGE_RATES.name, changes, with_redelivered=True)

@@ -9,11 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from marketspark.functions.times import minutes
 from marketspark.operators.bars import minute_bars
 from marketspark.operators.messages import accepted, rejected
-from marketspark.operators.ticks import latest_ticks, raw_ticks
+from marketspark.operators.ticks import latest_ticks, price_histories, raw_ticks
 from marketspark.sources.feeds import TICKS
-from marketspark.sources.online import BARS, LATEST_PRICES, RAW_TICKS, REJECTED_MESSAGES
-from marketspark.sources.store import Append
-from marketspark.sources.table import Table
+from marketspark.sources.online import (
+    BARS,
+    LATEST_PRICES,
+    PRICE_HISTORIES,
+    RAW_TICKS,
+    REJECTED_MESSAGES,
+)
+from marketspark.sources.table import Table, hour_of
 from marketspark.streaming.deliveries import consume_messages
 from marketspark.streaming.target import StreamTarget
 
@@ -25,27 +30,29 @@ LATE_TICKS = Table(
     "late_ticks",
     f"{TICKS.columns}, received_at timestamp_ntz",
     key=("seq",),
-    partition_by=("event_date",),
+    slot=hour_of("received_at"),
+    combine=lambda never_repeated: never_repeated,
 )
 
 
 def ingest_ticks(messages: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep the raw tick, latest price and bar tables current, and quarantine unusable messages.
+    """Keep raw ticks, latest prices, price histories and bars current, and quarantine the rest.
 
-    Each batch is read and parsed once for all four tables, which change together. Every tick
+    Each batch is read and parsed once for all these tables, which change together. Every tick
     counts in its bar, however late it comes.
     """
 
-    def changes(new: DataFrame) -> list[Append]:
+    def updates(new: DataFrame) -> dict[Table, DataFrame]:
         ticks = accepted(new)
-        return [
-            Append(RAW_TICKS, raw_ticks(ticks)),
-            Append(LATEST_PRICES, latest_ticks(ticks)),
-            Append(BARS, minute_bars(ticks)),
-            Append(REJECTED_MESSAGES, rejected(new)),
-        ]
+        return {
+            RAW_TICKS: raw_ticks(ticks),
+            LATEST_PRICES: latest_ticks(ticks),
+            PRICE_HISTORIES: price_histories(ticks),
+            BARS: minute_bars(ticks),
+            REJECTED_MESSAGES: rejected(new),
+        }
 
-    return consume_messages(messages, target, "ingest", changes)
+    return consume_messages(messages, target, "ingest", updates)
 
 
 def keep_on_time_bars(
@@ -58,11 +65,8 @@ def keep_on_time_bars(
     """
     is_late = F.col("received_at") > F.col("event_time") + minutes(cutoff_minutes)
 
-    def changes(new: DataFrame) -> list[Append]:
+    def updates(new: DataFrame) -> dict[Table, DataFrame]:
         ticks = accepted(new)
-        return [
-            Append(ON_TIME_BARS, minute_bars(ticks.where(~is_late))),
-            Append(LATE_TICKS, ticks.where(is_late).hint("rebalance", "event_date")),
-        ]
+        return {ON_TIME_BARS: minute_bars(ticks.where(~is_late)), LATE_TICKS: ticks.where(is_late)}
 
-    return consume_messages(messages, target, ON_TIME_BARS.name, changes)
+    return consume_messages(messages, target, ON_TIME_BARS.name, updates)

@@ -4,18 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketspark.functions.prices import total
+from marketspark.functions.prices import total, total_of_totals
 from marketspark.functions.times import period_start
-from marketspark.operators.ticks import (
-    HISTORY_LENGTH,
-    latest_ticks,
-    priced,
-    recent_prices,
-    traded,
-    with_finite_price,
-)
-from marketspark.sources.online import LATEST_PRICES
-from marketspark.sources.table import Table
+from marketspark.operators.ticks import latest_ticks, price_histories, traded, with_finite_price
+from marketspark.sources.online import LATEST_PRICES, PRICE_HISTORIES
+from marketspark.sources.table import Table, hour_of
 from marketspark.streaming.target import StreamTarget
 
 MOVING_MINUTES = 5
@@ -38,7 +31,8 @@ TICK_ARCHIVE = Table(
     """first_seq bigint, symbol string, event_date date, event_time timestamp_ntz, price double,
     volume bigint, source string""",
     key=_TICK_IDENTITY,
-    partition_by=("event_date",),
+    day="event_date",
+    slot=hour_of("event_time"),
     combine=_merge_resent,
 )
 
@@ -49,39 +43,18 @@ def archive_ticks(ticks: DataFrame, target: StreamTarget) -> StreamingQuery:
     return target.keep(TICK_ARCHIVE, arrivals, _merge_resent)
 
 
-def _merge_histories(parts: DataFrame) -> DataFrame:
-    newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-    return parts.groupBy("symbol").agg(
-        F.reverse(F.slice(newest_first, 1, HISTORY_LENGTH)).alias("recent"),
-        F.sum("prices_seen").alias("prices_seen"),
-    )
-
-
-PRICE_HISTORIES = Table(
-    "price_histories",
-    "symbol string, recent array<struct<seq bigint, price double>>, prices_seen bigint",
-    key=("symbol",),
-    combine=_merge_histories,
-    max_pieces=1,
-)
-
-
 def keep_price_histories(ticks: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep each symbol's last HISTORY_LENGTH prices by arrival, and no more between batches."""
-
-    def histories(batch: DataFrame) -> DataFrame:
-        seen = batch.groupBy("symbol").agg(F.count("*").alias("prices_seen"))
-        return recent_prices(batch).join(seen, "symbol")
-
-    return target.keep(PRICE_HISTORIES, priced(ticks).select("symbol", "seq", "price"), histories)
+    """Keep each symbol's last forty prices by arrival, and no more between batches."""
+    return target.keep(PRICE_HISTORIES, ticks.select("symbol", "seq", "price"), price_histories)
 
 
 def _merge_periods(parts: DataFrame) -> DataFrame:
-    sums = ("tick_count", "price_sum", "volume", "turnover")
+    sums = ("tick_count", "price_sum", "turnover")
     return parts.groupBy("symbol", "window_end").agg(
         *(total(name).alias(name) for name in sums),
         (F.sum("price_sum") / F.sum("tick_count")).alias("average_price"),
-        F.try_divide(F.sum("turnover"), F.sum("volume")).alias("vwap"),
+        total_of_totals("volume").alias("volume"),
+        F.try_divide(F.sum("turnover"), total_of_totals("volume")).alias("vwap"),
         F.col("window_end").cast("date").alias("utc_date"),
     )
 
@@ -91,7 +64,8 @@ MOVING_INDICATORS = Table(
     """symbol string, window_end timestamp_ntz, tick_count bigint, average_price double,
     volume bigint, vwap double, price_sum double, turnover double, utc_date date""",
     key=("symbol", "window_end"),
-    partition_by=("utc_date",),
+    day="utc_date",
+    slot=hour_of("window_end"),
     combine=_merge_periods,
 )
 
@@ -108,7 +82,7 @@ def keep_moving_indicators(
         sums = by_minute.agg(
             F.count("*").alias("tick_count"),
             F.sum("price").alias("price_sum"),
-            F.sum(volume).alias("volume"),
+            total(volume).alias("volume"),
             F.sum(F.col("price") * volume).alias("turnover"),
         )
         period = F.window("minute", f"{span_minutes} minutes", "1 minute")

@@ -2,22 +2,26 @@
 
 Ticks can be days late and must still count, so no watermark could ever release their state.
 These jobs therefore keep their state in the tables they maintain: a batch is aggregated on its
-own and upserted, and each table's `combine` is associative, so the outcome does not depend on
-where batches begin and end. Executors hold nothing between batches.
+own and merged with the partitions that it touches. Each table's `combine` is associative, so the
+outcome does not depend on where batches begin and end. Executors hold nothing between batches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketspark.session import SIZED_CACHES_SETTING, cached
-from marketspark.sources.store import Append, Change, TableStore
+from marketspark.session import SIZED_CACHES_SETTING, cached, in_parallel
+from marketspark.sources.store import Change, TableStore
 from marketspark.sources.table import Table
+from marketspark.sources.upserts import upserting
 
 type Step = Callable[[DataFrame], DataFrame]
+type Updates = Callable[[DataFrame], Mapping[Table, DataFrame]]
+type Write = Callable[[TableStore, Table, DataFrame], Change]
 
 # The id that Spark keeps in a query's checkpoint, within which batch numbers are unique.
 _QUERY_ID = "sql.streaming.queryId"
@@ -31,7 +35,7 @@ class StreamTarget:
         output: the root of the table store. Jobs that keep different tables may share one.
         progress: the job's own checkpoint folder. Started with the same one, it resumes; with a
             new one, it takes all that its source holds as new data.
-        every: the time between batches, such as '2 seconds'. Without it the job works off what
+        every: the time between batches, such as '1 minute'. Without it the job works off what
             has arrived and ends, which suits a periodic schedule.
     """
 
@@ -39,34 +43,36 @@ class StreamTarget:
     progress: str
     every: str | None = None
 
-    def keep(self, table: Table, stream: DataFrame, rows: Step) -> StreamingQuery:
-        """Start upserting into one `table` the `rows` of each batch."""
-        return self.start(stream, lambda batch: [Append(table, rows(batch))])
+    def keep(
+        self, table: Table, stream: DataFrame, rows: Step, write: Write = upserting
+    ) -> StreamingQuery:
+        """Start writing into one `table` the `rows` of each batch."""
+        return self.start(stream, lambda batch: {table: rows(batch)}, write=write)
 
     def start(
         self,
         stream: DataFrame,
-        changes: Callable[[DataFrame], Sequence[Change]],
+        updates: Updates,
         prepare: Callable[[DataFrame, TableStore], DataFrame] | None = None,
+        write: Write = upserting,
     ) -> StreamingQuery:
-        """Start publishing the `changes` of each batch, together with the batch's number.
+        """Start publishing each batch's `updates` by table, together with the batch's number.
 
         Spark replays the batch that was under way at a stop, and its number shows whether it
-        had been published. If given, `prepare` is applied first, once for all the changes.
+        had been published. If given, `prepare` is applied first, once for all the tables.
         """
         spark = stream.sparkSession
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             store = TableStore(spark, self.output)
             stream_id = spark.sparkContext.getLocalProperty(_QUERY_ID) or self.progress
-            if store.has_batch(stream_id, batch_id):
-                # Stateful operators upstream move on only when their batch is computed.
-                batch.write.format("noop").mode("append").save()
+            if batch_id <= store.last_batch(stream_id):
                 return
             # A batch's session is the query's own copy, so the caller's settings stay as they are.
             batch.sparkSession.conf.set(SIZED_CACHES_SETTING, "true")
             with cached(prepare(batch, store)) if prepare else nullcontext(batch) as rows:
-                store.publish(*changes(rows), batch=(stream_id, batch_id))
+                writes = [partial(write, store, *update) for update in updates(rows).items()]
+                store.publish(*in_parallel(spark, writes), batch=(stream_id, batch_id))
 
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self.progress).trigger(**pace)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from marketspark.sources.store import TableStore
 from marketspark.sources.table import Table
 
 type Rows = DataFrame | pa.Table | list[dict]
@@ -85,3 +86,9 @@ def _agree(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def plain_files(store: TableStore, table: Table) -> DataFrame:
+    """A table as any Parquet reader sees it in the store's current folders."""
+    reader = store.spark.read.option("basePath", f"{store.root}/{table.name}")
+    return reader.parquet(*store.folders(table)).select(*table.schema.names)

@@ -2,8 +2,9 @@ import pytest
 
 from marketspark.cli import COMMANDS, main
 from marketspark.queries.daily import TOP_GAINERS_SQL
+from marketspark.sources.online import BARS
 from marketspark.sources.store import TableStore
-from marketspark.sources.warehouse import FACT_NEWS, FACT_PREDICTIONS
+from marketspark.sources.warehouse import DIM_STOCK, FACT_NEWS, FACT_PREDICTIONS
 from tests.support import assert_same_rows, run_sql, values
 
 
@@ -27,14 +28,18 @@ def test_a_first_day_from_empty_stores(spark, awkward_market, tmp_path, capsys):
         f"""stream ingest --store {online} --source {feeds}/tick_messages.parquet
             --progress {tmp_path}/progress""",
         f"load-prices --store {dw} --source {online} --format store --dates 2025-03-07,2025-03-08",
+        f"load-changes --store {dw} --online {online} --run-time 2025-03-11",
         f"store-news --store {online} --source {feeds}/raw_news.parquet --enrich --warehouse {dw}",
         f"load-news --store {dw} --source {online} --format store --outlets wire",
-        f"predict --store {dw}",
+        f"predict --store {dw} --run-time 2025-03-08",
+        f"show price_board --store {dw} --online {online} --output {tmp_path}/board",
         f"tidy --store {online}",
         f"show quote --store {dw} --online {online} --symbol unheard",
     ]:
         main(line.split(), spark)
 
+    stocks = TableStore(spark, str(dw)).read(DIM_STOCK)
+    assert values(spark.read.parquet(f"{tmp_path}/board"), "symbol") == values(stocks, "symbol")
     assert "UNHEARD" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="needs --day"):
         main(f"show intraday --store {online} --symbol aaa".split(), spark)
@@ -50,7 +55,7 @@ def test_the_other_jobs_on_an_imported_warehouse(spark, awkward_market, tmp_path
         f"import-warehouse --data {feeds}": "",
         f"refresh-companies --source {feeds}/raw_company_info.parquet": "true",
         f"compact-ticks --source {feeds}/ticks.parquet --dates 2025-03-07": "",
-        f"rebuild-bars --source {store} --format store": "",
+        f"rebuild-bars --source {feeds}/ticks.parquet --dates 2025-03-07": "",
         f"end-of-day --source {store} --format store": "2025-03-08",
         f"movers --source {feeds}/tick_messages.parquet --length 1": "losers",
         f"stream price-alerts --source {feeds}/ticks.parquet --progress {tmp_path}/progress": "",
@@ -67,3 +72,13 @@ def test_the_other_jobs_on_an_imported_warehouse(spark, awkward_market, tmp_path
 
     with pytest.raises(SystemExit, match="QUIET has no daily closes"):
         main(f"predict --store {store} --symbols quiet".split(), spark)
+
+
+def test_a_rebuild_after_an_ingest_changes_no_bar(spark, awkward_market, tmp_path):
+    store, topic = str(tmp_path / "store"), f"{awkward_market}/tick_messages.parquet"
+    main(f"stream ingest --store {store} --source {topic} --progress {tmp_path}/p".split(), spark)
+    ingested = TableStore(spark, store).read(BARS)
+    with pytest.raises(SystemExit, match="does not hold all ticks"):
+        main(f"rebuild-bars --store {store} --source {store} --format store".split(), spark)
+    main(f"rebuild-bars --store {store} --source {topic} --messages".split(), spark)
+    assert_same_rows(TableStore(spark, store).read(BARS), ingested)

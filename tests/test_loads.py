@@ -8,12 +8,14 @@ import pytest
 from marketspark.functions.text import Lexicon
 from marketspark.models.linear import LinearModel
 from marketspark.models.registry import save_model
+from marketspark.operators.bars import minute_bars
 from marketspark.plans import backfill, chains, dimension_load, news_load, prediction, upkeep
-from marketspark.plans.price_load import load_intraday_prices, load_prices
+from marketspark.plans.price_load import load_changed_prices, load_intraday_prices, load_prices
 from marketspark.queries import audits, bars, indicators, loads, news, ticks
 from marketspark.queries.market_data import MarketData
 from marketspark.sources import feeds, online
 from marketspark.sources.files import VersionLog
+from marketspark.sources.upserts import upserting
 from marketspark.sources.warehouse import (
     DIM_COMPANY,
     DIM_DATE,
@@ -28,7 +30,7 @@ from marketspark.sources.warehouse import (
     QUALITY_REPORT,
 )
 from tests.awkward_market import STOCK_IDS
-from tests.support import assert_same_rows, records_of, run_sql, values
+from tests.support import assert_same_rows, at, frame, records_of, run_sql, values
 
 
 @pytest.fixture
@@ -76,11 +78,11 @@ def test_price_load_of_some_dates_and_symbols(warehouse, data):
 
 
 def test_intraday_loads_day_by_day_equal_one_load(warehouse, data):
-    minute_bars = data[feeds.MINUTE_BARS]
-    for (day,) in values(minute_bars.select("event_date").distinct()):
-        load_intraday_prices(warehouse, minute_bars.where(minute_bars.event_date == day))
+    all_bars = data[feeds.MINUTE_BARS]
+    for (day,) in values(all_bars.select("event_date").distinct()):
+        load_intraday_prices(warehouse, all_bars.where(all_bars.event_date == day))
     expected = run_sql(data.folder, loads.INTRADAY_FACT_UPSERT_SQL)
-    assert_same_rows(warehouse.read(FACT_INTRADAY_PRICES).drop("utc_date"), expected)
+    assert_same_rows(warehouse.read(FACT_INTRADAY_PRICES).select(expected.column_names), expected)
 
 
 def test_a_chain_stopped_in_its_load_writes_nothing_and_can_be_rerun(warehouse, data, monkeypatch):
@@ -107,7 +109,7 @@ def test_a_chain_stopped_in_its_load_writes_nothing_and_can_be_rerun(warehouse,
 
 def test_messages_to_movers_can_be_rerun(warehouse, data):
     chains.messages_to_movers(warehouse, data[feeds.TICK_MESSAGES])
-    quarantined = warehouse.read(online.REJECTED_MESSAGES).drop("received_date")
+    quarantined = warehouse.read(online.REJECTED_MESSAGES).drop("received_at")
     assert_same_rows(quarantined, run_sql(data.folder, ticks.TICK_REJECTS_SQL))
     assert_rerun_changes_nothing(
         warehouse,
@@ -258,8 +260,64 @@ def test_forecast_of_one_symbol_on_an_earlier_day(warehouse, data):
         prediction.run_predictions(warehouse, ["QUIET"])
 
 
-def test_refreshing_recent_indicators_adds_no_row_twice(warehouse, data):
+def test_refreshing_recent_indicators_keeps_their_rows_and_ids(warehouse, data):
     upkeep.refresh_indicators(warehouse)
-    upkeep.refresh_indicators(warehouse, since=date(2025, 2, 10))
+    stored = warehouse.read(FACT_TECHNICAL_INDICATORS)
     expected = run_sql(data.folder, indicators.TECHNICAL_INDICATORS_SQL)
-    assert_same_rows(warehouse.read(FACT_TECHNICAL_INDICATORS).drop("year"), expected)
+    assert_same_rows(stored.select(expected.column_names), expected)
+    assert len(set(values(stored, "id"))) == expected.num_rows
+    assert_rerun_changes_nothing(
+        warehouse,
+        [FACT_TECHNICAL_INDICATORS],
+        lambda: upkeep.refresh_indicators(warehouse, since=date(2025, 2, 10)),
+    )
+
+
+def test_the_daily_job_can_be_rerun(warehouse, data):
+    def refresh():
+        return chains.refresh_star(warehouse, data[feeds.RAW_COMPANY_INFO], data[feeds.MINUTE_BARS])
+
+    assert refresh().listed_stocks == len(brute_force_seed(data.folder)[0])
+    tables = [DIM_STOCK, FACT_DAILY_PRICES, FACT_TECHNICAL_INDICATORS, QUALITY_REPORT]
+    assert_rerun_changes_nothing(warehouse, tables, refresh)
+
+
+def test_the_news_chain_inserts_nothing_the_second_time(warehouse, data):
+    runs = [chains.crawl_to_facts(warehouse, warehouse, data[feeds.RAW_NEWS]) for _ in range(2)]
+    assert runs[0].load.inserted_facts > runs[1].load.inserted_facts == 0
+
+
+def tick_bars(spark, *trades):
+    """The bars of one stock's trades, each given as seq, time, price and volume."""
+    rows = [(seq, "AAA", at(time).date(), at(time), *rest) for seq, time, *rest in trades]
+    names = "seq symbol event_date event_time price volume"
+    return minute_bars(frame(spark, feeds.TICKS, names, rows))
+
+
+def test_a_periodic_load_takes_only_changed_dates_and_corrects_them(spark, warehouse, data):
+    bar_store, first_run, second_run = data.empty_store(), at("06:00"), at("07:00")
+
+    def ingest_and_load(run_time, *new_ticks):
+        bar_store.publish(upserting(bar_store, online.BARS, tick_bars(spark, *new_ticks)))
+        return load_changed_prices(warehouse, bar_store, run_time)
+
+    ingest_and_load(first_run, (1, "2024-01-04 03:00", 1.0, 10), (2, "03:00", 2.0, 20))
+    first_ids = values(warehouse.read(FACT_INTRADAY_PRICES), "event_time id")
+    late = [(3, "2024-01-04 03:00:30", 3.0, 5), (4, "2024-01-04 03:01", 4.0, 1)]
+    load = ingest_and_load(second_run, *late)
+
+    assert (load.daily_rows, load.intraday_rows) == (1, 2)
+    minutes = warehouse.read(FACT_INTRADAY_PRICES)
+    expected = [(2, 20, first_run), (3, 15, first_run), (4, 1, second_run)]
+    assert values(minutes, "close_price volume created_at") == expected
+    assert set(first_ids) < set(values(minutes, "event_time id"))
+    assert len(set(values(minutes, "id"))) == 3
+    day = warehouse.read(FACT_DAILY_PRICES, [20240104])
+    assert values(day, "close_price volume created_at") == [(4, 16, first_run)]
+    assert load_changed_prices(warehouse, bar_store) is None
+
+
+def test_a_daily_volume_beyond_64_bits_is_null_and_stops_no_load(spark, warehouse):
+    huge = tick_bars(spark, (1, "03:00", 1.0, 2**63 - 1), (2, "03:01", 2.0, 1))
+    loaded = load_prices(warehouse, huge).daily.where("action = 'inserted'")
+    assert values(loaded, "close_price volume") == [(2, None)]

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.merge import absent, upsert, with_new_ids
 from marketspark.operators.numbering import with_running_counts
+from marketspark.operators.skew import salted_join, with_parts
 from marketspark.session import small_frame
 from tests.support import values
 
@@ -24,11 +25,10 @@ def test_a_null_key_is_always_absent(spark):
 
 
 def test_new_ids_are_unique_and_independent_of_partitioning(spark):
-    stored = small_frame(spark, [(5_000_000_000,)], "id bigint")
     rows = spark.range(30_000).toDF("key")
-    ids = dict(values(with_new_ids(rows, ["key"], stored)))
+    ids = dict(values(with_new_ids(rows, ["key"], 5_000_000_000)))
     assert len(set(ids.values())) == 30_000 and min(ids.values()) > 5_000_000_000
-    assert dict(values(with_new_ids(rows.repartition(3), ["key"], stored))) == ids
+    assert dict(values(with_new_ids(rows.repartition(3), ["key"], 5_000_000_000))) == ids
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -43,3 +43,14 @@ def test_running_counts_continue_across_ranges(spark):
 def test_running_counts_of_nothing(spark):
     counted, totals = with_running_counts(spark.range(0), ["id"], {"all": F.lit(True)})
     assert (values(counted), totals) == ([], {"all": 0})
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
+    rows = spark.range(3_000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 7, 3)) AS key")
+    lookup = small_frame(spark, [(0, "hot"), (1, "a"), (1, "b")], "key bigint, name string")
+    joined = salted_join(rows, lookup.hint("merge"), "key", "id", "left")
+    assert values(joined) == values(rows.join(lookup, "key", "left"))
+
+    sizes = with_parts(rows, "key", "id", F.lit(1), capacity=200).groupBy("key", "part").count()
+    assert max(values(sizes, "count")) < (260,)

@@ -1,15 +1,20 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from marketspark import session
 from marketspark.models.features import PRICE_FEATURES, all_features
+from marketspark.operators.news import first_sightings, per_tagged_symbol
+from marketspark.plans.prediction import daily_prices_of
 from marketspark.queries import bars, board, daily, news, ticks
 from marketspark.queries.catalog import statement_of
 from marketspark.queries.market_data import MarketData
-from marketspark.sources.warehouse import FACT_DAILY_PRICES, FACT_NEWS
+from marketspark.sources.feeds import RAW_NEWS
+from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES, FACT_NEWS
+from tests.awkward_market import STOCK_IDS
 from tests.support import assert_same_rows, run_sql
 
 
@@ -73,3 +78,39 @@ def test_joins_fall_back_on_shuffles(spark, awkward_market, plan_of, query):
     result = query(spark, awkward_market)
     assert "Broadcast" not in plan_of(result)
     assert_same_rows(result, run_sql(awkward_market, statement_of(query)))
+
+
+def step_above_scan(plan: str, table: str, steps: str) -> str:
+    """The first of some kinds of `steps` that the scanned rows of `table` reach."""
+    scan = re.search(rf"\((\d+)\) Scan parquet.*\n.*\n.*\nLocation.*{table}", plan)[1]
+    tree = plan[: re.search(rf"Scan parquet +\({scan}\)", plan).end()].splitlines()
+    depth = len(tree[-1])
+    for line in reversed(tree):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth and (step := re.search(steps, line)):
+            return step[0]
+        depth = min(depth, indent)
+    raise AssertionError(plan)
+
+
+def test_the_latest_price_sorts_no_raw_ticks(spark, awkward_market, plan_of):
+    plan = plan_of(ticks.latest_price(spark, awkward_market))
+    assert step_above_scan(plan, "ticks", "Sort|HashAggregate") == "HashAggregate"
+
+
+def test_stored_news_is_narrowed_to_the_batch_before_any_shuffle(spark, awkward_market, plan_of):
+    data = MarketData(spark, awkward_market)
+    mentions = per_tagged_symbol(data[RAW_NEWS]).join(data[DIM_STOCK], "symbol")
+    plan = plan_of(first_sightings(mentions, data[FACT_NEWS]))
+    narrowing = "BroadcastHashJoin LeftSemi"
+    assert step_above_scan(plan, "fact_news", f"Exchange|{narrowing}") == narrowing
+
+
+def test_a_forecast_for_one_symbol_is_filtered_at_the_scan(warehouse, plan_of):
+    plan = plan_of(daily_prices_of(warehouse, ["aaa"], datetime(2025, 3, 3)))
+    assert f"EqualTo(stock_id,{STOCK_IDS['AAA']})" in plan
+
+
+def test_enriching_does_not_read_or_clean_the_crawl_again(spark, awkward_market, plan_of):
+    plan = plan_of(news.news_enrich(spark, awkward_market))
+    assert "raw_news" not in plan and "regexp_replace" not in plan

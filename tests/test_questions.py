@@ -5,24 +5,43 @@ import time
 
 import pytest
 
-from marketspark.plans.questions import QUESTION_LOG, answer_questions
-from marketspark.queries.daily import HIGH_VOLUME_SQL, TOP_GAINERS_SQL, TOP_LOSERS_SQL
-from tests.support import run_sql, values
+from marketspark.plans.guarded_sql import Limits
+from marketspark.plans.questions import QUESTION_LOG, answer_questions, answer_with_writer
+from marketspark.queries.daily import (
+    DAILY_MOVERS_HISTORY_SQL,
+    HIGH_VOLUME_SQL,
+    TOP_GAINERS_SQL,
+    TOP_LOSERS_SQL,
+)
+from marketspark.queries.questions import guarded_warehouse_questions
+from marketspark.sources.feeds import USER_QUESTIONS
+from tests.support import frame, records_of, run_sql, values
 
 
 def run_as_sql(warehouse, statements, **limits):
-    entries = answer_questions(warehouse, statements, write_sql=str, **limits)
+    entries = answer_with_writer(warehouse, statements, str, Limits(**limits))
     return entries.orderBy("question_no").collect()
 
 
+def ask(warehouse, texts, **limits):
+    asked = frame(warehouse.spark, USER_QUESTIONS, "question_no user_question", enumerate(texts))
+    return answer_questions(warehouse, asked, Limits(**limits)).orderBy("question_no").collect()
+
+
 def test_common_questions_are_answered_and_logged(warehouse, awkward_market):
     own_rows = "JOIN dim_stock USING (stock_id) WHERE symbol = 'AAA'"
     expected = {
         "Top gainers?": f"SELECT symbol FROM ({TOP_GAINERS_SQL}) ORDER BY position",
         "What FELL most?": f"SELECT symbol FROM ({TOP_LOSERS_SQL}) ORDER BY position",
         "most traded": f"SELECT symbol FROM ({HIGH_VOLUME_SQL}) ORDER BY position",
-        "prices of aaa.": f"SELECT date_id FROM fact_daily_prices {own_rows} ORDER BY 1 DESC",
-        "news about AAA' OR '1'='1": f"""SELECT title FROM fact_news {own_rows}
+        "prices of aaa.": f"""SELECT date_id AS price_date_id FROM fact_daily_prices {own_rows}
+            ORDER BY 1 DESC""",
+        "What is the  price of AAA?": f"""SELECT max(date_id) AS price_date_id
+            FROM fact_daily_prices {own_rows}""",
+        "price of aaa on 2025-01-16": "SELECT 20250116 AS price_date_id",
+        "Top 3 gainers on 2025-01-16": f"""SELECT symbol FROM ({DAILY_MOVERS_HISTORY_SQL})
+            WHERE price_date = '2025-01-16' AND board = 'gainers' ORDER BY position LIMIT 3""",
+        "Any news about AAA?": f"""SELECT title FROM fact_news {own_rows}
             ORDER BY published_at DESC, id DESC""",
         "forecast for AAA": f"""SELECT model_name FROM fact_predictions {own_rows}
             ORDER BY prediction_date DESC, target_date DESC, id DESC""",
@@ -33,17 +52,45 @@ def test_common_questions_are_answered_and_logged(warehouse, awkward_market):
             JOIN dim_stock USING (stock_id) JOIN dim_company USING (company_id)
             JOIN dim_sector USING (sector_id) GROUP BY 1 ORDER BY sum(volume) DESC""",
     }
-    entries = answer_questions(warehouse, list(expected), row_limit=5).collect()
-    for entry in entries:
+    for entry in ask(warehouse, expected, rows=5):
         result = run_sql(awkward_market, expected[entry.user_question])
         ((column, wanted),) = result.to_pydict().items()
         assert [json.loads(row)[column] for row in entry.answer] == wanted[:5], entry
 
-    answer_questions(warehouse, ["Will it rain?"])
+    ask(warehouse, ["Will it rain?"])
     logged = values(warehouse.read(QUESTION_LOG).groupBy("status").count())
     assert logged == [("answered", len(expected)), ("not_understood", 1)]
 
 
+def test_a_question_is_understood_whole_or_not_at_all(warehouse):
+    not_understood = [
+        *(None, "", "price of", "Which sectors rose most?", "Show the prices of the top gainers"),
+        *("news about AAA' OR '1'='1", "price of AAA and AAB", "not the forecast for AAA"),
+        *("price of NOPE", "top losers on 2025-02-30", "top 0 gainers", "top -3 gainers"),
+    ]
+    statuses = dict.fromkeys(not_understood, "not_understood") | {
+        "Top gainers on 2025-01-15": "no_data",
+        f"top {'9' * 30} gainers": "answered",
+        "forecast for AAA": "refused",
+    }
+    entries = ask(warehouse, statuses, rows=2, row_bytes=115)
+    assert {entry.user_question: entry.status for entry in entries} == statuses
+    assert [(len(e.answer), e.is_truncated) for e in entries if e.answer] == [(2, True)]
+
+
+def test_every_user_question_is_logged_once(spark, sample_market):
+    entries = guarded_warehouse_questions(spark, sample_market).collect()
+    asked = [record["question_no"] for record in records_of(USER_QUESTIONS, sample_market)]
+    assert sorted(entry.question_no for entry in entries) == sorted(asked)
+    assert {entry.status for entry in entries} == {"answered", "no_data", "not_understood"}
+    assert sum(entry.status == "answered" for entry in entries) > len(asked) / 2
+
+
+def test_a_whole_table_in_one_row_is_refused_and_logged(warehouse):
+    (entry,) = run_as_sql(warehouse, ["SELECT collect_list(struct(*)) FROM fact_daily_prices"])
+    assert (entry.status, entry.answer) == ("refused", None) and "too large" in entry.problem
+
+
 def test_only_queries_over_the_warehouse_run(spark, warehouse, awkward_market, tmp_path):
     spark.range(1).createOrReplaceGlobalTempView("salaries")
     statements = [
@@ -70,7 +117,7 @@ def test_a_query_cannot_read_the_environment(warehouse):
 @pytest.mark.parametrize("row_limit, is_truncated", [(11, True), (12, False)])
 def test_answers_are_cut_to_the_row_limit(warehouse, row_limit, is_truncated):
     statement = "WITH listed AS (SELECT symbol FROM dim_stock) SELECT * FROM listed;"
-    (entry,) = run_as_sql(warehouse, [statement], row_limit=row_limit)
+    (entry,) = run_as_sql(warehouse, [statement], rows=row_limit)
     assert (len(entry.answer), entry.is_truncated) == (row_limit, is_truncated)
 
 
@@ -82,5 +129,5 @@ def test_a_failing_query_is_logged_with_its_problem(warehouse):
 def test_a_slow_query_is_cancelled(warehouse):
     started = time.monotonic()
     endless = "SELECT max(hash(id)) FROM range(1000000000000)"
-    (entry,) = run_as_sql(warehouse, [endless], timeout_seconds=1)
+    (entry,) = run_as_sql(warehouse, [endless], seconds=1)
     assert entry.status == "timed_out" and time.monotonic() - started < 60

@@ -4,13 +4,13 @@ from datetime import date
 
 import pytest
 
-from marketspark.operators.ticks import latest_ticks
+from marketspark.operators.ticks import latest_ticks, price_histories
 from marketspark.plans import backfill
 from marketspark.queries import bars, board, daily, forecasts, news, ticks
 from marketspark.queries.market_data import MarketData
 from marketspark.serving import MarketViews
 from marketspark.sources.feeds import TICKS
-from marketspark.sources.online import LATEST_PRICES
+from marketspark.sources.online import LATEST_PRICES, PRICE_HISTORIES
 from marketspark.sources.store import Append
 from tests.support import assert_same_rows, run_sql, values
 
@@ -24,6 +24,7 @@ def views(spark, awkward_market) -> MarketViews:
     backfill.compact_ticks(online, data[TICKS])
     backfill.rebuild_bars(online, data[TICKS])
     online.publish(Append(LATEST_PRICES, latest_ticks(data[TICKS])))
+    online.publish(Append(PRICE_HISTORIES, price_histories(data[TICKS])))
     return MarketViews(data.warehouse_copy(), online)
 
 
@@ -37,8 +38,11 @@ def views(spark, awkward_market) -> MarketViews:
         ("ranking", ["losers", 3], daily.TOP_LOSERS_SQL, "position <= 3"),
         ("quotes", [4], ticks.LATEST_PRICE_LIST_SQL, "position <= 4"),
         ("summary", [], board.MARKET_SUMMARY_SQL, "true"),
+        ("breadth", [], board.MARKET_BREADTH_SQL, "true"),
+        ("leaders", [], board.VOLUME_LEADERS_SQL, "true"),
+        ("histories", [], board.PRICE_HISTORY_CHANGE_SQL, "true"),
     ],
-    ids=["daily", "unlisted", "predictions", "news", "ranking", "quotes", "summary"],
+    ids=lambda value: value if isinstance(value, str) and value.isidentifier() else "",
 )
 def test_view(views, awkward_market, view, arguments, statement, condition):
     expected = run_sql(awkward_market, f"FROM ({statement}) WHERE {condition}")
@@ -60,6 +64,15 @@ def test_intraday_bars_come_newest_first(views, awkward_market):
 
 
 def test_a_filtered_board_keeps_the_display_order(views):
-    rows = views.price_board(DAY, "company", "Power").collect()
+    rows = views.price_board("company", "Power").collect()
     assert [row.symbol for row in rows] == ["AAB", "BBB2", "AAA", "L" * 21, "QUIET"]
     assert [row.ref_price is None for row in rows] == [False] * 4 + [True]
+
+
+def test_the_board_keeps_the_prices_of_quiet_stocks(views, awkward_market):
+    expected = run_sql(awkward_market, board.LIVE_BOARD_SQL)
+    assert_same_rows(views.price_board().drop("sector", "industry"), expected)
+
+
+def test_an_unknown_profile_is_a_placeholder(views):
+    assert values(views.profile("nope")) == [("NOPE", None, None, None, None)]

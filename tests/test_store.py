@@ -1,6 +1,5 @@
 from datetime import date
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,16 +10,16 @@ from marketspark.sources.files import VersionLog
 from marketspark.sources.readers import read_files
 from marketspark.sources.store import Append, ConcurrentChange, Replace, TableStore
 from marketspark.sources.table import Table
-from tests.support import frame, values, write_file
+from marketspark.sources.upserts import upserting
+from tests.support import frame, plain_files, values, write_file
 
-DAYS = Table("days", "name string, day date", partition_by=("day",))
+DAYS = Table("days", "name string, day date", day="day")
 NAMES = Table("names", "name string")
 KEYED = Table(
     "keyed",
     "name string, seq bigint, day date",
-    partition_by=("day",),
+    day="day",
     combine=partial(last_per_key, key=["name", "day"]),
-    max_pieces=2,
 )
 MON, TUE, WED = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -73,7 +72,7 @@ def test_a_failed_write_publishes_no_table(spark, store, days):
         store.publish(Append(DAYS, days(("a", MON))), Append(NAMES, failing), batch=("stream", 0))
 
     store.refresh()
-    assert not store.holds(DAYS) and not store.has_batch("stream", 0)
+    assert not store.holds(DAYS) and store.last_batch("stream") == -1
     assert any("/days/" in folder for folder in store.unused_folders())
 
 
@@ -89,47 +88,42 @@ def test_jobs_conflict_only_over_the_same_table(spark, store, days, names):
     assert values(store.read(DAYS)) == [("a", MON)]
 
 
-def test_appends_to_a_keyed_table_upsert_before_and_after_compaction(spark, store):
-    def append(*rows):
-        store.publish(Append(KEYED, frame(spark, KEYED, "name seq day", rows)))
-        return values(store.read(KEYED), "name seq")
+def upsert(store, *rows, batch=None):
+    change = upserting(store, KEYED, frame(store.spark, KEYED, "name seq day", rows))
+    store.publish(change, batch=batch)
 
-    def writes_read(day):
-        return len({Path(file).parents[1] for file in store.read(KEYED, [day]).inputFiles()})
-
-    assert append(("a", 2, MON), ("b", 2, TUE)) == [("a", 2), ("b", 2)]
-    assert append(("a", 1, MON)) == [("a", 2), ("b", 2)]
-    assert writes_read(MON) == 2
-    assert append(("a", 3, MON)) == [("a", 3), ("b", 2)]
-    assert writes_read(MON) == 1
-
-    folded = set(store.read(KEYED, [MON]).inputFiles())
-    append(("c", 5, MON))
-    assert append(("c", 4, MON)) == [("a", 3), ("b", 2), ("c", 5)]
-    assert writes_read(MON) == 2 and folded < set(store.read(KEYED, [MON]).inputFiles())
-    store.compact(KEYED)
-    assert writes_read(MON) == 1
-    assert values(store.read(KEYED), "name seq") == [("a", 3), ("b", 2), ("c", 5)]
 
+def test_an_upsert_leaves_finished_files_and_names_the_changed_days(store):
+    upsert(store, ("a", 2, MON), ("b", 2, MON), ("b", 2, TUE))
+    store.refresh()
+    upsert(store, ("a", 1, MON), ("b", 3, MON), ("c", 4, WED))
+    expected = [("a", 2, MON), ("b", 2, TUE), ("b", 3, MON), ("c", 4, WED)]
+    assert values(plain_files(store, KEYED)) == expected
+    assert store.days_changed_since(store.version, KEYED) == [str(MON), str(WED)]
 
-def test_upkeep_can_run_beside_a_stream(spark, store):
-    def rows(*entries):
-        return frame(spark, KEYED, "name seq day", entries)
 
-    store.publish(Append(KEYED, rows(("a", 1, MON), ("a", 1, TUE))), batch=("stream", 0))
-    store.publish(Append(KEYED, rows(("a", 2, TUE))), batch=("stream", 1))
-    compactor, backfill, too_late, second_run = (TableStore(spark, store.root) for _ in range(4))
-    store.publish(Append(KEYED, rows(("b", 3, TUE))), batch=("stream", 2))
+def test_a_backfill_can_run_beside_a_stream_on_other_partitions(spark, store):
+    upsert(store, ("a", 1, MON), ("a", 1, TUE), batch=("stream", 0))
+    backfill, too_late, second_run = (TableStore(spark, store.root) for _ in range(3))
+    upsert(store, ("b", 3, TUE), batch=("stream", 1))
 
-    compactor.compact(KEYED)
-    backfill.publish(Replace(KEYED, rows(("c", 0, MON))))
+    upsert(backfill, ("a", 2, MON))
     with pytest.raises(ConcurrentChange):
-        too_late.publish(Replace(KEYED, rows(("c", 0, TUE))))
+        upsert(too_late, ("c", 0, TUE))
     with pytest.raises(ConcurrentChange):
-        second_run.publish(Append(KEYED, rows(("b", 3, TUE))), batch=("stream", 2))
+        upsert(second_run, ("b", 3, WED), batch=("stream", 1))
+
+    upsert(store, ("d", 4, WED), batch=("stream", 2))
+    assert values(store.read(KEYED)) == [("a", 1, TUE), ("a", 2, MON), ("b", 3, TUE), ("d", 4, WED)]
+
 
-    store.publish(Append(KEYED, rows(("d", 4, WED))), batch=("stream", 3))
-    assert values(store.read(KEYED)) == [("a", 2, TUE), ("b", 3, TUE), ("c", 0, MON), ("d", 4, WED)]
+def test_the_highest_id_is_recorded_and_needs_no_scan(spark, store, monkeypatch):
+    facts = Table("facts", "id bigint, day date", day="day")
+    assert store.highest_id(facts) == 0
+    store.publish(Append(facts, frame(spark, facts, "id day", [(7, MON), (9, TUE)])))
+    store.publish(Replace(facts, frame(spark, facts, "id day", [(3, TUE)])))
+    monkeypatch.delattr(TableStore, "_scan")
+    assert TableStore(spark, store.root).highest_id(facts) == 9
 
 
 def test_a_version_number_is_taken_once_and_the_highest_is_newest(spark, tmp_path):

@@ -1,29 +1,31 @@
 """No streaming table depends on how its feed is cut into batches, or on stops and replays."""
 
 import json
-from datetime import date, timedelta
-from pathlib import Path
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketspark.operators.ticks import latest_ticks, raw_ticks
-from marketspark.queries import streams, ticks
+from marketspark.queries import chains, streams, ticks
 from marketspark.queries.catalog import all_queries, statement_of
 from marketspark.queries.market_data import MarketData
 from marketspark.sources import online
-from marketspark.sources.feeds import TICK_MESSAGES, TICKS
+from marketspark.sources.feeds import MINUTE_BARS, RAW_NEWS, TICK_MESSAGES, TICKS
 from marketspark.sources.readers import stream_files
-from marketspark.sources.store import TableStore
-from marketspark.streaming import closed_bars, ingest, prices
+from marketspark.sources.store import Append, TableStore
+from marketspark.sources.warehouse import DIM_STOCK
+from marketspark.streaming import alerts, daily, ingest, prices
 from marketspark.streaming.target import StreamTarget, run_to_end
-from tests.support import assert_same_rows, at, run_sql, values, write_file
+from tests.support import assert_same_rows, at, frame, plain_files, run_sql, values, write_file
 
-COMPLETE_STREAMS = [
-    query
-    for query in all_queries().values()
-    if query.__module__ == streams.__name__ and query is not streams.stream_closed_bars
-]
+STREAMS = [query for query in all_queries().values() if query.__module__ == streams.__name__]
+
+
+class PlainFiles(TableStore):
+    """A store whose tables are read without any help from the store."""
+
+    read = plain_files
 
 
 @pytest.fixture
@@ -49,27 +51,31 @@ def rough_ride(spark, target, monkeypatch) -> None:
         with pytest.raises(StreamingQueryException, match="stopped before Spark noted"):
             run()
         run()
-        return TableStore(spark, target.output)
+        return PlainFiles(spark, target.output)
 
     monkeypatch.setattr(TableStore, "publish", publish_and_crash)
     monkeypatch.setattr(MarketData, "stream_through", stream_through)
 
 
 @pytest.mark.usefixtures("rough_ride")
-@pytest.mark.parametrize("query", COMPLETE_STREAMS)
+@pytest.mark.parametrize("query", [*STREAMS, chains.dashboard_from_stores])
 def test_result_survives_batching_and_a_replay(spark, awkward_market, query):
     assert_same_rows(query(spark, awkward_market), run_sql(awkward_market, statement_of(query)))
 
 
 @pytest.mark.usefixtures("rough_ride")
-def test_ingest_keeps_its_other_tables_too(spark, awkward_market):
+def test_ingest_keeps_its_other_tables_too(spark, awkward_market, capsys):
     store = MarketData(spark, awkward_market).stream_through(TICK_MESSAGES, ingest.ingest_ticks)
     accepted = ticks.tick_normalize(spark, awkward_market)
     assert_same_rows(store.read(online.RAW_TICKS), raw_ticks(accepted))
     assert_same_rows(store.read(online.LATEST_PRICES), latest_ticks(accepted))
-    quarantined = store.read(online.REJECTED_MESSAGES).drop("received_date")
+    quarantined = store.read(online.REJECTED_MESSAGES).drop("received_at")
     assert_same_rows(quarantined, run_sql(awkward_market, ticks.TICK_REJECTS_SQL))
 
+    TableStore(spark, store.root).read(online.BARS).where("event_date = '2025-03-07'").explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "Aggregate" not in plan
+
 
 @pytest.mark.usefixtures("rough_ride")
 def test_each_late_tick_is_set_aside_once(spark, awkward_market):
@@ -83,17 +89,11 @@ def test_each_late_tick_is_set_aside_once(spark, awkward_market):
 @pytest.mark.usefixtures("rough_ride")
 def test_files_hold_at_most_forty_prices_per_symbol(spark, awkward_market):
     store = MarketData(spark, awkward_market).stream_through(TICKS, prices.keep_price_histories)
-    files = spark.read.parquet(*store.read(prices.PRICE_HISTORIES).inputFiles())
+    files = spark.read.parquet(*store.read(online.PRICE_HISTORIES).inputFiles())
     held = files.selectExpr("symbol", "explode(recent)").groupBy("symbol").count()
     assert max(values(held, "count")) == (40,)
 
 
-@pytest.mark.usefixtures("rough_ride")
-def test_a_replay_closes_no_bar_twice(spark, awkward_market):
-    keys = values(streams.stream_closed_bars(spark, awkward_market), "symbol window_start")
-    assert len(keys) == len(set(keys)) > 0
-
-
 def test_ticks_at_the_limits_of_time_and_size_do_not_stop_the_ingest(spark, target, tmp_path):
     # Made-up messages that are valid but absurd.
     times = ["0001-01-01T00:00:00+07:00", "9999-12-31T23:59:59-05:00"]
@@ -109,35 +109,68 @@ def test_ticks_at_the_limits_of_time_and_size_do_not_stop_the_ingest(spark, targ
     assert values(bars, "event_date tick_count volume") == expected
 
 
-def test_a_running_stream_emits_each_closed_bar_once(spark, tmp_path):
-    topic = Path(tmp_path, "topic")
+@pytest.fixture
+def running(spark, tmp_path):
+    """Starts a job that keeps running, and gives a function that hands it one batch of records."""
+    topic, output, queries = tmp_path / "topic", str(tmp_path / "tables"), []
     topic.mkdir()
-    target = StreamTarget(str(tmp_path / "tables"), str(tmp_path / "progress"), "50 milliseconds")
-    query = closed_bars.keep_closed_bars(stream_files(spark, TICK_MESSAGES, str(topic)), target)
-
-    def deliver(*seq_and_time):
-        # Made-up messages, all received at half past three.
-        messages = [
-            {
-                "seq": seq,
-                "received_at": at("03:30") + timedelta(seconds=seq),
-                "payload": json.dumps(
-                    {"symbol": "A", "event_time": str(at(clock)), "price": seq, "volume": 1}
-                ),
-            }
-            for seq, clock in seq_and_time
-        ]
-        staged = tmp_path / f"{seq_and_time[0][0]}.parquet"
-        write_file(TICK_MESSAGES, messages, staged)
-        (topic / staged.name).hardlink_to(staged)
-        query.processAllAvailable()
-        bars = TableStore(spark, target.output).read(closed_bars.CLOSED_BARS)
-        return values(bars, "window_start open_price close_price volume")
-
-    try:
-        assert deliver((1, "03:00:40"), (2, "09:00:00")) == []
-        first_minute = [(at("03:00"), 1, 3, 2)]
-        assert deliver((3, "03:00:10"), (1, "03:00:40"), (4, "03:11:00")) == first_minute
-        assert deliver((5, "03:00:50")) == first_minute
-    finally:
+
+    def start(feed, job, *args):
+        target = StreamTarget(output, str(tmp_path / "progress"), "50 milliseconds")
+        queries.append(job(stream_files(spark, feed, str(topic)), target, *args))
+
+        def deliver(*records) -> TableStore:
+            staged = tmp_path / f"{len(list(topic.iterdir()))}.parquet"
+            write_file(feed, list(records), staged)
+            (topic / staged.name).hardlink_to(staged)
+            queries[-1].processAllAvailable()
+            return TableStore(spark, output)
+
+        return deliver
+
+    yield start
+    for query in queries:
         query.stop()
+
+
+def list_stock(store: TableStore, stock_id: int, symbol: str) -> None:
+    stock = frame(store.spark, DIM_STOCK, "stock_id symbol", [(stock_id, symbol)])
+    TableStore(store.spark, store.root).publish(Append(DIM_STOCK, stock))
+
+
+def test_a_stock_listed_between_two_batches_counts_in_the_second(running, store):
+    def bars(clock):
+        minute = {"event_date": at(clock).date(), "window_start": at(clock)}
+        return [minute | {"symbol": symbol} for symbol in "AB"]
+
+    list_stock(store, 1, "A")
+    deliver = running(MINUTE_BARS, daily.keep_daily_prices, store)
+    deliver(*bars("03:00"))
+    list_stock(store, 2, "B")
+    candles = deliver(*bars("03:01")).read(daily.RUNNING_DAILY_PRICES)
+    assert values(candles, "stock_id bar_count") == [(1, 2), (2, 1)]
+
+
+def test_a_later_crawl_writes_no_second_alert(spark, running, store):
+    story = {"url": "https://news.example/1", "symbols": ["A", "B"]}
+    list_stock(store, 1, "A")
+    deliver = running(RAW_NEWS, alerts.raise_news_alerts, store)
+    deliver(story | {"seq": 5})
+    list_stock(store, 2, "B")
+    output = deliver(story | {"seq": 6})
+    ever_written = spark.read.parquet(f"{output.root}/{alerts.NEWS_ALERTS.name}")
+    assert values(ever_written, "symbol seq") == [("A", 5), ("B", 6)]
+
+    output = deliver(story | {"seq": 1, "symbols": ["A"]})
+    assert values(plain_files(output, alerts.NEWS_ALERTS), "symbol seq") == [("A", 1), ("B", 6)]
+
+
+def test_a_batch_rewrites_only_the_hours_that_it_touches(running):
+    def tick(seq, clock):
+        return {"seq": seq, "symbol": "A", "event_date": at(clock).date(), "event_time": at(clock)}
+
+    deliver = running(TICKS, prices.archive_ticks)
+    before = deliver(tick(1, "03:10"), tick(2, "04:10")).folders(prices.TICK_ARCHIVE)
+    output = deliver(tick(3, "04:10"), tick(4, "04:20"))
+    assert len(before) == 2 and len({*before} & {*output.folders(prices.TICK_ARCHIVE)}) == 1
+    assert values(plain_files(output, prices.TICK_ARCHIVE), "first_seq") == [(1,), (2,), (4,)]
