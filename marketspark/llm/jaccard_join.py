@@ -21,7 +21,7 @@ from marketspark.operators.components import connected_components
 from marketspark.operators.skew import salted_join, with_parts
 from marketspark.session import checkpointed
 
-BLOCK_BYTES = 8 * 1024**2
+BLOCK_BYTES = 4 * 1024**2
 # A cell holds about this many shingles. Each text counts `TEXT_WEIGHT` more than it has, which
 # also bounds the number of texts.
 CELL_CAPACITY = 2**21
