@@ -19,6 +19,11 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
 
 
+def release_memory() -> None:
+    """Give Arrow's freed buffers back, which a reused worker would carry into its next task."""
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array, max_bytes: int) -> list[slice]:
     """Runs of whole texts. Only its last text can take a run beyond `max_bytes`."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -34,6 +39,7 @@ def text_batches(
     for batch in batches:
         for rows in _slices(batch["text"], max_bytes):
             yield batch[rows]
+            release_memory()
 
 
 def map_texts(
@@ -47,7 +53,9 @@ def map_texts(
     @F.arrow_udf(result_type)
     def of_texts(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[rows]) for rows in _slices(texts, max_bytes)])
+        parts = [compute(texts[rows]) for rows in _slices(texts, max_bytes)]
+        release_memory()
+        return pa.concat_arrays(parts)
 
     return of_texts((F.col(text) if isinstance(text, str) else text).cast("string"))
 

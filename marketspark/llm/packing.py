@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.llm.batches import id_and_text, text_batches
+from marketspark.llm.batches import id_and_text, release_memory, text_batches
 from marketspark.llm.tokenization import TextEncoder
 from marketspark.llm.words import offsets_of, positions_within
 
 GROUP_BYTES = 16 * 1024**2
 # Each row counts this many bytes more than its text has, which bounds groups of tiny texts.
 _ROW_BYTES = 64
-_ENCODING_BYTES = 12 * 1024**2
+_ENCODING_BYTES = 6 * 1024**2
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -58,6 +58,7 @@ def pack_documents(
     def pack(group: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "ids")]
         group = group.sort_by([("length", "descending"), *ties])
+        release_memory()
         sequences, offsets = sum_of_squares_packing(group["length"].to_numpy(), capacity)
         return (
             group.drop_columns("group")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.llm.batches import text_batches
+from marketspark.llm.batches import release_memory, text_batches
 from marketspark.llm.prefix_filter import choose_matches, share_of
 from marketspark.llm.words import (
     flattened,
@@ -121,6 +121,7 @@ class _Shingler:
     def _shingles(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The different shingles of each text in a row, and how many each text has."""
         words = spaced_words(pc.ascii_lower(block["text"].combine_chunks()))
+        release_memory()
         gap = self.shingle_words - 1
         starts = offsets_of(words.lengths + gap)
         padded = np.zeros(starts[-1], np.uint64)

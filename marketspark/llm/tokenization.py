@@ -1,6 +1,7 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
+from array import array
 from collections.abc import Callable
 from itertools import chain
 
@@ -56,8 +57,7 @@ class TextEncoder:
         words = self._split(texts.cast("string"))
         new = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, self._known)))
         known = pa.concat_arrays([self._known, new])
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        known_ids = pa.concat_arrays([self._known_ids, *map(self._ids_by_word, calls)])
+        known_ids = pa.concat_arrays([self._known_ids, self._ids_by_word(new)])
         self._known, self._known_ids = (own[:MAX_REMEMBERED_WORDS] for own in (known, known_ids))
         return words.expanded(known_ids.take(pc.index_in(words.vocabulary, known)))
 
@@ -73,9 +73,13 @@ class TextEncoder:
 
     def _ids_by_word(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in one call, and tell their ids apart by where each token starts."""
-        line = pc.binary_join(list_array(words, [len(words)]), " ")[0].as_py()
-        encoded = self._tokenizer.encode(line, add_special_tokens=False)
-        token_starts = [start for start, _ in encoded.offsets]
+        firsts = np.arange(0, len(words), _WORDS_PER_CALL)
+        lines = pc.binary_join(list_array(words, np.diff(firsts, append=len(words))), " ")
         word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        ids, token_starts = array("I"), array("q")
+        for line, line_start in zip(lines.to_pylist(), word_starts[firsts].tolist()):
+            encoded = self._tokenizer.encode(line, add_special_tokens=False)
+            ids.fromlist(encoded.ids)
+            token_starts.fromlist([line_start + start for start, _ in encoded.offsets])
         counts = np.diff(np.searchsorted(token_starts, word_starts))
-        return list_array(np.array(encoded.ids, np.uint32), counts)
+        return list_array(np.asarray(ids, np.uint32), counts)
