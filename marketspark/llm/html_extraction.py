@@ -218,9 +218,10 @@ def _article_parts(page: Page, measures: dict[Element, _Measure]) -> tuple[set[E
         return is_alike or is_weighty and not stories and not measures[box].link_chars
 
     parts = {box for box in boxes if box in reached and box not in path and continues_article(box)}
-    # Headings and paragraphs that stand next to the article in its own box belong to it.
-    beside = PARAGRAPHS if article.parent is not page.body and not stories else {"h1"}
-    parts |= {e for e in measures if e.parent is article.parent and e.tag in beside}
+    # Where the top heading stands outside the article, so may its opening paragraphs.
+    if article not in _holders([element for element in measures if element.tag == "h1"]):
+        beside = PARAGRAPHS if article.parent is not page.body and not stories else {"h1"}
+        parts |= {e for e in measures if e.parent is article.parent and e.tag in beside}
     return parts | {article}, threshold
 
 

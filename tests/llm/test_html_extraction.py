@@ -7,7 +7,7 @@ from marketspark.llm.html_extraction import composite_density, extract, main_tex
 from tests.llm.corpus import applied, prose
 
 _random = Random(1)
-FIRST, SECOND, THIRD, NOISE = (prose(_random, size) for size in (60, 45, 50, 150))
+FIRST, SECOND, NOISE = (prose(_random, size) for size in (60, 45, 150))
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in prose(_random, 12).split())
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 ARTICLE = f"Title {FIRST} Short. {SECOND}"
@@ -22,6 +22,7 @@ LAYOUTS = {
         <div class="sidebar"><p>{NOISE}</p></div></div>""",
     "no hints": f"""<div><ul>{LINKS}</ul></div><div>We use cookies. <a href="/c">Agree</a></div>
         <div><div>{BODY}</div><div>{REPLY * 4}</div></div><div>© Some site, all rights</div>""",
+    "site name": f"<div><h1>Site</h1><p>A motto</p><div>{BODY}</div><p>Small print</p></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Small print</table>",
     "form around all": f"<form><ul>{LINKS}</ul><main>{BODY}<form>Sign up</form></main></form>",
     "heading apart": f"""<ul>{LINKS}</ul><div><h1>Title</h1>
