@@ -12,6 +12,7 @@ from marketspark.operators.bars import minute_bars
 from marketspark.plans import backfill, chains, dimension_load, news_load, prediction, upkeep
 from marketspark.plans.price_load import load_changed_prices, load_intraday_prices, load_prices
 from marketspark.queries import audits, bars, indicators, loads, news, ticks
+from marketspark.queries.chains import PERIODICALLY_LOADED_PRICES_SQL, periodic_store_load
 from marketspark.queries.market_data import MarketData
 from marketspark.sources import feeds, online
 from marketspark.sources.files import VersionLog
@@ -317,6 +318,13 @@ def test_a_periodic_load_takes_only_changed_dates_and_corrects_them(spark, wareh
     assert load_changed_prices(warehouse, bar_store) is None
 
 
+def test_each_periodically_loaded_row_dates_from_the_load_that_first_saw_it(spark, sample_market):
+    facts = periodic_store_load(spark, sample_market)
+    loaded = facts.where("period_start >= '2025-03-04' OR created_at >= '2025-03-11'").drop("id")
+    assert_same_rows(loaded, run_sql(sample_market, PERIODICALLY_LOADED_PRICES_SQL))
+    assert facts.select("grain", "id").distinct().count() == facts.count()
+
+
 def test_a_daily_volume_beyond_64_bits_is_null_and_stops_no_load(spark, warehouse):
     huge = tick_bars(spark, (1, "03:00", 1.0, 2**63 - 1), (2, "03:01", 2.0, 1))
     loaded = load_prices(warehouse, huge).daily.where("action = 'inserted'")
