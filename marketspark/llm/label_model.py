@@ -53,12 +53,18 @@ def fit_label_model(
 
     `labels` holds a pattern's known class, or NaN. `first_guess` is its probability of class 1 to
     start from, which also settles which class is which.
+
+    Texts of known class also speak for the others with the same votes. Otherwise the many unknown
+    ones could bend the classes to describe something else that the voters follow, such as language.
     """
+    _, pattern = np.unique(votes, axis=0, return_inverse=True)
+    known_zero, known_one = (np.bincount(pattern, counts * (labels == c))[pattern] for c in (0, 1))
     voters = np.arange(votes.shape[1])
     # The Bayesian information criterion charges this for a dependency's two parameters.
     cost = np.log(counts.sum() + 2)
 
     def mass(posterior: np.ndarray) -> np.ndarray:
+        posterior = (known_one + posterior) / (known_zero + known_one + 1)
         posterior = np.where(np.isnan(labels), posterior, labels)
         return counts * np.stack([1 - posterior, posterior])
 

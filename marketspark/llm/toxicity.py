@@ -168,12 +168,17 @@ def _with_listed(markers: pa.Table, lexicons: Sequence[LexiconVoter]) -> pa.Tabl
 
 
 def _features(texts: pa.Array, terms: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix of texts by `terms`, as rows, term numbers and uses, ordered by row."""
+    """A sparse matrix of texts by features, as rows, feature numbers and values, ordered by row.
+
+    Each term gives two features: how much the text uses it for its length, and whether it has it at
+    all. The second lets a few plain insults count in a text of any length.
+    """
     words, parts = plain_words(texts), []
     for kind in TERM_KINDS:
         of_kind = pc.if_else(pc.equal(terms["kind"], kind), terms["term"], None)
         numbers = pc.index_in(terms_of(words.vocabulary, kind), of_kind, skip_nulls=True)
-        parts.append(term_uses(words, numbers))
+        rows, used, uses = term_uses(words, numbers)
+        parts += [(rows, used, uses), (rows, used + len(terms), np.ones_like(uses))]
     rows, numbers, uses = map(np.concatenate, zip(*parts))
     order = np.argsort(rows, kind="stable")
     return rows[order], numbers[order], uses[order]
@@ -182,8 +187,9 @@ def _features(texts: pa.Array, terms: pa.Table) -> tuple[np.ndarray, np.ndarray,
 def _fit_regression(examples: DataFrame, terms: pa.Table) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the cross-entropy with the posterior labels.
 
-    A term's weight is a shared multiple of its squared precision, plus a part of its own that is
-    held towards its lean. So a rare term borrows the weight of terms like it.
+    The weight of a term's use is a shared multiple of its squared precision, plus a part of its own
+    that is held towards its lean. So a rare term borrows the weight of terms like it. A term's mere
+    presence must earn its weight alone.
     """
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +207,8 @@ def _fit_regression(examples: DataFrame, terms: pa.Table) -> tuple[np.ndarray, f
     (numbers, sizes), (uses, _) = flattened(table["numbers"]), flattened(table["uses"])
     rows = np.repeat(np.arange(len(table)), sizes)
 
-    trust, leans = terms["precision"].to_numpy() ** 2, terms["lean"].to_numpy()
+    of_uses = terms["precision"].to_numpy() ** 2, terms["lean"].to_numpy()
+    trust, leans = (np.pad(values, (0, len(terms))) for values in of_uses)
     start = {"own": leans, "shared": np.ones(1), "bias": np.full(1, _BASE_LOG_ODDS)}
     fitted = {name: value.copy() for name, value in start.items()}
     adam = Adam(fitted)
@@ -209,7 +216,7 @@ def _fit_regression(examples: DataFrame, terms: pa.Table) -> tuple[np.ndarray, f
         weights = fitted["own"] + fitted["shared"] * trust
         logits = np.bincount(rows, uses * weights[numbers], len(table)) + fitted["bias"]
         errors = (sigmoid(logits) - targets) * importance
-        by_term = np.bincount(numbers, uses * errors[rows], len(terms))
+        by_term = np.bincount(numbers, uses * errors[rows], len(trust))
         slopes = {"own": by_term, "shared": by_term @ trust, "bias": errors.sum()}
         adam.step({n: slopes[n] + _RIDGE * (fitted[n] - start[n]) for n in fitted}, rate)
     return weights, fitted["bias"].item()

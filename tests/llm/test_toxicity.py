@@ -37,6 +37,18 @@ def test_label_model_recovers_accuracies_and_a_copied_voter_without_labels():
     assert model.posterior(np.array([[0, 0, 0, 1, 1]], bool)) < 0.15
 
 
+def test_a_few_labels_keep_two_kinds_of_toxic_text_in_one_class():
+    # Votes, with their numbers of labelled texts. Thirty times as many have no label.
+    kinds = {"0000000": 3000, "0001111": 110, "1111100": 30, "1101100": 26, "1101111": 25}
+    kinds |= {"1011100": 18, "0001110": 16, "1111111": 13, "1101110": 12, "0101111": 9}
+    patterns = np.array([list(map(int, votes)) for votes in kinds], bool)
+    sizes, is_toxic = np.array(list(kinds.values())), patterns.any(axis=1)
+    labels = np.r_[np.full(len(kinds), np.nan), is_toxic]
+    votes = np.r_[patterns, patterns]
+    model = fit_label_model(votes, np.r_[30 * sizes, sizes], labels, sigmoid(2 * votes.sum(1) - 4))
+    assert model.posterior(patterns) == pytest.approx(is_toxic.astype(float), abs=0.02)
+
+
 def test_without_labels_the_classifier_learns_abuse_that_no_voter_lists(spark):
     random = Random(1)
     toxic = [" ".join(text_with(random, own, 60) for own in (LISTED, UNLISTED)) for _ in range(80)]
