@@ -331,8 +331,11 @@ def ask(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @command("--store")
 def tidy(spark: SparkSession, args: Arguments) -> str:
-    """List the folders that the store no longer uses."""
-    return "\n".join(TableStore(spark, args.store).unused_folders())
+    """Compact the news fact and the question log, and list the folders no longer in use."""
+    store = TableStore(spark, args.store)
+    for table in (warehouse.FACT_NEWS, questions.QUESTION_LOG):
+        upkeep.compact(store, table)
+    return "\n".join(store.unused_folders())
 
 
 def build_parser() -> argparse.ArgumentParser:

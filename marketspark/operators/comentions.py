@@ -55,7 +55,7 @@ def comention_groups(
     groups = members.groupBy("component").agg(
         F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select(
+    return salted_join(members, groups, "component", "symbol").select(
         "symbol", "group_symbol", "group_size", "link_count"
     )
 

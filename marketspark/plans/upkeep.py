@@ -1,5 +1,6 @@
-"""Jobs that follow a load: the quality report and the indicator fact."""
+"""Jobs that follow a load: the quality report, the indicator fact and compaction."""
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import date, datetime
 
@@ -13,6 +14,7 @@ from marketspark.operators.merge import upsert, with_new_ids
 from marketspark.operators.quality import WAREHOUSE_RULES, check_tables
 from marketspark.plans.facts import stamp
 from marketspark.sources.store import Replace, TableStore, partitions_of
+from marketspark.sources.table import Table
 from marketspark.sources.warehouse import (
     FACT_DAILY_PRICES,
     FACT_TECHNICAL_INDICATORS,
@@ -54,3 +56,10 @@ def refresh_indicators(
         months = partitions_of(stored, "month_id")
         rows = upsert(stored, rows, fact.key, keep=["id", "created_at"]).where("action != 'kept'")
     store.publish(Replace(fact, rows, months))
+
+
+def compact(store: TableStore, table: Table) -> None:
+    """Rewrite as one each day of an appended table that several writes make up. No row changes."""
+    writes = Counter(folder.rpartition("=")[2] for folder in store.folders(table))
+    if days := [day for day, count in writes.items() if count > 1]:
+        store.publish(Replace(table, store.read(table, days).hint("rebalance", table.day)))

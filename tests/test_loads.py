@@ -173,6 +173,16 @@ def test_news_load_of_one_day_and_outlet_with_its_own_words(warehouse, data):
     assert loaded == {(day, 2, Decimal("-0.2"))}
 
 
+def test_compaction_leaves_one_write_per_day_and_the_same_rows(warehouse, data):
+    for outlet in ("wire", "post"):
+        news_load.load_news(warehouse, data[feeds.RAW_NEWS], sources=[outlet])
+    assert len(warehouse.folders(FACT_NEWS)) == 6
+    assert_rerun_changes_nothing(
+        warehouse, [FACT_NEWS], lambda: upkeep.compact(warehouse, FACT_NEWS)
+    )
+    assert len(warehouse.folders(FACT_NEWS)) == 3
+
+
 def test_outlets_get_ids_once(warehouse, data):
     first = dimension_load.extend_outlets(warehouse, data[feeds.RAW_NEWS])
     second = dimension_load.extend_outlets(warehouse, data[feeds.RAW_NEWS])
