@@ -32,6 +32,7 @@ MAX_TERMS = 5_000
 _BASE_LOG_ODDS = -4.0
 _INDUCED_LEAN = 2.0
 _RIDGE = 0.3
+_PRESENCE_COST = 0.5
 _STEPS = 400
 
 
@@ -189,7 +190,7 @@ def _fit_regression(examples: DataFrame, terms: pa.Table) -> tuple[np.ndarray, f
 
     The weight of a term's use is a shared multiple of its squared precision, plus a part of its own
     that is held towards its lean. So a rare term borrows the weight of terms like it. A term's mere
-    presence must earn its weight alone.
+    presence must earn its weight alone and never speaks for a text, as a long text has most terms.
     """
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,12 +212,14 @@ def _fit_regression(examples: DataFrame, terms: pa.Table) -> tuple[np.ndarray, f
     trust, leans = (np.pad(values, (0, len(terms))) for values in of_uses)
     start = {"own": leans, "shared": np.ones(1), "bias": np.full(1, _BASE_LOG_ODDS)}
     fitted = {name: value.copy() for name, value in start.items()}
-    adam = Adam(fitted)
+    adam, presences = Adam(fitted), slice(len(terms), None)
     for rate in np.linspace(0.2, 0, _STEPS):
         weights = fitted["own"] + fitted["shared"] * trust
         logits = np.bincount(rows, uses * weights[numbers], len(table)) + fitted["bias"]
         errors = (sigmoid(logits) - targets) * importance
-        by_term = np.bincount(numbers, uses * errors[rows], len(trust))
+        by_term = np.bincount(numbers, uses * errors[rows], len(trust)).astype(float)
+        by_term[presences] += _PRESENCE_COST
         slopes = {"own": by_term, "shared": by_term @ trust, "bias": errors.sum()}
         adam.step({n: slopes[n] + _RIDGE * (fitted[n] - start[n]) for n in fitted}, rate)
+        fitted["own"][presences] = fitted["own"][presences].clip(min=0)
     return weights, fitted["bias"].item()

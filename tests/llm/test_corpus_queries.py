@@ -1,9 +1,16 @@
+import hashlib
+import html
+import re
+import struct
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketspark.llm import queries
 from marketspark.llm.queries import read_table
-from tests.support import assert_same_rows, run_sql
+from tests.llm.corpus import documents
+from tests.support import assert_same_rows, run_sql, values
 
 
 @pytest.mark.parametrize(
@@ -37,3 +44,28 @@ def test_every_verbatim_benchmark_item_is_found(spark, sample_market):
         WHERE contains(lower(d.text), lower(b.text))"""
     found = queries.benchmark_overlaps(spark, sample_market).where("contaminated")
     assert_same_rows(found.select("doc_id"), run_sql(sample_market, statement))
+
+
+def test_pages_keep_exactly_their_articles(spark, sample_market):
+    def article(page: str) -> str:
+        inside = page.partition("<article>")[2].rpartition("</article>")[0]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+
+    pages = values(read_table(spark, sample_market, "pages"), "page_id html")
+    expected = [(page_id, article(page), len(article(page))) for page_id, page in pages]
+    assert values(queries.page_texts(spark, sample_market), "page_id text n_chars") == expected
+
+
+def test_digests_are_derived_from_the_operators_results(spark, tmp_path):
+    # This token is made up for the test.
+    rows = [(1, None), (2, "token=0123456789abcdef")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    spans = "assign:6:22,hex:6:22"
+    assert values(queries.secret_findings(spark, str(tmp_path))) == [
+        (1, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
+        (2, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+    ]
+    empty, other = queries.packed_sequences(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert (empty.ids_crc32, empty.offset) == (zlib.crc32(struct.pack("<I", 1)), other.length)
+    assert len(set(values(queries.document_fingerprints(spark, str(tmp_path)), "fingerprint"))) == 2
