@@ -11,9 +11,10 @@ from tests.awkward_market import write_awkward_market
 
 @pytest.fixture(scope="session")
 def spark():
-    # This zone changes its clocks within the test data, which would expose any reliance on it.
     settings = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
+        # This zone changes its clocks within the test data, which would expose any reliance on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
     }
