@@ -6,6 +6,10 @@
 3. An index of prefix shingles says in which cells a text finds as many matches as it demands.
 4. A task compares one cell with a bounded part of its visitors. It returns link counts and a
    spanning forest, so the pairs of a large group never become rows.
+
+Where only the components are wanted, a large group of near copies is first tied into a cluster by
+comparing each text with two cells. A text then looks for partners outside its own cluster only, so
+the work grows with the size of the group and not with its square.
 """
 
 import math
@@ -18,7 +22,7 @@ from marketspark.llm.batches import id_and_text
 from marketspark.llm.prefix_filter import MATCH_CHOICES, compare_sets
 from marketspark.llm.shingle_sets import shingle_sets, text_digest
 from marketspark.operators.components import connected_components
-from marketspark.operators.skew import salted_join, with_parts
+from marketspark.operators.skew import lookup_join, salted_join, with_parts
 from marketspark.session import checkpointed
 
 BLOCK_BYTES = 4 * 1024**2
@@ -35,11 +39,13 @@ def jaccard_join(
     threshold: float = 0.75,
     shingle_words: int = 5,
     cell_capacity: int = CELL_CAPACITY,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
     Returns, for each input row, `doc_id`, `n_shingles`, `component_id` (the smallest id that links
     lead to), `n_links` (other rows linked with it directly) and `digest`, the text's SHA-256.
+    Without `count_links` there is no `n_links`, and the same components take fewer comparisons.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer words than
     `shingle_words` is one shingle. A null or blank text has none and links with nothing. Repeated
@@ -56,11 +62,12 @@ def jaccard_join(
     n_blocks = max(math.ceil(total_bytes / BLOCK_BYTES), 2 * cores)
 
     sets = _settled(shingle_sets(documents, share, shingle_words, n_blocks))
-    found = _settled(_links(sets.where(F.col("matches") > 0), share, cell_capacity))
+    find_links = all_links if count_links else spanning_links
+    found = _settled(find_links(sets.where(F.col("matches") > 0), share, cell_capacity))
 
     is_blank = F.col("size") == 0
     per_text = sets.drop("shingles").join(_components(found, sets), "node", "left")
-    return salted_join(rows, per_text, "digest", "doc_id").select(
+    joined = salted_join(rows, per_text, "digest", "doc_id").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(is_blank, F.col("doc_id"))
@@ -69,6 +76,7 @@ def jaccard_join(
         F.when(is_blank, 0).otherwise(F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
         "digest",
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def keep_one_per_component(documents: DataFrame, **options) -> DataFrame:
@@ -77,7 +85,7 @@ def keep_one_per_component(documents: DataFrame, **options) -> DataFrame:
     Of rows that repeat an id and a text, one stays. Blank texts under different ids all stay.
     """
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    firsts = jaccard_join(documents, **options).where(is_first)
+    firsts = jaccard_join(documents, count_links=False, **options).where(is_first)
     kept = firsts.select(F.concat_ws(" ", "doc_id", F.lower(F.hex("digest"))).alias("key"))
     key = F.concat_ws(" ", "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256))
     return (
@@ -89,25 +97,73 @@ def keep_one_per_component(documents: DataFrame, **options) -> DataFrame:
     )
 
 
-def _weight() -> Column:
-    return F.size("shingles") + TEXT_WEIGHT
+def all_links(sets: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
+    """Per compared part and `node`: its `links` there, and a `root` that they connect it to."""
+    unclustered = _anchored(sets).withColumn("cluster", F.lit(None).cast("bigint"))
+    return _links_between_clusters(unclustered, threshold, capacity)
+
+
+def spanning_links(sets: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
+    """Like `all_links`, but it leaves out most links between texts that others connect already."""
+    anchored = _anchored(sets)
+    placed = _settled(_in_cells(_in_groups_over(capacity, anchored, "anchor"), capacity))
+    if placed.isEmpty():
+        return all_links(sets, threshold, capacity)
+
+    # The cells of an anchor form a binary tree. A text visits its own cell and the one above it.
+    above = F.xxhash64("anchor", F.shiftright("part", 1))
+    near = F.explode(F.array_distinct(F.array("cell", above))).alias("cell")
+    visits = placed.select("node", near, "weight")
+    tied = _settled(_compared(placed.drop("part"), visits, threshold, capacity))
 
+    labels = connected_components(tied.select("node", "root").toDF("a", "b"))
+    weighed = checkpointed(labels.join(placed.select("node", "weight"), "node"))
+    clusters = _in_groups_over(capacity, weighed, "component").select("node", "component")
+    clustered = anchored.join(clusters.toDF("node", "cluster"), "node", "left")
+    clustered = clustered.withColumn("anchor", F.coalesce("cluster", "anchor"))
+    return tied.unionByName(_links_between_clusters(clustered, threshold, capacity))
 
-def _links(sets: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
-    """Per compared part and `node`: its `links` there, and a `root` that they connect it to.
 
-    Texts share a cell if the least hash of their commoner shingles is the same. That is likely for
-    near copies, and only saves visits: the index finds partners in any cell.
+def _anchored(sets: DataFrame) -> DataFrame:
+    """Add each text's `weight` in a cell, and its `anchor`: the least of its commoner shingles.
+
+    Texts with one anchor share cells. That is likely for near copies, and only saves visits: the
+    index finds partners in any cell.
     """
     common = F.slice("shingles", (F.col("probe_slack") + 1).cast("int"), F.size("shingles"))
-    anchored = sets.drop("digest", "first_id").withColumn("anchor", F.array_min(common))
-    placed = with_parts(anchored, "anchor", "node", _weight(), capacity)
-    placed = _settled(placed.withColumn("cell", F.xxhash64("anchor", "part")).drop("part"))
-    residents = placed.where(F.col("index_slack") >= 0)
+    return sets.drop("digest", "first_id").withColumns(
+        {"anchor": F.array_min(common), "weight": F.size("shingles") + TEXT_WEIGHT}
+    )
+
+
+def _in_groups_over(capacity: int, texts: DataFrame, key: str) -> DataFrame:
+    """The texts of those values of `key` that have more weight than one cell takes."""
+    totals = texts.groupBy(key).agg(F.sum("weight").alias("total"))
+    return lookup_join(texts, totals.where(F.col("total") > capacity).select(key), key, "node")
 
-    visits = _settled(_visits(placed, residents, threshold))
+
+def _in_cells(anchored: DataFrame, capacity: int) -> DataFrame:
+    placed = with_parts(anchored, "anchor", "node", F.col("weight"), capacity)
+    return placed.withColumn("cell", F.xxhash64("anchor", "part"))
+
+
+def _residents(placed: DataFrame) -> DataFrame:
+    """The texts that can have a partner which is no smaller."""
+    return placed.where(F.col("index_slack") >= 0)
+
+
+def _links_between_clusters(anchored: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
+    """The links of all pairs that are not in one `cluster`. A null cluster is none."""
+    placed = _settled(_in_cells(anchored, capacity).drop("part"))
+    return _compared(placed, _settled(_visits(placed, threshold)), threshold, capacity)
+
+
+def _compared(
+    placed: DataFrame, visits: DataFrame, threshold: Fraction, capacity: int
+) -> DataFrame:
+    """The links that come of `visits` (node, cell, weight), a bounded part of them at a time."""
     visits = _settled(with_parts(visits, "cell", "node", F.col("weight"), capacity).drop("weight"))
-    hosts = residents.join(visits.select("cell", "part").distinct(), "cell")
+    hosts = _residents(placed).join(visits.select("cell", "part").distinct(), "cell")
     visitors = placed.drop("cell").join(visits, "node")
     columns = "node bigint, root bigint, links bigint"
     return (
@@ -118,32 +174,34 @@ def _links(sets: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
     )
 
 
-def _visits(placed: DataFrame, residents: DataFrame, threshold: Fraction) -> DataFrame:
+def _visits(placed: DataFrame, threshold: Fraction) -> DataFrame:
     """The cells in which a text finds enough of its prefix. Of a pair, the larger text visits.
 
-    An index entry's `level` is the least number of matches whose prefix includes it.
+    An index entry's `level` is the least number of matches whose prefix includes it. A shingle has
+    a list of entries for each cluster, so that a text never reads those of its own.
     """
     longest = (F.col("index_slack") + MATCH_CHOICES[-1]).cast("int")
-    index = (
-        residents.select("*", F.posexplode(F.slice("shingles", 1, longest)))
-        .groupBy(F.col("col").alias("shingle"), "cell")
-        .agg(
-            F.min(F.col("pos") + 1 - F.col("index_slack")).alias("level"),
-            F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
-        )
+    indexed = F.posexplode(F.slice("shingles", 1, longest)).alias("pos", "shingle")
+    entries = _residents(placed).select("*", indexed)
+    index = entries.groupBy(F.xxhash64("shingle", "cluster").alias("list"), "cell").agg(
+        F.min(F.col("pos") + 1 - F.col("index_slack")).alias("level"),
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
     )
     prefix = F.slice("shingles", 1, (F.col("probe_slack") + F.col("matches")).cast("int"))
     probes = placed.select(
-        "node",
-        "size",
-        "matches",
-        _weight().alias("weight"),
+        *("node", "size", "matches", "weight", "cluster"),
         F.col("cell").alias("home"),
         F.explode(prefix).alias("shingle"),
     )
+    clustered = entries.where(F.isnotnull("cluster"))
+    holders = clustered.select("shingle", F.col("cluster").alias("holder")).distinct()
+    is_foreign = ~F.col("holder").eqNullSafe(F.col("cluster"))
+    into_clusters = lookup_join(probes, holders, "shingle", "home").where(is_foreign)
+    probes = probes.unionByName(into_clusters, allowMissingColumns=True)
+    probes = probes.withColumn("list", F.xxhash64("shingle", "holder"))
     return (
-        salted_join(probes, index, "shingle", "home")
+        salted_join(probes, index, "list", "home")
         .where(F.col("level") <= F.col("matches"))
         .where(F.col("smallest") <= F.col("size"))
         .where(F.col("largest") * threshold.denominator >= F.col("size") * threshold.numerator)

@@ -6,8 +6,16 @@ from random import Random
 import numpy as np
 import pytest
 
-from marketspark.llm.jaccard_join import TEXT_WEIGHT, jaccard_join, keep_one_per_component
+from marketspark.llm.batches import id_and_text
+from marketspark.llm.jaccard_join import (
+    TEXT_WEIGHT,
+    jaccard_join,
+    keep_one_per_component,
+    spanning_links,
+)
 from marketspark.llm.prefix_filter import choose_matches
+from marketspark.llm.shingle_sets import shingle_sets
+from marketspark.session import checkpointed
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.support import assert_same_rows, values
 
@@ -69,6 +77,29 @@ def test_join_agrees_with_comparing_all_pairs(spark, threshold, width, texts_per
     assert_same_rows(joined.drop("digest"), brute_force(rows, Fraction(str(threshold)), width))
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    # Two crowds of near copies, which only a chain of windows over one long text connects.
+    long = words(Random(3), 160)
+    crowds = [[*long[at : at + 100], f"copy{n}"] for at in (0, 60) for n in range(60)]
+    chain = [long[at : at + 100] for at in range(10, 60, 10)]
+    rows = [*families(), *enumerate(map(" ".join, crowds + chain), 10_000)]
+    joined = jaccard_join(documents(spark, rows), cell_capacity=9 * TEXT_WEIGHT, count_links=False)
+    expected = brute_force(rows, Fraction(3, 4), 5)
+    for row in expected:
+        del row["n_links"]
+    assert {row["component_id"] for row in expected[-len(crowds + chain) :]} == {10_000}
+    assert_same_rows(joined.drop("digest"), expected)
+
+
+def test_a_crowd_of_near_copies_is_tied_by_few_comparisons(spark):
+    text, crowd, per_cell = prose(Random(4), 60), 1_000, 10
+    rows = id_and_text(documents(spark, ((n, f"{text} copy{n}") for n in range(crowd))))
+    sets = checkpointed(shingle_sets(rows, Fraction(3, 4), 5, n_blocks=4))
+    found = values(spanning_links(sets, Fraction(3, 4), per_cell * TEXT_WEIGHT), "node links")
+    assert len({node for node, _ in found}) == crowd
+    assert sum(links for _, links in found) < 4 * per_cell * crowd
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     # The first two texts have 3 and 4 shingles, which is exactly the threshold.
     exact = ["a b c d e f g", "a b c d e f g h"]
