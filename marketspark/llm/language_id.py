@@ -6,6 +6,7 @@ languages the text needs (after Lui, Lau and Baldwin, "Automatic detection and l
 identification of multilingual documents", 2014).
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -85,11 +86,15 @@ def keep_identified(
     return documents.where(identify_language("text", model)["score"] >= min_score)
 
 
-def _letter_words(texts: pa.Array) -> Words:
+def letter_words(texts: pa.Array) -> Words:
     """Runs of letters with their combining marks, in lower case."""
 
     def letters(words: pa.Array) -> pa.Array:
-        return pc.replace_substring_regex(pc.utf8_lower(words), r"(\pL[\pL\pM]*)|\PL", r"\1 ")
+        # Replacing is slow, and most words are nothing but letters between punctuation marks.
+        words = pc.ascii_trim(pc.utf8_lower(words), string.punctuation)
+        is_mixed = pc.match_substring_regex(words, r"\PL")
+        parted = pc.replace_substring_regex(words.filter(is_mixed), r"(\pL[\pL\pM]*)|\PL", r"\1 ")
+        return pc.replace_with_mask(words, is_mixed, parted)
 
     return spaced_words(texts).rewritten(letters)
 
@@ -106,7 +111,7 @@ def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _count_ngrams(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
     for language in batch["lang"].unique():
-        words = _letter_words(batch["text"].filter(pc.equal(batch["lang"], language)))
+        words = letter_words(batch["text"].filter(pc.equal(batch["lang"], language)))
         uses = np.bincount(words.codes, minlength=len(words.vocabulary))
         for buckets, per_word in _ngrams(words.vocabulary):
             yield language.as_py(), np.bincount(buckets, np.repeat(uses, per_word), 2**BUCKET_BITS)
@@ -172,7 +177,7 @@ def _certainty(likelihoods: np.ndarray, lengths: np.ndarray, shares: np.ndarray)
 def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     names = pa.array([UNDETERMINED, *model.languages])
     shares, scores = np.zeros((len(texts), len(names))), np.zeros(len(texts))
-    words = _letter_words(texts)
+    words = letter_words(texts)
     if model.languages and len(words.codes):
         has_words = words.lengths > 0
         lengths = words.lengths[has_words]

@@ -1,8 +1,14 @@
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from marketspark.llm.language_id import fit_language_model, identify_language, keep_identified
+from marketspark.llm.language_id import (
+    fit_language_model,
+    identify_language,
+    keep_identified,
+    letter_words,
+)
 from marketspark.session import small_frame
 from tests.llm.corpus import SYLLABLES, applied, documents, prose, with_clashing_columns
 from tests.support import values
@@ -70,3 +76,11 @@ def test_ties_go_to_the_first_language(spark):
 def test_without_training_rows_everything_is_undetermined(spark):
     [row] = applied(spark, identify_language("text", fitted(spark, [])), ["some words"])
     assert (row.lang, row.score) == ("und", 0.0)
+
+
+def test_words_are_runs_of_letters_with_their_marks():
+    texts = ["(Plain), WORDS!", "l'e\u0301te\u0301 a1b", "!\u0301x ... 12", "", "«漢字»\u00a0ü_ö"]
+    found = letter_words(pa.array(texts))
+    expected = "plain words l e\u0301te\u0301 a b x 漢字 ü ö".split()
+    assert found.vocabulary.take(found.codes).to_pylist() == expected
+    assert found.lengths.tolist() == [2, 4, 1, 0, 3]
