@@ -1,5 +1,7 @@
 """Running NumPy code over a text column, a few megabytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -20,8 +22,13 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def release_memory() -> None:
-    """Give Arrow's freed buffers back, which a reused worker would carry into its next task."""
+    """Give freed memory back, which a reused worker would carry into its next task.
+
+    Arrow has a pool of its own. NumPy and the tokenizer use the C library's heap.
+    """
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(ctypes.c_size_t(0))
 
 
 def _slices(texts: pa.Array, max_bytes: int) -> list[slice]:

@@ -24,7 +24,6 @@ from marketspark.llm.words import offsets_of, positions_within
 GROUP_BYTES = 16 * 1024**2
 # Each row counts this many bytes more than its text has, which bounds groups of tiny texts.
 _ROW_BYTES = 64
-_ENCODING_BYTES = 6 * 1024**2
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -50,10 +49,12 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition)
-        for batch in text_batches(batches, _ENCODING_BYTES):
+        for batch in text_batches(batches):
             ids, lengths = encoder.encode(batch["text"])
             ids = np.insert(ids, offsets_of(lengths)[1:], end_id)
             yield _pieces(batch["doc_id"], ids, lengths + 1, capacity)
+        del encoder
+        release_memory()
 
     def pack(group: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "ids")]

@@ -45,6 +45,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A model's own word cache outlives it, so a reused worker would grow with every task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._split = next(filter(self._is_blind_to, (_simplified_words, spaced_words)), None)
         self._known, self._known_ids = pa.array([], "string"), pa.array([], pa.list_(pa.uint32()))
 
