@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.batches import id_and_text, release_memory, text_batches
-from marketspark.llm.tokenization import TextEncoder
+from marketspark.llm.tokenization import encoder_per_worker
 from marketspark.llm.words import offsets_of, positions_within
 
 GROUP_BYTES = 16 * 1024**2
@@ -44,17 +44,15 @@ def pack_documents(
     others. Equally long pieces are placed in the order of their ids, so reruns agree.
     """
     documents, definition = id_and_text(documents), Path(tokenizer_path).read_text("utf-8")
+    encoder = encoder_per_worker(documents.sparkSession, definition)
     total_bytes = documents.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     n_groups = math.ceil(total_bytes / group_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition)
         for batch in text_batches(batches):
-            ids, lengths = encoder.encode(batch["text"])
+            ids, lengths = encoder().encode(batch["text"])
             ids = np.insert(ids, offsets_of(lengths)[1:], end_id)
             yield _pieces(batch["doc_id"], ids, lengths + 1, capacity)
-        del encoder
-        release_memory()
 
     def pack(group: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "ids")]

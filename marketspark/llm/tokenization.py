@@ -8,11 +8,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from marketspark.llm.words import Words, list_array, offsets_of, spaced_words
 
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 500_000
 
 _WORDS_PER_CALL = 256
 _LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", "[!-&(-/:;?]"
@@ -36,16 +37,18 @@ class TextEncoder:
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Each different
     word is then encoded once and remembered, which is several times faster. If it also ignores
-    case and splits off punctuation, there are fewer different words still.
+    case and splits off punctuation, there are fewer different words still. `max_words` bounds how
+    many are remembered, and never changes the ids.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, max_words: int = MAX_REMEMBERED_WORDS) -> None:
+        self._max_words = max_words
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        # A model's own word cache outlives it, so a reused worker would grow with every task.
+        # A model's own word cache outlives it, so a reused worker would grow with every job.
         if hasattr(self._tokenizer.model, "_resize_cache"):
             self._tokenizer.model._resize_cache(0)
         self._split = next(filter(self._is_blind_to, (_simplified_words, spaced_words)), None)
@@ -58,11 +61,24 @@ class TextEncoder:
             return np.concatenate(each), np.array([len(ids) for ids in each])
 
         words = self._split(texts.cast("string"))
-        new = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, self._known)))
-        known = pa.concat_arrays([self._known, new])
-        known_ids = pa.concat_arrays([self._known_ids, self._ids_by_word(new)])
-        self._known, self._known_ids = (own[:MAX_REMEMBERED_WORDS] for own in (known, known_ids))
-        return words.expanded(known_ids.take(pc.index_in(words.vocabulary, known)))
+        return words.expanded(self._remembered_ids(words.vocabulary))
+
+    def _remembered_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of different `words`. Those that went unused for longest are forgotten first."""
+        # Hashing the batch's words and probing with the known ones keeps the hash table small.
+        places = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        is_used = places >= 0
+        sources = np.full(len(words), -1)
+        sources[places[is_used]] = np.flatnonzero(is_used)
+        is_new = sources < 0
+        sources[is_new] = len(self._known) + np.arange(is_new.sum())
+        new_ids = self._ids_by_word(words.filter(is_new))
+        ids = pa.concat_arrays([self._known_ids, new_ids]).take(sources)
+        self._known, self._known_ids = (
+            pa.concat_arrays([used, older.filter(~is_used)])[: self._max_words]
+            for used, older in ((words, self._known), (ids, self._known_ids))
+        )
+        return ids
 
     def _is_blind_to(self, split: Callable[[pa.Array], Words]) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -86,3 +102,20 @@ class TextEncoder:
             token_starts.fromlist([line_start + start for start, _ in encoded.offsets])
         counts = np.diff(np.searchsorted(token_starts, word_starts))
         return list_array(np.asarray(ids, np.uint32), counts)
+
+
+def encoder_per_worker(spark: SparkSession, definition: str) -> Callable[[], TextEncoder]:
+    """A function by which a task gets its worker's encoder, with the words that it remembers.
+
+    The encoder is kept in a broadcast value, which a worker holds for as long as its tasks use it.
+    A worker that is replaced makes a new one, and gives the same ids.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> TextEncoder:
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = TextEncoder(held["definition"])
+        return held["encoder"]
+
+    return encoder

@@ -53,6 +53,17 @@ def test_encoder_gives_the_ids_of_the_tokenizer(vocabulary):
     assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+@pytest.mark.parametrize("max_words", [0, 7, 10_000])
+def test_ids_do_not_depend_on_which_words_are_remembered(max_words):
+    tokenizer, random = Tokenizer.from_file(default_tokenizer()), Random(3)
+    encoder, stock = TextEncoder(tokenizer.to_str(), max_words), prose(random, 60).split()
+    for n_words in (5, 0, 40, 1, 40, 200, 3):
+        texts = [" ".join(random.choices(stock, k=n_words)) for _ in range(3)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids, lengths = encoder.encode(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark):
     random, capacity = Random(2), 64
     texts = [prose(random, random.randint(1, 40)) for _ in range(200)]
