@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.batches import id_and_text, text_batches
@@ -27,7 +27,6 @@ MASKS = ("1111011", "10101111", "110010111", "1110100011", "11000110011")
 _PREFILTER_ERROR_RATE = 1e-12
 _SEEDS_PER_BATCH = 20_000
 _SEEDS = "id bigint, seed bigint, position bigint, n_words bigint, around array<int>"
-_WINDOWS = "doc_id bigint, item_id bigint, shift bigint, start bigint, end bigint, swaps bigint"
 
 
 def _steps(mask: str) -> list[int]:
@@ -80,9 +79,9 @@ def find_overlaps(
 
     trained = id_and_text(documents).mapInArrow(lambda rows: _seeds(rows, scheme, known), _SEEDS)
     tested = tested.toDF("item_id", "seed", "item_position", "item_words", "item_around")
+    hits = lookup_join(trained, tested, "seed", "id").withColumnRenamed("id", "doc_id")
     return (
-        lookup_join(trained, tested, "seed", "id")
-        .mapInArrow(lambda hits: (_confirmed(batch, scheme) for batch in hits), _WINDOWS)
+        _confirmed(hits, scheme)
         .groupBy("doc_id", "item_id", "shift")
         .agg(
             F.min("start").alias("start_word"),
@@ -136,29 +135,34 @@ def _seeds(
                 yield pa.record_batch(found).filter(at + len(mask) <= offsets[rows + 1])
 
 
-def _confirmed(hits: pa.RecordBatch, scheme: SeedScheme) -> pa.RecordBatch:
-    """For each hit that lies in an overlap, the stretch that its overlapping windows span."""
-    window, shape = scheme.window, (len(hits), 2 * scheme.window - 1)
-    own = hits["around"].flatten().to_numpy().reshape(shape)
-    item = hits["item_around"].flatten().to_numpy().reshape(shape)
-    item_words, position = hits["item_words"].to_numpy(), hits["position"].to_numpy()
-    width = np.minimum(item_words, window)
-    allowed = np.where(item_words >= window, scheme.substitutions, 0)
-
-    # A window that reaches outside either text costs more than any scheme allows.
-    cost = np.where((own == 0) | (item == 0), window + 1, own != item)
-    so_far = np.cumulative_sum(cost, axis=1, include_initial=True)
-    ends = np.arange(window) + width[:, None]
-    swaps = np.take_along_axis(so_far, ends, axis=1) - so_far[:, :window]
-    is_overlap = swaps <= allowed[:, None]
-
-    found = {
-        "doc_id": hits["id"],
-        "item_id": hits["item_id"],
-        "shift": position - hits["item_position"].to_numpy(),
-        "start": position - (window - 1) + is_overlap.argmax(axis=1),
-        "end": position - is_overlap[:, ::-1].argmax(axis=1) + width,
-        "swaps": swaps.min(axis=1),
-    }
-    is_evidence = is_overlap.any(axis=1) & (item_words >= scheme.min_item_words)
-    return pa.record_batch(found).filter(is_evidence)
+def _confirmed(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """The windows around each hit that are overlaps, with their `start`, `end` and `swaps`.
+
+    These are column expressions because hits are confirmed in the task that finds the seeds, where
+    a second Python step would need a second worker.
+    """
+    window, first = scheme.window, F.col("first")
+    width = F.least("item_words", F.lit(window))
+    allowed = F.when(F.col("item_words") >= window, scheme.substitutions).otherwise(0)
+
+    def cost(own: Column, item: Column) -> Column:
+        # A window that reaches outside either text costs more than any scheme allows.
+        return F.when((own == 0) | (item == 0), window + 1).otherwise((own != item).cast("int"))
+
+    steps = range(window)
+    swaps = sum(F.when(width > step, F.col("costs")[first + step]).otherwise(0) for step in steps)
+    start = F.col("position") - (window - 1) + first
+    return (
+        hits.where(F.col("item_words") >= scheme.min_item_words)
+        .withColumn("costs", F.zip_with("around", "item_around", cost))
+        .withColumn("first", F.explode(F.lit(list(steps))))
+        .where(swaps <= allowed)
+        .select(
+            "doc_id",
+            "item_id",
+            (F.col("position") - F.col("item_position")).alias("shift"),
+            start.alias("start"),
+            (start + width).alias("end"),
+            swaps.cast("bigint").alias("swaps"),
+        )
+    )
