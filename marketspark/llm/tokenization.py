@@ -32,6 +32,33 @@ def _simplified_words(texts: pa.Array) -> Words:
     return spaced_words(texts).rewritten(simplified)
 
 
+class WordMemory:
+    """Remembers what `encode` made of the `max_words` words that were used last."""
+
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.Array], result_type: pa.DataType, max_words: int
+    ) -> None:
+        self._encode, self._max_words = encode, max_words
+        self._known, self._results = pa.array([], "string"), pa.array([], result_type)
+
+    def results_for(self, words: pa.Array) -> pa.Array:
+        """The result for each of some different `words`. Only the unknown ones are encoded."""
+        # Hashing the batch's words and probing with the known ones keeps the hash table small.
+        places = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        is_used = places >= 0
+        sources = np.full(len(words), -1)
+        sources[places[is_used]] = np.flatnonzero(is_used)
+        is_new = sources < 0
+        sources[is_new] = len(self._known) + np.arange(is_new.sum())
+        new_results = self._encode(words.filter(is_new))
+        results = pa.concat_arrays([self._results, new_results]).take(sources)
+        self._known, self._results = (
+            pa.concat_arrays([used, older.filter(~is_used)])[: self._max_words]
+            for used, older in ((words, self._known), (results, self._results))
+        )
+        return results
+
+
 class TextEncoder:
     """Encodes texts just as `Tokenizer.encode(text, add_special_tokens=False)` does.
 
@@ -42,7 +69,6 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str, max_words: int = MAX_REMEMBERED_WORDS) -> None:
-        self._max_words = max_words
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -52,7 +78,7 @@ class TextEncoder:
         if hasattr(self._tokenizer.model, "_resize_cache"):
             self._tokenizer.model._resize_cache(0)
         self._split = next(filter(self._is_blind_to, (_simplified_words, spaced_words)), None)
-        self._known, self._known_ids = pa.array([], "string"), pa.array([], pa.list_(pa.uint32()))
+        self._memory = WordMemory(self._ids_by_word, pa.list_(pa.uint32()), max_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and how many each text has."""
@@ -61,24 +87,7 @@ class TextEncoder:
             return np.concatenate(each), np.array([len(ids) for ids in each])
 
         words = self._split(texts.cast("string"))
-        return words.expanded(self._remembered_ids(words.vocabulary))
-
-    def _remembered_ids(self, words: pa.Array) -> pa.ListArray:
-        """The ids of different `words`. Those that went unused for longest are forgotten first."""
-        # Hashing the batch's words and probing with the known ones keeps the hash table small.
-        places = pc.index_in(self._known, words).fill_null(-1).to_numpy()
-        is_used = places >= 0
-        sources = np.full(len(words), -1)
-        sources[places[is_used]] = np.flatnonzero(is_used)
-        is_new = sources < 0
-        sources[is_new] = len(self._known) + np.arange(is_new.sum())
-        new_ids = self._ids_by_word(words.filter(is_new))
-        ids = pa.concat_arrays([self._known_ids, new_ids]).take(sources)
-        self._known, self._known_ids = (
-            pa.concat_arrays([used, older.filter(~is_used)])[: self._max_words]
-            for used, older in ((words, self._known), (ids, self._known_ids))
-        )
-        return ids
+        return words.expanded(self._memory.results_for(words.vocabulary))
 
     def _is_blind_to(self, split: Callable[[pa.Array], Words]) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -104,7 +113,9 @@ class TextEncoder:
         return list_array(np.asarray(ids, np.uint32), counts)
 
 
-def encoder_per_worker(spark: SparkSession, definition: str) -> Callable[[], TextEncoder]:
+def encoder_per_worker[D, E](
+    spark: SparkSession, definition: D, make: Callable[[D], E] = TextEncoder
+) -> Callable[[], E]:
     """A function by which a task gets its worker's encoder, with the words that it remembers.
 
     The encoder is kept in a broadcast value, which a worker holds for as long as its tasks use it.
@@ -112,10 +123,10 @@ def encoder_per_worker(spark: SparkSession, definition: str) -> Callable[[], Tex
     """
     shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def encoder() -> TextEncoder:
+    def encoder() -> E:
         held = shared.value
         if "encoder" not in held:
-            held["encoder"] = TextEncoder(held["definition"])
+            held["encoder"] = make(held["definition"])
         return held["encoder"]
 
     return encoder
