@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm.decontamination import find_overlaps
+from marketspark.llm.filter_audit import Rule, audit_filters
 from marketspark.llm.fingerprints import OrderMinHash, as_hex
 from marketspark.llm.html_extraction import main_text
 from marketspark.llm.importance_resampling import fit_importance_model, importance_resample
@@ -24,6 +25,14 @@ from marketspark.llm.secret_scan import (
     fit_secret_model,
     rule_labelled_findings,
 )
+from marketspark.llm.sharding import shard_documents
+from marketspark.llm.token_alignment import (
+    NUMBER,
+    align_tokens,
+    groups_as_text,
+    link_agreement,
+    link_counts,
+)
 from marketspark.llm.toxicity import fit_toxicity_model, toxicity_score
 from marketspark.llm.url_filter import ALLOW, BLOCK, domains_named_with, judge_urls
 from marketspark.session import broadcast_if_small, small_frame
@@ -31,6 +40,8 @@ from marketspark.session import broadcast_if_small, small_frame
 TOXIC_FROM_SCORE = 0.7
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+SHARDS = 8
 
 # The crawl's rules as host, path and verdict, and the words that put a domain on its block list.
 URL_RULES = (
@@ -42,6 +53,16 @@ URL_RULES = (
 )
 BLOCKED_DOMAIN_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 
+# The audited filters fail texts that are short, repetitive, rich in capitals or marked with
+# symbols. The last one fails copies.
+AUDITED_RULES: dict[str, Rule] = {
+    "A": lambda text, words: F.size(words) < 200,
+    "B": lambda text, words: F.size(F.array_distinct(words)) < F.size(words) / 2,
+    "C": lambda text, words: 100.0 * F.regexp_count(text, F.lit("[A-Z]")) > 3.0 * F.length(text),
+    "D": lambda text, words: text.rlike("[#$%&*|]"),
+}
+AUDITED_COPY_FILTER = "E"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -53,9 +74,9 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
-def default_tokenizer() -> str:
-    """The production vocabulary, in the folder that `TOKENIZER_DIR` names."""
-    return str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+def default_tokenizer(name: str = TOKENIZER_FILE) -> str:
+    """A production vocabulary, in the folder that `TOKENIZER_DIR` names."""
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,3 +227,82 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(strict), 256).alias("base_sha256"),
         listed("found").alias("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language, at every step of every order."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    marks = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    return audit_filters(documents, AUDITED_RULES, AUDITED_COPY_FILTER, "lang", marks)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
+    FROM texts LEFT JOIN labels USING (doc_id)
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders AS (
+    SELECT a.letter || b.letter || c.letter || d.letter || e.letter AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct(split(filter_order, ''))) = 5
+), visits AS (
+    SELECT *, CAST(instr(filter_order, letter) AS INT) AS step, coalesce(
+        list_min([instr(filter_order, own) FOR own IN split(fails, '') IF own <> '']), 6) AS gone
+    FROM judged, orders, letters
+)
+SELECT part, filter_order, step,
+    count(*) FILTER (gone > step) AS kept,
+    count(*) FILTER (gone = step) AS removed,
+    count(*) FILTER (gone < step AND contains(fails, letter)) AS redundant,
+    count(*) FILTER (fails = letter) AS unique_fails,
+    count(*) FILTER (gone = step AND quality = 1) AS good_lost,
+    count(*) FILTER (gone = step AND toxic = 1) AS toxic_lost,
+    CAST(sum(removed) OVER (PARTITION BY part, letter) AS BIGINT) AS shapley
+FROM visits
+GROUP BY part, filter_order, step, letter
+"""
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    vocabularies = map(default_tokenizer, ALIGNED_TOKENIZER_FILES)
+    aligned = align_tokens(read_table(spark, folder, "documents"), *vocabularies)
+
+    def count_of(name: str) -> Column:
+        return (F.length(name) / NUMBER.itemsize).cast("bigint")
+
+    summaries = aligned.select(
+        "doc_id",
+        count_of("a_ids").alias("n_a"),
+        count_of("b_ids").alias("n_b"),
+        count_of("a_sizes").alias("n_groups"),
+        link_agreement(link_counts(aligned)).alias("links"),
+        groups_as_text().alias("groups"),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return summaries.select(*summaries.columns[:4], "links.*", digest.alias("groups_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in shards of equal bytes, split by language, source and length."""
+    dimensions = {
+        "lang": F.col("lang"),
+        "source": F.col("source"),
+        "length": F.log1p(F.octet_length("text")),
+    }
+    sharding = shard_documents(read_table(spark, folder, "documents"), dimensions, SHARDS)
+    # Shards of equal bytes all move when one is added, so no `grown_shard` can be promised.
+    return sharding.placements.select(
+        *("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

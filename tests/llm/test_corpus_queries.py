@@ -18,8 +18,9 @@ from tests.support import assert_same_rows, run_sql, values
     [
         (queries.jaccard_components, queries.JACCARD_COMPONENTS_SQL),
         (queries.url_verdicts, queries.URL_VERDICTS_SQL),
+        (queries.filter_interactions, queries.FILTER_INTERACTIONS_SQL),
     ],
-    ids=["jaccard_components", "url_verdicts"],
+    ids=["jaccard_components", "url_verdicts", "filter_interactions"],
 )
 def test_query_matches_its_statement(spark, sample_market, query, statement):
     assert_same_rows(query(spark, sample_market), run_sql(sample_market, statement))
