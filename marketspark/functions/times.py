@@ -4,7 +4,7 @@ Timestamps carry no zone and mean UTC. Nothing here depends on the Spark session
 """
 
 from dataclasses import dataclass
-from datetime import date, time
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,23 @@ def date_key_value(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
+def utc_time(run_time: datetime | None = None) -> datetime:
+    """A run time, by default the present, as the stores keep times: in UTC without a zone."""
+    run_time = run_time or datetime.now(UTC)
+    return run_time.astimezone(UTC).replace(tzinfo=None) if run_time.tzinfo else run_time
+
+
+def stamp(run_time: datetime | None) -> Column:
+    """`utc_time` as a column, such as the `created_at` of the rows that a run writes."""
+    return F.lit(utc_time(run_time).isoformat()).cast("timestamp_ntz")
+
+
+def utc_of_instant(name: str) -> Column:
+    """A column of Spark's zoned timestamp type as the stores keep times."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(name), epoch)
+
+
 def period_start(name: str, length: str) -> Column:
     """The timestamp column `name` cut down to a period such as '1 minute'.
 

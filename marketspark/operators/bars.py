@@ -27,10 +27,14 @@ def with_finite_prices(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: finite(name) for name in PRICE_COLUMNS})
 
 
-def minute_bars(ticks: DataFrame) -> DataFrame:
-    """One bar per symbol and UTC minute with priced ticks. Arrival decides open and close."""
+def minute_bars(ticks: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """One bar per symbol and UTC minute with priced ticks. Arrival decides open and close.
+
+    `also_by` are further columns to group by, such as the watermarked window of a stream.
+    """
     one_tick_bars = priced(ticks).select(
         "symbol",
+        *also_by,
         period_start("event_time", "1 minute").alias("window_start"),
         "event_date",
         *(F.col("price").alias(name) for name in PRICE_COLUMNS),
@@ -39,15 +43,15 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
         F.col("seq").alias("first_seq"),
         F.col("seq").alias("last_seq"),
     )
-    return merge_bars(one_tick_bars)
+    return merge_bars(one_tick_bars, also_by)
 
 
-def merge_bars(parts: DataFrame) -> DataFrame:
+def merge_bars(parts: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Merge bars that each cover some of a minute's ticks, in any order and grouping.
 
     A volume beyond 64 bits becomes null and stays so, where it would otherwise stop the job.
     """
-    return parts.groupBy(*BAR_KEY).agg(
+    return parts.groupBy(*BAR_KEY, *also_by).agg(
         (F.col("window_start") + minutes(1)).alias("window_end"),
         F.min_by("event_date", "first_seq").alias("event_date"),
         F.min_by("open_price", "first_seq").alias("open_price"),
@@ -61,6 +65,26 @@ def merge_bars(parts: DataFrame) -> DataFrame:
     )
 
 
+def newest_days(bars: DataFrame) -> DataFrame:
+    """Each symbol's newest bar and `last_date`. Its newest day lies from the one to the other.
+
+    They are nearly always the same day. Only senders in different zones can date an earlier bar
+    later, and only they can make a late tick take a bar out of the `last_date` again.
+    """
+    last_date = F.col("event_date").alias("last_date")
+    return merge_newest_days(bars.select(*BAR_KEY, "first_seq", "event_date", last_date))
+
+
+def merge_newest_days(parts: DataFrame) -> DataFrame:
+    """Merge `newest_days` of different ticks, in any order and grouping."""
+    newest = F.struct("window_start", F.bitwise_not("first_seq"), "first_seq", "event_date")
+    found = parts.groupBy("symbol").agg(
+        F.max(newest).alias("bar"), F.max("last_date").alias("last_date")
+    )
+    of_bar = (f"bar.{name}" for name in ("window_start", "first_seq", "event_date"))
+    return found.select("symbol", *of_bar, "last_date")
+
+
 def resample(bars: DataFrame, lengths: Sequence[int] = RESAMPLE_MINUTES) -> DataFrame:
     """Roll one-minute bars up to each of `lengths` minutes, in one pass."""
     if any(length < 1 for length in lengths):

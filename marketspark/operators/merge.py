@@ -10,17 +10,27 @@ ID_LANES = 8192
 
 
 def upsert(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], keep: Sequence[str] = ()
+    stored: DataFrame,
+    updates: DataFrame,
+    key: Sequence[str],
+    keep: Sequence[str] = (),
+    if_equal: str = "updated",
 ) -> DataFrame:
     """`stored` after writing `updates`, which have its columns and hold each key once.
 
     A match takes the update's values, nulls included, except in the `keep` columns. The added
-    column `action` says whether a row was 'inserted', 'updated' or 'kept'.
+    column `action` says whether a row was 'inserted', 'updated' or 'kept'. A match that takes
+    the values that it had gets the action `if_equal`.
     """
     values = [name for name in stored.columns if name not in key]
     old = stored.select(*key, F.struct(*values).alias("old"))
     new = updates.select(*key, F.struct(*values).alias("new"))
-    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("updated")
+    before, after = (
+        F.struct(*(f"{side}.{name}" for name in values if name not in keep))
+        for side in ("old", "new")
+    )
+    matched = F.when(before == after, if_equal).otherwise("updated")
+    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise(matched)
     versions = old.join(new, list(key), "full").withColumns(
         {"first": F.coalesce("old", "new"), "last": F.coalesce("new", "old"), "action": action}
     )

@@ -3,17 +3,17 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.symbols import among
 from marketspark.functions.times import minutes
-from marketspark.operators.bars import BAR_KEY, minute_bars
+from marketspark.operators.bars import BAR_KEY, merge_newest_days, minute_bars, newest_days
 from marketspark.operators.merge import absent
 from marketspark.operators.messages import parse_messages, rejected
 from marketspark.operators.ticks import raw_ticks
 from marketspark.session import checkpointed
-from marketspark.sources.online import BARS, RAW_TICKS, REJECTED_MESSAGES
+from marketspark.sources.online import BARS, NEWEST_BAR_DAYS, RAW_TICKS, REJECTED_MESSAGES
 from marketspark.sources.store import Replace, TableStore, partitions_of
 from marketspark.sources.upserts import upserting
 
@@ -45,18 +45,36 @@ def rebuild_bars(
         latest = on_dates.agg(F.max("event_time") + minutes(1)).scalar()
         ticks = ticks.where(F.col("event_time").between(earliest, latest))
     bars = minute_bars(ticks).where(among("event_date", dates))
-    store.publish(overwriting_bars(store, bars, cleared_dates=dates or ()))
+    store.publish(*overwriting_bars(store, bars, cleared_dates=dates or ()))
 
 
 def overwriting_bars(
     store: TableStore, bars: DataFrame, cleared_dates: Collection[date] = ()
-) -> Replace:
-    """The change that puts whole `bars` in place of those stored under their keys or some dates."""
-    if not store.holds(BARS):
-        return Replace(BARS, bars)
+) -> list[Replace]:
+    """The changes that put whole `bars` in place of those stored under their keys or some dates."""
     bars = checkpointed(bars)
+    if not store.holds(BARS):
+        return [Replace(BARS, bars), Replace(NEWEST_BAR_DAYS, newest_days(bars))]
     is_cleared = among("event_date", cleared_dates)
     cleared = store.read_days(BARS, cleared_dates)
     hours = partitions_of(bars.unionByName(cleared), BARS.partition())
     others = absent(store.read(BARS, hours).where(~is_cleared), bars, BAR_KEY)
-    return Replace(BARS, bars.unionByName(others), hours)
+    return [
+        Replace(BARS, bars.unionByName(others), hours),
+        Replace(NEWEST_BAR_DAYS, _newest_days_after(store, bars, is_cleared)),
+    ]
+
+
+def _newest_days_after(store: TableStore, bars: DataFrame, is_cleared: Column) -> DataFrame:
+    """History is searched only for symbols whose newest bar is cleared and not built again."""
+    newest = checkpointed(newest_days(bars))
+    rebuilt = newest.select("symbol", F.col("window_start").alias("rebuilt"))
+    known = store.read(NEWEST_BAR_DAYS)
+    is_later = F.isnull("rebuilt") | (F.col("rebuilt") < F.col("window_start"))
+    later = known.join(rebuilt, "symbol", "left").where(is_later).drop("rebuilt")
+    parts = newest.unionByName(later.where(~is_cleared))
+    if not (lost := later.where(is_cleared)).isEmpty():
+        older = store.read(BARS).where(~is_cleared).join(lost, "symbol", "left_semi")
+        parts = parts.unionByName(newest_days(absent(older, bars, BAR_KEY)))
+    parts = parts.unionByName(known.select("symbol", "last_date"), allowMissingColumns=True)
+    return merge_newest_days(parts).where(F.isnotnull("window_start"))

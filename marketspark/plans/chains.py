@@ -61,7 +61,11 @@ def crawl_to_facts(
     crawl_dates: Collection[date] | None = None,
     run_time: datetime | None = None,
 ) -> NewsChain:
-    """Clean and tag crawled articles, keep them in `online`, and load its articles into `store`."""
+    """Clean and tag crawled articles, keep them in `online`, and load its articles into `store`.
+
+    Without `crawl_dates` that is the whole store, which also gives newly listed stocks their older
+    articles. The scheduled news load takes only the dates that have changed.
+    """
     crawl = crawl.where(among("crawl_date", crawl_dates))
     stored = store_articles(online, enriched_articles(crawl, store.read(DIM_STOCK)))
     store.refresh()
@@ -134,7 +138,7 @@ def messages_to_movers(
         ticks = accepted(parsed)
         bars = minute_bars(ticks).join(stocks, "symbol", "left_semi")
         quarantining = upserting(store, REJECTED_MESSAGES, rejected(parsed))
-        store.publish(quarantining, overwriting_bars(store, bars))
+        store.publish(quarantining, *overwriting_bars(store, bars))
         dates = partitions_of(ticks, "event_date")
 
     load_prices(store, store.read_days(BARS, dates), run_time=run_time, with_intraday=False)

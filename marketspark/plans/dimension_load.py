@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.times import date_of_key
+from marketspark.functions.times import date_of_key, stamp
 from marketspark.operators import dimensions
 from marketspark.operators.news import publication_date
-from marketspark.plans.facts import adding_dates, stamp
+from marketspark.plans.facts import adding_dates
 from marketspark.session import checkpointed
 from marketspark.sources.store import Append, Replace, TableStore
 from marketspark.sources.table import Table

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.prices import warehouse_price
 from marketspark.functions.symbols import among, among_symbols
-from marketspark.functions.times import date_key_value, date_of_key
+from marketspark.functions.times import date_key_value, date_of_key, stamp, utc_time
 from marketspark.models.features import all_features, closes_for_scoring, in_split
 from marketspark.models.forecasting import with_predicted_close
 from marketspark.models.registry import load_model
 from marketspark.operators.forecasts import BASELINE_NAME, FORECAST_CLOSES, moving_average_forecasts
-from marketspark.plans.facts import stamp, upserted_partitions, utc_time
+from marketspark.plans.facts import upserted_partitions
 from marketspark.session import checkpointed
 from marketspark.sources.store import Replace, TableStore
 from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES, FACT_NEWS, FACT_PREDICTIONS

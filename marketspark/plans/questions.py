@@ -11,9 +11,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.times import date_key
+from marketspark.functions.times import date_key, stamp
 from marketspark.operators.skew import lookup_join
-from marketspark.plans.facts import stamp
 from marketspark.plans.guarded_sql import (
     TOO_LARGE,
     Limits,

@@ -7,12 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from marketspark.functions.symbols import among
-from marketspark.functions.times import date_key_value
+from marketspark.functions.times import date_key_value, stamp
 from marketspark.operators.indicators import INDICATOR_DAYS, daily_indicators
 from marketspark.operators.keyed import top_per_key
 from marketspark.operators.merge import upsert, with_new_ids
 from marketspark.operators.quality import WAREHOUSE_RULES, check_tables
-from marketspark.plans.facts import stamp
 from marketspark.sources.store import Replace, TableStore, partitions_of
 from marketspark.sources.table import Table
 from marketspark.sources.warehouse import (

@@ -1,15 +1,17 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import Any
 from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,11 +29,20 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     SIZED_CACHES_SETTING: "true",
+    # A stream runs the same few hundred generated classes in every batch. These two keep them
+    # compiled, also across the sessions that Spark copies for streams and caches.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine, a Spark job to list a table's folders takes longer than listing them.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
+_SETTING_LOCK = threading.RLock()
+
 
 def build_session(
     name: str = "marketspark",
@@ -39,7 +50,8 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session suited to these jobs. Sizing is left to `settings` or to spark-submit."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | LOCAL_SETTINGS if (master or "").startswith("local") else SETTINGS
+    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -90,16 +102,57 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in executor storage for a block that reads them several times."""
+def tallied(rows: DataFrame, **aggregates: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """`cached` rows, and some `aggregates` of them from the pass that fills the cache."""
     rows.persist()
     try:
-        rows.count()
-        yield rows
+        yield rows, dict(zip(aggregates, rows.agg(*aggregates.values()).first()))
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` in executor storage for a block that reads them several times."""
+    with tallied(rows, size=F.count("*")):
+        yield rows
+
+
+class Totals(Mapping):
+    """Aggregates that Spark takes in flight, while it computes their rows for another purpose.
+
+    A value can be read once the first action on its rows has ended, and waits until then.
+    """
+
+    def __init__(self) -> None:
+        self._observations: dict[str, Observation] = {}
+
+    def taken_from(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """`rows`, set to give these `aggregates` when they are written or checkpointed."""
+        observation = Observation()
+        self._observations |= dict.fromkeys(aggregates, observation)
+        return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+
+    def __getitem__(self, name: str) -> Any:
+        return self._observations[name].get[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._observations)
+
+    def __len__(self) -> int:
+        return len(self._observations)
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change `settings` for a block, such as the start of a stream, which copies all settings."""
+    with _SETTING_LOCK, ExitStack() as restoring:
+        for name, value in settings.items():
+            restoring.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 def in_parallel[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, within the caller's job group and tags."""
     if len(actions) < 2:

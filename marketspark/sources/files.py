@@ -43,6 +43,14 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def part_sizes(spark: SparkSession, root: str, location: str) -> dict[str, int]:
+    """The bytes of a data file, or of each in a folder. Locations are relative to `root`."""
+    file_system, path = _locate(spark, f"{root}/{location}")
+    sizes = {found.getPath().getName(): found.getLen() for found in file_system.listStatus(path)}
+    folder = location.rpartition("/")[0] if location.endswith(".parquet") else location
+    return {f"{folder}/{name}": size for name, size in sizes.items() if name.startswith("part-")}
+
+
 class VersionLog:
     """Numbered JSON documents in a folder. Each appears whole and is never changed.
 

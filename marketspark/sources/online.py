@@ -1,12 +1,12 @@
 """The online store: what the tick topic and the news crawler leave behind, by key.
 
-Tick tables are filed by day and, within it, by the hour of their key. A batch thus rewrites the
-hours that it touches and never a whole day.
+Tick tables are filed by day and, within it, by the hour of their key. A batch thus looks for
+its keys in the hours that it touches only. Within a file, rows are clustered by symbol.
 """
 
 from functools import partial
 
-from marketspark.operators.bars import BAR_KEY, merge_bars
+from marketspark.operators.bars import BAR_KEY, merge_bars, merge_newest_days
 from marketspark.operators.keyed import last_per_key
 from marketspark.operators.news import ARTICLE_KEY
 from marketspark.operators.ticks import RAW_TICK_KEY, merge_histories
@@ -21,6 +21,7 @@ RAW_TICKS = Table(
     day="event_date",
     slot=hour_of("event_time"),
     combine=partial(last_per_key, key=RAW_TICK_KEY),
+    cluster=("symbol", "event_time"),
 )
 
 LATEST_PRICES = Table(
@@ -29,6 +30,7 @@ LATEST_PRICES = Table(
     source string""",
     key=("symbol",),
     combine=partial(last_per_key, key=["symbol"]),
+    cluster=("symbol",),
 )
 
 PRICE_HISTORIES = Table(
@@ -49,6 +51,17 @@ BARS = Table(
     day="event_date",
     slot=hour_of("window_start"),
     combine=merge_bars,
+    cluster=BAR_KEY,
+)
+
+# Where each symbol's newest bars lie, so that charts need not search all history for them.
+NEWEST_BAR_DAYS = Table(
+    "newest_bar_days",
+    """symbol string, window_start timestamp_ntz, first_seq bigint, event_date date,
+    last_date date""",
+    key=("symbol",),
+    combine=merge_newest_days,
+    cluster=("symbol",),
 )
 
 REJECTED_MESSAGES = Table(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketspark.functions.times import utc_of_instant
 from marketspark.sources.files import is_file
 from marketspark.sources.table import Table
 
@@ -61,13 +62,10 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
     Senders key messages by symbol, so a symbol stays in one partition and its offsets give its
     arrival order.
     """
-    broker_time = F.timestamp_add(
-        "MICROSECOND", F.unix_micros("timestamp"), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    )
     return records.select(
         (F.col("offset") * MAX_SHARDS + F.col("partition")).alias("seq"),
         F.col("partition").alias("shard"),
-        broker_time.alias("received_at"),
+        utc_of_instant("timestamp").alias("received_at"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),
     )

@@ -1,12 +1,13 @@
 """Parquet tables that a job publishes together or not at all.
 
 A load touches several tables, and Parquet has no transactions. So Spark writes each change into
-a new folder, and one small version file then names the folders that make up every table:
+a new folder, and one small version file then names the pieces that make up every table:
 
     <root>/<table>/write=<id>/<day column>=<day>/slot=<number>/part-*.parquet
     <root>/_versions/000000000xxx/000000000007.json
 
-The folders of the newest version are the finished table, and any Parquet reader can read them.
+A piece is such a folder or, once one of its files has been superseded, a file that is left in it.
+The pieces of the newest version are the finished table, and any Parquet reader can read them.
 A job that stops before writing its version has changed nothing, and as no folder is ever
 overwritten, a query that has begun is not disturbed by later loads.
 """
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 
 from marketspark.session import in_parallel
 from marketspark.sources import files
+from marketspark.sources.layout import write_files
 from marketspark.sources.readers import read_files
-from marketspark.sources.table import SLOT, Table
+from marketspark.sources.table import Table
 
-# The folders of a table, relative to the root, by the text of their partition value.
+# The pieces of a table, relative to the root, by the text of their partition value.
 type Pieces = dict[str, list[str]]
 
+FILE = "stored_in"
 _UNPARTITIONED = ""
 
 
@@ -38,11 +41,12 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table, after emptying any named `partitions`."""
+    """Add rows. Partitions in `left` keep just those pieces, and `carried` rows of the others."""
 
     table: Table
     rows: DataFrame
-    partitions: Collection = ()
+    left: Pieces = field(default_factory=dict)
+    carried: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -71,16 +75,17 @@ class _Contents:
 
     def after(self, change: Change, written: Self, seen: Self) -> Self:
         """These contents after a change that was worked out from the contents `seen`."""
-        table, emptied = change.table, set(map(str, change.partitions))
+        table, emptied = change.table, set()
         if isinstance(change, Replace):
-            emptied |= written.pieces.keys()
+            emptied = {*map(str, change.partitions), *written.pieces}
+        left = change.left if isinstance(change, Append) else dict.fromkeys(emptied)
         # An upsert depends on its own partitions only. New ids and absent keys depend on every row.
-        touched = emptied | written.pieces.keys()
+        touched = left.keys() | written.pieces.keys()
         is_outdated = any(self.pieces.get(value) != seen.pieces.get(value) for value in touched)
         if is_outdated or (not table.combine and self != seen):
             raise ConcurrentChange(f"{table.name} was changed by another job")
 
-        kept = {value: own for value, own in self.pieces.items() if value not in emptied}
+        kept = {value: own for value, own in (self.pieces | left).items() if own}
         pieces = kept | {value: kept.get(value, []) + new for value, new in written.pieces.items()}
         imported = None if _UNPARTITIONED in emptied else self.imported
         replaced_imports = sorted(emptied.union(self.replaced_imports)) if imported else []
@@ -113,6 +118,8 @@ class TableStore:
         source = files.qualified(self.spark, folder)
 
         def imported(table: Table, contents: _Contents) -> _Contents:
+            if table.combine:
+                raise ValueError(f"{table.name} is merged file by file; upsert its rows instead")
             is_new = contents == _Contents()
             return _Contents(imported=table.location_in(source)) if is_new else contents
 
@@ -124,9 +131,17 @@ class TableStore:
         return bool(contents.pieces or contents.imported)
 
     def folders(self, table: Table) -> tuple[str, ...]:
-        """The written folders that make up `table` now."""
+        """The locations of the written pieces that make up `table` now."""
         return tuple(f"{self.root}/{folder}" for folder in sorted(self._contents(table).folders()))
 
+    def pieces(self, table: Table) -> Pieces:
+        """The written pieces of each partition."""
+        return self._contents(table).pieces
+
+    def pieces_of(self, table: Table, partitions: Iterable) -> list[str]:
+        """The written pieces of some partitions."""
+        return [own for value in partitions for own in self.pieces(table).get(str(value), [])]
+
     def last_batch(self, source: str) -> int:
         """The number of the last batch published from a stream or another store; -1 if none."""
         return self._batches.get(source, -1)
@@ -149,7 +164,7 @@ class TableStore:
         """The rows of `table`, or of some partitions. A table not yet written is empty."""
         contents = self._contents(table)
         wanted = contents.pieces if partitions is None else sorted(set(map(str, partitions)))
-        folders = [folder for value in wanted for folder in contents.pieces.get(value, [])]
+        folders = self.pieces_of(table, wanted)
         if not contents.imported:
             return self._scan(table, folders)
 
@@ -165,19 +180,33 @@ class TableStore:
         wanted, folders = set(map(str, days)), self._contents(table).folders()
         return self._scan(table, [folder for folder in folders if _day_of(folder) in wanted])
 
+    def read_pieces(self, table: Table, pieces: Collection[str]) -> DataFrame:
+        """The rows of some pieces, each with the FILE that it lies in."""
+        file = F.regexp_extract("_metadata.file_path", f"^.*/({table.name}/write=.*)", 1)
+        return self._scan(table, pieces).withColumn(FILE, file if pieces else F.lit(""))
+
     def read_last_written(self, table: Table) -> DataFrame:
         """Just the rows that this object's last `publish` wrote to `table`."""
         return self._scan(table, self._last_written[table.name].folders())
 
-    def publish(self, *changes: Change, batch: tuple[str, int] | None = None) -> None:
+    def publish(
+        self,
+        *changes: Change,
+        batch: tuple[str, int] | None = None,
+        last: Callable[[], Change] | None = None,
+    ) -> None:
         """Write one change per table, then make them all visible at once.
 
         `batch` names the source and the numbered batch that they come from. It is recorded in the
-        same step, so a batch that is replayed after a stop can be recognised.
+        same step, so a batch that is replayed after a stop can be recognised. `last` gives one more
+        change once the others are written, such as a log of what they came to.
         """
         if len({change.table.name for change in changes}) < len(changes):
             raise ValueError("a publication takes one change per table")
-        written = in_parallel(self.spark, [partial(self._write, c.table, c.rows) for c in changes])
+        written = in_parallel(self.spark, [partial(self._write, change) for change in changes])
+        if last:
+            changes = (*changes, last())
+            written.append(self._write(changes[-1]))
         self._last_written = {change.table.name: new for change, new in zip(changes, written)}
 
         def changed(change: Change, contents: _Contents) -> _Contents:
@@ -207,11 +236,10 @@ class TableStore:
         locations = (files.literal(f"{self.root}/{folder}") for folder in sorted(folders))
         return reader.parquet(*locations).to(table.schema)
 
-    def _write(self, table: Table, rows: DataFrame) -> _Contents:
-        folder, rows = f"{table.name}/write={uuid.uuid4()}", rows.to(table.schema)
-        if table.slot:
-            rows = rows.withColumn(SLOT, table.slot()).hint("rebalance", *table.levels)
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.levels)
+    def _write(self, change: Change) -> _Contents:
+        table, carried = change.table, change.carried if isinstance(change, Append) else None
+        folder = f"{table.name}/write={uuid.uuid4()}"
+        write_files(table, change.rows, f"{self.root}/{folder}", carried)
 
         pieces = {}
         for found in files.matching(self.spark, self.root, folder + "/*=*" * len(table.levels)):

@@ -25,6 +25,9 @@ class Table:
             Jobs read and replace a table by partition: by slot if it has them, or else by day.
         combine: for tables that are upserted, the associative way to merge rows that share a key.
             Such rows must share their partition too.
+        cluster: the columns by which each file is sorted. Lookups by the first skip most of it.
+        group_rows: the most rows in a row group of a clustered table. Fewer make lookups cheaper
+            and whole scans dearer.
     """
 
     name: str
@@ -33,6 +36,8 @@ class Table:
     day: str | None = None
     slot: Callable[[], Column] | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
+    cluster: tuple[str, ...] = ()
+    group_rows: int = 32_768
 
     @cached_property
     def schema(self) -> StructType:

@@ -1,38 +1,117 @@
-"""Keyed writes. Each reads and rewrites only the partitions that its rows fall in."""
+"""Keyed writes that cost what they change.
+
+New keys are appended. A stored file is written again only if one of its rows takes another value,
+so the current files are always the finished table and readers have nothing to merge.
+"""
+
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.session import checkpointed
-from marketspark.sources.store import Append, Replace, TableStore, partitions_of
+from marketspark import session
+from marketspark.sources import files
+from marketspark.sources.store import FILE, Append, Change, Replace, TableStore
 from marketspark.sources.table import Table
 
+# A partition that more writes than this have added to has its smaller files merged.
+MAX_WRITES_PER_PARTITION = 24
 
-def upserting(store: TableStore, table: Table, rows: DataFrame) -> Replace:
-    """The change that merges `rows`, which hold each key once, by the table's `combine`."""
-    rows, touched = rows.to(table.schema), None
-    if not store.holds(table):
-        return Replace(table, rows)
-    if table.levels:
-        rows = checkpointed(rows)
-        touched = partitions_of(rows, table.partition())
-    return Replace(table, table.combine(store.read(table, touched).unionByName(rows)))
+# What a 64-bit key takes in a broadcast hash table.
+_BYTES_PER_DIGEST = 32
 
 
-def adding_firsts(store: TableStore, table: Table, rows: DataFrame) -> Append:
-    """The change that gives each key of a partitioned table its row with the lowest `seq`.
+def upserting(store: TableStore, table: Table, rows: DataFrame) -> Change:
+    """The change that merges `rows`, which hold each key once, by the table's `combine`.
 
-    Only new keys are written, so whoever follows the new files meets a key once. A partition is
-    rewritten only if a row arrives after one with a higher seq and has to take its place.
+    A table without one never gets a key twice, and `rows` are simply added.
     """
-    rows, key = rows.to(table.schema), list(table.key)
-    if not store.holds(table):
-        return Append(table, rows)
-    rows = checkpointed(rows)
-    stored = store.read(table, partitions_of(rows, table.partition()))
-    rows = checkpointed(rows.join(stored.select(*key, F.col("seq").alias("stored")), key, "left"))
-    earlier = rows.where(F.col("seq") < F.col("stored")).drop("stored")
-    overtaken = partitions_of(earlier, table.partition())
-    corrected = table.combine(store.read(table, overtaken).unionByName(earlier))
-    new = rows.where(F.isnull("stored")).drop("stored")
-    return Append(table, corrected.unionByName(new), overtaken)
+    rows = rows.to(table.schema)
+    if not (table.combine and store.holds(table)):
+        return amending(store, table, rows)
+    if not table.levels:
+        return Replace(table, table.combine(store.read(table).unionByName(rows)))
+
+    batch, touched = session.Totals(), F.collect_set(table.partition().cast("string"))
+    rows = session.checkpointed(batch.taken_from(rows, partitions=touched, size=F.count("*")))
+    is_small = batch["size"] * _BYTES_PER_DIGEST <= session.MAX_BROADCAST_BYTES
+    digest = F.xxhash64(*table.key)
+
+    def sharing_keys(stored: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
+        # A key that only shares its digest is merged with nothing and comes out as it was.
+        digests = others.select(digest.alias("digest"))
+        digests = F.broadcast(digests) if is_small else digests
+        return stored.withColumn("digest", digest).join(digests, "digest", how).drop("digest")
+
+    stored = store.read_pieces(table, store.pieces_of(table, batch["partitions"]))
+    if not (concerned := files_of(sharing_keys(stored, rows))):
+        return amending(store, table, rows)
+
+    matched = sharing_keys(store.read_pieces(table, concerned), rows)
+    key, row = F.struct(*table.key).alias("key"), F.struct(*table.schema.names)
+    merged = table.combine(matched.drop(FILE).unionByName(rows)).to(table.schema)
+    versions = merged.select(key, row.alias("new")).join(
+        matched.select(key, row.alias("old"), FILE), "key", "left"
+    )
+    found, outdated = session.Totals(), F.when(F.col("new") != F.col("old"), F.col(FILE))
+    versions = found.taken_from(versions, outdated=F.collect_set(outdated))
+    merged = session.checkpointed(versions.select("new.*", FILE))
+    due = merged.where(F.isnull(FILE) | F.col(FILE).isin(found["outdated"]))
+    return amending(
+        store, table, due, found["outdated"], lambda old: sharing_keys(old, rows, "left_anti")
+    )
+
+
+def amending(
+    store: TableStore,
+    table: Table,
+    rows: DataFrame,
+    outdated: Collection[str] = (),
+    surviving: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+) -> Append:
+    """The change that adds `rows`, and keeps of the `outdated` files only the `surviving` rows."""
+    small = _files_to_merge(store, table)
+    gone = {*outdated, *small}
+    opened = gone | {file.rpartition("/")[0] for file in gone}
+
+    def remains_of(piece: str) -> list[str]:
+        return sorted(_sizes(store, piece).keys() - gone) if piece in opened else [piece]
+
+    def saved_from(old_files: set[str]) -> DataFrame:
+        whole, thinned = old_files.difference(outdated), old_files.intersection(outdated)
+        saved = surviving(store.read_pieces(table, thinned))
+        return saved.unionByName(store.read_pieces(table, whole)).to(table.schema)
+
+    left = {
+        value: [remaining for piece in pieces for remaining in remains_of(piece)]
+        for value, pieces in store.pieces(table).items()
+        if not opened.isdisjoint(pieces)
+    }
+    if small:
+        rows = rows.to(table.schema).union(saved_from(small))
+        rows = rows if table.slot else rows.hint("rebalance", *table.levels)
+    return Append(table, rows, left, saved_from(gone - small) if gone - small else None)
+
+
+def files_of(stored: DataFrame) -> list[str]:
+    """The files from which some rows of `read_pieces` come."""
+    return [row[FILE] for row in stored.select(FILE).distinct().collect()]
+
+
+def _files_to_merge(store: TableStore, table: Table) -> set[str]:
+    """The files of the smaller half of the writes in each crowded partition."""
+    chosen = set()
+    for pieces in store.pieces(table).values():
+        by_write = {}
+        for piece in pieces:
+            by_write.setdefault(piece.split("/")[1], []).append(piece)
+        if len(by_write) > MAX_WRITES_PER_PARTITION:
+            writes = [_sizes(store, *own) for own in by_write.values()]
+            writes.sort(key=lambda sizes: sum(sizes.values()))
+            chosen.update(*writes[: len(writes) // 2 + 1])
+    return chosen
+
+
+def _sizes(store: TableStore, *pieces: str) -> dict[str, int]:
+    listings = (files.part_sizes(store.spark, store.root, piece) for piece in pieces)
+    return {file: size for listing in listings for file, size in listing.items()}

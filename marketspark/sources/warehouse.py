@@ -36,6 +36,7 @@ FACT_DAILY_PRICES = Table(
     created_at timestamp_ntz""",
     key=("stock_id", "date_id"),
     day="date_id",
+    cluster=("stock_id",),
 )
 
 FACT_INTRADAY_PRICES = Table(
@@ -55,6 +56,7 @@ FACT_NEWS = Table(
     created_at timestamp_ntz, crawl_seq bigint, crawl_date date""",
     key=("stock_id", "url"),
     day="crawl_date",
+    cluster=("stock_id",),
 )
 
 FACT_PREDICTIONS = Table(
@@ -64,6 +66,7 @@ FACT_PREDICTIONS = Table(
     model_version string, created_at timestamp_ntz""",
     key=("stock_id", "prediction_date", "target_date", "model_name", "model_version"),
     day="prediction_date",
+    cluster=("stock_id",),
 )
 
 FACT_TECHNICAL_INDICATORS = Table(

@@ -4,9 +4,12 @@ from pathlib import Path
 import pytest
 
 from marketspark.session import build_session
+from marketspark.sources.readers import stream_files
 from marketspark.sources.store import TableStore
 from marketspark.sources.warehouse import IMPORTED_TABLES
+from marketspark.streaming.target import StreamTarget
 from tests.awkward_market import write_awkward_market
+from tests.support import write_file
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +59,32 @@ def store(spark, tmp_path) -> TableStore:
 def warehouse(store, awkward_market) -> TableStore:
     store.import_tables(awkward_market, IMPORTED_TABLES)
     return store
+
+
+@pytest.fixture
+def target(tmp_path) -> StreamTarget:
+    return StreamTarget(str(tmp_path / "tables"), str(tmp_path / "progress"))
+
+
+@pytest.fixture
+def running(spark, tmp_path):
+    """Starts a job that keeps running, and gives a function that hands it one batch of records."""
+    topic, output, queries = tmp_path / "topic", str(tmp_path / "tables"), []
+    topic.mkdir()
+
+    def start(feed, job, *args):
+        target = StreamTarget(output, str(tmp_path / "progress"), "50 milliseconds")
+        queries.append(job(stream_files(spark, feed, str(topic)), target, *args))
+
+        def deliver(*records) -> TableStore:
+            staged = tmp_path / f"{len(list(topic.iterdir()))}.parquet"
+            write_file(feed, list(records), staged)
+            (topic / staged.name).hardlink_to(staged)
+            queries[-1].processAllAvailable()
+            return TableStore(spark, output)
+
+        return deliver
+
+    yield start
+    for query in queries:
+        query.stop()

@@ -1,9 +1,12 @@
 """Building small tables and comparing results."""
 
+import json
 import math
+import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -11,8 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketspark.sources.store import TableStore
+from marketspark.sources.store import Append, TableStore
 from marketspark.sources.table import Table
+from marketspark.sources.warehouse import DIM_STOCK
 
 type Rows = DataFrame | pa.Table | list[dict]
 
@@ -33,6 +37,13 @@ def write_file(table: Table, records: list[dict], path: Path) -> None:
     pq.write_table(_arrow(table, records), path)
 
 
+def write_in_turn(table: Table, deliveries: Iterable[list[dict]], folder: Path) -> None:
+    """Add a file for each delivery, dated so that a stream takes them in this order."""
+    for number, records in enumerate(deliveries, len(list(folder.glob("*.parquet")))):
+        write_file(table, records, path := folder / f"{number:03d}.parquet")
+        os.utime(path, (path.stat().st_mtime + number,) * 2)
+
+
 def _arrow(table: Table, records: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(table.schema))
 
@@ -92,3 +103,27 @@ def plain_files(store: TableStore, table: Table) -> DataFrame:
     """A table as any Parquet reader sees it in the store's current folders."""
     reader = store.spark.read.option("basePath", f"{store.root}/{table.name}")
     return reader.parquet(*store.folders(table)).select(*table.schema.names)
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """Run a query without joins or groups, and return how many rows Parquet handed to its scan."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def rows_ever_written(store: TableStore, table: Table) -> int:
+    """The rows of all files that were written for a table, whether or not it still uses them."""
+    files = Path(urlparse(store.root).path, table.name).rglob("part-*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def message(seq: int, received_at: str, symbol: str, event_time: str, price: float = 1.0) -> dict:
+    """A message of the tick topic for one share."""
+    tick = {"symbol": symbol, "event_time": at(event_time).isoformat(), "price": price, "volume": 1}
+    return {"seq": seq, "shard": 0, "received_at": at(received_at), "payload": json.dumps(tick)}
+
+
+def list_stock(store: TableStore, stock_id: int, symbol: str) -> None:
+    stock = frame(store.spark, DIM_STOCK, "stock_id symbol", [(stock_id, symbol)])
+    TableStore(store.spark, store.root).publish(Append(DIM_STOCK, stock))

@@ -18,6 +18,7 @@ NAMES = Table("names", "name string")
 KEYED = Table(
     "keyed",
     "name string, seq bigint, day date",
+    key=("name", "day"),
     day="day",
     combine=partial(last_per_key, key=["name", "day"]),
 )
