@@ -4,22 +4,27 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.prices import total
 from marketspark.functions.symbols import among, among_symbols
-from marketspark.functions.times import date_key_value
+from marketspark.functions.times import date_key_value, stamp
+from marketspark.monitoring import Run
 from marketspark.operators.price_facts import daily_candles, intraday_rows, listed
-from marketspark.plans.facts import adding_dates, stamp, upserted_partitions
+from marketspark.plans.facts import adding_dates, upserted_partitions
 from marketspark.session import checkpointed
 from marketspark.sources.online import BARS
 from marketspark.sources.store import Replace, TableStore, partitions_of
+from marketspark.sources.table import Table
 from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES, FACT_INTRADAY_PRICES
 
 log = logging.getLogger(__name__)
 
+_UNCHANGED = "unchanged"
+
 
 @dataclass(frozen=True)
 class PriceLoad:
@@ -40,6 +45,7 @@ def load_prices(
     run_time: datetime | None = None,
     with_intraday: bool = True,
     batch: tuple[str, int] | None = None,
+    run: Run | None = None,
 ) -> PriceLoad:
     """Upsert `bars` into the daily and intraday facts and extend the date dimension, all at once.
 
@@ -52,6 +58,7 @@ def load_prices(
         run_time: the `created_at` of new rows, by default the present.
         with_intraday: whether to keep the intraday fact too.
         batch: the source and number under which the load is recorded.
+        run: the scheduled run in whose log the load's totals belong, if any.
     """
     created_at = stamp(run_time)
     bars = bars.where(among("event_date", dates) & among_symbols(symbols))
@@ -66,18 +73,20 @@ def load_prices(
     ).first()
 
     date_ids = [date_key_value(day) for day in found.days]
-    new_rows = listed(candles).withColumn("created_at", created_at)
-    loaded_days = checkpointed(
-        upserted_partitions(store, FACT_DAILY_PRICES, new_rows, date_ids, keep=["created_at"])
-    )
-    changes = [
-        Replace(FACT_DAILY_PRICES, loaded_days),
-        adding_dates(store, candles.select("event_date")),
-    ]
+    rows = listed(candles).withColumn("created_at", created_at)
+    facts = {FACT_DAILY_PRICES: checkpointed(_upserted(store, FACT_DAILY_PRICES, rows, date_ids))}
     if with_intraday:
-        changes.append(_upserting_intraday(store, bars, created_at))
-    store.publish(*changes, batch=batch)
+        # A logged run counts these rows before it writes them, and must not work them out twice.
+        minutes = _upserted_intraday(store, bars, created_at)
+        facts[FACT_INTRADAY_PRICES] = checkpointed(minutes) if run else minutes
+    store.publish(
+        *(Replace(fact, upserted) for fact, upserted in facts.items()),
+        adding_dates(store, candles.select("event_date")),
+        batch=batch,
+        last=run and run.recording(_differences(facts), batch),
+    )
 
+    loaded_days = facts[FACT_DAILY_PRICES].replace(_UNCHANGED, "updated", "action")
     other_days = store.read(FACT_DAILY_PRICES).where(~among("date_id", date_ids))
     load = PriceLoad(
         symbols=found.symbols,
@@ -91,7 +100,7 @@ def load_prices(
 
 
 def load_changed_prices(
-    store: TableStore, online: TableStore, run_time: datetime | None = None
+    store: TableStore, online: TableStore, run_time: datetime | None = None, run: Run | None = None
 ) -> PriceLoad | None:
     """Load the sender dates whose `online` bars have changed since the last such load, if any have.
 
@@ -106,18 +115,41 @@ def load_changed_prices(
         log.info("no bars have changed")
         return None
     bars = online.read_days(BARS, days)
-    return load_prices(store, bars, run_time=run_time, batch=(source, online.version))
+    return load_prices(store, bars, run_time=run_time, batch=(source, online.version), run=run)
 
 
 def load_intraday_prices(
     store: TableStore, bars: DataFrame, run_time: datetime | None = None
 ) -> None:
     """Upsert `bars` into the intraday fact alone. Several dates load as if one after another."""
-    store.publish(_upserting_intraday(store, bars, stamp(run_time)))
+    store.publish(Replace(FACT_INTRADAY_PRICES, _upserted_intraday(store, bars, stamp(run_time))))
 
 
-def _upserting_intraday(store: TableStore, bars: DataFrame, created_at: Column) -> Replace:
-    fact, kept = FACT_INTRADAY_PRICES, ["first_load_date", "created_at"]
+def _upserted_intraday(store: TableStore, bars: DataFrame, created_at: Column) -> DataFrame:
+    fact = FACT_INTRADAY_PRICES
     rows = intraday_rows(bars, store.read(DIM_STOCK)).withColumn("created_at", created_at)
     days = partitions_of(bars, F.col("window_start").cast("date")) if store.holds(fact) else []
-    return Replace(fact, upserted_partitions(store, fact, rows, days, kept))
+    return _upserted(store, fact, rows, days)
+
+
+def _upserted(store: TableStore, fact: Table, rows: DataFrame, days: Collection) -> DataFrame:
+    kept = ["created_at", "first_load_date"]
+    return upserted_partitions(store, fact, rows, days, kept, if_equal=_UNCHANGED)
+
+
+def _differences(facts: dict[Table, DataFrame]) -> dict[str, int]:
+    """How many rows of each fact an upsert inserts and changes, and for how many stocks."""
+    marked = (
+        rows.select("stock_id", "action", F.lit(fact is FACT_DAILY_PRICES).alias("is_daily"))
+        for fact, rows in facts.items()
+    )
+    is_daily, is_new = F.col("is_daily"), F.col("action") == "inserted"
+    differing = reduce(DataFrame.union, marked).where(F.col("action").isin("inserted", "updated"))
+    counts = differing.agg(
+        F.count_if(~is_daily & is_new).alias("intraday_inserted"),
+        F.count_if(is_daily & is_new).alias("daily_inserted"),
+        F.count_if(~is_daily & ~is_new).alias("intraday_changed"),
+        F.count_if(is_daily & ~is_new).alias("daily_changed"),
+        F.count_distinct("stock_id").alias("symbols"),
+    )
+    return counts.first().asDict()

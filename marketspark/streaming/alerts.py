@@ -15,7 +15,6 @@ from marketspark.operators.ticks import priced
 from marketspark.session import checkpointed
 from marketspark.sources.store import TableStore
 from marketspark.sources.table import Table, bucket_of
-from marketspark.sources.upserts import adding_firsts
 from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES
 from marketspark.streaming.target import StreamTarget
 
@@ -112,4 +111,4 @@ def raise_news_alerts(
         firsts = first_per_key(batch, _STORY_KEY)
         return lookup_join(firsts, warehouse.read(DIM_STOCK), "symbol", "url", "left_semi")
 
-    return target.keep(NEWS_ALERTS, mentions, alerts, write=adding_firsts)
+    return target.keep(NEWS_ALERTS, mentions, alerts)

@@ -5,14 +5,35 @@ other changes. A batch looks up only the hours and the seq range that it spans,
 as small as the batch while remaining exact for redeliveries of any age.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketspark.functions.times import micros_between
 from marketspark.operators.messages import distinct_messages
+from marketspark.session import tallied
 from marketspark.sources.store import TableStore
 from marketspark.sources.table import Table, hour_of
-from marketspark.streaming.target import StreamTarget, Updates
+from marketspark.streaming.target import Batch, StreamTarget
+
+type Updates = Callable[[DataFrame], Mapping[Table, DataFrame]]
+
+
+def ledger_of(consumer: str) -> Table:
+    """The table of the messages that `consumer` has taken."""
+    columns = "seq bigint, received_at timestamp_ntz"
+    return Table(f"{consumer}_ledger", columns, slot=hour_of("received_at"))
+
+
+def taken_before(store: TableStore, ledger: Table, deliveries: DataFrame) -> DataFrame:
+    """The `seq` of those messages in the ledger that could be among the `deliveries`."""
+    if not store.holds(ledger):
+        return store.read(ledger).select("seq")
+    spans = F.collect_set(ledger.partition()), F.min("seq"), F.max("seq")
+    hours, first, last = deliveries.agg(*spans).first()
+    return store.read(ledger, hours).where(F.col("seq").between(first, last)).select("seq")
 
 
 def consume_messages(
@@ -25,27 +46,22 @@ def consume_messages(
     """Start publishing the `updates` that each batch's `distinct_messages` call for.
 
     Messages that `consumer` took in an earlier batch are left out, or if `with_redelivered`,
-    passed on with `is_new` false.
+    passed on with `is_new` false. The pass that parses a batch also takes its totals: the new
+    messages `accepted` and `rejected`, and the `max_lag` of the accepted in microseconds.
     """
-    ledger = Table(
-        f"{consumer}_ledger",
-        "seq bigint, received_at timestamp_ntz",
-        slot=hour_of("received_at"),
-        combine=lambda never_repeated: never_repeated,
-    )
-
-    def mark_new(batch: DataFrame, store: TableStore) -> DataFrame:
-        delivered = distinct_messages(batch)
-        if not store.holds(ledger):
-            return delivered.withColumn("is_new", F.lit(True))
-        spans = F.collect_set(ledger.partition()), F.min("seq"), F.max("seq")
-        hours, first, last = batch.agg(*spans).first()
-        taken = store.read(ledger, hours).where(F.col("seq").between(first, last))
-        marked = delivered.join(taken.select("seq", F.lit(False).alias("is_new")), "seq", "left")
-        return marked.fillna(True, "is_new")
-
-    def updates_with_ledger(delivered: DataFrame) -> dict[Table, DataFrame]:
-        new = delivered.where("is_new")
-        return {**updates(delivered if with_redelivered else new), ledger: new}
-
-    return target.start(messages.drop("message_key"), updates_with_ledger, prepare=mark_new)
+    ledger, is_new = ledger_of(consumer), F.col("is_new")
+    is_accepted = is_new & F.isnull("reason")
+    aggregates = {
+        "accepted": F.count_if(is_accepted),
+        "rejected": F.count_if(is_new & ~is_accepted),
+        "max_lag": F.max(F.when(is_accepted, micros_between("event_time", "received_at"))),
+    }
+
+    def consume(batch: Batch) -> None:
+        taken = taken_before(batch.store, ledger, batch.rows).withColumn("is_new", F.lit(False))
+        marked = distinct_messages(batch.rows).join(taken, "seq", "left").fillna(True, "is_new")
+        with tallied(marked, **aggregates) as (delivered, totals):
+            new = delivered.where(is_new)
+            batch.upsert({**updates(delivered if with_redelivered else new), ledger: new}, totals)
+
+    return target.start(messages.drop("message_key"), consume)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.functions.times import minutes
-from marketspark.operators.bars import minute_bars
+from marketspark.operators.bars import minute_bars, newest_days
 from marketspark.operators.messages import accepted, rejected
 from marketspark.operators.ticks import latest_ticks, price_histories, raw_ticks
 from marketspark.sources.feeds import TICKS
 from marketspark.sources.online import (
     BARS,
     LATEST_PRICES,
+    NEWEST_BAR_DAYS,
     PRICE_HISTORIES,
     RAW_TICKS,
     REJECTED_MESSAGES,
@@ -31,7 +32,6 @@ LATE_TICKS = Table(
     f"{TICKS.columns}, received_at timestamp_ntz",
     key=("seq",),
     slot=hour_of("received_at"),
-    combine=lambda never_repeated: never_repeated,
 )
 
 
@@ -49,6 +49,7 @@ def ingest_ticks(messages: DataFrame, target: StreamTarget) -> StreamingQuery:
             LATEST_PRICES: latest_ticks(ticks),
             PRICE_HISTORIES: price_histories(ticks),
             BARS: minute_bars(ticks),
+            NEWEST_BAR_DAYS: newest_days(minute_bars(ticks)),
             REJECTED_MESSAGES: rejected(new),
         }
 
@@ -60,8 +61,8 @@ def keep_on_time_bars(
 ) -> StreamingQuery:
     """Keep bars that stop changing after `cutoff_minutes`, and set later ticks aside.
 
-    Lateness is measured against the broker's clock in each message. A watermark would make it
-    depend on batch boundaries, and would drop the late ticks without a trace.
+    Lateness is measured against the broker's clock in each message. Unlike the watermark of
+    `keep_watermarked_bars`, that does not depend on batch boundaries or on other senders.
     """
     is_late = F.col("received_at") > F.col("event_time") + minutes(cutoff_minutes)
 

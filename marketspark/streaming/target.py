@@ -1,32 +1,52 @@
 """Running a stream into a table store, with each batch counted exactly once.
 
-Ticks can be days late and must still count, so no watermark could ever release their state.
-These jobs therefore keep their state in the tables they maintain: a batch is aggregated on its
-own and merged with the partitions that it touches. Each table's `combine` is associative, so the
-outcome does not depend on where batches begin and end. Executors hold nothing between batches.
+Ticks can be days late and must usually still count, so no watermark could release their state.
+Most jobs therefore keep their state in the tables they maintain: a batch is aggregated on its own
+and merged with the rows that it touches. Each table's `combine` is associative, so the outcome does
+not depend on where batches begin and end, and executors hold nothing between batches.
 """
 
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketspark.session import SIZED_CACHES_SETTING, cached, in_parallel
+from marketspark.monitoring import Run
+from marketspark.session import SIZED_CACHES_SETTING, in_parallel
 from marketspark.sources.store import Change, TableStore
 from marketspark.sources.table import Table
 from marketspark.sources.upserts import upserting
 
 type Step = Callable[[DataFrame], DataFrame]
-type Updates = Callable[[DataFrame], Mapping[Table, DataFrame]]
-type Write = Callable[[TableStore, Table, DataFrame], Change]
 
 # The id that Spark keeps in a query's checkpoint, within which batch numbers are unique.
 _QUERY_ID = "sql.streaming.queryId"
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The `rows` of a batch that is not yet published, and the store as the batch finds it."""
+
+    rows: DataFrame
+    store: TableStore
+    stream_id: str
+    number: int
+    run: Run | None
+
+    def publish(self, *changes: Change, totals: Mapping | None = None) -> None:
+        """Publish `changes` together with the batch's number and, in a logged run, its `totals`."""
+        batch = self.stream_id, self.number
+        last = self.run and self.run.recording(totals or {}, batch)
+        self.store.publish(*changes, batch=batch, last=last)
+
+    def upsert(self, updates: Mapping[Table, DataFrame], totals: Mapping | None = None) -> None:
+        """Publish the merging of some rows into each of some tables."""
+        merges = [partial(upserting, self.store, *update) for update in updates.items()]
+        self.publish(*in_parallel(self.store.spark, merges), totals=totals)
+
+
 @dataclass(frozen=True)
 class StreamTarget:
     """Where a streaming job writes, and how often.
@@ -37,46 +57,40 @@ class StreamTarget:
             new one, it takes all that its source holds as new data.
         every: the time between batches, such as '1 minute'. Without it the job works off what
             has arrived and ends, which suits a periodic schedule.
+        run: the scheduled run in whose log the batches' totals belong, if any.
     """
 
     output: str
     progress: str
     every: str | None = None
+    run: Run | None = None
+
+    def keep(self, table: Table, stream: DataFrame, rows: Step) -> StreamingQuery:
+        """Start upserting into one `table` the `rows` of each batch."""
+        return self.start(stream, lambda batch: batch.upsert({table: rows(batch.rows)}))
 
-    def keep(
-        self, table: Table, stream: DataFrame, rows: Step, write: Write = upserting
-    ) -> StreamingQuery:
-        """Start writing into one `table` the `rows` of each batch."""
-        return self.start(stream, lambda batch: {table: rows(batch)}, write=write)
-
-    def start(
-        self,
-        stream: DataFrame,
-        updates: Updates,
-        prepare: Callable[[DataFrame, TableStore], DataFrame] | None = None,
-        write: Write = upserting,
-    ) -> StreamingQuery:
-        """Start publishing each batch's `updates` by table, together with the batch's number.
+    def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
+        """Start giving each batch to `handle`, which publishes it.
 
         Spark replays the batch that was under way at a stop, and its number shows whether it
-        had been published. If given, `prepare` is applied first, once for all the tables.
+        had been published.
         """
         spark = stream.sparkSession
 
-        def publish(batch: DataFrame, batch_id: int) -> None:
+        def handle_once(rows: DataFrame, number: int) -> None:
             store = TableStore(spark, self.output)
             stream_id = spark.sparkContext.getLocalProperty(_QUERY_ID) or self.progress
-            if batch_id <= store.last_batch(stream_id):
-                return
             # A batch's session is the query's own copy, so the caller's settings stay as they are.
-            batch.sparkSession.conf.set(SIZED_CACHES_SETTING, "true")
-            with cached(prepare(batch, store)) if prepare else nullcontext(batch) as rows:
-                writes = [partial(write, store, *update) for update in updates(rows).items()]
-                store.publish(*in_parallel(spark, writes), batch=(stream_id, batch_id))
+            rows.sparkSession.conf.set(SIZED_CACHES_SETTING, "true")
+            if number > store.last_batch(stream_id):
+                handle(Batch(rows, store, stream_id, number, self.run))
+            else:
+                # Any stateful step of the stream saves its state only when its rows are computed.
+                rows.write.save(format="noop", mode="append")
 
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self.progress).trigger(**pace)
-        return writer.foreachBatch(publish).start()
+        return writer.outputMode("update").foreachBatch(handle_once).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:
