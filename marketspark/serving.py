@@ -1,17 +1,21 @@
 """What the dashboard and its clients ask for, read from the stores that the jobs maintain."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark import monitoring
 from marketspark.functions.symbols import among_symbols
+from marketspark.functions.times import utc_time
 from marketspark.operators import board, charts, history, listings, rankings
 from marketspark.operators.listings import ALL_SECTORS, Search
-from marketspark.session import small_frame
-from marketspark.sources.online import BARS, LATEST_PRICES, PRICE_HISTORIES
-from marketspark.sources.store import TableStore
+from marketspark.session import broadcast_if_small, small_frame
+from marketspark.sources.online import BARS, LATEST_PRICES, NEWEST_BAR_DAYS, PRICE_HISTORIES
+from marketspark.sources.store import TableStore, partitions_of
 from marketspark.sources.table import Table
 from marketspark.sources.warehouse import (
     DIM_COMPANY,
@@ -22,6 +26,7 @@ from marketspark.sources.warehouse import (
     FACT_NEWS,
     FACT_PREDICTIONS,
 )
+from marketspark.streaming.timed_feed import pushes_since
 
 
 @dataclass(frozen=True)
@@ -78,8 +83,23 @@ class MarketViews:
     def charts(self, symbol: str | None = None) -> DataFrame:
         """Every symbol's chart, or one's: the bars of its newest day, then any live bar."""
         is_wanted = among_symbols(symbol and [symbol])
-        bars, latest = (self.online.read(table).where(is_wanted) for table in (BARS, LATEST_PRICES))
-        return charts.chart_series(bars, latest)
+        dates = F.explode(F.sequence("event_date", "last_date")).alias("event_date")
+        days = self.online.read(NEWEST_BAR_DAYS).where(is_wanted).select("symbol", dates)
+        bars = self.online.read_days(BARS, partitions_of(days, "event_date")).where(is_wanted)
+        newest = bars.join(broadcast_if_small(days), days.columns, "left_semi")
+        return charts.chart_series(newest, self.online.read(LATEST_PRICES).where(is_wanted))
+
+    def pushes(self, after: datetime, symbol: str | None = None) -> DataFrame:
+        """What the timed feed has sent to all symbols, or to one, after a time."""
+        return pushes_since(self.online, utc_time(after), symbol).orderBy("symbol", "first_push")
+
+    def run_totals(self) -> DataFrame:
+        """The totals of every run of the scheduled jobs."""
+        return self._of_all_jobs(monitoring.run_totals)
+
+    def attempts(self) -> DataFrame:
+        """The duration and outcome of every attempt at such a run, newest first."""
+        return self._of_all_jobs(monitoring.attempts).orderBy(F.desc("started_at"))
 
     def intraday(self, symbol: str, day: date, length: int | None = None) -> DataFrame:
         """One symbol's newest one-minute bars of a day."""
@@ -107,6 +127,11 @@ class MarketViews:
         daily = self.warehouse.read(FACT_DAILY_PRICES)
         return rankings.day_ranking(daily, self._profiles(), by, length).orderBy("position")
 
+    def _of_all_jobs(self, report: Callable[[TableStore, monitoring.Job], DataFrame]) -> DataFrame:
+        online = [(self.online, job) for job in (monitoring.TICK_INGEST, monitoring.NEWS_STORE)]
+        loads = [(self.warehouse, job) for job in (monitoring.PRICE_LOAD, monitoring.NEWS_LOAD)]
+        return reduce(DataFrame.union, (report(*own) for own in online + loads))
+
     def _board_of(self, stocks: DataFrame) -> DataFrame:
         latest, histories = map(self.online.read, (LATEST_PRICES, PRICE_HISTORIES))
         return board.stored_price_board(stocks, latest, histories)

@@ -1,5 +1,6 @@
 """Each view of the stores agrees with the statement of the query that serves all stocks at once."""
 
+import re
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from marketspark.serving import MarketViews
 from marketspark.sources.feeds import TICKS
 from marketspark.sources.online import LATEST_PRICES, PRICE_HISTORIES
 from marketspark.sources.store import Append
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import assert_same_rows, at, frame, run_sql, values
 
 DAY = date(2025, 3, 7)
 
@@ -76,3 +77,21 @@ def test_the_board_keeps_the_prices_of_quiet_stocks(views, awkward_market):
 
 def test_an_unknown_profile_is_a_placeholder(views):
     assert values(views.profile("nope")) == [("NOPE", None, None, None, None)]
+
+
+def test_charts_read_only_the_newest_days_also_after_a_rebuild(spark, store):
+    def ticks_on(*days):
+        times = [(symbol, at(f"2024-01-0{day} 03:00")) for symbol, day in days]
+        rows = [(time.day, symbol, time.date(), time, float(time.day)) for symbol, time in times]
+        return frame(spark, TICKS, "seq symbol event_date event_time price", rows)
+
+    def served(symbol=None):
+        charts = MarketViews(store, store).charts(symbol)
+        days = re.findall("event_date=2024-01-(..)", str(charts.inputFiles()))
+        return values(charts, "symbol series.close_price"), set(map(int, days))
+
+    backfill.rebuild_bars(store, ticks_on("A1", "A2", "A3", "A4", "B1", "B2", "C4"))
+    assert served() == ([("A", [4.0]), ("B", [2.0]), ("C", [4.0])], {2, 4})
+    assert served("b") == ([("B", [2.0])], {2})
+    backfill.rebuild_bars(store, ticks_on("B4"), [date(2024, 1, 4)])
+    assert served() == ([("A", [3.0]), ("B", [4.0])], {3, 4})
