@@ -1,13 +1,20 @@
 """The folder of tables that the ready-made queries work on."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketspark.functions.times import stamp
+from marketspark.monitoring import run_monitored
 from marketspark.operators import listings
 from marketspark.session import new_run_folder
+from marketspark.sources.feeds import TICK_MESSAGES
 from marketspark.sources.readers import read_files, stream_files
 from marketspark.sources.store import TableStore
 from marketspark.sources.table import Table
@@ -50,3 +57,28 @@ class MarketData:
         stream = stream_files(self.spark, feed, feed.location_in(self.folder))
         run_to_end(job(stream, target, *args))
         return TableStore(self.spark, target.output)
+
+    def replay_topic(
+        self, cuts: Sequence[datetime], job: Callable[..., StreamingQuery], *args
+    ) -> TableStore:
+        """Let the tick topic arrive in deliveries, run a `job` after each, and return its store.
+
+        Each of the `cuts` is the `received_at` from which the next delivery begins. The job stops
+        and resumes between deliveries, and its batches are logged under its name.
+        """
+        store, progress = self.empty_store(), new_run_folder(self.spark, "progress")
+        for topic in self.deliveries(cuts):
+            start = partial(job, topic, StreamTarget(store.root, progress), *args)
+            run_monitored(store, job.__name__, start)
+        store.refresh()
+        return store
+
+    def deliveries(self, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
+        """One stream of the tick topic, given again each time that a delivery has been added."""
+        topic, received_at = new_run_folder(self.spark, "topic"), F.col("received_at")
+        for start, end in pairwise([None, *cuts, None]):
+            messages = self[TICK_MESSAGES]
+            messages = messages.where(received_at >= stamp(start)) if start else messages
+            messages = messages.where(received_at < stamp(end)) if end else messages
+            messages.write.parquet(topic, mode="append")
+            yield stream_files(self.spark, TICK_MESSAGES, topic)

@@ -1,5 +1,7 @@
 """The streaming jobs, each run over a whole feed. They return the table that the job leaves."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from marketspark.queries.ticks import (
 )
 from marketspark.sources.feeds import MINUTE_BARS, RAW_NEWS, TICK_MESSAGES, TICKS
 from marketspark.sources.online import BARS, LATEST_PRICES, PRICE_HISTORIES
-from marketspark.streaming import alerts, daily, feed, ingest, prices
+from marketspark.streaming import alerts, daily, feed, ingest, prices, timed_feed, watermark
+
+# Where a replay of the tick topic is cut into deliveries: twice in each of its two sessions.
+DELIVERY_CUTS = tuple(datetime(2025, 3, day, hour) for day in (11, 12) for hour in (4, 7))
 
 
 def tick_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +48,82 @@ SELECT * EXCLUDE (window_end, event_date) FROM ({BARS_OF_USED_TICKS_SQL})
 """
 
 
+def stream_bars_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that a ten-minute watermark leaves after five deliveries, with their late ticks."""
+    data = MarketData(spark, data_dir)
+    store = data.replay_topic(DELIVERY_CUTS, watermark.keep_watermarked_bars)
+    return watermark.bars_with_late_counts(store)
+
+
+# The watermarked bars of a relation of ticks named `delivered`, each with its first `batch`.
+WATERMARKED_BARS_SQL = f"""
+WITH marks AS (
+    SELECT batch, max(max(event_time) - INTERVAL 10 MINUTE) OVER (
+        ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM delivered
+    GROUP BY batch
+), judged AS MATERIALIZED (
+    SELECT *, date_trunc('minute', event_time) AS minute,
+        coalesce(minute + INTERVAL 1 MINUTE <= mark, false) AS is_late
+    FROM delivered JOIN marks USING (batch)
+), used AS (FROM judged WHERE NOT is_late)
+SELECT symbol, window_start, open_price, high_price, low_price, close_price,
+    coalesce(volume, 0) AS volume, coalesce(tick_count, 0) AS tick_count, late_count,
+    window_start + INTERVAL 11 MINUTE <= (SELECT max(event_time) FROM judged) AS is_closed
+FROM (
+    SELECT symbol, minute AS window_start, count(*) FILTER (is_late) AS late_count
+    FROM judged
+    GROUP BY ALL
+) LEFT JOIN ({BARS_OF_USED_TICKS_SQL}) USING (symbol, window_start)
+"""
+
+STREAM_BARS_WATERMARK_SQL = f"""
+WITH delivered AS MATERIALIZED (
+    SELECT *, {" + ".join(f"if(received_at >= '{cut}', 1, 0)" for cut in DELIVERY_CUTS)} AS batch
+    FROM ({ACCEPTED_MESSAGES_SQL})
+)
+FROM ({WATERMARKED_BARS_SQL})
+"""
+
+
+def stream_timed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every listed symbol is sent every two seconds, as runs of equal pushes."""
+    data = MarketData(spark, data_dir)
+    store = data.replay_topic(DELIVERY_CUTS, timed_feed.keep_timed_feed, data.warehouse_copy())
+    return store.read(timed_feed.TIMED_FEED).drop("replaced_at")
+
+
+STREAM_TIMED_FEED_SQL = f"""
+WITH timed AS MATERIALIZED (
+    SELECT *, time_bucket(INTERVAL 2 SECOND, received_at) + INTERVAL 2 SECOND AS push
+    FROM ({PARSED_MESSAGES_SQL})
+), offered AS (
+    SELECT symbol, push, max(max(seq)) OVER (PARTITION BY symbol ORDER BY push) AS seq
+    FROM timed SEMI JOIN dim_stock USING (symbol)
+    WHERE reason IS NULL
+    GROUP BY symbol, push
+), sent AS (
+    SELECT symbol, seq, min(push) AS push FROM offered GROUP BY ALL
+), starts AS (
+    SELECT symbol, (SELECT min(push) FROM timed) AS first_push, 'placeholder' AS status, NULL AS seq
+    FROM dim_stock
+    UNION ALL SELECT symbol, push, 'fresh', seq FROM sent
+    UNION ALL SELECT symbol, push + INTERVAL 2 SECOND, 'stale', seq FROM sent
+), runs AS (
+    SELECT *, coalesce(
+        lead(first_push) OVER (PARTITION BY symbol ORDER BY seq NULLS FIRST, first_push)
+            - INTERVAL 2 SECOND,
+        (SELECT max(push) FROM timed)) AS last_push
+    FROM starts
+)
+SELECT runs.symbol, first_push, last_push,
+    date_diff('second', first_push, last_push) // 2 + 1 AS push_count,
+    status, seq, price, volume, event_time, coalesce(source, 'placeholder') AS source
+FROM runs LEFT JOIN timed USING (seq)
+WHERE first_push <= last_push
+"""
+
+
 def stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed that clients follow: at most one update per symbol every two seconds."""
     store = MarketData(spark, data_dir).stream_through(TICK_MESSAGES, feed.keep_live_feed)

@@ -13,13 +13,22 @@ from marketspark.queries.market_data import MarketData
 from marketspark.sources import online
 from marketspark.sources.feeds import MINUTE_BARS, RAW_NEWS, TICK_MESSAGES, TICKS
 from marketspark.sources.readers import stream_files
-from marketspark.sources.store import Append, TableStore
-from marketspark.sources.warehouse import DIM_STOCK
+from marketspark.sources.store import TableStore
 from marketspark.streaming import alerts, daily, ingest, prices
-from marketspark.streaming.target import StreamTarget, run_to_end
-from tests.support import assert_same_rows, at, frame, plain_files, run_sql, values, write_file
-
+from marketspark.streaming.target import run_to_end
+from tests.support import (
+    assert_same_rows,
+    at,
+    list_stock,
+    plain_files,
+    run_sql,
+    values,
+    write_file,
+)
+
+# A watermark moves from batch to batch by its nature, so that stream has tests of its own.
 STREAMS = [query for query in all_queries().values() if query.__module__ == streams.__name__]
+STREAMS.remove(streams.stream_bars_watermark)
 
 
 class PlainFiles(TableStore):
@@ -28,18 +37,13 @@ class PlainFiles(TableStore):
     read = plain_files
 
 
-@pytest.fixture
-def target(tmp_path) -> StreamTarget:
-    return StreamTarget(str(tmp_path / "tables"), str(tmp_path / "progress"))
-
-
 @pytest.fixture
 def rough_ride(spark, target, monkeypatch) -> None:
     """Makes streams take one shuffled file per batch, and crash after publishing their second."""
     publish = TableStore.publish
 
-    def publish_and_crash(store, *changes, batch):
-        publish(store, *changes, batch=batch)
+    def publish_and_crash(store, *changes, batch, last):
+        publish(store, *changes, batch=batch, last=last)
         if batch[1] == 1:
             raise ConnectionError("stopped before Spark noted the batch")
 
@@ -53,6 +57,10 @@ def rough_ride(spark, target, monkeypatch) -> None:
         run()
         return PlainFiles(spark, target.output)
 
+    def replay_topic(data, cuts, job, *args):
+        return stream_through(data, TICK_MESSAGES, job, *args)
+
+    monkeypatch.setattr(MarketData, "replay_topic", replay_topic)
     monkeypatch.setattr(TableStore, "publish", publish_and_crash)
     monkeypatch.setattr(MarketData, "stream_through", stream_through)
 
@@ -109,35 +117,6 @@ def test_ticks_at_the_limits_of_time_and_size_do_not_stop_the_ingest(spark, targ
     assert values(bars, "event_date tick_count volume") == expected
 
 
-@pytest.fixture
-def running(spark, tmp_path):
-    """Starts a job that keeps running, and gives a function that hands it one batch of records."""
-    topic, output, queries = tmp_path / "topic", str(tmp_path / "tables"), []
-    topic.mkdir()
-
-    def start(feed, job, *args):
-        target = StreamTarget(output, str(tmp_path / "progress"), "50 milliseconds")
-        queries.append(job(stream_files(spark, feed, str(topic)), target, *args))
-
-        def deliver(*records) -> TableStore:
-            staged = tmp_path / f"{len(list(topic.iterdir()))}.parquet"
-            write_file(feed, list(records), staged)
-            (topic / staged.name).hardlink_to(staged)
-            queries[-1].processAllAvailable()
-            return TableStore(spark, output)
-
-        return deliver
-
-    yield start
-    for query in queries:
-        query.stop()
-
-
-def list_stock(store: TableStore, stock_id: int, symbol: str) -> None:
-    stock = frame(store.spark, DIM_STOCK, "stock_id symbol", [(stock_id, symbol)])
-    TableStore(store.spark, store.root).publish(Append(DIM_STOCK, stock))
-
-
 def test_a_stock_listed_between_two_batches_counts_in_the_second(running, store):
     def bars(clock):
         minute = {"event_date": at(clock).date(), "window_start": at(clock)}
@@ -165,12 +144,16 @@ def test_a_later_crawl_writes_no_second_alert(spark, running, store):
     assert values(plain_files(output, alerts.NEWS_ALERTS), "symbol seq") == [("A", 1), ("B", 6)]
 
 
-def test_a_batch_rewrites_only_the_hours_that_it_touches(running):
+def test_a_batch_rewrites_only_the_files_that_it_changes(running):
     def tick(seq, clock):
         return {"seq": seq, "symbol": "A", "event_date": at(clock).date(), "event_time": at(clock)}
 
     deliver = running(TICKS, prices.archive_ticks)
     before = deliver(tick(1, "03:10"), tick(2, "04:10")).folders(prices.TICK_ARCHIVE)
     output = deliver(tick(3, "04:10"), tick(4, "04:20"))
-    assert len(before) == 2 and len({*before} & {*output.folders(prices.TICK_ARCHIVE)}) == 1
+    assert len(before) == 2 and {*before} < {*output.folders(prices.TICK_ARCHIVE)}
     assert values(plain_files(output, prices.TICK_ARCHIVE), "first_seq") == [(1,), (2,), (4,)]
+
+    output = deliver(tick(0, "04:10"))
+    assert len({*before} & {*output.folders(prices.TICK_ARCHIVE)}) == 1
+    assert values(plain_files(output, prices.TICK_ARCHIVE), "first_seq") == [(0,), (1,), (4,)]
