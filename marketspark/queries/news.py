@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from marketspark.functions.text import MARKET_LEXICON
 from marketspark.operators import coverage, history, news, news_impact
 from marketspark.operators.comentions import comention_groups
+from marketspark.operators.company_names import company_links
 from marketspark.plans import news_load
 from marketspark.queries.market_data import MarketData
 from marketspark.sources.feeds import RAW_NEWS, TICKS
 from marketspark.sources.online import ARTICLES
-from marketspark.sources.warehouse import DIM_NEWS_SOURCE, DIM_STOCK, FACT_DAILY_PRICES, FACT_NEWS
+from marketspark.sources.warehouse import (
+    DIM_COMPANY,
+    DIM_NEWS_SOURCE,
+    DIM_STOCK,
+    FACT_DAILY_PRICES,
+    FACT_NEWS,
+)
 
 SCORED_ARTICLES_SQL = f"""
 SELECT DISTINCT *, lower(concat(title, ' ', content)) AS text,
@@ -128,6 +135,50 @@ FROM raw_news LEFT JOIN found USING (seq)
 """
 
 
+def news_company_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stocks that each article concerns by the company names in its text."""
+    data = MarketData(spark, data_dir)
+    return company_links(data[RAW_NEWS], data[DIM_COMPANY], data[DIM_STOCK])
+
+
+NEWS_COMPANY_LINKS_SQL = rf"""
+WITH RECURSIVE bearers AS MATERIALIZED (
+    WITH raw_news AS (
+        SELECT company_id AS seq, company_name AS title, '' AS content FROM dim_company)
+    SELECT seq AS company_id, nfc_normalize(lower(title)) AS name,
+        count(*) OVER (PARTITION BY name) > 1 AS is_shared
+    FROM ({NEWS_CLEAN_SQL})
+), texts AS (
+    SELECT seq, unnest([1, 2]) AS field, nfc_normalize(lower(unnest([title, content]))) AS body
+    FROM ({NEWS_CLEAN_SQL})
+), places AS (
+    SELECT seq, field, name, split(' ' || body || ' ', '') AS letters, length(name) AS size
+    FROM texts JOIN (SELECT DISTINCT name FROM bearers) ON contains(body, name)
+), found AS MATERIALIZED (
+    SELECT seq, field, name, size, unnest([
+        i FOR i IN range(2, len(letters))
+        IF array_to_string(letters[i:i + size - 1], '') = name
+            AND NOT regexp_matches(letters[i - 1] || letters[i + size], '[\pL\p{{Nd}}]')]) AS start
+    FROM places
+), taken AS (
+    SELECT DISTINCT seq, field, CAST(0 AS BIGINT) AS free_from, NULL::VARCHAR AS name FROM found
+    UNION ALL
+    SELECT seq, field, start + size, found.name
+    FROM taken JOIN found USING (seq, field)
+    WHERE start >= free_from
+    QUALIFY row_number() OVER (PARTITION BY seq, field ORDER BY start, size DESC) = 1
+), known AS (
+    SELECT seq, symbol, true AS is_known FROM ({TAGGED_STOCKS_SQL})
+    UNION SELECT seq, unnest(found_symbols), true FROM ({NEWS_EXTRACT_SYMBOLS_SQL})
+)
+SELECT seq, stock_id, symbol, company_name, mention_count, is_shared,
+    is_known IS NULL AS is_name_only
+FROM (SELECT seq, name, count(*) AS mention_count FROM taken GROUP BY ALL)
+JOIN bearers USING (name) JOIN dim_company USING (company_id) JOIN dim_stock USING (company_id)
+LEFT JOIN known USING (seq, symbol)
+"""
+
+
 def news_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl made ready for storing: clean text, tagged with every listed symbol it names."""
     data = MarketData(spark, data_dir)

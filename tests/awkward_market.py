@@ -34,6 +34,7 @@ WORDS = (
     "AAA $BBB2 (CCC) AAAX aab Mixed DDD_EEE éFFF gains Again RISK commission falls strong <b> </p> "
     "<3 > <i &amp;amp; &lt;b&gt; &nbsp; &copy; &#39; \xa0 \t \r\n é 📈 higher upbeat resilient"
 ).split(" ")
+WORDS += ["COMPANY\xa01", "company 0", "Company 10"]
 
 
 def write_awkward_market(folder: Path, seed: int = 1) -> None:
