@@ -20,8 +20,7 @@ AVERAGE_DAYS = 5
 PRICE_FEATURES = (*(f"return_{days}" for days in RETURN_DAYS), "ma_gap", "volatility")
 SENTIMENT_FEATURES = ("sentiment", *PRICE_FEATURES)
 
-# A sequence holds these values for each of a stock's last few samples.
-STEP_FEATURES = ("return_1", "sentiment")
+# A sequence holds the SENTIMENT_FEATURES of so many of a stock's last samples.
 SEQUENCE_DAYS = 8
 
 # No feature of a sample rests on more than this many closes, its own included.
@@ -86,16 +85,13 @@ def with_news_sentiment(samples: DataFrame, news: DataFrame) -> DataFrame:
 
 
 def with_sequences(samples: DataFrame) -> DataFrame:
-    """Add `sequence`: the STEP_FEATURES of the last SEQUENCE_DAYS samples, oldest first.
+    """Add `sequence`: the features of the stock's last samples in a row, oldest first.
 
-    Zeros stand in for the days before a stock's first sample.
+    It ends with the sample itself, and is shorter at the start of a stock's history.
     """
-    values = [
-        F.lag(name, age, 0.0).over(stock_history())
-        for age in reversed(range(SEQUENCE_DAYS))
-        for name in STEP_FEATURES
-    ]
-    return samples.withColumn("sequence", F.array(*values))
+    recent = stock_history().rowsBetween(1 - SEQUENCE_DAYS, 0)
+    steps = F.collect_list(F.array(*SENTIMENT_FEATURES)).over(recent)
+    return samples.withColumn("sequence", F.flatten(steps))
 
 
 def all_features(

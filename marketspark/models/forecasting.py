@@ -19,8 +19,8 @@ class ReturnModel(Protocol):
     def predict(self, samples: DataFrame, column: str) -> DataFrame:
         """`samples` with the forecast return added as `column`."""
 
-    def save(self, folder: str) -> dict:
-        """The document from which `load` restores the model, with any bulk put in `folder`."""
+    def save(self) -> dict:
+        """The document from which `load` restores the model."""
 
 
 class Evaluation(NamedTuple):

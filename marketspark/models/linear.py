@@ -5,7 +5,6 @@ pass, and what is left is a system with one equation per feature. Unlike an iter
 shows whether the fit is unique, and sums for different months can simply be added.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
@@ -21,8 +20,6 @@ from marketspark.operators.forecasts import BASELINE_NAME
 from marketspark.operators.indicators import stock_history
 from marketspark.session import small_frame
 
-log = logging.getLogger(__name__)
-
 LINEAR_NAME = "linear_regression"
 MIN_STOCK_PAIRS = 10
 
@@ -46,11 +43,11 @@ class LinearModel:
         terms = (F.col(feature) * weight for feature, weight in self.weights.items())
         return samples.withColumn(column, sum(terms, F.lit(self.intercept)))
 
-    def save(self, folder: str) -> dict:
+    def save(self) -> dict:
         return asdict(self)
 
     @classmethod
-    def load(cls, document: dict, folder: str) -> "LinearModel":
+    def load(cls, document: dict) -> "LinearModel":
         return cls(**document)
 
 
@@ -58,12 +55,6 @@ class LinearModel:
 BASELINE_MODEL = LinearModel(BASELINE_NAME, 0.0, {"ma_gap": 1.0})
 
 
-def untrained(name: str) -> LinearModel:
-    """What stands in for a model that had no samples to learn from: the forecast of no change."""
-    log.warning("there are no samples to train %s on", name)
-    return LinearModel(name, 0.0, {})
-
-
 @dataclass(frozen=True)
 class Moments:
     """The sums of products of (1, *features, next_return) over some samples."""

@@ -1,137 +1,72 @@
-"""A small recurrent network over each stock's recent returns and news tone.
+"""Recurrent networks, which read a stock's recent days one after another."""
 
-Training is synchronous and data-parallel. A hash of its key puts each sample in one of a fixed
-number of batches. For each step, all tasks add up the gradient of their samples of that batch, so
-the network does not depend on how many tasks or cores there are. Only gradients ever leave the
-executors, and a lost task is simply run again.
-"""
-
-import sys
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketspark.models.features import STEP_FEATURES
-from marketspark.models.forecasting import ReturnModel
-from marketspark.models.linear import untrained
-from marketspark.session import cached
+from marketspark.models.layers import Backward, Encoding, Shapes, Weights
+
+
+@dataclass(frozen=True)
+class PlainRecurrence:
+    """A cell whose state is replaced at every step."""
+
+    name: ClassVar[str] = "recurrent_network"
+    matrices: ClassVar[tuple[str, ...]] = ("candidate",)
+
+    width: int = 8
+
+    def shapes(self, steps: int, features: int) -> Shapes:
+        return dict.fromkeys(self.matrices, (features + self.width + 1, self.width))
+
+    def biases(self) -> Mapping[str, np.ndarray]:
+        return {}
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    def encode(self, weights: Weights, steps: np.ndarray, is_known: np.ndarray) -> Encoding:
+        state, trace = np.zeros((len(steps), self.width)), []
+        for step, known in zip(steps.swapaxes(0, 1), is_known.T[..., None]):
+            state, cell_backward = self.cell(weights, step, state)
+            state = state * known
+            trace.append((cell_backward, known))
 
-RECURRENT_NAME = "recurrent_network"
+        def through_time(errors: np.ndarray) -> None:
+            for cell_backward, known in reversed(trace):
+                errors = cell_backward(errors * known)
 
-HIDDEN_UNITS = 8
-EPOCHS = 4
-BATCHES = 6
-LEARNING_RATE = 0.15
-MOMENTUM = 0.5
+        return Encoding(state, through_time)
 
-# The cell reads a day's features, its own previous state and a constant.
-_CELL_INPUTS = len(STEP_FEATURES) + HIDDEN_UNITS + 1
-WEIGHT_COUNT = _CELL_INPUTS * HIDDEN_UNITS + HIDDEN_UNITS + 1
+    def cell(
+        self, weights: Weights, step: np.ndarray, state: np.ndarray
+    ) -> tuple[np.ndarray, Backward]:
+        """The next state, and the way back to this one."""
+        candidate, backward = weights.squashed("candidate", np.hstack([state, step]))
+        return candidate, lambda errors: backward(errors)[:, : self.width]
 
 
 @dataclass(frozen=True)
-class RecurrentModel:
-    """A trained network. It sees and forecasts returns in multiples of `return_scale`."""
-
-    name: str
-    settings: dict
-    return_scale: float
-    weights: list[float]
-
-    def predict(self, samples: DataFrame, column: str) -> DataFrame:
-        weights, scale = np.array(self.weights), self.return_scale
-
-        @F.arrow_udf("double")
-        def forecast(sequences: pa.Array) -> pa.Array:
-            return pa.array(run_network(weights, _days(sequences, scale))[0] * scale)
-
-        return samples.withColumn(column, forecast("sequence"))
-
-    def save(self, folder: str) -> dict:
-        return asdict(self)
-
-    @classmethod
-    def load(cls, document: dict, folder: str) -> "RecurrentModel":
-        return cls(**document)
-
-
-def fit_recurrent(samples: DataFrame, epochs: int = EPOCHS, seed: int = 7) -> ReturnModel:
-    """Learn `next_return` from the `sequence` of each sample."""
-    weights = np.random.default_rng(seed).normal(scale=0.2, size=WEIGHT_COUNT)
-    batch_no = F.pmod(F.xxhash64("stock_id", "date_id", F.lit(seed)), F.lit(BATCHES))
-    with cached(samples.select(batch_no.alias("batch_no"), "sequence", "next_return")) as training:
-        rows, spread = training.agg(F.count("*"), F.stddev_pop("next_return")).first()
-        if not rows:
-            return untrained(RECURRENT_NAME)
-        scale, velocity = spread or 1.0, 0
-        rates = np.linspace(LEARNING_RATE, 0, epochs * BATCHES, endpoint=False)
-        for step, rate in enumerate(rates):
-            batch = training.where(F.col("batch_no") == step % BATCHES)
-            slope = _mean_gradient(batch, weights, scale)
-            velocity = MOMENTUM * velocity + slope / max(1.0, np.linalg.norm(slope))
-            weights = weights - rate * velocity
-    settings = {"hidden_units": HIDDEN_UNITS, "epochs": epochs, "seed": seed}
-    return RecurrentModel(RECURRENT_NAME, settings, scale, weights.tolist())
-
-
-def _mean_gradient(samples: DataFrame, weights: np.ndarray, scale: float) -> np.ndarray:
-    """The gradient over all `samples`, wherever they lie. It is zero if there are none."""
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slope, rows = np.zeros(WEIGHT_COUNT), np.zeros(WEIGHT_COUNT)
-        for batch in filter(len, batches):
-            days, targets = _days(batch["sequence"], scale), batch["next_return"].to_numpy() / scale
-            slope += gradient(weights, days, targets) * len(batch)
-            rows += len(batch)
-        yield pa.record_batch({"index": np.arange(WEIGHT_COUNT), "slope": slope, "rows": rows})
-
-    sums = samples.mapInArrow(summed, "index long, slope double, rows double")
-    means = dict(sums.groupBy("index").agg(F.try_divide(F.sum("slope"), F.sum("rows"))).collect())
-    return np.array([means.get(index) or 0.0 for index in range(WEIGHT_COUNT)])
-
-
-def _days(sequences: pa.Array, scale: float) -> np.ndarray:
-    """The network's input, indexed by day, sample and feature."""
-    values = sequences.flatten().to_numpy().reshape(len(sequences), -1, len(STEP_FEATURES))
-    return values.swapaxes(0, 1) / [scale if name == "return_1" else 1 for name in STEP_FEATURES]
-
-
-def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Views of the cell, the output weights and the output bias within the flat weights."""
-    cell, output, bias = np.split(weights, [_CELL_INPUTS * HIDDEN_UNITS, WEIGHT_COUNT - 1])
-    return cell.reshape(_CELL_INPUTS, HIDDEN_UNITS), output, bias
-
-
-def run_network(weights: np.ndarray, days: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-    """Each sample's forecast, and the cell's input and state on every day."""
-    cell, output, bias = _layers(weights)
-    state, trace = np.zeros((days.shape[1], HIDDEN_UNITS)), []
-    for day in days:
-        cell_input = np.column_stack([day, state, np.ones(len(day))])
-        state = np.tanh(cell_input @ cell)
-        trace.append((cell_input, state))
-    return state @ output + bias, trace
-
-
-def gradient(weights: np.ndarray, days: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The gradient of half the mean squared error, by backpropagation through time."""
-    forecasts, trace = run_network(weights, days)
-    errors = (forecasts - targets) / len(targets)
-    slope = np.zeros_like(weights)
-    (cell, output, _), (cell_slope, output_slope, bias_slope) = _layers(weights), _layers(slope)
-    output_slope += errors @ trace[-1][1]
-    bias_slope += errors.sum()
-    state_errors = np.outer(errors, output)
-    for cell_input, state in reversed(trace):
-        cell_errors = state_errors * (1 - state**2)
-        cell_slope += cell_input.T @ cell_errors
-        state_errors = cell_errors @ cell[len(STEP_FEATURES) : -1].T
-    return slope
+class GatedRecurrence(PlainRecurrence):
+    """A gated recurrent unit (Cho et al., 2014), which can hold its state over many steps."""
+
+    name: ClassVar[str] = "gated_network"
+    matrices: ClassVar[tuple[str, ...]] = ("update", "reset", "candidate")
+
+    def biases(self) -> Mapping[str, np.ndarray]:
+        # The units start out with memories from one step to some fifty steps long.
+        return {"update": np.linspace(2, -4, self.width)}
+
+    def cell(
+        self, weights: Weights, step: np.ndarray, state: np.ndarray
+    ) -> tuple[np.ndarray, Backward]:
+        inputs = np.hstack([state, step])
+        update, to_update = weights.gate("update", inputs)
+        reset, to_reset = weights.gate("reset", inputs)
+        candidate, to_candidate = weights.squashed("candidate", np.hstack([reset * state, step]))
+
+        def backward(errors: np.ndarray) -> np.ndarray:
+            recalled = to_candidate(errors * update)[:, : self.width]
+            by_gates = to_update(errors * (candidate - state)) + to_reset(recalled * state)
+            return errors * (1 - update) + recalled * reset + by_gates[:, : self.width]
+
+        return state + update * (candidate - state), backward

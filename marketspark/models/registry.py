@@ -1,30 +1,23 @@
 """Saved models. Each save adds a version at its location, so none is ever overwritten."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from marketspark.models.forecasting import ReturnModel
 from marketspark.models.linear import LinearModel
-from marketspark.models.recurrent import RecurrentModel
+from marketspark.models.networks import NetworkModel
 from marketspark.models.trees import TreeModel
 from marketspark.sources.files import VersionLog
 
-_KINDS = {kind.__name__: kind for kind in (LinearModel, TreeModel, RecurrentModel)}
+_KINDS = {kind.__name__: kind for kind in (LinearModel, TreeModel, NetworkModel)}
 
 
 def save_model(
     spark: SparkSession, model: ReturnModel, location: str, candidates: Sequence[dict] = ()
 ) -> None:
     """Make `model` the newest at `location`, recording the `candidates` it was picked from."""
-    folder = f"files-{uuid.uuid4().hex}"
-    document = {
-        "kind": type(model).__name__,
-        "folder": folder,
-        "model": model.save(f"{location}/{folder}"),
-        "candidates": list(candidates),
-    }
+    document = {"kind": type(model).__name__, "model": model.save(), "candidates": list(candidates)}
     log = VersionLog(spark, location)
     while not log.add(log.newest()[0] + 1, document):
         continue
@@ -33,7 +26,7 @@ def save_model(
 def load_model(spark: SparkSession, location: str) -> ReturnModel:
     """The newest model saved at `location`."""
     document = _newest(spark, location)
-    return _KINDS[document["kind"]].load(document["model"], f"{location}/{document['folder']}")
+    return _KINDS[document["kind"]].load(document["model"])
 
 
 def load_candidates(spark: SparkSession, location: str) -> list[dict]:

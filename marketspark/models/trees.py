@@ -1,104 +1,134 @@
-"""Random forests and gradient-boosted trees, trained by MLlib on all stocks together."""
+"""Second-order boosted trees and random forests, trained on all stocks together.
 
+Training runs in as many tasks as the samples fill, and gives the same trees on any cluster.
+Forecasts are plain SQL expressions.
+"""
+
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from random import Random
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.models.features import PRICE_FEATURES
-from marketspark.models.forecasting import ReturnModel
-from marketspark.models.linear import untrained
-from marketspark.session import cached
+from marketspark.models.histograms import (
+    MAX_HESSIAN,
+    Bins,
+    Growth,
+    Node,
+    Tree,
+    grow_trees,
+    leaf_expression,
+)
+from marketspark.session import cached, checkpointed
 
 FOREST_NAME = "random_forest"
 BOOSTED_NAME = "boosted_trees"
 
 # Daily returns are mostly noise, so shallow trees with well-filled leaves generalise best.
 FOREST_SETTINGS = {
-    "numTrees": 16,
-    "maxDepth": 4,
-    "minInstancesPerNode": 50,
-    "featureSubsetStrategy": "0.8",
+    "trees": 16,
+    "depth": 4,
+    "min_hessian": 50,
+    "bins": 32,
+    "feature_share": 0.8,
     "seed": 7,
 }
 BOOSTED_SETTINGS = {
-    "maxIter": 6,
-    "maxDepth": 2,
-    "minInstancesPerNode": 50,
-    "stepSize": 0.2,
-    "seed": 7,
+    "trees": 6,
+    "depth": 2,
+    "min_hessian": 50,
+    "bins": 32,
+    "penalty": 10.0,
+    "learning_rate": 0.35,
 }
 
-# MLlib draws its samples partition by partition. Dealing the rows by key into a stated number of
-# shards keeps a model the same on any cluster. A large market needs more than these.
-SHARDS = 8
-
-_SAVED_AS = {FOREST_NAME: RandomForestRegressionModel, BOOSTED_NAME: GBTRegressionModel}
+# After so many boosted trees, their forecast is stored with the samples, so that a pass never
+# evaluates more of them than this.
+TREES_PER_STAGE = 16
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A trained tree ensemble, with the features and settings it was given."""
+    """An ensemble, whose forecast is the sum of the weights of the leaves that a sample reaches."""
 
     name: str
-    features: Sequence[str]
     settings: dict
-    ensemble: Model
+    trees: list[Tree]
 
     def predict(self, samples: DataFrame, column: str) -> DataFrame:
-        vectors = samples.withColumn("features", _vector(self.features))
-        predicted = self.ensemble.transform(vectors)
-        return predicted.drop("features").withColumnRenamed("prediction", column)
+        return samples.withColumn(column, _forecast(self.trees))
 
-    def save(self, folder: str) -> dict:
-        self.ensemble.save(folder)
-        return {"name": self.name, "features": list(self.features), "settings": self.settings}
+    def save(self) -> dict:
+        trees = [{number: node._asdict() for number, node in tree.items()} for tree in self.trees]
+        return {"name": self.name, "settings": self.settings, "trees": trees}
 
     @classmethod
-    def load(cls, document: dict, folder: str) -> "TreeModel":
-        return cls(**document, ensemble=_SAVED_AS[document["name"]].load(folder))
-
-
-def fit_forest(
-    samples: DataFrame, features: Sequence[str] = PRICE_FEATURES, shards: int = SHARDS, **settings
-) -> ReturnModel:
-    """Learn `next_return` with a random forest. `settings` override FOREST_SETTINGS."""
-    training = _dealt(samples, features, shards)
-    return _fit(FOREST_NAME, RandomForestRegressor, training, features, FOREST_SETTINGS | settings)
+    def load(cls, document: dict) -> "TreeModel":
+        trees = [{int(n): Node(**node) for n, node in tree.items()} for tree in document["trees"]]
+        return cls(document["name"], document["settings"], trees)
 
 
 def fit_boosted(
-    samples: DataFrame, features: Sequence[str] = PRICE_FEATURES, shards: int = SHARDS, **settings
-) -> ReturnModel:
-    """Learn `next_return` with boosted trees. `settings` override BOOSTED_SETTINGS."""
-    training = _dealt(samples, features, shards)
-    return _fit(BOOSTED_NAME, GBTRegressor, training, features, BOOSTED_SETTINGS | settings)
-
-
-def _dealt(samples: DataFrame, features: Sequence[str], shards: int) -> DataFrame:
-    key = ["stock_id", "date_id"]
-    dealt = samples.repartition(shards, *key).sortWithinPartitions(*key)
-    return dealt.select(_vector(features).alias("features"), "next_return")
+    samples: DataFrame, features: Sequence[str] = PRICE_FEATURES, **settings
+) -> TreeModel:
+    """Learn `next_return` by boosting half the squared error. `settings` override the defaults.
+
+    Each tree takes a Newton step from the forecast of the trees before it, which starts at 0.
+    """
+    settings = BOOSTED_SETTINGS | settings
+    growth = Growth(*(settings[name] for name in Growth._fields))
+    if not 0 < growth.learning_rate <= 1 or growth.penalty < 0:
+        raise ValueError("the learning rate lies above 0 and up to 1, and no penalty is negative")
+    with cached(samples.select(*features, "next_return")) as training:
+        bins, trees = Bins.of(training, features, "next_return", settings["bins"]), []
+        start = {"bins": bins.numbers(), "gradient": -F.col("next_return")}
+        staged, stage = training.withColumns(start | {"tree_no": F.lit(0), "hessian": F.lit(1)}), []
+        for _ in range(settings["trees"] if bins.size else 0):
+            rows = staged.withColumn("gradient", F.col("gradient") + _forecast(stage))
+            if len(stage) == TREES_PER_STAGE:
+                staged, stage = (rows := checkpointed(rows)), []
+            stage += grow_trees(rows, bins, growth)
+            trees.append(stage[-1])
+    return TreeModel(BOOSTED_NAME, settings, trees)
 
 
-def _fit(
-    name: str, learner: type[Estimator], samples: DataFrame, features: Sequence[str], settings: dict
-) -> ReturnModel:
-    with cached(samples) as training:
-        if training.isEmpty():
-            return untrained(name)
-        ensemble = learner(labelCol="next_return", **settings).fit(training)
-    return TreeModel(name, features, settings, ensemble)
-
-
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*features))
+def fit_forest(
+    samples: DataFrame, features: Sequence[str] = PRICE_FEATURES, **settings
+) -> TreeModel:
+    """Learn `next_return` with a random forest. `settings` override FOREST_SETTINGS.
+
+    How often a tree draws a sample is decided by a hash of the sample's key.
+    """
+    settings = FOREST_SETTINGS | settings
+    count, seed = settings["trees"], settings["seed"]
+    growth = Growth(settings["depth"], settings["min_hessian"], 0, learning_rate=1 / count)
+
+    def features_for(tree_no: int, number: int) -> list[str]:
+        drawn = math.ceil(settings["feature_share"] * len(features))
+        return Random(f"{seed} {tree_no} {number}").sample(list(features), drawn)
+
+    key = F.xxhash64("stock_id", "date_id", F.lit(seed)).alias("key")
+    with cached(samples.select(*features, "next_return", key)) as training:
+        bins = Bins.of(training, features, "next_return", settings["bins"])
+        drawn = (
+            training.withColumns({"bins": bins.numbers(), "gradient": -F.col("next_return")})
+            .withColumn("tree_no", F.explode(F.sequence(F.lit(1), F.lit(count))))
+            .withColumn("hessian", _poisson_count(F.xxhash64("key", "tree_no")))
+        )
+        trees = grow_trees(drawn.where(F.col("hessian") > 0), bins, growth, features_for)
+    return TreeModel(FOREST_NAME, settings, trees)
+
+
+def _forecast(trees: Sequence[Tree]) -> Column:
+    weights = [leaf_expression(tree, lambda _, leaf: f"{leaf.weight!r}D") for tree in trees]
+    return F.expr(" + ".join(["0D", *weights]))
+
+
+def _poisson_count(hashed: Column) -> Column:
+    """A count with a mean of 1, as a bootstrap of many samples gives, from an even 64-bit hash."""
+    shares = accumulate(math.exp(-1) / math.factorial(count) for count in range(MAX_HESSIAN))
+    return sum((hashed >= int((share - 0.5) * 2**64)).cast("int") for share in shares)

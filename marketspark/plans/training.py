@@ -5,8 +5,10 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketspark.models.attention import Transformer
 from marketspark.models.features import (
     SPLIT_DATE,
     all_features,
@@ -16,12 +18,26 @@ from marketspark.models.features import (
 )
 from marketspark.models.forecasting import ReturnModel, evaluate, with_predicted_close
 from marketspark.models.linear import BASELINE_MODEL, fit_linear, per_stock_fits
+from marketspark.models.networks import fit_network
+from marketspark.models.recurrent import GatedRecurrence, PlainRecurrence
 from marketspark.models.registry import save_model
-from marketspark.models.trees import fit_boosted, fit_forest
-from marketspark.session import cached, in_parallel, small_frame
+from marketspark.models.trees import BOOSTED_NAME, TreeModel, fit_boosted, fit_forest
+from marketspark.session import Totals, cached, in_parallel, small_frame
 from marketspark.sources.store import Replace, TableStore
 from marketspark.sources.table import Table
-from marketspark.sources.warehouse import FACT_DAILY_PRICES
+from marketspark.sources.warehouse import FACT_DAILY_PRICES, FACT_NEWS
+
+type Fit = Callable[[DataFrame], ReturnModel]
+
+# The ways to train a model, by the short name under which a job asks for one.
+FITS: dict[str, Fit] = {
+    "linear": fit_linear,
+    "forest": fit_forest,
+    "boosted": fit_boosted,
+    "recurrent": partial(fit_network, network=PlainRecurrence()),
+    "gated": partial(fit_network, network=GatedRecurrence()),
+    "attention": partial(fit_network, network=Transformer()),
+}
 
 PRICE_FEATURE_TABLE = Table(
     "price_features",
@@ -37,6 +53,21 @@ STOCK_COEFFICIENTS = Table(
     key=("stock_id",),
 )
 
+BOOSTED_NODES = Table(
+    "boosted_nodes",
+    """tree_no int, node_no bigint, feature string, threshold double, gain double,
+    gradient_sum double, hessian_sum double, weight double, learning_rate double, penalty double""",
+    key=("tree_no", "node_no"),
+)
+
+
+def held_out_tables(kind: str) -> tuple[Table, Table]:
+    """The held-out forecasts of the model of one of the FITS, and their error."""
+    forecasts = """stock_id bigint, date_id int, next_date_id int, actual_close decimal(18,4),
+        predicted_close double"""
+    error = "model_name string, test_rows bigint, rmse double"
+    return Table(f"{kind}_forecasts", forecasts), Table(f"{kind}_error", error)
+
 
 def build_feature_table(store: TableStore, split_date: date = SPLIT_DATE) -> None:
     """Rewrite the feature table from the daily fact."""
@@ -51,7 +82,7 @@ def fit_stock_models(store: TableStore) -> None:
 
 def train_and_forecast(
     daily: DataFrame,
-    fit: Callable[[DataFrame], ReturnModel],
+    fit: Fit,
     model_location: str,
     news: DataFrame | None = None,
     split_date: date = SPLIT_DATE,
@@ -60,10 +91,49 @@ def train_and_forecast(
 
     `news` is needed by models that use its sentiment.
     """
+    return _trained(daily, fit, model_location, news, split_date)[1]
+
+
+def train_and_publish(
+    store: TableStore, kind: str, model_location: str, split_date: date = SPLIT_DATE
+) -> DataFrame:
+    """Train and save one of the FITS, publish its `held_out_tables`, and return its error.
+
+    The error is taken while the forecasts are written. Boosted trees also publish every node.
+    """
+    daily, news = store.read(FACT_DAILY_PRICES), store.read(FACT_NEWS)
+    model, forecasts = _trained(daily, FITS[kind], model_location, news, split_date)
+    (forecast_table, error_table), found = held_out_tables(kind), Totals()
+    rmse = F.sqrt(F.avg((F.col("forecast") - F.col("next_return")) ** 2))
+    changes = [Replace(forecast_table, found.taken_from(forecasts, size=F.count("*"), rmse=rmse))]
+    if model.name == BOOSTED_NAME:
+        changes.append(Replace(BOOSTED_NODES, _nodes_of(store.spark, model)))
+
+    def error() -> Replace:
+        entry = model.name, found["size"], found["rmse"]
+        return Replace(error_table, small_frame(store.spark, [entry], error_table.columns))
+
+    store.publish(*changes, last=error)
+    return store.read(error_table)
+
+
+def _trained(
+    daily: DataFrame, fit: Fit, model_location: str, news: DataFrame | None, split_date: date
+) -> tuple[ReturnModel, DataFrame]:
     known, held_out = (all_features(c, news, split_date) for c in split_closes(daily, split_date))
     model = fit(in_split(known, "train"))
     save_model(daily.sparkSession, model, model_location)
-    return with_predicted_close(model, in_split(held_out, "test"))
+    return model, with_predicted_close(model, in_split(held_out, "test"))
+
+
+def _nodes_of(spark: SparkSession, model: TreeModel) -> DataFrame:
+    nodes = [
+        model.settings | {"tree_no": tree_no, "node_no": number} | node._asdict()
+        for tree_no, tree in enumerate(model.trees, 1)
+        for number, node in tree.items()
+    ]
+    rows = [[node[name] for name in BOOSTED_NODES.schema.names] for node in nodes]
+    return small_frame(spark, rows, BOOSTED_NODES.columns).coalesce(1)
 
 
 def train_best_model(

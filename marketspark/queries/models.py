@@ -1,12 +1,10 @@
 """Queries that train next-close models. Each model is saved to a new place in the shared folder."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.models import features, linear, recurrent, trees
-from marketspark.models.forecasting import ReturnModel
+from marketspark.models import features, linear, trees
 from marketspark.models.registry import save_model
 from marketspark.plans import training
 from marketspark.plans.prediction import score_with_saved_model
@@ -51,7 +49,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def _held_out_forecasts(
     spark: SparkSession,
     data_dir: str,
-    fit: Callable[[DataFrame], ReturnModel],
+    fit: training.Fit,
     with_news: bool = False,
 ) -> DataFrame:
     data, location = MarketData(spark, data_dir), new_run_folder(spark, "model")
@@ -83,10 +81,29 @@ def sentiment_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out weeks' closes as forecast by a recurrent network over returns and news tone."""
-    forecasts = _held_out_forecasts(spark, data_dir, recurrent.fit_recurrent, with_news=True)
+    forecasts = _held_out_forecasts(spark, data_dir, training.FITS["recurrent"], with_news=True)
     return forecasts.select(*_SAMPLE_KEY, *_OUTCOME)
 
 
+def gated_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out weeks' closes as forecast by gated recurrent units over prices and news tone."""
+    forecasts = _held_out_forecasts(spark, data_dir, training.FITS["gated"], with_news=True)
+    return forecasts.select(*_SAMPLE_KEY, *_OUTCOME)
+
+
+def attention_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out weeks' closes as forecast by a transformer, and the days that it attended to."""
+    forecasts = _held_out_forecasts(spark, data_dir, training.FITS["attention"], with_news=True)
+    return forecasts.select(*_SAMPLE_KEY, *_OUTCOME, "attention")
+
+
+def second_order_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train boosted trees, write their held-out forecasts and error, and return every node."""
+    store = MarketData(spark, data_dir).warehouse_copy([FACT_DAILY_PRICES])
+    training.train_and_publish(store, "boosted", new_run_folder(spark, "model"))
+    return store.read(training.BOOSTED_NODES)
+
+
 def per_stock_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each stock's return on its previous one. Returns the coefficients and next closes."""
     store = MarketData(spark, data_dir).warehouse_copy()

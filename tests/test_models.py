@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketspark.models import features, linear, recurrent, registry, trees
+from marketspark.models import features, linear, registry
 from marketspark.plans import training
 from marketspark.queries import models as queries
 from marketspark.queries.market_data import MarketData
@@ -107,7 +107,14 @@ def test_a_fit_that_is_not_unique_forecasts_the_mean(spark, rows, mean):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.forest_close_model, queries.boosted_close_model, queries.sequence_close_model]
+    "query",
+    [
+        queries.forest_close_model,
+        queries.boosted_close_model,
+        queries.sequence_close_model,
+        queries.gated_close_model,
+        queries.attention_close_model,
+    ],
 )
 def test_held_out_error_is_close_to_the_linear_fits(spark, sample_market, query):
     train, test = train_and_test(sample_market)
@@ -118,9 +125,14 @@ def test_held_out_error_is_close_to_the_linear_fits(spark, sample_market, query)
     assert rmse(errors) <= 1.05 * rmse(least_squares(train, test) - test.next_return)
 
 
-@pytest.mark.parametrize(
-    "fit", [linear.fit_linear, trees.fit_forest, trees.fit_boosted, recurrent.fit_recurrent]
-)
+@pytest.fixture
+def fit(request):
+    """One of the ways to train, for networks with a single pass over the samples."""
+    is_network = request.param in ("recurrent", "gated", "attention")
+    return partial(training.FITS[request.param], **({"epochs": 1} if is_network else {}))
+
+
+@pytest.mark.parametrize("fit", training.FITS, indirect=True)
 def test_a_loaded_model_forecasts_alike_from_whole_histories(spark, awkward_market, tmp_path, fit):
     data = MarketData(spark, awkward_market)
     daily, news = data[FACT_DAILY_PRICES], data[FACT_NEWS]
@@ -140,7 +152,7 @@ def test_a_model_is_given_the_training_samples_and_no_others(spark, awkward_mark
     assert_same_rows(fit.call_args.args[0].select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize("fit", [trees.fit_forest, trees.fit_boosted, recurrent.fit_recurrent])
+@pytest.mark.parametrize("fit", ["forest", "boosted", "recurrent", "attention"], indirect=True)
 def test_without_training_samples_no_change_is_forecast(spark, awkward_market, tmp_path, fit):
     data = MarketData(spark, awkward_market)
     forecasts = training.train_and_forecast(
@@ -170,20 +182,7 @@ def test_training_saves_the_best_candidate_and_records_all(spark, sample_market,
     assert len(list(Path(tmp_path).glob("*xxx/*.json"))) == 2
 
 
-def test_backpropagation_agrees_with_finite_differences():
-    chance = np.random.default_rng(0)
-    weights = chance.normal(scale=0.4, size=recurrent.WEIGHT_COUNT)
-    days, targets = chance.normal(size=(5, 11, 2)), chance.normal(size=11)
-
-    def loss(changed):
-        return np.mean((recurrent.run_network(changed, days)[0] - targets) ** 2) / 2
-
-    steps = np.eye(len(weights)) * 1e-6
-    numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
-    assert recurrent.gradient(weights, days, targets) == pytest.approx(numeric, abs=1e-7)
-
-
-@pytest.mark.parametrize("fit", [trees.fit_forest, partial(recurrent.fit_recurrent, epochs=1)])
+@pytest.mark.parametrize("fit", ["forest", "recurrent", "attention"], indirect=True)
 def test_a_model_does_not_depend_on_the_parallelism(spark, awkward_market, fit):
     data = MarketData(spark, awkward_market)
     samples = features.all_features(data[FACT_DAILY_PRICES], data[FACT_NEWS])
