@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketspark.functions.symbols import parse_names, parse_symbols
 from marketspark.functions.text import MARKET_LEXICON, Lexicon
 from marketspark.models.features import SPLIT_DATE
+from marketspark.monitoring import run_monitored
 from marketspark.operators.forecasts import FORECAST_CLOSES
 from marketspark.operators.messages import distinct_ticks
 from marketspark.operators.news import enriched_articles
@@ -26,6 +27,8 @@ from marketspark.plans import (
     prediction,
     price_load,
     questions,
+    scheduled,
+    symbol_pages,
     training,
     upkeep,
 )
@@ -36,8 +39,8 @@ from marketspark.sources import feeds, online, warehouse
 from marketspark.sources.readers import read_files, stream_files, stream_tick_topic
 from marketspark.sources.store import TableStore
 from marketspark.sources.table import Table
-from marketspark.streaming import alerts, daily, feed, ingest, prices
-from marketspark.streaming.target import StreamTarget, run_to_end
+from marketspark.streaming import alerts, daily, feed, ingest, prices, timed_feed, watermark
+from marketspark.streaming.target import StreamTarget
 
 type Arguments = argparse.Namespace
 type Command = Callable[[SparkSession, Arguments], object]
@@ -45,11 +48,14 @@ type Command = Callable[[SparkSession, Arguments], object]
 KAFKA_PREFIX = "kafka://"
 SHOWN_ROWS = 500
 LOAD_INTERVAL_SECONDS = 300
+PAGE_LISTS = ("bars", "days", "forecasts", "headlines")
 
 # Each streaming job with the feed that it reads.
 STREAMS = {
     "ingest": (ingest.ingest_ticks, feeds.TICK_MESSAGES),
     "on-time-bars": (ingest.keep_on_time_bars, feeds.TICK_MESSAGES),
+    "watermarked-bars": (watermark.keep_watermarked_bars, feeds.TICK_MESSAGES),
+    "timed-feed": (timed_feed.keep_timed_feed, feeds.TICK_MESSAGES),
     "live-feed": (feed.keep_live_feed, feeds.TICK_MESSAGES),
     "message-rates": (feed.keep_message_rates, feeds.TICK_MESSAGES),
     "latest-prices": (prices.keep_latest_prices, feeds.TICKS),
@@ -105,6 +111,15 @@ OPTIONS = {
     "--text": {"help": "what to search for"},
     "--sector": {"help": "the only sector to list"},
     "--by": {"choices": BOARDS, "help": "what to rank by"},
+    "--after": {"type": datetime.fromisoformat, "help": "the UTC time of the last push seen"},
+    "--delay-minutes": {"type": int, "help": "how far the watermark stays behind"},
+    "--state-partitions": {"type": int, "help": "how many tasks share the open bars"},
+    "--push-seconds": {"type": float, "help": "the time between the timed feed's pushes"},
+    "--wall-clock": {"action": "store_true", "help": "keep pushing while the topic is silent"},
+    "--by-name": {"action": "store_true", "help": "also tag the companies that an article names"},
+    "--kind": {"choices": training.FITS, "help": "the one model to train"},
+    "--pages": {"required": True, "help": "the store of serving tables"},
+    **{f"--{name}": {"type": int, "help": f"how many {name} to list"} for name in PAGE_LISTS},
 }
 
 COMMANDS: dict[str, tuple[Command, list[str]]] = {}
@@ -136,23 +151,37 @@ def _stores(spark: SparkSession, args: Arguments) -> tuple[TableStore, TableStor
     return TableStore(spark, args.store), TableStore(spark, args.online or args.store)
 
 
+def _given(args: Arguments, function: Callable, purpose: str) -> dict:
+    """The options that are named like the parameters of `function`."""
+    given = {}
+    for name, parameter in inspect.signature(function).parameters.items():
+        if (value := getattr(args, name, None)) is not None:
+            given[name] = value
+        elif parameter.default is parameter.empty:
+            raise SystemExit(f"{purpose} needs --{name}")
+    return given
+
+
+def _once_or_repeatedly[T](args: Arguments, load: Callable[[datetime | None], T]) -> T:
+    """Load once if a run time is given, and otherwise at every interval until stopped."""
+    while args.run_time is None:
+        due = time.monotonic() + args.interval
+        load(None)
+        time.sleep(max(due - time.monotonic(), 0))
+    return load(args.run_time)
+
+
 @command("name --data --output")
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
     return all_queries()[args.name](spark, args.data)
 
 
-@command("view --store --online --symbol --day --text --sector --by --length --output")
+@command("view --store --online --symbol --day --text --sector --by --after --length --output")
 def show(spark: SparkSession, args: Arguments) -> DataFrame:
     """Look something up in the stores."""
     view = getattr(MarketViews(*_stores(spark, args)), args.view)
-    given = {}
-    for name, parameter in inspect.signature(view).parameters.items():
-        if (value := getattr(args, name)) is not None:
-            given[name] = value
-        elif parameter.default is parameter.empty:
-            raise SystemExit(f"{args.view} needs --{name}")
-    return view(**given)
+    return view(**_given(args, view, args.view))
 
 
 @command("--store --online --panels")
@@ -161,7 +190,25 @@ def write_dashboard(spark: SparkSession, args: Arguments) -> None:
     dashboard.write_dashboard(MarketViews(*_stores(spark, args)), args.panels)
 
 
-@command("job --source --format --store --progress --every --warehouse")
+@command("--store --online --pages --dates")
+def publish_pages(spark: SparkSession, args: Arguments) -> None:
+    """Write the serving tables from which any one symbol's page is read cheaply."""
+    facts, prices_store = _stores(spark, args)
+    latest, bars = map(prices_store.read, (online.LATEST_PRICES, online.BARS))
+    symbol_pages.publish_pages(TableStore(spark, args.pages), facts, latest, bars, args.dates)
+
+
+@command("--pages --symbol --day --bars --days --forecasts --headlines --output")
+def page(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show one symbol's company, price, bars, closes, forecasts and headlines."""
+    serve = symbol_pages.SymbolPages(TableStore(spark, args.pages)).page
+    return serve(**_given(args, serve, "a page"))
+
+
+@command(
+    """job --source --format --store --progress --every --warehouse --symbols --delay-minutes
+    --state-partitions --push-seconds --wall-clock --run-time"""
+)
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job, resuming where it last stopped."""
     job, source = STREAMS[args.job]
@@ -173,9 +220,14 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         rows = stream_tick_topic(spark, *args.source.removeprefix(KAFKA_PREFIX).split("/", 1))
     else:
         raise SystemExit(f"{args.job} reads {source.name}, which Kafka does not carry")
-    if "warehouse" in inspect.signature(job).parameters:
-        job = partial(job, warehouse=TableStore(spark, args.warehouse or args.store))
-    run_to_end(job(rows, StreamTarget(args.store, args.progress, args.every)))
+    target = StreamTarget(args.store, args.progress, args.every)
+    if job is ingest.ingest_ticks:
+        scheduled.run_tick_ingest(rows, target, args.run_time)
+        return
+    args.warehouse = TableStore(spark, args.warehouse or args.store)
+    start = partial(job, rows, target)
+    start = partial(start, **_given(args, start, args.job))
+    run_monitored(TableStore(spark, args.store), job.__name__, start)
 
 
 @command("--store --data")
@@ -227,12 +279,7 @@ def load_prices(spark: SparkSession, args: Arguments) -> price_load.PriceLoad:
 @command("--store --online --run-time --interval")
 def load_changes(spark: SparkSession, args: Arguments) -> price_load.PriceLoad | None:
     """Load the dates whose online bars have changed: once for a run time, or else repeatedly."""
-    stores = _stores(spark, args)
-    while args.run_time is None:
-        due = time.monotonic() + args.interval
-        price_load.load_changed_prices(*stores)
-        time.sleep(max(due - time.monotonic(), 0))
-    return price_load.load_changed_prices(*stores, args.run_time)
+    return _once_or_repeatedly(args, partial(scheduled.run_price_load, *_stores(spark, args)))
 
 
 @command("--store --companies --source --format --dates --run-time")
@@ -250,6 +297,20 @@ def crawl_to_facts(spark: SparkSession, args: Arguments) -> chains.NewsChain:
     return chains.crawl_to_facts(*_stores(spark, args), crawl, args.dates, args.run_time)
 
 
+@command("--store --online --source --format --by-name --run-time")
+def store_crawl(spark: SparkSession, args: Arguments) -> str:
+    """Clean, tag and store one crawl's articles, and log the run."""
+    articles = _source(spark, args, feeds.RAW_NEWS)
+    written = scheduled.run_news_crawl(*_stores(spark, args), articles, args.run_time, args.by_name)
+    return f"stored {written} articles"
+
+
+@command("--store --online --run-time --interval")
+def load_news_changes(spark: SparkSession, args: Arguments) -> news_load.NewsLoad | None:
+    """Load the dates whose stored articles have changed: once for a run time, or repeatedly."""
+    return _once_or_repeatedly(args, partial(scheduled.run_news_load, *_stores(spark, args)))
+
+
 @command("--store --source --format --dates --enrich --warehouse")
 def store_news(spark: SparkSession, args: Arguments) -> str:
     """Upsert crawled articles into the online store."""
@@ -278,10 +339,13 @@ def predict(spark: SparkSession, args: Arguments) -> DataFrame:
         raise SystemExit(str(error)) from error
 
 
-@command("--store --model --split-date")
+@command("--store --model --kind --split-date")
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Train the candidate models and save the best."""
-    daily_prices = TableStore(spark, args.store).read(warehouse.FACT_DAILY_PRICES)
+    """Train the candidate models and save the best, or train and save a model of one kind."""
+    store = TableStore(spark, args.store)
+    if args.kind:
+        return training.train_and_publish(store, args.kind, args.model, args.split_date)
+    daily_prices = store.read(warehouse.FACT_DAILY_PRICES)
     return training.train_best_model(daily_prices, args.model, args.split_date)
 
 

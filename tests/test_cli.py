@@ -23,6 +23,7 @@ def test_query_writes_its_result(spark, awkward_market, tmp_path):
 
 def test_a_first_day_from_empty_stores(spark, awkward_market, tmp_path, capsys):
     feeds, online, dw = awkward_market, tmp_path / "online", tmp_path / "warehouse"
+    page = f"{tmp_path}/page"
     for line in [
         f"seed --store {dw} --source {feeds}/raw_company_info.parquet",
         f"""stream ingest --store {online} --source {feeds}/tick_messages.parquet
@@ -32,6 +33,8 @@ def test_a_first_day_from_empty_stores(spark, awkward_market, tmp_path, capsys):
         f"store-news --store {online} --source {feeds}/raw_news.parquet --enrich --warehouse {dw}",
         f"load-news --store {dw} --source {online} --format store --outlets wire",
         f"predict --store {dw} --run-time 2025-03-08",
+        f"publish-pages --store {dw} --online {online} --pages {tmp_path}/pages",
+        f"page --pages {tmp_path}/pages --symbol aaa --day 2025-03-07 --bars 2 --output {page}",
         f"show price_board --store {dw} --online {online} --output {tmp_path}/board",
         f"tidy --store {online}",
         f"show quote --store {dw} --online {online} --symbol unheard",
@@ -41,6 +44,7 @@ def test_a_first_day_from_empty_stores(spark, awkward_market, tmp_path, capsys):
     stocks = TableStore(spark, str(dw)).read(DIM_STOCK)
     assert values(spark.read.parquet(f"{tmp_path}/board"), "symbol") == values(stocks, "symbol")
     assert "UNHEARD" in capsys.readouterr().out
+    assert len(spark.read.parquet(page).first().bar_closes) == 2
     with pytest.raises(SystemExit, match="needs --day"):
         main(f"show intraday --store {online} --symbol aaa".split(), spark)
     warehouse = TableStore(spark, str(dw))
@@ -61,6 +65,13 @@ def test_the_other_jobs_on_an_imported_warehouse(spark, awkward_market, tmp_path
         f"stream price-alerts --source {feeds}/ticks.parquet --progress {tmp_path}/progress": "",
         f"train --model {tmp_path}/model --split-date 2025-01-15": "boosted_trees",
         f"score --model {tmp_path}/model": "2025-03-11",
+        f"train --model {tmp_path}/model --kind linear": "linear_regression",
+        f"""stream timed-feed --source {feeds}/tick_messages.parquet --progress {tmp_path}/feed
+            --symbols quiet --push-seconds 60""": "",
+        "show pushes --after 2025-03-09": "placeholder",
+        f"store-crawl --source {feeds}/raw_news.parquet --by-name": "stored",
+        "load-news-changes --run-time 2025-03-11": "inserted_facts",
+        "show attempts": "succeeded",
         "indicators --since 2025-01-01": "",
         "check": "long_symbol",
         "ask gainers": "answered",
