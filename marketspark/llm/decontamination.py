@@ -6,13 +6,15 @@ substitutions fall in a window, one mask fits between them. Joining the seeds of
 finds every overlap, and the words around each hit then confirm or refute it.
 """
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.llm.batches import id_and_text, text_batches
@@ -24,9 +26,12 @@ from marketspark.session import checkpointed
 # Five masks of six words each. Together they miss no window of 13 words with 3 substitutions.
 MASKS = ("1111011", "10101111", "110010111", "1110100011", "11000110011")
 
+# A seed that the benchmark has more often than this is joined together with a word around it.
+MAX_PLAIN_SEED_USES = 8
+
 _PREFILTER_ERROR_RATE = 1e-12
 _SEEDS_PER_BATCH = 20_000
-_SEEDS = "id bigint, seed bigint, position bigint, n_words bigint, around array<int>"
+_SEEDS = "id bigint, seed bigint, position bigint, width bigint, around array<int>"
 
 
 def _steps(mask: str) -> list[int]:
@@ -38,8 +43,9 @@ class SeedScheme:
     """What counts as an overlap, and the masks that find it.
 
     An overlap is `window` consecutive words of an item that stand in a document with at most
-    `substitutions` of them replaced. A shorter item must stand there whole and unchanged. Items of
-    fewer than `min_item_words` words are too common as phrases to count as evidence.
+    `substitutions` of them replaced. A shorter item must stand there whole, with at most the same
+    share replaced. Items of fewer than `min_item_words` words are found like the others, but are
+    too common as phrases to count as evidence.
     """
 
     window: int = 13
@@ -57,6 +63,23 @@ class SeedScheme:
             if not any(placement.isdisjoint(swapped) for placement in placements):
                 raise ValueError(f"no mask survives substitutions at {swapped}")
 
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """Lossless masks for the windows of an item, which are `width` words long."""
+        if width >= self.window:
+            return self.masks
+        if not (swaps := width * self.substitutions // self.window):
+            return ("1" * width,)
+        # Words are dealt into swaps + 2 hands, of which two hold no swapped word. All widths with
+        # as many swaps share the masks of the shortest.
+        places, hands = range(-(-swaps * self.window // self.substitutions)), swaps + 2
+        pairs = combinations(range(hands), 2)
+        masks = ("".join("01"[place % hands in pair] for place in places) for pair in pairs)
+        return tuple(sorted({mask.strip("0") for mask in masks}))
+
+    def allowed(self, width: Column) -> Column:
+        """How many words of a window may be replaced."""
+        return F.floor(width * self.substitutions / self.window)
+
 
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()
@@ -64,7 +87,8 @@ def find_overlaps(
     """One row for each alignment at which a `benchmark` item (item_id, text) overlaps a document.
 
     Returns `doc_id`, `item_id`, the document's words from `start_word` up to `end_word` that the
-    overlapping windows span, `item_start_word`, and the fewest `substitutions` of any window.
+    overlapping windows span, `item_start_word`, the fewest `substitutions` of any window, and
+    whether the item is long enough to be evidence (`is_evidence`).
 
     Words are compared without case and punctuation. Null and empty texts overlap nothing. Repeated
     rows give each alignment once, and a null id is reported like any other.
@@ -72,14 +96,15 @@ def find_overlaps(
     A Bloom filter of the benchmark's seeds keeps nearly all other seeds from leaving their task.
     """
     items = id_and_text(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    tested = checkpointed(items.mapInArrow(lambda rows: _seeds(rows, scheme, None), _SEEDS))
-    n_seeds = tested.count()
+    masks = {width: scheme.masks_for(width) for width in range(1, scheme.window + 1)}
+    tested = checkpointed(items.mapInArrow(partial(_seeds, scheme, masks, None), _SEEDS))
+    n_seeds, widths = tested.agg(F.count("*"), F.collect_set("width")).first()
     n_bytes = min(filter_bytes(n_seeds, _PREFILTER_ERROR_RATE), MAX_FILTER_BYTES)
     known = build_filter(tested.select("seed"), n_seeds, n_bytes)
 
-    trained = id_and_text(documents).mapInArrow(lambda rows: _seeds(rows, scheme, known), _SEEDS)
-    tested = tested.toDF("item_id", "seed", "item_position", "item_words", "item_around")
-    hits = lookup_join(trained, tested, "seed", "id").withColumnRenamed("id", "doc_id")
+    needed = {width: masks[width] for width in widths}
+    trained = id_and_text(documents).mapInArrow(partial(_seeds, scheme, needed, known), _SEEDS)
+    hits = seed_hits(trained, tested, scheme)
     return (
         _confirmed(hits, scheme)
         .groupBy("doc_id", "item_id", "shift")
@@ -88,6 +113,7 @@ def find_overlaps(
             F.max("end").alias("end_word"),
             F.min(F.col("start") - F.col("shift")).alias("item_start_word"),
             F.min("swaps").alias("substitutions"),
+            (F.max(F.col("end") - F.col("start")) >= scheme.min_item_words).alias("is_evidence"),
         )
         .drop("shift")
     )
@@ -96,29 +122,70 @@ def find_overlaps(
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()
 ) -> DataFrame:
-    """The rows of `documents` whose text overlaps no item. Ids play no part, so any may be null."""
+    """The rows of `documents` without evidence of an item. Ids play no part and may be null."""
     by_content = documents.select(F.xxhash64("text").alias("doc_id"), "text")
-    overlaps = find_overlaps(by_content, benchmark, scheme)
+    overlaps = find_overlaps(by_content, benchmark, scheme).where("is_evidence")
     leaked = overlaps.select(F.col("doc_id").alias("content")).distinct()
     rows = documents.select(F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
     return lookup_join(rows, leaked, "content", "row.doc_id", "left_anti").select("row.*")
 
 
+def seed_hits(trained: DataFrame, tested: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """The pairs of a document's and an item's seed around which an overlap could lie.
+
+    A stock phrase would pair every item and document that have it. So a common seed must agree in
+    a word around it as well. An overlap agrees in all but a few of its words, and thus in one that
+    is not among the item's commonest there: leaving those out loses nothing.
+    """
+    uses = tested.groupBy("seed").count()
+    common = uses.where(F.col("count") > MAX_PLAIN_SEED_USES).withColumnRenamed("count", "uses")
+
+    def keyed(seeds: DataFrame) -> DataFrame:
+        def with_word(word: Column, step: Column) -> Column:
+            return F.when(word != 0, F.xxhash64("seed", step, word))
+
+        extended = F.array_compact(F.transform("around", with_word))
+        keys = F.when(F.isnull("uses"), F.array("seed")).otherwise(extended)
+        return lookup_join(seeds, common, "seed", "id", "left").withColumn("key", F.explode(keys))
+
+    items = checkpointed(keyed(tested))
+    of_seed = Window.partitionBy("id", "position", "seed", "around").orderBy(F.desc("count"), "key")
+    agreeing = F.col("width") - scheme.allowed(F.col("width"))
+    items = (
+        lookup_join(items, items.groupBy("key").count(), "key", "id")
+        .withColumn("rank", F.dense_rank().over(of_seed))
+        .where(F.isnull("uses") | (F.col("rank") >= agreeing))
+        .withColumnsRenamed({name: f"item_{name}" for name in ("id", "position", "around")})
+        .select("key", "width", "item_id", "item_position", "item_around")
+    )
+    hits = lookup_join(keyed(trained.drop("width")), items, "key", "id")
+    return hits.withColumnRenamed("id", "doc_id")
+
+
 def _seeds(
-    batches: Iterator[pa.RecordBatch], scheme: SeedScheme, known: BloomFilter | None
+    scheme: SeedScheme,
+    masks: Mapping[int, tuple[str, ...]],
+    known: BloomFilter | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """The seeds of each text that pass `known`, each with the words that a window could add to it.
 
-    In `around`, the seed starts in the middle, and zero marks a place outside the text.
+    Without `known`, the texts are items, and each has only the `masks` of its own width. In
+    `around`, the seed starts in the middle, and zero marks a place outside the text.
     """
     reach = np.arange(1 - scheme.window, scheme.window)
     for batch in text_batches(batches):
         words = plain_words(batch["text"])
         hashes, offsets = words.hashes(), offsets_of(words.lengths)
         marks = (hashes | 1).astype(np.int32)
-        for mask_no, mask in enumerate([*scheme.masks, "1" * scheme.min_item_words]):
-            seeds = sequence_hashes(hashes, _steps(mask)) + np.uint64(mask_no)
-            passing = known.passing(seeds) if known else np.arange(len(seeds))
+        widths = np.minimum(words.lengths, scheme.window)
+        for mask in sorted(set().union(*masks.values())):
+            seeds = sequence_hashes(hashes, _steps(mask)) + np.uint64(zlib.crc32(mask.encode()))
+            if known:
+                passing = known.passing(seeds)
+            else:
+                is_own = np.isin(widths, [width for width, own in masks.items() if mask in own])
+                passing = np.flatnonzero(is_own[words.rows()])
             for first in range(0, len(passing), _SEEDS_PER_BATCH):
                 at = passing[first : first + _SEEDS_PER_BATCH]
                 rows = np.searchsorted(offsets, at, side="right") - 1
@@ -129,7 +196,7 @@ def _seeds(
                     "id": batch["doc_id"].take(rows),
                     "seed": seeds[at].view(np.int64),
                     "position": at - offsets[rows],
-                    "n_words": words.lengths[rows],
+                    "width": widths[rows],
                     "around": list_array(around.ravel(), np.full(len(at), len(reach))),
                 }
                 yield pa.record_batch(found).filter(at + len(mask) <= offsets[rows + 1])
@@ -141,9 +208,7 @@ def _confirmed(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
     These are column expressions because hits are confirmed in the task that finds the seeds, where
     a second Python step would need a second worker.
     """
-    window, first = scheme.window, F.col("first")
-    width = F.least("item_words", F.lit(window))
-    allowed = F.when(F.col("item_words") >= window, scheme.substitutions).otherwise(0)
+    window, first, width = scheme.window, F.col("first"), F.col("width")
 
     def cost(own: Column, item: Column) -> Column:
         # A window that reaches outside either text costs more than any scheme allows.
@@ -153,10 +218,9 @@ def _confirmed(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
     swaps = sum(F.when(width > step, F.col("costs")[first + step]).otherwise(0) for step in steps)
     start = F.col("position") - (window - 1) + first
     return (
-        hits.where(F.col("item_words") >= scheme.min_item_words)
-        .withColumn("costs", F.zip_with("around", "item_around", cost))
+        hits.withColumn("costs", F.zip_with("around", "item_around", cost))
         .withColumn("first", F.explode(F.lit(list(steps))))
-        .where(swaps <= allowed)
+        .where(swaps <= scheme.allowed(width))
         .select(
             "doc_id",
             "item_id",

@@ -81,7 +81,7 @@ def default_tokenizer(name: str = TOKENIZER_FILE) -> str:
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, by five-word shingles and a similarity of 0.75."""
-    return jaccard_join(read_table(spark, folder, "documents")).drop("digest")
+    return jaccard_join(read_table(spark, folder, "documents"), count_links=False).drop("digest")
 
 
 JACCARD_COMPONENTS_SQL = r"""
@@ -107,8 +107,7 @@ WITH RECURSIVE split AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
 
@@ -133,21 +132,25 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark passages, of how many items, and how long at most."""
-    documents = read_table(spark, folder, "documents")
+    """Whether each document holds benchmark passages, of how many items, and how long at most.
+
+    `n_short_items` counts the items in it that are too short to be evidence of a leak.
+    """
+    documents, is_evidence = read_table(spark, folder, "documents"), F.col("is_evidence")
     found = (
         find_overlaps(documents, read_table(spark, folder, "benchmark"))
         .groupBy("doc_id")
         .agg(
-            F.count_distinct(F.struct("item_id")).alias("n_items"),
+            F.count_distinct(F.when(is_evidence, F.struct("item_id"))).alias("n_items"),
             F.max(F.col("end_word") - F.col("start_word")).alias("overlap_words"),
+            F.count_distinct(F.when(~is_evidence, F.struct("item_id"))).alias("n_short_items"),
         )
     )
     return (
         documents.select("doc_id")
         .join(found, "doc_id", "left")
-        .fillna(0, ["n_items", "overlap_words"])
-        .select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "overlap_words")
+        .fillna(0, found.columns[1:])
+        .select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *found.columns[1:])
     )
 
 

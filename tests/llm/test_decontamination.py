@@ -1,9 +1,11 @@
 import re
+from itertools import combinations
 from random import Random
 
 import pytest
 
 from marketspark import session
+from marketspark.llm import decontamination
 from marketspark.llm.decontamination import SeedScheme, decontaminate, find_overlaps
 from marketspark.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
@@ -18,25 +20,27 @@ def brute_force(texts: list, items: list) -> list[tuple]:
     """Compare every window of every item with every window of every text."""
     found = {}
     for item_id, item in enumerate(re.findall(r"\w+", (item or "").lower()) for item in items):
-        width, allowed = (13, 3) if len(item) >= 13 else (max(len(item), 6), 0)
+        width = min(len(item), 13) or 1
+        allowed = width * 3 // 13
         for doc_id, text in enumerate(re.findall(r"\w+", (text or "").lower()) for text in texts):
             for start in range(len(text) - width + 1):
                 for item_start in range(len(item) - width + 1):
                     pairs = zip(text[start : start + width], item[item_start:])
                     if (swaps := sum(a != b for a, b in pairs)) <= allowed:
                         windows = found.setdefault((doc_id, item_id, start - item_start), [])
-                        windows.append((start, start + width, item_start, swaps))
+                        windows.append((start, start + width, item_start, swaps, width >= 6))
     return sorted(
-        (doc_id, item_id, own[0][0], own[-1][1], own[0][2], min(window[3] for window in own))
+        (doc_id, item_id, own[0][0], own[-1][1], own[0][2], *min(window[3:] for window in own))
         for (doc_id, item_id, _), own in found.items()
     )
 
 
-@pytest.mark.parametrize("broadcast_bytes", [session.MAX_BROADCAST_BYTES, 0])
-def test_overlaps_agree_with_comparing_all_windows(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes, plain_uses", [(session.MAX_BROADCAST_BYTES, 8), (0, 0)])
+def test_overlaps_agree_with_comparing_all_windows(spark, monkeypatch, broadcast_bytes, plain_uses):
+    monkeypatch.setattr(decontamination, "MAX_PLAIN_SEED_USES", plain_uses)
     monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", broadcast_bytes)
     random = Random(1)
-    items = [words(random, size) for size in (3, 6, 12, 13, 20, 30)]
+    items = [words(random, size) for size in (1, 3, 5, 6, 9, 12, 13, 20, 30)]
     texts = []
     for item in items * 12:
         passage = list(item[random.choice([0, 0, 1, 5]) :])
@@ -47,7 +51,7 @@ def test_overlaps_agree_with_comparing_all_windows(spark, monkeypatch, broadcast
     texts, items = texts + ODD_TEXTS, [*map(" ".join, items), None, ""]
 
     expected = brute_force(texts, items)
-    assert {overlap[-1] for overlap in expected} == {0, 1, 2, 3}
+    assert {overlap[-2] for overlap in expected} == {0, 1, 2, 3}
     found = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items))
     assert values(found) == expected
 
@@ -59,7 +63,7 @@ def test_only_contaminated_rows_go_whatever_their_ids(spark):
     leaks = [(1, f"{prose(random, 200_000)} {item}"), (2, item), (2, item), (None, item)]
     others = [(None, clean), (2, clean), (3, None), (4, head), (5, tail)]
     given = documents(spark, leaks + others)
-    kept = decontaminate(given, benchmark(spark, [item, item]))
+    kept = decontaminate(given, benchmark(spark, [item, item, clean.split()[0]]))
     assert kept.columns == given.columns
     assert values(kept, "doc_id text") == others
 
@@ -73,3 +77,31 @@ def test_empty_tables_overlap_nothing(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask survives"):
         SeedScheme(substitutions=4)
+
+
+@pytest.mark.parametrize("width", range(1, 13))
+def test_the_masks_of_short_items_are_lossless(width):
+    placements = [
+        {shift + step for step, mark in enumerate(mask) if mark == "1"}
+        for mask in SeedScheme().masks_for(width)
+        for shift in range(width - len(mask) + 1)
+    ]
+    for swapped in combinations(range(width), width * 3 // 13):
+        assert any(placement.isdisjoint(swapped) for placement in placements)
+
+
+def test_a_stock_phrase_does_not_pair_all_its_items_and_documents(spark, monkeypatch):
+    hits, seed_hits = [], decontamination.seed_hits
+
+    def counted(*sides):
+        hits.append(seed_hits(*sides).select("doc_id", "item_id").distinct().count())
+        return seed_hits(*sides)
+
+    def question(number: int) -> str:
+        subject = " ".join(f"{letter}{number}" for letter in "abcdefgh")
+        return f"which of the following best describes the {subject}"
+
+    monkeypatch.setattr(decontamination, "seed_hits", counted)
+    texts, items = map(question, range(299, 600)), map(question, range(300))
+    found = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert values(found, "doc_id item_id") == [(0, 299)] and hits == [1]
