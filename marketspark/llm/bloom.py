@@ -24,10 +24,13 @@ class BloomFilter:
 
     def may_hold(self, hashed: Column) -> Column:
         """False only if the bigint `hashed` is not in the set."""
-        # The optimizer folds this into one array constant.
-        words = F.split(F.lit(",".join(map(str, self.words.tolist()))), ",").cast("array<bigint>")
-        bits = _bits_of(hashed, self.probes, 64 * len(self.words))
-        return F.forall(bits, lambda bit: F.getbit(words[F.shiftright(bit, 6)], bit % 64) == 1)
+        octets = F.lit(self.words.astype("<i8").tobytes())
+
+        def is_set(bit: Column) -> Column:
+            octet = F.conv(F.hex(F.substring(octets, F.shiftright(bit, 3) + 1, 1)), 16, 10)
+            return F.getbit(octet.cast("int"), bit % 8) == 1
+
+        return F.forall(_bits_of(hashed, self.probes, 64 * len(self.words)), is_set)
 
     def passing(self, hashes: np.ndarray) -> np.ndarray:
         """The places of those unsigned `hashes` that may be in the set."""
@@ -85,13 +88,12 @@ class BloomCascade:
         return answer
 
 
-def build_cascade(
-    listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_FILTER_BYTES
-) -> BloomCascade | None:
+def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade:
     """The cascade that tells the `listed` keys from the rest of `universe`.
 
     Both have one non-null string column, `key`, and may repeat keys. Of the universe, only the keys
-    that pass the first level are shuffled. Returns None if the levels would exceed `max_bytes`.
+    that pass the first level are shuffled. The levels take a few bytes for each listed key, and
+    grow only with the logarithm of the universe.
     """
     encoded = checkpointed(listed.distinct())
     n_keys = encoded.count()
@@ -102,8 +104,6 @@ def build_cascade(
     levels, others = [], universe
     while n_keys:
         n_bytes = filter_bytes(n_keys, error_rate)
-        if n_bytes + sum(level.words.nbytes for level in levels) > max_bytes:
-            return None
         hashed = F.xxhash64(F.lit(len(levels)), "key")
         levels.append(build_filter(encoded.select(hashed), n_keys, n_bytes))
         mistaken = others.where(levels[-1].may_hold(hashed))

@@ -5,20 +5,23 @@ universe, so a Bloom filter cascade answers exactly which of them are listed. Pa
 they lie, without a join, and a host that holds most of the corpus costs nothing extra.
 """
 
+import math
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.llm.bloom import MAX_FILTER_BYTES, build_cascade
-from marketspark.operators.skew import salted_join
+from marketspark.llm.bloom import build_cascade
 from marketspark.session import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
 _DOMAIN = "domain"
 
+# Bounds the filters that are collected and sent to the tasks at once.
+KEYS_PER_CASCADE = 1 << 22
+
 
 def url_host(url: Column | str) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; else empty."""
@@ -34,7 +37,7 @@ def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
     blocked_domains: DataFrame,
-    max_filter_bytes: int = MAX_FILTER_BYTES,
+    keys_per_cascade: int = KEYS_PER_CASCADE,
 ) -> DataFrame:
     """Give each row of `pages` (page_id, url) its `host`, `path`, `rule` and `verdict`.
 
@@ -45,20 +48,25 @@ def judge_urls(
 
     A url that is null or lacks `://` has an empty host and path and is allowed. Repeated pages are
     each returned. A rule's null path is empty; entries without a host or a verdict fit nothing.
-    Lists whose cascade would exceed `max_filter_bytes` are joined instead, with the same result.
+    Longer lists than `keys_per_cascade` are dealt by hash to several cascades, applied in turn.
     """
     entries = checkpointed(_entries(rules, blocked_domains))
     labels = F.size(F.split("host", r"\."))
-    depth, path_lengths = entries.agg(F.max(labels), F.collect_set(F.length("path"))).first()
+    shapes = F.max(labels), F.collect_set(F.length("path"))
+    n_keys, depth, path_lengths = entries.agg(F.count("*"), *shapes).first()
     listed = entries.select(_key(F.struct("host", "path", "kind")).alias("key"))
 
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     possible = _possible_entries(depth or 1, sorted(path_lengths))
     universe = located.select(F.explode(F.transform(possible, _key)).alias("key"))
-    if cascade := build_cascade(listed, universe, max_filter_bytes):
-        fitted = located.withColumn("fits", F.filter(possible, lambda e: cascade.holds(_key(e))))
-    else:
-        fitted = _fitted_by_join(located, possible, listed)
+    shares = math.ceil(n_keys / keys_per_cascade) or 1
+    fitted = located.withColumn("fits", F.array())
+    for share in range(shares):
+        is_listed = _membership(listed, universe, share, shares)
+        found = F.filter(possible, lambda entry: is_listed(_key(entry)))
+        # The checkpoint keeps any one task from carrying more than one cascade.
+        fitted = checkpointed(fitted) if share else fitted
+        fitted = fitted.withColumn("fits", F.concat("fits", found))
 
     rule = _longest(F.filter("fits", lambda entry: entry.kind != _DOMAIN))
     domain = _longest(F.filter("fits", lambda entry: entry.kind == _DOMAIN))
@@ -84,6 +92,18 @@ def domains_named_with(pages: DataFrame, words: Sequence[str]) -> DataFrame:
     return pages.select(domain).where(F.col("domain") != "").distinct()
 
 
+def _membership(
+    listed: DataFrame, universe: DataFrame, share: int, shares: int
+) -> Callable[[Column], Column]:
+    """The test of whether a key of the `universe` is listed, and in one `share` of all keys."""
+
+    def is_own(key: Column) -> Column:
+        return F.pmod(F.hash(key), F.lit(shares)) == share
+
+    cascade = build_cascade(*(keys.where(is_own(F.col("key"))) for keys in (listed, universe)))
+    return lambda key: is_own(key) & cascade.holds(key)
+
+
 def _url_part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group)
 
@@ -130,17 +150,3 @@ def _longest(entries: Column) -> Column:
         return F.struct((host + path).alias("whole"), host.alias("host"), entry.alias("entry"))
 
     return F.array_max(F.transform(entries, ranked)).entry
-
-
-def _fitted_by_join(located: DataFrame, possible: Column, listed: DataFrame) -> DataFrame:
-    """Add `fits` by joining the keys of each different url to the list."""
-    located = located.withColumn("place", F.concat_ws("#", "host", "path"))
-    places = located.select("place", "host", "path").distinct()
-    keyed = places.select("place", F.explode(possible).alias("entry"))
-    keyed = keyed.withColumn("key", _key(F.col("entry")))
-    fits = (
-        salted_join(keyed, listed.distinct(), "key", "place")
-        .groupBy("place")
-        .agg(F.collect_list("entry").alias("fits"))
-    )
-    return salted_join(located, fits, "place", "page_id", "left")

@@ -3,8 +3,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from marketspark.llm.bloom import MAX_FILTER_BYTES, build_cascade
-from marketspark.llm.url_filter import domains_named_with, judge_urls
+from marketspark.llm.bloom import build_cascade
+from marketspark.llm.url_filter import KEYS_PER_CASCADE, domains_named_with, judge_urls
 from marketspark.session import small_frame
 from tests.llm.corpus import with_clashing_columns
 from tests.support import values
@@ -30,8 +30,8 @@ def test_cascade_is_exact_on_its_universe_and_small(spark):
     assert universe.where(cascade.holds(F.col("key")) != is_listed).isEmpty()
 
 
-@pytest.mark.parametrize("max_filter_bytes", [MAX_FILTER_BYTES, 0])
-def test_verdicts_agree_with_trying_every_rule(spark, max_filter_bytes):
+@pytest.mark.parametrize("keys_per_cascade", [KEYS_PER_CASCADE, 40])
+def test_verdicts_agree_with_trying_every_rule(spark, keys_per_cascade, capsys):
     random = Random(1)
 
     def host(least: int) -> str:
@@ -54,8 +54,10 @@ def test_verdicts_agree_with_trying_every_rule(spark, max_filter_bytes):
         expected.append((page_id, rule, verdict))
 
     urls = [f"https://{own_host}{own_path}?q=/x" for own_host, own_path in places]
-    result = judged(spark, urls, rules, domains, max_filter_bytes=max_filter_bytes)
+    result = judged(spark, urls, rules, domains, keys_per_cascade=keys_per_cascade)
     assert values(result, "page_id rule verdict") == expected
+    result.explain()
+    assert "Join" not in capsys.readouterr().out
 
 
 def test_odd_urls_and_rules_and_a_plan_without_joins(spark, capsys):
