@@ -17,7 +17,10 @@ TERM_KINDS = (WHOLE_WORD, 4, 5, 6, 7)
 # A text makes full use of a term by having it once, and once more for each so many words.
 WORDS_PER_USE = 100
 
-_USES = "kind int, term string, texts double, marked double, used double"
+# Terms are known by one of so many hash buckets, which bounds a model without dropping any term.
+TERM_BUCKETS = 1 << 22
+
+_USES = "kind int, bucket bigint, texts double, marked double, used double"
 
 
 def terms_of(vocabulary: pa.Array, kind: int) -> pa.Array:
@@ -28,6 +31,13 @@ def terms_of(vocabulary: pa.Array, kind: int) -> pa.Array:
     return pc.if_else(is_long_enough, pc.utf8_slice_codeunits(vocabulary, 0, kind), None)
 
 
+def buckets_of(terms: pa.Array) -> pa.Array:
+    """The bucket of each term; null for a null one."""
+    hashes = Words(terms.fill_null(""), np.arange(len(terms)), np.array([len(terms)])).hashes()
+    is_null = terms.is_null().to_numpy(zero_copy_only=False)
+    return pa.array((hashes % TERM_BUCKETS).astype(np.int64), mask=is_null)
+
+
 def term_uses(words: Words, term_numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, term and degree of use (above 0, up to 1) for each term that a text has.
 
@@ -40,14 +50,12 @@ def term_uses(words: Words, term_numbers: pa.Array) -> tuple[np.ndarray, np.ndar
     return rows, pairs & 0xFFFFFFFF, uses
 
 
-def marker_terms(
-    examples: DataFrame, min_precision: float, min_use: float, max_terms: int
-) -> pa.Table:
-    """The `kind`, `term` and `precision` of the terms that mainly texts of class 1 use.
+def marker_terms(examples: DataFrame, min_precision: float, min_use: float) -> pa.Table:
+    """The `kind`, `bucket` and `precision` of all terms that mainly texts of class 1 use.
 
     `examples` have a `text` and a `target`, the probability of class 1. A marker stands in at least
     three such texts, whose uses add up to `min_use` and make `min_precision` of all its uses.
-    The `max_terms` with the greatest surplus of use are returned.
+    Each term is judged by itself, so no tie between terms has to be broken.
     """
     # Rounding keeps the order in which tasks finish from deciding a tie.
     sums = (F.round(F.sum(name), 6).alias(name) for name in ("texts", "marked", "used"))
@@ -55,12 +63,10 @@ def marker_terms(
     return (
         examples.select("text", F.col("target").cast("double"))
         .mapInArrow(_summed_uses, _USES)
-        .groupBy("kind", "term")
+        .groupBy("kind", "bucket")
         .agg(*sums)
         .where((F.round("texts") >= 3) & (marked >= min_use) & (marked >= min_precision * used))
-        .orderBy(F.desc(2 * marked - used), "kind", "term")
-        .limit(max_terms)
-        .select("kind", "term", (marked / (used + 1)).alias("precision"))
+        .select("kind", "bucket", (marked / (used + 1)).alias("precision"))
         .toArrow()
     )
 
@@ -69,11 +75,11 @@ def _summed_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         words, targets = plain_words(batch["text"]), batch["target"].to_numpy()
         for kind in TERM_KINDS:
-            terms = terms_of(words.vocabulary, kind).dictionary_encode()
+            terms = buckets_of(terms_of(words.vocabulary, kind)).dictionary_encode()
             rows, numbers, uses = term_uses(words, terms.indices)
             parts = {"texts": targets[rows], "marked": uses * targets[rows], "used": uses}
             size = len(terms.dictionary)
             yield pa.record_batch(
-                {"kind": np.full(size, kind, np.int32), "term": terms.dictionary}
+                {"kind": np.full(size, kind, np.int32), "bucket": terms.dictionary}
                 | {n: np.bincount(numbers, part, size).astype(float) for n, part in parts.items()}
             )

@@ -19,15 +19,14 @@ from pyspark.sql import functions as F
 from marketspark.llm.batches import id_and_text, map_texts, text_batches
 from marketspark.llm.label_model import LabelModel, fit_label_model
 from marketspark.llm.optimisation import Adam, sigmoid
-from marketspark.llm.terms import TERM_KINDS, marker_terms, term_uses, terms_of
-from marketspark.llm.toxicity_voters import DEFAULT_VOTERS, LexiconVoter, Voter
+from marketspark.llm.terms import TERM_KINDS, buckets_of, marker_terms, term_uses, terms_of
+from marketspark.llm.toxicity_voters import DEFAULT_VOTERS, DrawnVoter, LexiconVoter, Voter
 from marketspark.llm.words import flattened, list_array, plain_words
 from marketspark.session import broadcast_if_small, checkpointed
 
 # Vote patterns are collected, so their possible number must stay bounded.
 MAX_VOTERS = 20
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 5_000
 
 _BASE_LOG_ODDS = -4.0
 _INDUCED_LEAN = 2.0
@@ -52,13 +51,12 @@ def fit_toxicity_model(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = DEFAULT_VOTERS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Train a classifier on `documents`, of which `labels` (doc_id, toxic) may mark some as 0 or 1.
 
     Votes and the label model cover all documents, and the drawn lexicons all labelled ones. The
     classifier learns from at most `max_examples` different texts, half from either class and chosen
-    by hash, and takes at most `max_terms` terms from them.
+    by hash. Every term that marks toxic texts is used, however many there are.
 
     Null labels and labels of unknown ids are passed over, and an id with both labels is toxic. Null
     texts are empty. Copies of a text count once. Without any toxic text, all scores are low.
@@ -69,7 +67,7 @@ def fit_toxicity_model(
     if labels is not None:
         label = F.max(F.col("toxic").cast("double")).alias("label")
         known = broadcast_if_small(labels.groupBy("doc_id").agg(label).dropna())
-        voters = [*voters, *_induced_voters(documents.join(known, "doc_id"), max_terms)]
+        voters = [*voters, *_induced_voters(documents.join(known, "doc_id"))]
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, the drawn lexicons included")
 
@@ -85,7 +83,7 @@ def fit_toxicity_model(
     examples = documents.select(content, "text").join(F.broadcast(sample), "content").distinct()
     examples = checkpointed(examples)
 
-    terms = _with_listed(marker_terms(examples, 0.6, 1.0, max_terms), listed)
+    terms = _with_listed(marker_terms(examples, 0.6, 1.0), listed)
     weights, bias = _fit_regression(examples, terms)
     return ToxicityModel(terms, weights, bias, tuple(v.name for v in voters), label_model)
 
@@ -101,14 +99,14 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     return map_texts(text, score, "double")
 
 
-def _induced_voters(labelled: DataFrame, max_terms: int) -> Iterator[LexiconVoter]:
+def _induced_voters(labelled: DataFrame) -> Iterator[DrawnVoter]:
     """A lexicon for each kind of term, of those that the labelled toxic texts use."""
     examples = labelled.groupBy("text").agg(F.max("label").alias("target"))
-    markers = marker_terms(examples, min_precision=0.75, min_use=1.5, max_terms=max_terms)
+    markers = marker_terms(examples, min_precision=0.75, min_use=1.5)
     for kind in TERM_KINDS:
-        terms = tuple(markers.filter(pc.field("kind") == kind)["term"].to_pylist())
+        terms = markers.filter(pc.field("kind") == kind)["bucket"].to_numpy()
         name = f"drawn stems of {kind}" if kind else "drawn words"
-        yield LexiconVoter(name, terms, _INDUCED_LEAN, kind, min_hits=2, words_per_hit=200)
+        yield DrawnVoter(name, terms, _INDUCED_LEAN, kind, min_hits=2, words_per_hit=200)
 
 
 def _votes(text: str, voters: Sequence[Voter]) -> Column:
@@ -155,13 +153,17 @@ def _balanced_sample(voted: DataFrame, label_model: LabelModel, max_examples: in
 
 def _with_listed(markers: pa.Table, lexicons: Sequence[LexiconVoter]) -> pa.Table:
     """Add the given lexicons' terms with their `lean`, so that those the corpus lacks count too."""
-    precisions = {(row["kind"], row["term"]): row["precision"] for row in markers.to_pylist()}
-    leans = {(voter.kind, term): voter.lean for voter in lexicons for term in voter.terms}
+    precisions = {(row["kind"], row["bucket"]): row["precision"] for row in markers.to_pylist()}
+    leans = {
+        (voter.kind, bucket): voter.lean
+        for voter in lexicons
+        for bucket in buckets_of(pa.array(voter.terms, "string")).to_pylist()
+    }
     keys = sorted(precisions.keys() | leans.keys())
     return pa.table(
         {
             "kind": pa.array([kind for kind, _ in keys], "int32"),
-            "term": pa.array([term for _, term in keys], "string"),
+            "bucket": pa.array([bucket for _, bucket in keys], "int64"),
             "precision": pa.array([precisions.get(key, 0) for key in keys], "double"),
             "lean": pa.array([leans.get(key, 0) for key in keys], "double"),
         }
@@ -176,8 +178,9 @@ def _features(texts: pa.Array, terms: pa.Table) -> tuple[np.ndarray, np.ndarray,
     """
     words, parts = plain_words(texts), []
     for kind in TERM_KINDS:
-        of_kind = pc.if_else(pc.equal(terms["kind"], kind), terms["term"], None)
-        numbers = pc.index_in(terms_of(words.vocabulary, kind), of_kind, skip_nulls=True)
+        of_kind = pc.if_else(pc.equal(terms["kind"], kind), terms["bucket"], None)
+        buckets = buckets_of(terms_of(words.vocabulary, kind))
+        numbers = pc.index_in(buckets, of_kind, skip_nulls=True)
         rows, used, uses = term_uses(words, numbers)
         parts += [(rows, used, uses), (rows, used + len(terms), np.ones_like(uses))]
     rows, numbers, uses = map(np.concatenate, zip(*parts))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketspark.llm.terms import WHOLE_WORD, terms_of
+from marketspark.llm.terms import WHOLE_WORD, buckets_of, terms_of
 from marketspark.llm.words import Words, plain_words, run_sums
 
 
@@ -26,10 +26,23 @@ class LexiconVoter:
     words_per_hit: int = 500
 
     def fires(self, texts: pa.Array, words: Words) -> np.ndarray:
-        is_listed = pc.is_in(terms_of(words.vocabulary, self.kind), pa.array(self.terms, "string"))
+        is_listed = self.lists(terms_of(words.vocabulary, self.kind))
         hits = run_sums(is_listed.to_numpy(zero_copy_only=False)[words.codes], words.lengths)
         return (hits >= self.min_hits) & (hits * self.words_per_hit >= words.lengths)
 
+    def lists(self, terms: pa.Array) -> pa.Array:
+        return pc.is_in(terms, pa.array(self.terms, "string"))
+
+
+@dataclass(frozen=True)
+class DrawnVoter(LexiconVoter):
+    """A lexicon drawn from a corpus, whose `terms` are given by their hash buckets."""
+
+    terms: np.ndarray
+
+    def lists(self, terms: pa.Array) -> pa.Array:
+        return pc.is_in(buckets_of(terms), pa.array(self.terms))
+
 
 @dataclass(frozen=True)
 class PatternVoter:

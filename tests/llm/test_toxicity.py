@@ -1,12 +1,15 @@
 """The abusive texts here are made up for the tests."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketspark.llm.label_model import fit_label_model
 from marketspark.llm.optimisation import sigmoid
+from marketspark.llm.terms import TERM_KINDS, buckets_of
 from marketspark.llm.toxicity import fit_toxicity_model, toxicity_score
 from marketspark.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, applied, documents, words
@@ -81,3 +84,29 @@ def test_an_empty_corpus_gives_low_scores(spark):
     labels = small_frame(spark, [], "doc_id bigint, toxic int")
     model = fit_toxicity_model(documents(spark, []), labels)
     assert max(applied(spark, toxicity_score("text", model), ["plain words", None])) < 0.1
+
+
+def plain_score(text: str, model) -> float:
+    """Add up the weights of a text's terms one by one."""
+    places = {(own["kind"], own["bucket"]): at for at, own in enumerate(model.terms.to_pylist())}
+    logit, found = model.bias, text.split()
+    for kind in TERM_KINDS:
+        terms = pa.array([word[: kind or None] for word in found if len(word) >= kind], "string")
+        for bucket, count in Counter(buckets_of(terms).to_pylist()).items():
+            if (at := places.get((kind, bucket))) is not None:
+                use = min(count / (1 + len(found) / 100), 1)
+                logit += use * model.weights[at] + model.weights[at + len(places)]
+    return float(sigmoid(np.array(logit)))
+
+
+def test_no_marker_is_dropped_and_scores_follow_from_the_weights(spark):
+    random, abuse = Random(3), [f"{number}q" for number in range(6_000)]
+    toxic = [" ".join([*abuse[n % 200 :: 200], *words(random, 9)]) for n in range(800)]
+    corpus = toxic + [text_with(random, [], 40) for _ in range(800)]
+    labels = small_frame(spark, [(n, int(n < 800)) for n in range(1600)], "doc_id long, toxic int")
+    model = fit_toxicity_model(documents(spark, enumerate(corpus)), labels)
+    assert set(buckets_of(pa.array(abuse)).to_pylist()) <= set(model.terms["bucket"].to_pylist())
+
+    texts = [text_with(random, own, size) for own in (abuse, LISTED, []) for size in (5, 300)]
+    expected = [plain_score(text, model) for text in texts]
+    assert applied(spark, toxicity_score("text", model), texts) == pytest.approx(expected)
