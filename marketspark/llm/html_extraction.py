@@ -5,42 +5,32 @@ whose children have the greatest sum of densities is the article. The least dens
 it up to the body is the threshold that further parts of the article must reach (Sun, Song and Liao,
 "DOM based content extraction via text density", 2011).
 
-Density cannot tell a long notice or reader comment from an article. So elements that declare
-themselves as such furniture count as links do, and are never selected.
+Density alone cannot tell a long notice or reader comment from an article, so the markup's hints
+weight the density sums. They never count against the way to the winner, so a class on a wrapper or
+a form around the whole page cannot hide an article.
 """
 
 import math
-import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from marketspark.llm.batches import map_texts
-from marketspark.llm.html_tree import BLOCKS, PARAGRAPHS, Element, Page
-
-# Tags, roles, and words in a class or id, by which an element says that it is not the article.
-FURNITURE_TAGS = frozenset(
-    "aside button dialog footer header label menu nav object select svg template".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar social sponsor
-    sponsored subscribe widget""".split()
-)
+from marketspark.llm.html_hints import COMMENT_HEADING, Hint, hint_of, is_main_part, is_story
+from marketspark.llm.html_tree import BLOCKS, HEADINGS, PARAGRAPHS, Element, Page
+
+# The factors by which hints weight the density sums of an element and of all within it.
+HINT_WEIGHTS = {Hint.NONE: 1, Hint.VAGUE: 0.5, Hint.CLEAR: 0.05, Hint.DECLARED: 0.01}
+MAIN_PART_WEIGHT = 8
+
 # A part apart from the article must have this share of its density sum, or be marked up as it is.
 MIN_PART_SHARE = 0.5
 # A block that is not running text is a list of links if they make up this share of it.
 LINK_LIST_SHARE = 0.6
 
-# A class such as has-sidebar describes an element's surroundings, not the element.
-_NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([a-z]+)")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-
 
 def main_text(html: Column | str) -> Column:
     """The article of a whole page, without menus, notices, adverts, forms, comments or markup.
@@ -48,7 +38,7 @@ def main_text(html: Column | str) -> Column:
     Character references are decoded, each run of white space becomes one space, and blocks are
     joined in page order by one space. A null page, or one without an article, gives an empty text.
     Unclosed and misnested tags and any depth of nesting are tolerated. Of elements that tie, the
-    first is taken.
+    first is taken. Repeated pages each get their text.
     """
 
     def of_pages(pages: pa.Array) -> pa.Array:
@@ -61,12 +51,12 @@ def extract(markup: str) -> str:
     """`main_text` for one page."""
     page = Page(markup)
     measures = _measured(page)
-    parts, threshold = _article_parts(page, measures)
+    article = _article(page, measures)
+    comments = _under_comment_headings(page, article.path)
     kept = set()
-    for element, own in measures.items():
-        is_inside = element in parts or element.parent in kept
-        is_link_list = own.is_link_list(element) and own.density <= threshold
-        if is_inside and not own.is_furniture and not is_link_list:
+    for element in page.elements:
+        is_inside = element in article.parts or element.parent in kept
+        if is_inside and element not in comments and not _is_furniture(element, measures, article):
             kept.add(element)
     runs = (text if element in kept else " " for element, text in page.runs)
     return " ".join("".join(runs).split())
@@ -88,32 +78,43 @@ def composite_density(
 class _Measure:
     """What an element holds, its descendants included. `loose_chars` are in no block below it."""
 
-    is_furniture: bool
-    is_link: bool
+    hint: Hint = Hint.NONE
+    weight: float = 1.0
+    is_link: bool = False
+    is_in_main_part: bool = False
     chars: int = 0
     link_chars: int = 0
     loose_chars: int = 0
-    furniture_chars: int = 0
+    paragraph_chars: int = 0
     tags: int = 0
     link_tags: int = 0
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def score(self) -> float:
+        return self.density_sum * self.weight * (MAIN_PART_WEIGHT if self.is_in_main_part else 1)
+
     def is_link_list(self, element: Element) -> bool:
-        linked, shown = self.link_chars - self.furniture_chars, self.chars - self.furniture_chars
         is_box = element.block is element and element.tag not in (*PARAGRAPHS, "li", "td", "th")
-        return is_box and linked > LINK_LIST_SHARE * shown
+        return is_box and self.link_chars > LINK_LIST_SHARE * self.chars
 
 
-def _is_landmark(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
+@dataclass
+class _Article:
+    """The subtrees of the article, the `path` up from its densest, and what to prune them by."""
+
+    parts: set[Element]
+    path: set[Element]
+    threshold: float
+    headed: set[Element]
+    threads: set[Element]
 
 
-def _is_story(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("itemprop") == "articlebody"
+type _Measures = dict[Element, _Measure]
 
 
-def _holders(elements: list[Element]) -> set[Element]:
+def _holders(elements: Iterable[Element]) -> set[Element]:
     """These elements and all around them."""
     found = set()
     for element in elements:
@@ -123,53 +124,28 @@ def _holders(elements: list[Element]) -> set[Element]:
     return found
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements that say they are not the article, and all within them.
-
-    A form or a class name does not count against a wrapper around the page's main part, and a
-    header does not count against the heading of a story.
-    """
-    headed = _holders([element for element in page.elements if element.tag == "h1"])
-    main_parts = [e for e in page.elements if _is_landmark(e) or _is_story(e) and e in headed]
-    wrappers = _holders(main_parts)
-    found, in_story = set(), set()
-    for element in page.elements:
-        tag, attributes = element.tag, element.attributes
-        if _is_story(element) or _is_landmark(element) or element.parent in in_story:
-            in_story.add(element)
-        is_declared = tag in FURNITURE_TAGS or tag == "form"
-        if attributes and not is_declared:
-            names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-            is_declared = (
-                attributes.get("role") in FURNITURE_ROLES
-                or not FURNITURE_WORDS.isdisjoint(_NAME_WORD.findall(names))
-                or "hidden" in attributes
-                or attributes.get("aria-hidden") == "true"
-                or _HIDING_STYLE.search(attributes.get("style", ""))
-            )
-        is_excused = element in wrappers or element in headed and element in in_story
-        if element.parent in found or is_declared and not is_excused:
-            found.add(element)
-    return found
-
-
-def _measured(page: Page) -> dict[Element, _Measure]:
+def _measured(page: Page) -> _Measures:
     """The measures of every element, in page order."""
-    furniture, measures = _furniture(page), {page.body: _Measure(False, False)}
+    measures = {page.body: _Measure()}
     for element in page.elements[1:]:
-        is_link = "href" in element.attributes or measures[element.parent].is_link
-        measures[element] = _Measure(element in furniture, is_link or element in furniture)
+        above, hint = measures[element.parent], hint_of(element)
+        measures[element] = _Measure(
+            hint,
+            above.weight * HINT_WEIGHTS[hint],
+            above.is_link or "href" in element.attributes,
+            above.is_in_main_part or is_main_part(element),
+        )
     for element, text in page.runs:
         own, size = measures[element], len(" ".join(text.split()))
         own.chars += size
         own.link_chars += size * own.is_link
-        own.furniture_chars += size * own.is_furniture
+        own.paragraph_chars += size * (element.block.tag in PARAGRAPHS and not own.is_link)
         measures[element.block].loose_chars += size * (not own.is_link)
     for element in reversed(page.elements[1:]):
         own, above = measures[element], measures[element.parent]
         above.chars += own.chars
         above.link_chars += own.link_chars
-        above.furniture_chars += own.furniture_chars
+        above.paragraph_chars += own.paragraph_chars
         above.tags += own.tags + 1
         above.link_tags += own.link_tags + own.is_link
 
@@ -181,12 +157,12 @@ def _measured(page: Page) -> dict[Element, _Measure]:
         own.density_sum += composite_density(own.loose_chars, 0, 1, 0, link_share)
         # The body is the whole page. It is the article only by the paragraphs that it holds itself.
         if element.tag in BLOCKS and (element.parent.block.parent or element.tag in PARAGRAPHS):
-            measures[element.parent.block].density_sum += own.density
+            measures[element.parent.block].density_sum += own.density * HINT_WEIGHTS[own.hint]
     return measures
 
 
-def _article_parts(page: Page, measures: dict[Element, _Measure]) -> tuple[set[Element], float]:
-    """The subtrees that make up the article, and the density threshold."""
+def _article(page: Page, measures: _Measures) -> _Article:
+    """The box with the highest weighted density sum, and the parts that continue it."""
     boxes = [
         element
         for element, own in measures.items()
@@ -195,16 +171,16 @@ def _article_parts(page: Page, measures: dict[Element, _Measure]) -> tuple[set[E
         and own.chars > own.link_chars
         and not own.is_link_list(element)
     ]
-    boxes = _within_declared_article(boxes, measures) or boxes
+    headed = _holders(element for element in measures if element.tag in HEADINGS)
     if not boxes:
-        texts = (e for e, own in measures.items() if e.tag in PARAGRAPHS and own.loose_chars)
-        return set(texts), 0.0
+        texts = {e for e, own in measures.items() if e.tag in PARAGRAPHS and own.loose_chars}
+        return _Article(texts, set(), 0.0, headed, set())
 
-    densest = max(boxes, key=lambda box: measures[box].density_sum)
+    densest = max(boxes, key=lambda box: measures[box].score)
     path = _holders([densest])
     threshold = min(measures[element].density for element in path)
-    stories = [element for element in measures if element in path and _is_story(element)]
-    article = stories[-1] if stories else densest
+    stories = [element for element in measures if element in path and is_story(element)]
+    root = stories[-1] if stories else densest
 
     reached = set(path)
     for element, own in measures.items():
@@ -212,29 +188,64 @@ def _article_parts(page: Page, measures: dict[Element, _Measure]) -> tuple[set[E
             reached.add(element)
 
     def continues_article(box: Element) -> bool:
-        own, like = ((e.parent, e.tag, e.attributes.get("class")) for e in (box, article))
-        is_alike = own == like and (box.tag in ("section", "article") or "class" in box.attributes)
-        is_weighty = measures[box].density_sum >= MIN_PART_SHARE * measures[densest].density_sum
-        return is_alike or is_weighty and not stories and not measures[box].link_chars
+        is_marked = box.tag in ("section", "article") or "class" in box.attributes
+        is_weighty = measures[box].score >= MIN_PART_SHARE * measures[densest].score
+        is_plain = not stories and not measures[box].link_chars
+        return is_marked and _shape(box) == _shape(root) or is_weighty and is_plain
 
     parts = {box for box in boxes if box in reached and box not in path and continues_article(box)}
     # Where the top heading stands outside the article, so may its opening paragraphs.
-    if article not in _holders([element for element in measures if element.tag == "h1"]):
-        beside = PARAGRAPHS if article.parent is not page.body and not stories else {"h1"}
-        parts |= {e for e in measures if e.parent is article.parent and e.tag in beside}
-    return parts | {article}, threshold
-
-
-def _within_declared_article(
-    boxes: list[Element], measures: dict[Element, _Measure]
-) -> list[Element]:
-    """Those `boxes` that lie in a story with a top heading, or else in the page's main part."""
-    headed = _holders([e for e, own in measures.items() if e.tag == "h1" and not own.is_link])
-    for is_declared in (lambda e: _is_story(e) and e in headed, _is_landmark):
-        inside = set()
-        for element in measures:
-            if element.parent in inside or is_declared(element):
-                inside.add(element)
-        if found := [box for box in boxes if box in inside]:
-            return found
-    return []
+    if root not in _holders(element for element in measures if element.tag == "h1"):
+        beside = PARAGRAPHS if root.parent is not page.body and not stories else {"h1"}
+        parts |= {e for e in measures if e.parent is root.parent and e.tag in beside}
+    # On a page without an article, a mere notice or footer wins.
+    if densest not in headed and not stories and measures[densest].hint is not Hint.VAGUE:
+        path.remove(densest)
+    threads = _threads(measures, headed, measures[densest].density)
+    return _Article(parts | {root}, path, threshold, headed, threads)
+
+
+def _shape(element: Element) -> tuple:
+    return element.parent, element.tag, element.attributes.get("class")
+
+
+def _threads(measures: _Measures, headed: set[Element], article_density: float) -> set[Element]:
+    """Unmarked comments: rows of alike, thin boxes in which a link or date signs a paragraph."""
+    signed = {e.parent for e, own in measures.items() if own.is_link or e.tag in ("time", "cite")}
+    entries = [
+        element
+        for element in signed - headed
+        if element.tag in ("div", "li", "article")
+        and measures[element].paragraph_chars
+        and measures[element].density < article_density
+    ]
+    alike = Counter(map(_shape, entries))
+    return {entry for entry in entries if alike[_shape(entry)] > 1}
+
+
+def _under_comment_headings(page: Page, path: set[Element]) -> set[Element]:
+    """Each heading that announces comments, and what follows it in its box."""
+    titles = {}
+    for element, text in page.runs:
+        if element.block.tag in HEADINGS and element.block.tag != "h1":
+            titles.setdefault(element.block, []).append(text)
+    found, opened = set(), set()
+    for element in page.elements:
+        if element in titles and COMMENT_HEADING.fullmatch("".join(titles[element]).strip()):
+            opened.add(element.parent)
+        if element.parent in opened and element not in path:
+            found.add(element)
+    return found
+
+
+def _is_furniture(element: Element, measures: _Measures, article: _Article) -> bool:
+    """Whether an element within the article is left out, with all that it holds."""
+    own = measures[element]
+    if element in article.path or element.tag == "header" and element in article.headed:
+        return False
+    if own.hint is Hint.DECLARED or own.hint is Hint.CLEAR and element.tag not in HEADINGS:
+        return True
+    # A vague name is believed of a box that is not mainly running text.
+    is_suspect = own.hint is Hint.VAGUE and 2 * own.paragraph_chars < own.chars
+    is_thin = own.is_link_list(element) and own.density <= article.threshold
+    return is_thin or element in article.threads or is_suspect and element.tag in ("div", "ul")

@@ -6,7 +6,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 # Elements that start a new block of text, and those of them that hold running text.
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 BLOCKS = PARAGRAPHS | frozenset(
     """address article aside caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr li main menu nav ol section summary table tbody td tfoot th thead

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from marketspark.llm import html_extraction
 from marketspark.llm.html_extraction import composite_density, extract, main_text
 from tests.llm.corpus import applied, prose
 
@@ -35,6 +36,18 @@ LAYOUTS = {
     "unclosed": f"<ul>{LINKS}</ul><article><h1>Title</h1><p><b>{FIRST}<br><p>Short.<p>{SECOND}",
     "hidden": f"""<head><title>Other</title><style>p {{}}</style><script>a = "</p><p>x"</script>
         </head><div>{BODY}<!-- <p>old</p> --><p style="display: none">{NOISE}</p></div>""",
+    "named wrapper": f"""<div class="layout sidebar-right"><div>{BODY}</div>
+        <div class="sidebar"><p>{NOISE}</p></div></div><div>© Some site, all rights</div>""",
+    "named story": f"""<ul>{LINKS}</ul><article class="post comments-open">
+        {BODY.replace("h1", "h2")}</article>""",
+    "form without a main part": f"<form><ul>{LINKS}</ul><div>{BODY}</div><input></form>",
+    "named sections": f"""<article><h2 id="social-impact">Title</h2><p>{FIRST}</p>
+        <section id="related-work"><h2 id="notice">Short.</h2><p>{SECOND}</p></section>
+        <div class="share-this">Tell a friend</div></article>""",
+    "lesser title": f"""<article><header><h2>Title</h2></header><p>{FIRST}</p>
+        <p><span class="share-price">Short.</span></p><p>{SECOND}</p></article>""",
+    "unmarked comments": f"<article>{BODY}<div>{REPLY * 3}</div></article>",
+    "announced comments": f"<article>{BODY}<h3>2 Comments</h3><p>First!</p><p>No.</p></article>",
 }
 
 
@@ -69,3 +82,48 @@ def test_odd_pages(spark):
     pages = [None, "", f"<ul>{LINKS}</ul>", "bare", f"&#{'9' * 5_000};", f"<p>{FIRST}" * 5_000]
     assert applied(spark, main_text("text"), pages) == ["", "", "", "bare", "\ufffd", long]
     assert applied(spark, main_text("text"), []) == []
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    assert extract('<div class="ad">Buy now</div><article></article><footer>Imprint</footer>') == ""
+
+
+def counts_of(node: tuple) -> tuple[int, int, int, int]:
+    """The characters, linked characters, tags and link tags within a tree of (tag, content)."""
+    tag, content = node
+    if isinstance(content, str):
+        return len(content), len(content) * (tag == "a"), 0, 0
+    chars, linked, tags, links = map(sum, zip(*map(counts_of, content)))
+    return chars, linked, tags + len(content), links + sum(own[0] == "a" for own in content)
+
+
+def subtrees(node: tuple) -> list[tuple]:
+    return [node, *(own for child in node[1] if type(child) is tuple for own in subtrees(child))]
+
+
+def markup_of(node: tuple) -> str:
+    tag, content = node
+    inside = content if isinstance(content, str) else "".join(map(markup_of, content))
+    return f"<{tag}{' href=/' * (tag == 'a')}>{inside}</{tag}>"
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_without_hints_the_box_of_the_greatest_density_sum_is_taken(seed, monkeypatch):
+    random = Random(seed)
+
+    def box(*sizes: int) -> tuple:
+        return "div", [("p", prose(random, size)) for size in sizes]
+
+    menu = "div", [("a", word) for word in prose(random, 8).split()]
+    boxes = [menu, box(6), box(4, 5), box(*random.choices(range(30, 90), k=4))]
+    columns = [("div", [own]) for own in random.sample(boxes, 4)]
+    chars, linked, _, _ = counts_of(("body", columns))
+
+    def density_sum(node: tuple) -> float:
+        return sum(composite_density(*counts_of(child), linked / chars) for child in node[1])
+
+    densest = max((own for own in subtrees(("body", columns)) if own[0] == "div"), key=density_sum)
+    page, expected = markup_of(("body", columns)), " ".join(text for _, text in densest[1])
+    assert extract(page) == expected
+    monkeypatch.setattr(html_extraction, "composite_density", lambda *counts: 0.0)
+    assert extract(page) != expected
