@@ -24,6 +24,7 @@ _TOKEN_FORMATS = (
     ("sk_live_", _ALNUM, 24, 32),
     ("xoxb-", _ALNUM + "-", 30, 50),
     ("", _ALNUM + "+/", 24, 64),
+    ("", string.ascii_letters, 24, 40),
 )
 # Names and settings under which secrets appear, and under which harmless values do.
 _SECRET_NAMES = """access_key api_key auth client_secret credential pass passphrase password
@@ -34,6 +35,23 @@ _SECRET_SETTINGS = ("Authorization: Bearer |", "://admin:|@db.example.com")
 _PLACEHOLDERS = """${API_KEY} $PASSWORD <your-token> ******** changeme example os.environ
     placeholder required undefined xxxxxxxxxxxx YOUR_API_KEY [SECRET]""".split()
 
+# Words and abbreviations from which programmers make names, and places where such names stand.
+_NAME_WORDS = """abstract add all argument array async attribute auth base block buffer build bytes
+    cache callback char check class client close column config connection context count create data
+    decode default dict empty encoding error event exception execute factory file find for format
+    frame from function get handler header index init input invalid is item iterator key length list
+    load lock manager map max message method module name new node not null object of offset option
+    parse password path pointer process public query queue read request result runtime secret self
+    server set size socket stack start stream string system table test text thread time to token
+    type unicode update user value warning width window with wrapper write year zip""".split()
+_NAME_ABBREVIATIONS = """API ASCII CSV DB EOF HTML HTTP ID IO IPv6 ISO8859 JSON OS RFC2047 SQL SSL
+    TCP URL UTF8 XML b64 cp1252 float64 int32 md5 py sha256 uint8 utf16 v2 win32 x86""".split()
+_CODE_SETTINGS = (
+    *("    {} = |({}", "\n    def |(self, ", "\nclass |({}):", "class {}(|):\n", "except |:\n"),
+    *("  raise |('", "  return |\n", "from {} import |", "{}({}, |)", "\n        |(", "\n| = "),
+    *('["{}", "|", "', "'|': {},", "if {} == |:", "# see |", ":{}:`|`", "new |();", "{}(|, {}="),
+)
+
 
 def made_up_findings(count: int, seed: int = 0) -> Iterator[tuple[Excerpt, bool]]:
     """`count` excerpts, each with whether it shows a secret. Every other one does."""
@@ -59,14 +77,35 @@ class _Maker(Random):
     def words(self, least: int, most: int) -> list[str]:
         return [self.word() for _ in range(self.randint(least, most))]
 
+    def name(self) -> str:
+        """A name as programs and products have them, in any of the usual styles."""
+        pools = [_NAME_WORDS] * 5 + [_NAME_ABBREVIATIONS, self.words(1, 1), self.words(1, 1)]
+        parts = [self.choice(self.choice(pools)) for _ in range(self.randint(2, 4))]
+        capitalised = [part[0].upper() + part[1:] for part in parts]
+        snake, pascal = "_".join(parts), "".join(capitalised)
+        camel = parts[0] + "".join(capitalised[1:])
+        return self.choice([pascal, pascal, camel, snake, snake.upper(), "_" + pascal])
+
+    def code(self) -> tuple[str, str]:
+        """A name or a constant in a line of source code or of prose about it."""
+        owners = self.choices([*_NAME_WORDS, self.name()], k=self.choice([0, 0, 1, 1, 2]))
+        value = self.choice("...-/").join([*owners, self.name()])
+        if self.random() < 0.1:
+            return f"{value}({self.choice(_NAME_WORDS)}", f"{self.choice(_SECRET_NAMES)}=|"
+        if self.random() < 0.05:
+            return f"//{self.word()}.org/{value}{self.number(0, 5)}", "https:|"
+        setting = self.choice(_CODE_SETTINGS).format(*self.choices(_NAME_WORDS, k=3))
+        return value, self.choice([setting, setting, "|"])
+
     def number(self, least: int, most: int) -> str:
         return self.run(string.digits, least, most)
 
     def prose(self) -> str:
         case = self.choice([str.lower, str.lower, str.capitalize, str.upper])
+        words = self.choice([self.words(0, 7), self.choices(_NAME_WORDS, k=self.randint(0, 4))])
         number = f" {self.number(1, 6)} "
         gaps = [" "] * 12 + [", ", ". ", ".\n", "é ", "!! ", " | ", "*** ", number]
-        return case("".join(word + self.choice(gaps) for word in self.words(0, 7)))
+        return case("".join(word + self.choice(gaps) for word in words))
 
     def setting(self, names: list[str]) -> str:
         name = self.choice([str.lower, str.lower, str.upper, str.title])(self.choice(names))
@@ -76,7 +115,8 @@ class _Maker(Random):
         named = self.choice([self.setting(_SECRET_NAMES)] * 8 + list(_SECRET_SETTINGS))
         if self.random() < 0.5:
             prefix, *shape = self.choice(_TOKEN_FORMATS)
-            return prefix + self.run(*shape), self.choice([named, "|", "|", '"|"'])
+            in_code = self.choice(['{}("|")', "    {} = '|'\n"]).format(self.name())
+            return prefix + self.run(*shape), self.choice([named, "|", "|", '"|"', in_code])
         values = (
             self.run(self.choice([_HEX, _HEX.upper()]), 16, 64),
             self.run(_ALNUM + "!#$%&*", 8, 24),
@@ -86,19 +126,22 @@ class _Maker(Random):
         return self.choice(values), named
 
     def harmless(self) -> tuple[str, str]:
+        if self.random() < 0.5:
+            return self.code()
         named, kind = self.setting(_HARMLESS_NAMES), self.random()
         if kind < 0.15:
             value = self.choice([self.choice(_PLACEHOLDERS), "".join(self.words(2, 3))])
             return value, self.setting(_SECRET_NAMES)
         if kind < 0.25:
-            return self.run(_HEX, 12, 64), named
+            return self.run(_HEX, 12, 64), self.choice([named, named, "|"])
         if kind < 0.4:
             user = f"{self.choice([self.word(), self.run(string.ascii_lowercase, 4, 12)])}."
             user = self.choice([str.lower, str.title, str.upper])(user + self.number(1, 4))
             domain = f"{self.word()}{self.number(0, 2)}.{self.word()}.{self.choice(['com', 'org'])}"
             return self.choice([(user, f"|@{domain}"), (domain, f"{user}@|")])
         values = (
-            self.number(12, 20),
+            self.number(12, 40),
+            f"{self.number(1, 3)}.{self.number(10, 30)}",
             ".".join(self.number(1, 3) for _ in range(4)),
             "-".join(self.number(2, 4) for _ in range(4)),
             "-".join(self.run(_HEX, size, size) for size in (8, 4, 4, 4, 12)),
