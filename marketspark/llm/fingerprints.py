@@ -5,9 +5,10 @@ the occurrences of each k-mer, takes the few with the least hashes, and hashes t
 which the text has them. Two fingerprints agree less as the edit distance grows (Marçais et al.,
 "Locality-sensitive hashing for the edit distance", 2019).
 
-Each entry of a fingerprint needs its own random order of the k-mers. These are one hash, rotated by
-equal steps around the circle of hash values. So one sort serves all entries, and the work does not
-grow with their number.
+Each entry of a fingerprint needs its own random order of the k-mers. In a turn, a new hash deals
+every k-mer to one entry, and an entry's least k-mers are the first that it is dealt (Dahlgaard,
+Knudsen and Thorup, "Fast similarity sketching", 2017). A long text fills all entries in one turn
+and a short one takes many, so the work does not grow with the number of entries times the length.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORDS, CHARACTERS = r"\S+", r"(?s)."
+# Thai, kana and Chinese characters are written without spaces, and each counts as a word.
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u9FFF\x{20000}-\x{323AF}"
+WORDS, CHARACTERS = rf"[^\s{_UNSPACED}]+|\S", r"(?s)."
+
+# Each entry is dealt this many times the k-mers that it needs, on average.
+SURPLUS = 4
 
 # A k-mer is one bigint: a hash in the upper bits, and its position in the lower ones.
 _POSITION_BITS = 31
@@ -36,8 +42,8 @@ class OrderMinHash:
     token_pattern: str = WORDS
 
     def __post_init__(self) -> None:
-        if self.k < 2 or self.tuple_size < 1 or not 1 <= self.entry_bits <= 16:
-            raise ValueError("k must be 2 or more, tuple_size 1 or more, and entry_bits 1 to 16")
+        if self.k < 2 or not 1 <= self.tuple_size <= 8 or not 1 <= self.entry_bits <= 12:
+            raise ValueError("k must be 2 or more, tuple_size 1 to 8, and entry_bits 1 to 12")
 
     def fingerprint(self, text: Column | str) -> Column:
         """The fingerprint of a whole text, as an array of ints. Equal texts have equal ones.
@@ -49,7 +55,11 @@ class OrderMinHash:
         overhang = F.array_repeat(F.lit(0).cast("bigint"), self.k - 1)
         hashes = F.concat(overhang, F.transform(tokens, lambda token: F.xxhash64(token)), overhang)
         kmers = F.sort_array(_once(hashes, self._kmers))
-        return _once(F.sort_array(_once(kmers, _numbered)), self._entries)
+
+        def entries(numbered: Column) -> Column:
+            return _once(self._dealt(numbered), lambda dealt: self._entries(numbered, dealt))
+
+        return _once(_once(kmers, _numbered), entries)
 
     def _kmers(self, hashes: Column) -> Column:
         def kmer(at: Column) -> Column:
@@ -57,22 +67,42 @@ class OrderMinHash:
 
         return F.transform(F.sequence(F.lit(0), F.size(hashes) - self.k), kmer)
 
-    def _entries(self, ranked: Column) -> Column:
-        """For each rotation, the hash of its least k-mers in text order. `ranked` is sorted."""
-        count, half = F.size(ranked), 2 ** (self.entry_bits - 1)
+    def _dealt(self, numbered: Column) -> Column:
+        """Each dealing of a k-mer as one number of entry, turn, hash and its place; sorted."""
+        wanted = SURPLUS * self.tuple_size << self.entry_bits
+        turn_shift = 64 - self.entry_bits - wanted.bit_length()
+        turn_field = (1 << wanted.bit_length()) - 1 << turn_shift
 
-        def arc(at: Column, beyond: int) -> Column:
-            return F.coalesce(F.shiftright(F.get(ranked, at), 64 - self.entry_bits), F.lit(beyond))
+        def in_turn(turn: Column) -> Column:
+            def dealing(kmer: Column, place: Column) -> Column:
+                hashed = F.xxhash64(_hash_of(kmer), turn).bitwiseAND(~(turn_field | _POSITION))
+                return hashed.bitwiseOR(F.shiftleft(turn, turn_shift)).bitwiseOR(place)
 
-        def rotations_starting(at: Column) -> Column:
-            return F.array_repeat(at, (arc(at, half - 1) - arc(at - 1, -half - 1)).cast("int"))
+            return F.transform(numbered, dealing)
 
-        def entry(first: Column) -> Column:
-            least = (ranked[(first + step) % count] for step in range(self.tuple_size))
-            in_text_order = F.sort_array(F.array(*map(_position_first, least)))
-            return F.hash(in_text_order["hash"])
+        turns = F.sequence(F.lit(0), F.ceil(wanted / F.size(numbered)) - 1)
+        return F.sort_array(F.flatten(F.transform(turns, in_turn)))
 
-        firsts = F.flatten(F.transform(F.sequence(F.lit(0), count), rotations_starting))
+    def _entries(self, numbered: Column, dealt: Column) -> Column:
+        """For each entry, the hash of the first different k-mers dealt to it, in text order."""
+        count, half = F.size(dealt), 2 ** (self.entry_bits - 1)
+
+        def entry_no(at: Column, beyond: int) -> Column:
+            return F.coalesce(F.shiftright(F.get(dealt, at), 64 - self.entry_bits), F.lit(beyond))
+
+        def entries_starting(at: Column) -> Column:
+            passed = entry_no(at, half - 1) - entry_no(at - 1, -half - 1)
+            return F.array_repeat(at, passed.cast("int"))
+
+        def entry(first: Column) -> Column:
+            # The rare entry that was dealt too few goes on with those of the next.
+            hand = F.slice(dealt, first + 1, SURPLUS * self.tuple_size)
+            places = F.transform(hand, lambda dealing: dealing.bitwiseAND(_POSITION).cast("int"))
+            least = F.slice(F.array_distinct(places), 1, self.tuple_size)
+            placed = F.transform(least, lambda place: _position_first(numbered[place]))
+            return F.hash(F.sort_array(placed)["hash"])
+
+        firsts = F.flatten(F.transform(F.sequence(F.lit(0), count), entries_starting))
         return F.transform(firsts, entry)
 
 

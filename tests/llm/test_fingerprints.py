@@ -1,3 +1,4 @@
+import math
 import struct
 from collections import Counter
 from random import Random
@@ -5,7 +6,7 @@ from random import Random
 import xxhash
 from pyspark.sql import functions as F
 
-from marketspark.llm.fingerprints import CHARACTERS, OrderMinHash, as_hex, likeness
+from marketspark.llm.fingerprints import CHARACTERS, SURPLUS, OrderMinHash, as_hex, likeness
 from marketspark.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, applied, documents, prose, words
 
@@ -18,16 +19,23 @@ def spark_hash(*parts: bytes) -> int:
 
 
 def least_tuples(text: str, k: int, size: int, entry_bits: int) -> list[list[int]]:
-    """For each rotation of the hash: sort all numbered k-mers, and order the least by position."""
+    """For each entry: deal the numbered k-mers turn by turn, and order its first by position."""
     hashes = [0] * (k - 1) + [spark_hash(word.encode()) for word in text.split()] + [0] * (k - 1)
-    seen, ranks = Counter(), []
+    seen, ranks, names = Counter(), [], []
     for at in range(len(hashes) - k + 1):
         kmer = spark_hash(*(struct.pack("<q", value) for value in hashes[at : at + k])) >> 31
         seen[kmer] += 1
+        names.append((kmer, at))
         ranks.append(spark_hash(struct.pack("<q", kmer), struct.pack("<i", seen[kmer])) >> 31)
-    tuples = []
-    for origin in range(-(2**32), 2**32, 2 ** (33 - entry_bits)):
-        least = sorted(range(len(ranks)), key=lambda at: (ranks[at] - origin) % 2**33)[:size]
+    wanted, dealt, tuples = SURPLUS * size << entry_bits, [], []
+    for turn in range(math.ceil(wanted / len(ranks))):
+        for rank, name in zip(ranks, names):
+            drawn = spark_hash(struct.pack("<q", rank), struct.pack("<q", turn))
+            within = drawn % 2 ** (64 - entry_bits - wanted.bit_length()) >> 31
+            dealt.append((drawn >> 64 - entry_bits, turn, within, name))
+    for entry in range(-(2 ** (entry_bits - 1)), 2 ** (entry_bits - 1)):
+        hand = [at for own, _, _, (_, at) in sorted(dealt) if own >= entry][: SURPLUS * size]
+        least = list(dict.fromkeys(hand))[:size]
         tuples.append([ranks[at] for at in sorted(least)])
     return tuples
 
@@ -85,3 +93,18 @@ def test_fingerprints_need_no_python_and_no_shuffle(spark, capsys):
     documents(spark, [(1, "text")]).select(OrderMinHash().fingerprint("text")).explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_one_changed_character_of_an_unspaced_script_is_a_small_edit(spark):
+    text = "".join(map(chr, Random(7).choices(range(0x4E00, 0x5A00), k=2_000)))
+    assert likeness_to(spark, text, [f"{text[:900]}漢{text[901:]}"], OrderMinHash())[0] > 0.9
+
+
+def test_the_entries_of_a_short_text_are_independent(spark):
+    random, sketch = Random(8), OrderMinHash()
+    halves = [(prose(random, 6), prose(random, 5)) for _ in range(200)]
+    rows = [(f"{start} this {end}", f"{start} that {end}") for start, end in halves]
+    pairs = small_frame(spark, rows, "one string, other string")
+    found = likeness(sketch.fingerprint("one"), sketch.fingerprint("other"))
+    mean, spread = pairs.select(found.alias("x")).agg(F.avg("x"), F.stddev("x")).first()
+    assert spread < 1.2 * math.sqrt(mean * (1 - mean) / 64)
