@@ -7,6 +7,7 @@ identification of multilingual documents", 2014).
 """
 
 import string
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -82,7 +83,14 @@ def identify_language(text: Column | str, model: LanguageModel, penalty: float =
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows of `documents` that are mainly in one of the model's languages."""
+    """The rows of `documents` that are mainly in one of the model's languages.
+
+    A model without any language cannot judge a text. With a warning, it keeps all that have a
+    letter, so that missing labels never discard a corpus.
+    """
+    if not model.languages:
+        warnings.warn("the language model has no language, so it rejects none", stacklevel=2)
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     return documents.where(identify_language("text", model)["score"] >= min_score)
 
 

@@ -56,3 +56,26 @@ def test_odd_rows_are_each_drawn_once_and_blank_ones_last(spark):
 def test_empty_table_gives_no_rows(spark):
     empty = documents(spark, [])
     assert importance_resample(empty, fit_importance_model(empty, empty), 0.5).isEmpty()
+
+
+def test_weights_equal_counting_every_ngram_and_ties_are_drawn_in_turn(spark):
+    random, buckets = Random(5), 1 << 20
+    texts = [" ".join(random.choices("abcdef", k=random.randint(1, 30))) for _ in range(40)]
+    texts.append(texts[0])
+
+    def ngrams(text: str) -> list[str]:
+        pairs = zip(text.split(), [*text.split()[1:], "end"])
+        return text.split() + ["stutter" if a == b else f"{a} {b}" for a, b in pairs]
+
+    raw, target = (Counter(sum(map(ngrams, own), [])) for own in (texts, texts[1:9]))
+
+    def log_ratio(ngram: str) -> float:
+        share = (raw[ngram] + 1) / (raw.total() + buckets)
+        return np.log((target[ngram] + buckets * share) / (target.total() + buckets) / share)
+
+    given = documents(spark, [(number % 40, text) for number, text in enumerate(texts)])
+    model = fit_importance_model(given, given.where("doc_id BETWEEN 1 AND 8"), buckets)
+    repeated, first, *others = values(importance_resample(given, model, 0.5))
+    expected = [sum(map(log_ratio, ngrams(text))) for text in texts[:40]]
+    assert [row[1] for row in (first, *others)] == pytest.approx(expected)
+    assert first[2] == repeated[2] + 1

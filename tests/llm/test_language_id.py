@@ -1,8 +1,11 @@
+from functools import partial
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from marketspark.llm import language_id
 from marketspark.llm.language_id import (
     fit_language_model,
     identify_language,
@@ -84,3 +87,18 @@ def test_words_are_runs_of_letters_with_their_marks():
     expected = "plain words l e\u0301te\u0301 a b x 漢字 ü ö".split()
     assert found.vocabulary.take(found.codes).to_pylist() == expected
     assert found.lengths.tolist() == [2, 4, 1, 0, 3]
+
+
+def test_mixtures_equal_a_search_over_all_language_sets_and_shares(spark, model):
+    random = Random(9)
+    recipes = [random.sample([60, *random.choices([0, 1, 25], k=2)], 3) for _ in range(30)]
+    texts = [" ".join(map(partial(prose, random), own, SYLLABLES)) for own in recipes]
+    grid = np.array([(a, b, 100 - a - b) for a in range(101) for b in range(101 - a)]) / 100
+
+    for text, found in zip(texts, applied(spark, identify_language("text", model), texts)):
+        likelihoods, _ = language_id._word_likelihoods(pa.array(text.split()), model)
+        penalties = (grid > 0).sum(axis=1) * (8 + np.log(len(text.split())) / 2)
+        best = grid[(np.log(grid @ likelihoods).sum(axis=1) - penalties).argmax()]
+        expected = {language: share for language, share in zip(model.languages, best) if share}
+        assert dict(found.mixture) == pytest.approx(expected, abs=0.015)
+    assert applied(spark, identify_language("text", model), []) == []

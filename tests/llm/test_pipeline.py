@@ -1,6 +1,7 @@
 from random import Random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -41,9 +42,18 @@ def test_each_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pat
     }
 
 
+@pytest.mark.filterwarnings("ignore:the language model has no language")
 def test_an_empty_corpus_passes_every_stage_with_its_columns(spark, tmp_path):
     write_tables(spark, tmp_path, [], "an item of a few words")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, str(tmp_path))
         assert result.dtypes == docs.dtypes and result.isEmpty()
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_corpus_without_language_labels_is_kept_with_a_warning(spark):
+    rows = [(1, "some words", None, None, 10), (2, "12 34", None, None, 5), (3, *[None] * 4)]
+    with pytest.warns(UserWarning, match="no language"):
+        kept = corpus_pipeline.keep_known_languages(spark, small_frame(spark, rows, COLUMNS), "")
+    assert values(kept, "doc_id") == [(1,)]
