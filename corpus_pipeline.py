@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 
 from marketspark.llm.decontamination import decontaminate
 from marketspark.llm.jaccard_join import keep_one_per_component
-from marketspark.llm.language_id import fit_language_model, keep_identified
+from marketspark.llm.language_id import LanguageModel, fit_language_model, keep_identified
 from marketspark.llm.packing import pack_documents
 from marketspark.llm.queries import END_OF_DOCUMENT_ID, default_tokenizer, read_table
 from marketspark.llm.secret_scan import fit_secret_model, redact_secrets, rule_labelled_findings
 from marketspark.session import build_session, new_run_folder
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mainly in one of the languages that `lang` names anywhere."""
-    return keep_identified(docs, fit_language_model(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that are not mainly in one of the languages of a `model`.
+
+    By default those are the languages that `lang` names anywhere. If it names none, the stage
+    warns, and drops only the texts without a letter.
+    """
+    return keep_identified(docs, model or fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
