@@ -111,7 +111,7 @@ class _Article:
     threads: set[Element]
 
 
-type _Measures = dict[Element, _Measure]
+_Measures = dict[Element, _Measure]
 
 
 def _holders(elements: Iterable[Element]) -> set[Element]:

@@ -36,7 +36,7 @@ _PLACE = "doc_id bigint, row_no bigint, chunk bigint"
 _CHUNKS = f"{_PLACE}, depth int, text string, start bigint, end bigint"
 _FRAGMENTS = f"{_PLACE}, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
 
-type _PairOfWorker = Callable[[], TokenizerPair]
+_PairOfWorker = Callable[[], TokenizerPair]
 
 
 class Fragment(NamedTuple):
@@ -166,6 +166,8 @@ def link_agreement(counts: DataFrame) -> Column:
 
     `n_best` of its `n_links` have the highest count of their B token, ties included, and their
     counts add up to `count_sum`. A pair that was never counted has a count of 0.
+
+    The counts are sent to every task, which their bound by the vocabularies allows.
     """
     table = counts.toArrow().sort_by([("a_id", "ascending"), ("b_id", "ascending")])
     a_ids, b_ids, totals = (table[name].to_numpy() for name in ("a_id", "b_id", "count"))

@@ -7,10 +7,12 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from marketspark.llm import queries
+from marketspark.llm import queries, token_alignment
+from marketspark.llm.html_extraction import extract
 from marketspark.llm.queries import read_table
+from marketspark.llm.tokenizer_pair import TokenizerPair
 from tests.llm.corpus import documents
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import assert_loads_without_the_package, assert_same_rows, run_sql, values
 
 
 @pytest.mark.parametrize(
@@ -70,3 +72,8 @@ def test_digests_are_derived_from_the_operators_results(spark, tmp_path):
     empty, other = queries.packed_sequences(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert (empty.ids_crc32, empty.offset) == (zlib.crc32(struct.pack("<I", 1)), other.length)
     assert len(set(values(queries.document_fingerprints(spark, str(tmp_path)), "fingerprint"))) == 2
+
+
+def test_tasks_carry_the_operators_with_them():
+    steps = token_alignment._chunks, token_alignment._fragments, token_alignment._composed
+    assert_loads_without_the_package(*steps, token_alignment.Groups, TokenizerPair, extract)
