@@ -395,9 +395,10 @@ def ask(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @command("--store")
 def tidy(spark: SparkSession, args: Arguments) -> str:
-    """Compact the news fact and the question log, and list the folders no longer in use."""
+    """Compact the tables that grow piece by piece, and list the folders no longer in use."""
     store = TableStore(spark, args.store)
-    for table in (warehouse.FACT_NEWS, questions.QUESTION_LOG):
+    upserted = online.RAW_TICKS, online.BARS, online.REJECTED_MESSAGES, online.ARTICLES
+    for table in (warehouse.FACT_NEWS, questions.QUESTION_LOG, *upserted):
         upkeep.compact(store, table)
     return "\n".join(store.unused_folders())
 

@@ -10,8 +10,8 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
-type Backward = Callable[[np.ndarray], np.ndarray]
-type Shapes = Mapping[str, tuple[int, int]]
+Backward = Callable[[np.ndarray], np.ndarray]
+Shapes = Mapping[str, tuple[int, int]]
 
 
 class Weights:

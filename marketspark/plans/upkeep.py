@@ -1,6 +1,5 @@
 """Jobs that follow a load: the quality report, the indicator fact and compaction."""
 
-from collections import Counter
 from collections.abc import Collection
 from datetime import date, datetime
 
@@ -58,7 +57,7 @@ def refresh_indicators(
 
 
 def compact(store: TableStore, table: Table) -> None:
-    """Rewrite as one each day of an appended table that several writes make up. No row changes."""
-    writes = Counter(folder.rpartition("=")[2] for folder in store.folders(table))
-    if days := [day for day, count in writes.items() if count > 1]:
-        store.publish(Replace(table, store.read(table, days).hint("rebalance", table.day)))
+    """Rewrite as one each partition that several pieces make up. No row changes."""
+    if scattered := [value for value, pieces in store.pieces(table).items() if len(pieces) > 1]:
+        rows = store.read(table, scattered)
+        store.publish(Replace(table, rows if table.slot else rows.hint("rebalance", table.day)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketspark.sources.table import SLOT, Table
 
-PAGE_ROWS = 1024
+PAGE_ROWS = 512
 
 
 def write_files(

@@ -78,6 +78,7 @@ ARTICLES = Table(
     key=ARTICLE_KEY,
     day="crawl_date",
     combine=partial(last_per_key, key=ARTICLE_KEY),
+    cluster=("source", "published_at"),
 )
 
 REJECTED_ARTICLES = Table(

@@ -3,6 +3,8 @@
 import json
 import math
 import os
+import subprocess
+import sys
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -11,6 +13,7 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -127,3 +130,9 @@ def message(seq: int, received_at: str, symbol: str, event_time: str, price: flo
 def list_stock(store: TableStore, stock_id: int, symbol: str) -> None:
     stock = frame(store.spark, DIM_STOCK, "stock_id symbol", [(stock_id, symbol)])
     TableStore(store.spark, store.root).publish(Append(DIM_STOCK, stock))
+
+
+def assert_loads_without_the_package(*shipped: object) -> None:
+    """What tasks are sent can be unpickled by a worker on which this library is not installed."""
+    worker = "import pickle, sys; sys.modules['marketspark'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(shipped), check=True)

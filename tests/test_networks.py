@@ -9,7 +9,7 @@ from marketspark.models.networks import Forecaster, descend, fit_network
 from marketspark.models.recurrent import GatedRecurrence, PlainRecurrence
 from marketspark.queries.market_data import MarketData
 from marketspark.sources.warehouse import FACT_DAILY_PRICES, FACT_NEWS
-from tests.support import assert_same_rows, values
+from tests.support import assert_loads_without_the_package, assert_same_rows, values
 
 NETWORKS = [PlainRecurrence(4), GatedRecurrence(4), Transformer(width=4)]
 
@@ -92,3 +92,7 @@ def test_a_forecast_and_its_attention_rest_on_no_later_day(spark, awkward_market
         seen[stock_id] = seen.get(stock_id, 0) + 1
         assert len(attention) == min(seen[stock_id], features.SEQUENCE_DAYS)
         assert min(attention) >= 0 and sum(attention) == pytest.approx(1)
+
+
+def test_tasks_carry_the_networks_with_them():
+    assert_loads_without_the_package(*map(Forecaster, NETWORKS))

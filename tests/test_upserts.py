@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from marketspark import session
+from marketspark.plans.upkeep import compact
 from marketspark.sources import online, upserts
 from marketspark.sources.feeds import TICK_MESSAGES
 from marketspark.sources.online import RAW_TICKS
@@ -68,3 +69,11 @@ def test_stored_rows_are_narrowed_to_the_batch_before_any_shuffle(store, monkeyp
     upsert(store, ("B", 1))
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_compaction_leaves_one_piece_of_the_same_rows(store):
+    upsert(store, ("A", 1))
+    upsert(store, ("B", 2))
+    compact(store, RAW_TICKS)
+    assert len(store.folders(RAW_TICKS)) == 1
+    assert values(plain_files(store, RAW_TICKS), "symbol seq") == [("A", 1), ("B", 2)]
