@@ -20,9 +20,6 @@ type Rule = Callable[[Column, Column], Column]
 # The report has n! * n rows for each part.
 MAX_FILTERS = 7
 
-# A group of copies is compared in shares of about this much text.
-BYTES_PER_SALT = 256 * 1024
-
 _WORD = r"[^\x20\x09-\x0D]+"
 _DOCUMENT = ("doc_id", "digest", "part")
 
@@ -64,12 +61,7 @@ def audit_filters(
     return _steps_of_all_orders(combinations, names, [f"{mark}_lost" for mark in marks])
 
 
-def failed_filters(
-    documents: DataFrame,
-    rules: Sequence[Rule],
-    part: Column | str,
-    bytes_per_salt: int = BYTES_PER_SALT,
-) -> DataFrame:
+def failed_filters(documents: DataFrame, rules: Sequence[Rule], part: Column | str) -> DataFrame:
     """Each document's `doc_id`, `part` and the bits of the filters that it has `failed`.
 
     Bit i stands for rule i, and the next bit for being a copy of a text with a smaller id, in any
@@ -88,14 +80,9 @@ def failed_filters(
         F.when(rule(F.col("text"), F.col("words")), 1 << bit).otherwise(0)
         for bit, rule in enumerate(rules)
     ]
-    ruled = checkpointed(
-        texts.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0)).select(
-            *_DOCUMENT,
-            sum(bits, F.lit(0)).alias("failed"),
-            F.octet_length("text").alias("n_bytes"),
-        )
-    )
-    copies = _later_copies(texts, ruled, bytes_per_salt)
+    split = texts.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+    ruled = checkpointed(split.select(*_DOCUMENT, sum(bits, F.lit(0)).alias("failed")))
+    copies = _later_copies(texts, ruled.select("digest"))
     return (
         ruled.select(*_DOCUMENT, "failed", F.lit(1).alias("n_rows"))
         .union(copies.select(*_DOCUMENT, F.lit(1 << len(rules)), F.lit(0)))
@@ -109,15 +96,15 @@ def _digest(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def _later_copies(texts: DataFrame, sizes: DataFrame, bytes_per_salt: int) -> DataFrame:
+def _later_copies(texts: DataFrame, digests: DataFrame) -> DataFrame:
     """The `texts` for which a row exists with the same digest, the same text and a smaller id.
 
     Only texts with a repeated digest are shuffled. If any row has a smaller id then the smallest
-    has, so the other side of the join is that one row, repeated for each salt of its group.
+    has, so the other side of the join is that one row, repeated for each salt of its group. A group
+    of n rows has the root of n salts, so no task gets more than about that many from either side.
     """
-    salts = F.ceil(F.sum(F.col("n_bytes") + 1) / bytes_per_salt).alias("salts")
-    groups = sizes.groupBy("digest").agg(salts, F.count("*").alias("members"))
-    repeated = groups.where(F.col("members") > 1).drop("members")
+    groups = digests.groupBy("digest").count().where(F.col("count") > 1)
+    repeated = groups.select("digest", F.floor(F.sqrt("count")).alias("salts"))
     suspects = checkpointed(lookup_join(texts, repeated, "digest", "doc_id"))
 
     earliest = (
