@@ -162,7 +162,9 @@ def _on_grid(measured: DataFrame, ranges: tuple[tuple[float, float], ...]) -> Da
     cells = [cell(F.col("values")[at], *ends) for at, ends in enumerate(ranges)]
     id_hash = F.pmod(F.xxhash64("doc_id"), F.lit(_FIELD_SIZE))
     tie = F.col("text_crc32") % _FIELD_SIZE * _FIELD_SIZE + id_hash
-    placed = {"cells": F.array(*cells), "tie": tie, "shard": F.lit(0)}
+    # Every size is positive. A constant 0 would turn the join with the root into a nested loop.
+    root = F.least("size", F.lit(0)).cast("int")
+    placed = {"cells": F.array(*cells), "tie": tie, "shard": root}
     return measured.withColumns(placed).drop("values")
 
 
