@@ -74,11 +74,14 @@ class MarketData:
         return store
 
     def deliveries(self, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
-        """One stream of the tick topic, given again each time that a delivery has been added."""
+        """One stream of the tick topic, given again each time that a delivery has been added.
+
+        A delivery is one batch, however large it is.
+        """
         topic, received_at = new_run_folder(self.spark, "topic"), F.col("received_at")
         for start, end in pairwise([None, *cuts, None]):
             messages = self[TICK_MESSAGES]
             messages = messages.where(received_at >= stamp(start)) if start else messages
             messages = messages.where(received_at < stamp(end)) if end else messages
             messages.write.parquet(topic, mode="append")
-            yield stream_files(self.spark, TICK_MESSAGES, topic)
+            yield stream_files(self.spark, TICK_MESSAGES, topic, files_per_batch=2**31 - 1)
