@@ -30,6 +30,8 @@ MAIN_PART_WEIGHT = 8
 MIN_PART_SHARE = 0.5
 # A block that is not running text is a list of links if they make up this share of it.
 LINK_LIST_SHARE = 0.6
+# Text that is named like furniture must have a heading or this length to be the article.
+MAX_NOTICE_CHARS = 200
 
 
 def main_text(html: Column | str) -> Column:
@@ -107,7 +109,7 @@ class _Article:
     parts: set[Element]
     path: set[Element]
     threshold: float
-    headed: set[Element]
+    titles: set[Element]
     threads: set[Element]
 
 
@@ -174,13 +176,18 @@ def _article(page: Page, measures: _Measures) -> _Article:
     headed = _holders(element for element in measures if element.tag in HEADINGS)
     if not boxes:
         texts = {e for e, own in measures.items() if e.tag in PARAGRAPHS and own.loose_chars}
-        return _Article(texts, set(), 0.0, headed, set())
+        return _Article(texts, set(), 0.0, set(), set())
 
     densest = max(boxes, key=lambda box: measures[box].score)
     path = _holders([densest])
     threshold = min(measures[element].density for element in path)
     stories = [element for element in measures if element in path and is_story(element)]
     root = stories[-1] if stories else densest
+    # On a page without an article, a mere notice or footer wins.
+    is_slight = densest not in headed and measures[densest].chars < MAX_NOTICE_CHARS
+    hints = {measures[element].hint for element in path}
+    if not stories and (Hint.DECLARED in hints or Hint.CLEAR in hints and is_slight):
+        return _Article(set(), path, threshold, set(), set())
 
     reached = set(path)
     for element, own in measures.items():
@@ -195,14 +202,14 @@ def _article(page: Page, measures: _Measures) -> _Article:
 
     parts = {box for box in boxes if box in reached and box not in path and continues_article(box)}
     # Where the top heading stands outside the article, so may its opening paragraphs.
-    if root not in _holders(element for element in measures if element.tag == "h1"):
+    titles = _holders(element for element in measures if element.tag == "h1")
+    if root not in titles:
         beside = PARAGRAPHS if root.parent is not page.body and not stories else {"h1"}
         parts |= {e for e in measures if e.parent is root.parent and e.tag in beside}
-    # On a page without an article, a mere notice or footer wins.
-    if densest not in headed and not stories and measures[densest].hint is not Hint.VAGUE:
-        path.remove(densest)
     threads = _threads(measures, headed, measures[densest].density)
-    return _Article(parts | {root}, path, threshold, headed, threads)
+    # A header that stands directly in the body is the site's, not the article's.
+    titles = {e for e in headed if (e in titles or e.tag == "header") and e.parent is not page.body}
+    return _Article(parts | {root}, path, threshold, titles, threads)
 
 
 def _shape(element: Element) -> tuple:
@@ -241,7 +248,7 @@ def _under_comment_headings(page: Page, path: set[Element]) -> set[Element]:
 def _is_furniture(element: Element, measures: _Measures, article: _Article) -> bool:
     """Whether an element within the article is left out, with all that it holds."""
     own = measures[element]
-    if element in article.path or element.tag == "header" and element in article.headed:
+    if element in article.path or element in article.titles:
         return False
     if own.hint is Hint.DECLARED or own.hint is Hint.CLEAR and element.tag not in HEADINGS:
         return True

@@ -1,7 +1,7 @@
 """What an element's markup says about whether it belongs to a page's article."""
 
 import re
-from enum import Enum, auto
+from enum import IntEnum, auto
 
 from marketspark.llm.html_tree import Element
 
@@ -18,6 +18,8 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply share sidebar social sponsor
     sponsored subscribe widget""".split()
 )
+# Those of them that also name things within articles, such as related work or a share price.
+EVERYDAY_WORDS = frozenset("header menu notice related share social".split())
 # Words that only say where or how something is shown.
 LAYOUT_WORDS = frozenset(
     """area bar block bottom box container inner item left links list page panel posts right section
@@ -36,11 +38,11 @@ _ABOUT_OTHERS = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-class Hint(Enum):
+class Hint(IntEnum):
     """How plainly an element presents itself as page furniture."""
 
     NONE = auto()
-    # A name such as related-work, which has a furniture word among others.
+    # A name such as related-work. Ids are often made from headings, so any word may be in them.
     VAGUE = auto()
     # A name such as cookie-notice, or a form or header. Whole pages are also wrapped in these.
     CLEAR = auto()
@@ -60,12 +62,19 @@ def hint_of(element: Element) -> Hint:
         return Hint.DECLARED
     if element.tag in ("form", "header"):
         return Hint.CLEAR
-    if element.block is not element:
+    if not attributes or element.block is not element:
         return Hint.NONE
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    worded = (set(re.findall("[a-z]+", name)) for name in names if not _ABOUT_OTHERS.match(name))
-    others = [words - FURNITURE_WORDS - LAYOUT_WORDS for words in worded if words & FURNITURE_WORDS]
-    return Hint.NONE if not others else Hint.VAGUE if all(others) else Hint.CLEAR
+    hints = {_hint_in(name, EVERYDAY_WORDS) for name in attributes.get("class", "").split()}
+    hints.add(_hint_in(attributes.get("id", ""), FURNITURE_WORDS))
+    return max(hints)
+
+
+def _hint_in(name: str, doubtful_words: frozenset[str]) -> Hint:
+    words = set(re.findall("[a-z]+", name))
+    if not (telling := words & FURNITURE_WORDS) or _ABOUT_OTHERS.match(name):
+        return Hint.NONE
+    is_doubtful = telling <= doubtful_words and words - telling - LAYOUT_WORDS
+    return Hint.VAGUE if is_doubtful else Hint.CLEAR
 
 
 def is_story(element: Element) -> bool:

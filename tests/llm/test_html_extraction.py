@@ -38,6 +38,13 @@ LAYOUTS = {
         </head><div>{BODY}<!-- <p>old</p> --><p style="display: none">{NOISE}</p></div>""",
     "named wrapper": f"""<div class="layout sidebar-right"><div>{BODY}</div>
         <div class="sidebar"><p>{NOISE}</p></div></div><div>© Some site, all rights</div>""",
+    "paragraphs in a wrapper": f"""<ul>{LINKS}</ul>
+        <div class="sidebar-right">{BODY.replace("h1", "p")}</div>""",
+    "paragraphs in the body": f"<header><h1>Site</h1></header>{BODY}<footer>Imprint</footer>",
+    "compound names": f"""<div class="cookie-message"><p>{NOISE}</p></div><div>
+        <div class="header"><h1>Title</h1></div><p>{FIRST}</p><p>Short.</p>
+        <div class="inline-ad"><p>Buy</p></div><p>{SECOND}</p>
+        <div class="user-comments"><p>{NOISE}</p></div></div>""",
     "named story": f"""<ul>{LINKS}</ul><article class="post comments-open">
         {BODY.replace("h1", "h2")}</article>""",
     "form without a main part": f"<form><ul>{LINKS}</ul><div>{BODY}</div><input></form>",
@@ -86,6 +93,7 @@ def test_odd_pages(spark):
 
 def test_a_page_of_nothing_but_furniture_has_no_text():
     assert extract('<div class="ad">Buy now</div><article></article><footer>Imprint</footer>') == ""
+    assert extract(f"<aside><div><h2>About us</h2><p>{NOISE}</p></div></aside>") == ""
 
 
 def counts_of(node: tuple) -> tuple[int, int, int, int]:
