@@ -34,6 +34,9 @@ _RIDGE = 0.3
 _PRESENCE_COST = 0.5
 _STEPS = 400
 
+# The rows, columns and values of a sparse matrix.
+_Sparse = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -92,7 +95,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """The probability that a whole text is toxic. Null and empty texts get the same low score."""
 
     def score(texts: pa.Array) -> pa.Array:
-        rows, numbers, uses = _features(texts, model.terms)
+        rows, numbers, uses = _features(*_uses(texts, model.terms), len(model.terms))
         logits = np.bincount(rows, uses * model.weights[numbers], len(texts)) + model.bias
         return pa.array(sigmoid(logits))
 
@@ -170,22 +173,25 @@ def _with_listed(markers: pa.Table, lexicons: Sequence[LexiconVoter]) -> pa.Tabl
     )
 
 
-def _features(texts: pa.Array, terms: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix of texts by features, as rows, feature numbers and values, ordered by row.
-
-    Each term gives two features: how much the text uses it for its length, and whether it has it at
-    all. The second lets a few plain insults count in a text of any length.
-    """
+def _uses(texts: pa.Array, terms: pa.Table) -> _Sparse:
+    """How much each text uses each term that it has for its length, ordered by text."""
     words, parts = plain_words(texts), []
     for kind in TERM_KINDS:
         of_kind = pc.if_else(pc.equal(terms["kind"], kind), terms["bucket"], None)
         buckets = buckets_of(terms_of(words.vocabulary, kind))
-        numbers = pc.index_in(buckets, of_kind, skip_nulls=True)
-        rows, used, uses = term_uses(words, numbers)
-        parts += [(rows, used, uses), (rows, used + len(terms), np.ones_like(uses))]
+        parts.append(term_uses(words, pc.index_in(buckets, of_kind, skip_nulls=True)))
     rows, numbers, uses = map(np.concatenate, zip(*parts))
     order = np.argsort(rows, kind="stable")
-    return rows[order], numbers[order], uses[order]
+    return rows[order], numbers[order].astype(np.int32), uses[order].astype(np.float32)
+
+
+def _features(rows: np.ndarray, numbers: np.ndarray, uses: np.ndarray, n_terms: int) -> _Sparse:
+    """Two features for each of the `_uses`: the use itself, and that the text has the term at all.
+
+    The second lets a few plain insults count in a text of any length.
+    """
+    values = np.concatenate([uses, np.ones(len(uses))])
+    return np.tile(rows, 2), np.concatenate([numbers, numbers + n_terms], dtype=np.int64), values
 
 
 def _fit_regression(examples: DataFrame, terms: pa.Table) -> tuple[np.ndarray, float]:
@@ -198,18 +204,17 @@ def _fit_regression(examples: DataFrame, terms: pa.Table) -> tuple[np.ndarray, f
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            rows, numbers, uses = _features(batch["text"], terms)
+            rows, numbers, uses = _uses(batch["text"], terms)
             sizes = np.bincount(rows, minlength=len(batch))
             kept = {name: batch[name] for name in ("content", "target", "weight")}
             lists = {"numbers": list_array(numbers, sizes), "uses": list_array(uses, sizes)}
             yield pa.record_batch(kept | lists)
 
-    columns = """content bigint, target double, weight double, numbers array<bigint>,
-        uses array<double>"""
+    columns = "content bigint, target double, weight double, numbers array<int>, uses array<float>"
     table = examples.mapInArrow(featurise, columns).toArrow().sort_by("content")
     targets, importance = table["target"].to_numpy(), table["weight"].to_numpy()
     (numbers, sizes), (uses, _) = flattened(table["numbers"]), flattened(table["uses"])
-    rows = np.repeat(np.arange(len(table)), sizes)
+    rows, numbers, uses = _features(np.arange(len(table)).repeat(sizes), numbers, uses, len(terms))
 
     of_uses = terms["precision"].to_numpy() ** 2, terms["lean"].to_numpy()
     trust, leans = (np.pad(values, (0, len(terms))) for values in of_uses)
