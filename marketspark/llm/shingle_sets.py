@@ -1,8 +1,8 @@
 """Each different text's word shingles, ordered by how many texts of the corpus hold them.
 
 Equal texts become one, and the different texts are dealt into blocks. A block counts its shingles
-and learns in return which of them other texts hold too, and how many. So a shingle crosses the
-network once per block, however common it is, and texts cross it once.
+and learns in return which of them other texts hold too, and how many. So a shingle leaves each
+block once, however common it is, and texts cross the network once.
 """
 
 from collections.abc import Iterator
@@ -16,18 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.batches import release_memory, text_batches
+from marketspark.llm.key_counts import MAX_FAN_OUT, Hop
 from marketspark.llm.prefix_filter import choose_matches, share_of
-from marketspark.llm.words import (
-    flattened,
-    list_array,
-    offsets_of,
-    run_sums,
-    sequence_hashes,
-    spaced_words,
-)
+from marketspark.llm.words import list_array, offsets_of, run_sums, sequence_hashes, spaced_words
 
 _HELD_BACK_TEXTS = 16
-_COUNTS = "block bigint, bucket bigint, keys array<int>, counts array<int>"
 _SETS = """digest binary, first_id bigint, copies bigint, node bigint, size bigint,
     shingles array<bigint>, probe_slack bigint, index_slack bigint, matches bigint"""
 
@@ -38,7 +31,11 @@ def text_digest() -> Column:
 
 
 def shingle_sets(
-    documents: DataFrame, threshold: Fraction, shingle_words: int, n_blocks: int
+    documents: DataFrame,
+    threshold: Fraction,
+    shingle_words: int,
+    n_blocks: int,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """One row for each different `text` of `documents` (doc_id, text), with these columns.
 
@@ -49,7 +46,8 @@ def shingle_sets(
     matches: the shared prefix shingles that it demands of a partner. If too few of its shingles
         are shared to reach `threshold`, this is 0 and `shingles` is empty.
     """
-    shingler = _Shingler(threshold, shingle_words, n_buckets=n_blocks)
+    hop = Hop.first(n_blocks, max_fan_out)
+    shingler = _Shingler(threshold, shingle_words, hop)
     blocks = (
         documents.mapInArrow(_merged_copies, "text string, first_id bigint, copies bigint")
         .select("*", text_digest(), F.pmod(F.xxhash64("text"), F.lit(n_blocks)).alias("block"))
@@ -58,10 +56,8 @@ def shingle_sets(
         .agg(F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"))
         .groupBy("block")
     )
-    counted = blocks.applyInArrow(lambda block: shingler.count(block), _COUNTS)
-    shared = counted.groupBy("bucket").applyInArrow(_shared_keys, _COUNTS)
-    replies = shared.withColumnRenamed("block", "asking_block").groupBy("asking_block")
-    answered = blocks.cogroup(replies)
+    counted = blocks.applyInArrow(lambda block: shingler.count(block), hop.columns)
+    answered = blocks.cogroup(hop.answers(counted).groupBy("sender"))
     return answered.applyInArrow(lambda block, reply: shingler.order(block, reply), _SETS)
 
 
@@ -71,28 +67,17 @@ class _Shingler:
 
     threshold: Fraction
     shingle_words: int
-    n_buckets: int
+    hop: Hop
 
     def count(self, block: pa.Table) -> pa.Table:
-        """One row for each bucket: the block's keys in it, and how many of its texts hold each."""
-        keys, counts = np.unique(self._keys(self._shingles(block)[0]), return_counts=True)
-        buckets, sizes = np.unique(keys >> 32, return_counts=True)
-        return pa.table(
-            {
-                "block": pa.repeat(block["block"][0], len(buckets)),
-                "bucket": buckets,
-                "keys": list_array(keys.astype(np.int32), sizes),
-                "counts": list_array(counts.astype(np.int32), sizes),
-            }
-        )
+        """The block's questions: the keys of its shingles, and how many of its texts hold each."""
+        keys, counts = np.unique(self.hop.keys_of(self._shingles(block)[0]), return_counts=True)
+        return self.hop.questions(block["block"][0].as_py(), keys, counts)
 
     def order(self, block: pa.Table, shared: pa.Table) -> pa.Table:
         """The block's rows of `shingle_sets`, given the corpus counts of its `shared` keys."""
         shingles, sizes = self._shingles(block)
-        low_bits, per_bucket = flattened(shared["keys"])
-        keys = np.repeat(shared["bucket"].to_numpy(), per_bucket) << 32 | low_bits.view(np.uint32)
-        places = pc.index_in(self._keys(shingles), pa.array(keys)).fill_null(-1).to_numpy()
-        frequencies = np.append(flattened(shared["counts"])[0], 1)[places]
+        frequencies = self.hop.totals(self.hop.keys_of(shingles), shared)
 
         # A partner that is no larger shares t * size shingles, one that is no smaller 2t / (1 + t).
         n_shared = run_sums(frequencies > 1, sizes)
@@ -131,13 +116,6 @@ class _Shingler:
         sets = [np.unique_counts(hashes[at : at + n]).values for at, n in zip(starts, counts)]
         return np.concatenate(sets), np.array([len(own) for own in sets])
 
-    def _keys(self, shingles: np.ndarray) -> np.ndarray:
-        """What shingles are counted under: a bucket number, followed by 32 bits of the hash.
-
-        Only those bits travel. Two shingles seldom share a key, and then both just seem commoner.
-        """
-        return (shingles >> 32) % self.n_buckets << 32 | shingles & 0xFFFFFFFF
-
 
 def _merged_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge equal texts before the shuffle. The most copied ones leave each task only once."""
@@ -156,15 +134,3 @@ def _merged_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from filter(len, merged[_HELD_BACK_TEXTS:].to_batches())
     for rest in held:
         yield from rest.to_batches()
-
-
-def _shared_keys(bucket: pa.Table) -> pa.Table:
-    """Tell each block which of its keys several texts hold, and how many."""
-    keys, sizes = flattened(bucket["keys"])
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, flattened(bucket["counts"])[0])[codes]
-    is_shared = totals > 1
-    sizes = run_sums(is_shared, sizes)
-    counts = totals[is_shared].clip(max=np.iinfo(np.int32).max).astype(np.int32)
-    lists = {"keys": list_array(keys[is_shared], sizes), "counts": list_array(counts, sizes)}
-    return pa.table({name: bucket[name] for name in ("block", "bucket")} | lists).filter(sizes > 0)

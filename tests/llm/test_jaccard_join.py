@@ -100,6 +100,13 @@ def test_a_crowd_of_near_copies_is_tied_by_few_comparisons(spark):
     assert sum(links for _, links in found) < 4 * per_cell * crowd
 
 
+def test_shingles_are_ordered_alike_however_many_hops_their_counts_take(spark):
+    rows = id_and_text(documents(spark, families()))
+    direct, *relayed = (shingle_sets(rows, Fraction(3, 4), 5, 16, fan) for fan in (16, 4, 2))
+    expected = sorted(direct.collect())
+    assert [sorted(sets.collect()) for sets in relayed] == [expected, expected]
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     # The first two texts have 3 and 4 shingles, which is exactly the threshold.
     exact = ["a b c d e f g", "a b c d e f g h"]
