@@ -1,8 +1,9 @@
 """Jobs that follow a load: the quality report, the indicator fact and compaction."""
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.symbols import among
@@ -11,6 +12,7 @@ from marketspark.operators.indicators import INDICATOR_DAYS, daily_indicators
 from marketspark.operators.keyed import top_per_key
 from marketspark.operators.merge import upsert, with_new_ids
 from marketspark.operators.quality import WAREHOUSE_RULES, check_tables
+from marketspark.session import broadcast_if_small
 from marketspark.sources.store import Replace, TableStore, partitions_of
 from marketspark.sources.table import Table
 from marketspark.sources.warehouse import (
@@ -20,6 +22,9 @@ from marketspark.sources.warehouse import (
     QUALITY_REPORT,
 )
 
+# Nearly every stock has the closes that lead into a day within this time before it.
+LEAD_IN = timedelta(days=21)
+
 
 def check_warehouse(store: TableStore, table_names: Collection[str] | None = None) -> None:
     """Check some tables, or all, and renew their part of the quality report. No row is removed."""
@@ -42,9 +47,8 @@ def refresh_indicators(
     first_day = date_key_value(since.replace(day=1)) if since else 0
     is_due = F.col("date_id") >= first_day
     if since:
-        earlier = daily.where(~is_due & F.isnotnull("close_price"))
-        lead_in = top_per_key(earlier, ["stock_id"], [F.desc("date_id")], INDICATOR_DAYS - 1)
-        daily = daily.where(is_due).unionByName(lead_in.drop("position"))
+        lead_in = closes_before(daily, since.replace(day=1), INDICATOR_DAYS - 1)
+        daily = daily.where(is_due).unionByName(lead_in)
 
     added = {"created_at": stamp(run_time), "month_id": (F.col("date_id") / 100).cast("int")}
     rows = daily_indicators(daily).where(is_due).withColumns(added)
@@ -56,6 +60,27 @@ def refresh_indicators(
     store.publish(Replace(fact, rows, months))
 
 
+def closes_before(daily: DataFrame, day: date, count: int) -> DataFrame:
+    """The last `count` closes before `day`, complete for each stock with a close from then on.
+
+    They are looked for within LEAD_IN first. Older history is read only for the stocks that have
+    too few there, such as new or halted ones, and not at all if there is no such stock.
+    """
+    closes = daily.where(F.isnotnull("close_price"))
+    is_earlier = F.col("date_id") < date_key_value(day)
+    is_recent = F.col("date_id") >= date_key_value(max(day, date.min + LEAD_IN) - LEAD_IN)
+    is_short = (F.count_if(is_earlier) < count) & F.bool_or(~is_earlier)
+    stocks = closes.where(is_recent).groupBy("stock_id").agg(is_short.alias("is_short"))
+    short = broadcast_if_small(stocks.where("is_short").select("stock_id"))
+    lowest, highest = short.agg(F.min("stock_id"), F.max("stock_id")).first()
+
+    earlier = closes.where(is_earlier & is_recent)
+    if lowest is not None:
+        older = closes.where(~is_recent & F.col("stock_id").between(lowest, highest))
+        earlier = earlier.unionByName(older.join(short, "stock_id", "left_semi"))
+    return top_per_key(earlier, ["stock_id"], [F.desc("date_id")], count).drop("position")
+
+
 def compact(store: TableStore, table: Table) -> None:
     """Rewrite as one each partition that several pieces make up. No row changes."""
     if scattered := [value for value, pieces in store.pieces(table).items() if len(pieces) > 1]:

@@ -284,6 +284,18 @@ def test_refreshing_recent_indicators_keeps_their_rows_and_ids(warehouse, data):
     )
 
 
+def test_old_closes_are_read_only_for_a_stock_that_lacks_recent_ones(spark):
+    def lead_in(*histories: list[int]):
+        rows = [(stock, day, Decimal(1)) for stock, days in enumerate(histories) for day in days]
+        daily = frame(spark, FACT_DAILY_PRICES, "stock_id date_id close_price", rows)
+        return values(upkeep.closes_before(daily, date(2025, 3, 1), 2), "stock_id date_id")
+
+    steady, ended = [20240102, 20250226, 20250227, 20250228, 20250303], [20240102, 20240103]
+    halted, new = [20240102, 20240103, 20250228, 20250301], [20250303]
+    assert lead_in(steady, ended) == [(0, 20250227), (0, 20250228)]
+    assert lead_in(halted, ended, new) == [(0, 20240103), (0, 20250228)]
+
+
 def test_the_daily_job_can_be_rerun(warehouse, data):
     def refresh():
         return chains.refresh_star(warehouse, data[feeds.RAW_COMPANY_INFO], data[feeds.MINUTE_BARS])
