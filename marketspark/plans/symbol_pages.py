@@ -7,8 +7,10 @@ each file there. A hot symbol only makes its bucket's files more, not larger.
 
 import math
 import zlib
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +22,14 @@ from marketspark.operators import limits
 from marketspark.operators.bars import with_finite_prices
 from marketspark.operators.board import PLACEHOLDER_SOURCE
 from marketspark.operators.history import newest_news_first, newest_predictions_first
-from marketspark.operators.keyed import top
+from marketspark.operators.keyed import top, top_per_key
 from marketspark.operators.listings import with_company
-from marketspark.session import Totals, broadcast_if_small, checkpointed, small_frame
+from marketspark.session import Totals, broadcast_if_small, checkpointed, in_parallel, small_frame
 from marketspark.sources.feeds import MINUTE_BARS
-from marketspark.sources.store import Replace, TableStore
+from marketspark.sources.online import BARS, LATEST_PRICES
+from marketspark.sources.store import Change, Replace, TableStore
 from marketspark.sources.table import Table
+from marketspark.sources.upserts import amending, files_of
 from marketspark.sources.warehouse import (
     DIM_COMPANY,
     DIM_STOCK,
@@ -38,7 +42,13 @@ SYMBOLS_PER_BUCKET = 128
 MAX_BUCKETS = 1000
 GROUP_ROWS = 2048
 
-PAGE_LAYOUT = Table("page_layout", "buckets int")
+PAGE_FACTS = (FACT_DAILY_PRICES, FACT_PREDICTIONS, FACT_NEWS)
+
+PAGE_LAYOUT = Table(
+    "page_layout",
+    "buckets int, warehouse string, online string, warehouse_version bigint, online_version bigint",
+)
+PAGE_STOCKS = Table("page_stocks", "stock_id bigint, symbol string")
 
 _QUOTE = "name string, price double, volume bigint, event_time timestamp_ntz, source string"
 
@@ -72,6 +82,29 @@ class PageTables(NamedTuple):
             table("page_news", f"symbol string, {FACT_NEWS.columns}", "published_at"),
         )
 
+    @property
+    def of_facts(self) -> dict[Table, Table]:
+        """The serving table of each of the PAGE_FACTS."""
+        return dict(zip(PAGE_FACTS, (self.daily, self.predictions, self.news)))
+
+
+class Sources(NamedTuple):
+    """The stores, and their versions, that the serving tables were last made from."""
+
+    warehouse: str | None = None
+    online: str | None = None
+    warehouse_version: int = 0
+    online_version: int = 0
+
+
+@dataclass(frozen=True)
+class PageRefresh:
+    """What a refresh took: everything, or `new_stocks` and the changed `days` of each table."""
+
+    is_whole: bool
+    new_stocks: int = 0
+    days: dict[str, list[str]] = field(default_factory=dict)
+
 
 def publish_pages(
     pages: TableStore,
@@ -79,42 +112,123 @@ def publish_pages(
     latest: DataFrame,
     bars: DataFrame,
     dates: Collection[date] | None = None,
+    sources: Sources = Sources(),
 ) -> None:
     """Write the serving tables of all symbols into `pages`, and publish them together.
 
     With `dates`, only the bars of those sender dates are written anew and the others stay.
-    Without, the number of buckets is fitted to the number of symbols again.
+    Without, the number of buckets is fitted to the number of symbols again. A later refresh goes
+    on from the `sources`, if they are given.
     """
-    stocks = warehouse.read(DIM_STOCK)
-    source = F.when(F.isnull("seq"), PLACEHOLDER_SOURCE).otherwise(F.col("source"))
-    quotes = with_company(stocks, warehouse.read(DIM_COMPANY)).join(latest, "symbol", "full")
-    found = Totals()
-    quotes = checkpointed(found.taken_from(quotes.withColumn("source", source), n=F.count("*")))
+    quotes, buckets = _quotes(warehouse, latest)
     if dates is not None and pages.holds(PAGE_LAYOUT):
         buckets = pages.read(PAGE_LAYOUT).first().buckets
-    else:
-        buckets = min(math.ceil(found["n"] / SYMBOLS_PER_BUCKET) or 1, MAX_BUCKETS)
     tables = PageTables.in_buckets(buckets)
-
-    def outdated(table: Table) -> list[str]:
-        if dates is None or not table.day:
-            return list(pages.pieces(table))
-        days = set(map(date_key_value, dates))
-        return [slot for slot in pages.pieces(table) if int(slot) // MAX_BUCKETS in days]
-
-    symbols = broadcast_if_small(stocks.select("stock_id", "symbol"))
-    facts = FACT_DAILY_PRICES, FACT_PREDICTIONS, FACT_NEWS
-    contents = (
-        quotes,
-        with_finite_prices(bars.where(among("event_date", dates))),
-        *(warehouse.read(fact).join(symbols, "stock_id") for fact in facts),
+    stocks = broadcast_if_small(warehouse.read(DIM_STOCK).to(PAGE_STOCKS.schema))
+    facts = (
+        Replace(table, warehouse.read(fact).join(stocks, "stock_id"), list(pages.pieces(table)))
+        for fact, table in tables.of_facts.items()
     )
     pages.publish(
-        *(Replace(table, rows, outdated(table)) for table, rows in zip(tables, contents)),
-        Replace(PAGE_LAYOUT, small_frame(pages.spark, [(buckets,)], PAGE_LAYOUT.columns)),
+        *facts,
+        _replacing_bars(pages, tables, bars.where(among("event_date", dates)), dates),
+        *_replacing_lists(pages, buckets, quotes, stocks, sources),
     )
 
 
+def refresh_pages(pages: TableStore, warehouse: TableStore, online: TableStore) -> PageRefresh:
+    """Bring the serving tables in line with two stores, from what has changed since the last time.
+
+    A fact's new days are appended, and a corrected day rewrites only the files that hold it. Bars
+    are written anew by changed date, and the quotes whole. All is published at once with the
+    stores' versions, so a stopped refresh is simply made again.
+
+    Everything is written if the pages come from elsewhere, if a stock has lost its symbol, or if
+    the symbols have grown to fill twice as many buckets.
+    """
+    for store in (pages, warehouse, online):
+        store.refresh()
+    now = Sources(warehouse.root, online.root, warehouse.version, online.version)
+    latest, listed = online.read(LATEST_PRICES), warehouse.read(DIM_STOCK).to(PAGE_STOCKS.schema)
+
+    def whole() -> PageRefresh:
+        publish_pages(pages, warehouse, latest, online.read(BARS), sources=now)
+        return PageRefresh(is_whole=True)
+
+    buckets, *sources = pages.read(PAGE_LAYOUT).first() or [0]
+    seen, known = Sources(*sources), pages.read(PAGE_STOCKS)
+    if (seen.warehouse, seen.online) != (now.warehouse, now.online):
+        return whole()
+    quotes, fitting = _quotes(warehouse, latest)
+    if fitting > 2 * buckets or not known.subtract(listed).isEmpty():
+        return whole()
+
+    tables, stocks = PageTables.in_buckets(buckets), broadcast_if_small(listed)
+    added = broadcast_if_small(listed.subtract(known))
+    n_added, lowest_id = added.agg(F.count("*"), F.min("stock_id")).first()
+    days = {fact: warehouse.days_changed_since(seen.warehouse_version, fact) for fact in PAGE_FACTS}
+    days[BARS] = online.days_changed_since(seen.online_version, BARS)
+
+    def amended(fact: Table, table: Table) -> Change:
+        if not pages.holds(table):
+            return amending(pages, table, warehouse.read(fact).join(stocks, "stock_id"))
+        is_changed = among(fact.day, days[fact])
+        is_settled = F.isnull(fact.day) | ~is_changed
+        rows = warehouse.read(fact, days[fact]).join(stocks, "stock_id")
+        if n_added:
+            # Facts may be older than their stock's listing. New ids are high, so this skips files.
+            older = warehouse.read(fact).where(is_settled & (F.col("stock_id") >= lowest_id))
+            rows = rows.unionByName(older.join(added, "stock_id"))
+        stored = pages.read_pieces(table, pages.pieces_of(table, pages.pieces(table)))
+        outdated = files_of(stored.where(is_changed))
+        return amending(pages, table, rows, outdated, lambda old: old.where(is_settled))
+
+    due = [
+        partial(amended, fact, table)
+        for fact, table in tables.of_facts.items()
+        if days[fact] or n_added or not pages.holds(table)
+    ]
+    dates = list(map(date.fromisoformat, days[BARS]))
+    pages.publish(
+        *in_parallel(pages.spark, due),
+        _replacing_bars(pages, tables, online.read_days(BARS, dates), dates),
+        *_replacing_lists(pages, buckets, quotes, stocks, now),
+    )
+    return PageRefresh(False, n_added, {table.name: own for table, own in days.items() if own})
+
+
+def _quotes(warehouse: TableStore, latest: DataFrame) -> tuple[DataFrame, int]:
+    """A row for each symbol that is listed or has ticks, and the buckets that so many call for."""
+    named = with_company(warehouse.read(DIM_STOCK), warehouse.read(DIM_COMPANY))
+    source = F.when(F.isnull("seq"), PLACEHOLDER_SOURCE).otherwise(F.col("source"))
+    quotes, found = named.join(latest, "symbol", "full").withColumn("source", source), Totals()
+    quotes = checkpointed(found.taken_from(quotes, n=F.count("*")))
+    return quotes, min(math.ceil(found["n"] / SYMBOLS_PER_BUCKET) or 1, MAX_BUCKETS)
+
+
+def _replacing_bars(
+    pages: TableStore, tables: PageTables, bars: DataFrame, dates: Collection[date] | None
+) -> Replace:
+    """The change that puts `bars` in place of those of some sender dates, or of all."""
+    slots = list(pages.pieces(tables.bars))
+    if dates is not None:
+        days = set(map(date_key_value, dates))
+        slots = [slot for slot in slots if int(slot) // MAX_BUCKETS in days]
+    return Replace(tables.bars, with_finite_prices(bars), slots)
+
+
+def _replacing_lists(
+    pages: TableStore, buckets: int, quotes: DataFrame, stocks: DataFrame, sources: Sources
+) -> list[Replace]:
+    """The changes to the tables that have at most one row per symbol."""
+    table = PageTables.in_buckets(buckets).quotes
+    return [
+        Replace(table, quotes, list(pages.pieces(table))),
+        Replace(PAGE_STOCKS, stocks),
+        Replace(PAGE_LAYOUT, small_frame(pages.spark, [(buckets, *sources)], PAGE_LAYOUT.columns)),
+    ]
+
+
 class SymbolPages:
     """Answers requests from the serving tables that a store held when this was made."""
 
@@ -146,32 +260,55 @@ class SymbolPages:
         The lengths of the lists are held within their limits. A symbol without ticks gets a
         placeholder, and an unknown one has empty lists too.
         """
-        quotes, minutes, daily, predictions, news = (self.rows(t, symbol, day) for t in self.tables)
-        minutes = top(minutes, [F.desc("window_start")], limits.INTRADAY_BARS.clamp(bars))
-        daily = top(daily, [F.desc("date_id")], limits.DAILY_PRICES.clamp(days))
-        forecasts = limits.PREDICTIONS.clamp(forecasts)
-        predictions = top(predictions, newest_predictions_first(), forecasts)
-        news = top(news, newest_news_first(), limits.NEWS.clamp(headlines))
-
-        def listed(rows: DataFrame, *names: str) -> Column:
-            return rows.agg(F.sort_array(F.collect_list(F.struct("position", *names)))).scalar()
-
-        parts = self._store.spark.range(1, numPartitions=1).select(
-            quotes.select(F.struct("*")).scalar().alias("quote"),
-            listed(minutes, "window_start", "close_price").alias("bars"),
-            listed(daily, "close_price").alias("days"),
-            listed(predictions, "predicted_close").alias("forecasts"),
-            listed(news, "title").alias("news"),
-        )
-        source = F.when(F.isnull("quote"), PLACEHOLDER_SOURCE).otherwise(F.col("quote.source"))
-        return parts.select(
-            F.lit(symbol.upper()).alias("symbol"),
-            F.lit(day).alias("event_date"),
-            *("quote.name", "quote.price", "quote.volume", "quote.event_time"),
-            source.alias("source"),
-            F.col("bars.window_start").alias("bar_starts"),
-            F.col("bars.close_price").alias("bar_closes"),
-            F.col("days.close_price").alias("daily_closes"),
-            F.col("forecasts.predicted_close").alias("predicted_closes"),
-            F.col("news.title").alias("headlines"),
+        parts = [self.rows(self.tables.quotes, symbol, day).select(F.struct("*")).scalar()]
+        for table, order, length, listed in self._lists(bars, days, forecasts, headlines):
+            parts.append(top(self.rows(table, symbol, day), order, length).agg(listed).scalar())
+        one_row = self._store.spark.range(1, numPartitions=1)
+        return _as_pages(one_row.select(F.lit(symbol.upper()), *parts), day)
+
+    def all_pages(
+        self,
+        day: date,
+        bars: int | None = None,
+        days: int | None = None,
+        forecasts: int | None = None,
+        headlines: int | None = None,
+    ) -> DataFrame:
+        """The `page` of every symbol that is listed or has ticks, such as to fill a cache with."""
+        parts = self._store.read(self.tables.quotes).select("symbol", F.struct("*"))
+        for table, order, length, listed in self._lists(bars, days, forecasts, headlines):
+            rows = self._store.read_days(table, [day]) if table.day else self._store.read(table)
+            lists = top_per_key(rows, ["symbol"], order, length).groupBy("symbol").agg(listed)
+            parts = parts.join(lists, "symbol", "left")
+        return _as_pages(parts, day)
+
+    def _lists(self, *lengths: int | None) -> Iterator[tuple[Table, list[Column], int, Column]]:
+        """For each list of a page: its table, order and length, and the aggregate that forms it."""
+        lists = (
+            ([F.desc("window_start")], limits.INTRADAY_BARS, ["window_start", "close_price"]),
+            ([F.desc("date_id")], limits.DAILY_PRICES, ["close_price"]),
+            (newest_predictions_first(), limits.PREDICTIONS, ["predicted_close"]),
+            (newest_news_first(), limits.NEWS, ["title"]),
         )
+        for table, length, (order, limit, names) in zip(self.tables[1:], lengths, lists):
+            listed = F.sort_array(F.collect_list(F.struct("position", *names)))
+            yield table, order, limit.clamp(length), listed.alias(table.name)
+
+
+def _as_pages(parts: DataFrame, day: date) -> DataFrame:
+    """Pages, from rows of a symbol, its quote and its four lists."""
+    lists = {
+        "bar_starts": "bars.window_start",
+        "bar_closes": "bars.close_price",
+        "daily_closes": "days.close_price",
+        "predicted_closes": "forecasts.predicted_close",
+        "headlines": "news.title",
+    }
+    source = F.when(F.isnull("quote"), PLACEHOLDER_SOURCE).otherwise(F.col("quote.source"))
+    return parts.toDF("symbol", "quote", "bars", "days", "forecasts", "news").select(
+        "symbol",
+        F.lit(day).alias("event_date"),
+        *("quote.name", "quote.price", "quote.volume", "quote.event_time"),
+        source.alias("source"),
+        *(F.coalesce(values, F.array()).alias(name) for name, values in lists.items()),
+    )

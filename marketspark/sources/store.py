@@ -149,8 +149,9 @@ class TableStore:
     def days_changed_since(self, version: int, table: Table) -> list[str]:
         """The days in which `table` differs from what it was in an earlier version."""
         earlier = _tables_of(self._log.read(version)) if version > 0 else {}
-        changed = self._contents(table).folders() ^ earlier.get(table.name, _Contents()).folders()
-        return sorted(set(map(_day_of, changed)))
+        now, then = self._contents(table), earlier.get(table.name, _Contents())
+        emptied = set(now.replaced_imports).difference(then.replaced_imports)
+        return sorted(emptied.union(map(_day_of, now.folders() ^ then.folders())))
 
     def highest_id(self, table: Table) -> int:
         """The highest `id` of a fact, or 0. Only an imported fact is scanned, until it changes."""

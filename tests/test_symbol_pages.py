@@ -11,14 +11,26 @@ from pyspark.sql import DataFrame
 
 from marketspark.operators.ticks import latest_ticks
 from marketspark.plans import symbol_pages
-from marketspark.plans.symbol_pages import SymbolPages, publish_pages
+from marketspark.plans.backfill import rebuild_bars
+from marketspark.plans.news_load import load_news
+from marketspark.plans.prediction import run_predictions
+from marketspark.plans.price_load import load_prices
+from marketspark.plans.symbol_pages import PageRefresh, SymbolPages, publish_pages, refresh_pages
 from marketspark.queries.chains import SYMBOL_PAGES_SQL
 from marketspark.queries.market_data import MarketData
-from marketspark.sources.feeds import MINUTE_BARS, TICKS
+from marketspark.sources.feeds import MINUTE_BARS, RAW_NEWS, TICKS
 from marketspark.sources.layout import PAGE_ROWS
 from marketspark.sources.online import BARS, LATEST_PRICES
-from marketspark.sources.store import Append
-from tests.support import assert_same_rows, run_sql, scanned_rows
+from marketspark.sources.store import Append, Replace, TableStore
+from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES
+from tests.support import (
+    assert_same_rows,
+    list_stock,
+    rows_ever_written,
+    run_sql,
+    scanned_rows,
+    values,
+)
 
 DAY = date(2025, 3, 7)
 
@@ -57,6 +69,61 @@ def test_pages_match_their_statement_after_each_publication(
     assert list(map(len, short[-5:])) == [2, 2, 1, 3, 4]
 
 
+def test_refreshed_pages_are_those_of_a_whole_publication(
+    spark, warehouse, awkward_market, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(symbol_pages, "SYMBOLS_PER_BUCKET", 8)
+    data = MarketData(spark, awkward_market)
+    online, pages, anew = (TableStore(spark, str(tmp_path / name)) for name in "abc")
+    rebuild_bars(online, data[TICKS].where("seq % 2 = 0"))
+    assert refresh_pages(pages, warehouse, online).is_whole
+
+    rebuild_bars(online, data[TICKS])
+    online.publish(Replace(LATEST_PRICES, latest_ticks(data[TICKS])))
+    load_prices(warehouse, data[MINUTE_BARS], with_intraday=False)
+    load_news(warehouse, data[RAW_NEWS])
+    run_predictions(warehouse)
+    daily = warehouse.read(FACT_DAILY_PRICES)
+    warehouse.publish(Replace(FACT_DAILY_PRICES, daily.limit(0), min(values(daily, "date_id"))))
+    refresh = refresh_pages(pages, warehouse, online)
+    assert refresh.days.keys() == {table.name for table in (*symbol_pages.PAGE_FACTS, BARS)}
+    assert refresh_pages(pages, warehouse, online) == PageRefresh(is_whole=False)
+
+    refresh_pages(anew, warehouse, online)
+    for table in SymbolPages(pages).tables:
+        assert_same_rows(pages.read(table), anew.read(table))
+
+
+def test_a_refresh_writes_only_the_days_and_stocks_that_changed(spark, store, tmp_path):
+    def load(days: range, close: int) -> None:
+        rows = spark.range(days.start * 11, days.stop * 11).selectExpr(
+            "id", "id % 11 AS stock_id", "int(id div 11) AS date_id", f"{close} AS close_price"
+        )
+        store.publish(Replace(FACT_DAILY_PRICES, rows.coalesce(1)))
+
+    def refreshed() -> tuple[PageRefresh, int]:
+        before = rows_ever_written(pages, daily)
+        return refresh_pages(pages, store, store), rows_ever_written(pages, daily) - before
+
+    pages = TableStore(spark, str(tmp_path / "pages"))
+    daily = symbol_pages.PageTables.in_buckets(1).daily
+    stocks = spark.range(10).selectExpr("id AS stock_id", "concat('S', id) AS symbol")
+    store.publish(Append(DIM_STOCK, stocks))
+    load(range(20250101, 20250121), close=1)
+    assert refreshed() == (PageRefresh(is_whole=True), 200)
+
+    for close in (2, 3):
+        load(range(20250121, 20250122), close)
+        assert refreshed() == (PageRefresh(False, 0, {"fact_daily_prices": ["20250121"]}), 10)
+    list_stock(store, 10, "LATE")
+    assert refreshed() == (PageRefresh(False, new_stocks=1), 21)
+    closes = values(SymbolPages(pages).all_pages(DAY, days=3), "daily_closes")
+    assert closes == [([3, 1, 1],)] * 11
+
+    store.publish(Replace(DIM_STOCK, stocks))
+    assert refreshed() == (PageRefresh(is_whole=True), 210)
+
+
 def test_a_page_skips_most_row_groups_of_its_own_bucket_and_date(spark, store):
     bars = one_hour_of_bars(spark, 1000)
     publish_pages(store, store, store.read(LATEST_PRICES), bars)
