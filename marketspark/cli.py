@@ -39,7 +39,7 @@ from marketspark.sources import feeds, online, warehouse
 from marketspark.sources.readers import read_files, stream_files, stream_tick_topic
 from marketspark.sources.store import TableStore
 from marketspark.sources.table import Table
-from marketspark.streaming import alerts, daily, feed, ingest, prices, timed_feed, watermark
+from marketspark.streaming import alerts, daily, feed, ingest, outbox, prices, timed_feed, watermark
 from marketspark.streaming.target import StreamTarget
 
 type Arguments = argparse.Namespace
@@ -56,6 +56,7 @@ STREAMS = {
     "on-time-bars": (ingest.keep_on_time_bars, feeds.TICK_MESSAGES),
     "watermarked-bars": (watermark.keep_watermarked_bars, feeds.TICK_MESSAGES),
     "timed-feed": (timed_feed.keep_timed_feed, feeds.TICK_MESSAGES),
+    "outbox": (outbox.keep_outbox, feeds.TICK_MESSAGES),
     "live-feed": (feed.keep_live_feed, feeds.TICK_MESSAGES),
     "message-rates": (feed.keep_message_rates, feeds.TICK_MESSAGES),
     "latest-prices": (prices.keep_latest_prices, feeds.TICKS),
@@ -113,8 +114,9 @@ OPTIONS = {
     "--by": {"choices": BOARDS, "help": "what to rank by"},
     "--after": {"type": datetime.fromisoformat, "help": "the UTC time of the last push seen"},
     "--delay-minutes": {"type": int, "help": "how far the watermark stays behind"},
-    "--state-partitions": {"type": int, "help": "how many tasks share the open bars"},
+    "--state-partitions": {"type": int, "help": "how many tasks share a stream's state"},
     "--push-seconds": {"type": float, "help": "the time between the timed feed's pushes"},
+    "--wait-seconds": {"type": float, "help": "how long the outbox waits for lagging messages"},
     "--wall-clock": {"action": "store_true", "help": "keep pushing while the topic is silent"},
     "--by-name": {"action": "store_true", "help": "also tag the companies that an article names"},
     "--kind": {"choices": training.FITS, "help": "the one model to train"},
@@ -198,6 +200,19 @@ def publish_pages(spark: SparkSession, args: Arguments) -> None:
     symbol_pages.publish_pages(TableStore(spark, args.pages), facts, latest, bars, args.dates)
 
 
+@command("--store --online --pages")
+def refresh_pages(spark: SparkSession, args: Arguments) -> symbol_pages.PageRefresh:
+    """Bring the serving tables up to date with only what has changed in the stores."""
+    return symbol_pages.refresh_pages(TableStore(spark, args.pages), *_stores(spark, args))
+
+
+@command("--pages --day --bars --days --forecasts --headlines --output")
+def all_pages(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give the page of every symbol for one day."""
+    serve = symbol_pages.SymbolPages(TableStore(spark, args.pages)).all_pages
+    return serve(**_given(args, serve, "a page"))
+
+
 @command("--pages --symbol --day --bars --days --forecasts --headlines --output")
 def page(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show one symbol's company, price, bars, closes, forecasts and headlines."""
@@ -207,7 +222,7 @@ def page(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @command(
     """job --source --format --store --progress --every --warehouse --symbols --delay-minutes
-    --state-partitions --push-seconds --wall-clock --run-time"""
+    --state-partitions --push-seconds --wall-clock --after --wait-seconds --run-time"""
 )
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job, resuming where it last stopped."""

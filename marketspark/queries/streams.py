@@ -18,7 +18,7 @@ from marketspark.queries.ticks import (
 )
 from marketspark.sources.feeds import MINUTE_BARS, RAW_NEWS, TICK_MESSAGES, TICKS
 from marketspark.sources.online import BARS, LATEST_PRICES, PRICE_HISTORIES
-from marketspark.streaming import alerts, daily, feed, ingest, prices, timed_feed, watermark
+from marketspark.streaming import alerts, daily, feed, ingest, outbox, prices, timed_feed, watermark
 
 # Where a replay of the tick topic is cut into deliveries: twice in each of its two sessions.
 DELIVERY_CUTS = tuple(datetime(2025, 3, day, hour) for day in (11, 12) for hour in (4, 7))
@@ -124,6 +124,27 @@ WHERE first_push <= last_push
 """
 
 
+def stream_push_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pushes that timers have sent for good: all but those of the topic's last ten seconds."""
+    data = MarketData(spark, data_dir)
+    after = data[TICK_MESSAGES].agg(F.min("received_at")).first()[0] or DELIVERY_CUTS[0]
+    store = data.replay_topic(DELIVERY_CUTS[2:3], outbox.keep_outbox, data.warehouse_copy(), after)
+    return outbox.whole_runs(store.read(outbox.OUTBOX))
+
+
+STREAM_PUSH_OUTBOX_SQL = f"""
+WITH clock AS (
+    SELECT time_bucket(INTERVAL 2 SECOND, max(received_at) - INTERVAL {outbox.WAIT_SECONDS} SECOND)
+    FROM tick_messages
+), sent AS (
+    SELECT * REPLACE (least(last_push, (FROM clock)) AS last_push) FROM ({STREAM_TIMED_FEED_SQL})
+)
+SELECT * REPLACE (date_diff('second', first_push, last_push) // 2 + 1 AS push_count)
+FROM sent
+WHERE first_push <= last_push
+"""
+
+
 def stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed that clients follow: at most one update per symbol every two seconds."""
     store = MarketData(spark, data_dir).stream_through(TICK_MESSAGES, feed.keep_live_feed)

@@ -34,6 +34,8 @@ def test_a_first_day_from_empty_stores(spark, awkward_market, tmp_path, capsys):
         f"load-news --store {dw} --source {online} --format store --outlets wire",
         f"predict --store {dw} --run-time 2025-03-08",
         f"publish-pages --store {dw} --online {online} --pages {tmp_path}/pages",
+        f"refresh-pages --store {dw} --online {online} --pages {tmp_path}/pages",
+        f"all-pages --pages {tmp_path}/pages --day 2025-03-07 --bars 2 --output {tmp_path}/all",
         f"page --pages {tmp_path}/pages --symbol aaa --day 2025-03-07 --bars 2 --output {page}",
         f"show price_board --store {dw} --online {online} --output {tmp_path}/board",
         f"tidy --store {online}",
@@ -45,6 +47,7 @@ def test_a_first_day_from_empty_stores(spark, awkward_market, tmp_path, capsys):
     assert values(spark.read.parquet(f"{tmp_path}/board"), "symbol") == values(stocks, "symbol")
     assert "UNHEARD" in capsys.readouterr().out
     assert len(spark.read.parquet(page).first().bar_closes) == 2
+    assert spark.read.parquet(page).first() in spark.read.parquet(f"{tmp_path}/all").collect()
     with pytest.raises(SystemExit, match="needs --day"):
         main(f"show intraday --store {online} --symbol aaa".split(), spark)
     warehouse = TableStore(spark, str(dw))
@@ -68,6 +71,8 @@ def test_the_other_jobs_on_an_imported_warehouse(spark, awkward_market, tmp_path
         f"train --model {tmp_path}/model --kind linear": "linear_regression",
         f"""stream timed-feed --source {feeds}/tick_messages.parquet --progress {tmp_path}/feed
             --symbols quiet --push-seconds 60""": "",
+        f"""stream outbox --source {feeds}/tick_messages.parquet --progress {tmp_path}/outbox
+            --symbols quiet --after 2025-03-07 --wait-seconds 5 --state-partitions 1""": "",
         "show pushes --after 2025-03-09": "placeholder",
         f"store-crawl --source {feeds}/raw_news.parquet --by-name": "stored",
         "load-news-changes --run-time 2025-03-11": "inserted_facts",
