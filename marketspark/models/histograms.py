@@ -1,19 +1,21 @@
 """Growing regression trees level by level, from histograms of gradients and Hessians.
 
-This is the second-order method of Chen and Guestrin, "XGBoost", 2016. Each level takes one
-aggregation over the samples where they lie. Its result has a row per node, feature and bin, so what
-is shuffled and collected does not grow with the samples.
+This is the second-order method of Chen and Guestrin, "XGBoost", 2016. The samples are binned once,
+and packed into blocks where they lie. Each level then takes one pass, in which every task adds up
+its blocks. Its result has a row per node, feature and bin, so what is shuffled and collected does
+not grow with the samples.
 
 Nothing depends on how the samples are partitioned or ordered: thresholds come from exact counts
 rather than from a sketch, and gradients are added up as whole numbers.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,13 @@ MAX_HESSIAN = 8
 # A gain below this share of its terms is rounding noise.
 _LEAST_GAIN = 1e-9
 
+# A block is closed once it holds this many samples.
+BLOCK_SAMPLES = 60_000
+
+_BLOCK = "numbers binary, gradients binary, hessians binary"
+_CELL = ("tree_no", "node_no", "feature_no", "bin")
+_SUMS = ("coarse", "fine", "hessian")
+
 
 class Node(NamedTuple):
     """A node's sums and forecast. Unless it is a leaf, values up to `threshold` go left."""
@@ -40,7 +49,7 @@ class Node(NamedTuple):
 
 
 # Nodes by number: the root is 1, and node k has the children 2k and 2k + 1.
-type Tree = dict[int, Node]
+Tree = dict[int, Node]
 
 
 class Growth(NamedTuple):
@@ -77,18 +86,18 @@ class Bins:
         counts, _, highs = cells[cells[:, 0] == len(features), 2:].T
         return cls(thresholds, int(counts.sum()), float(highs.max(initial=0)))
 
-    def numbers(self) -> Column:
-        """For each feature, how many of its thresholds lie below a sample's value."""
-
-        def search(feature: str, low: int, high: int) -> str:
-            if low == high:
-                return str(low)
-            middle = (low + high) // 2
-            halves = search(feature, low, middle), search(feature, middle + 1, high)
-            return _branch(feature, self.thresholds[feature][middle], *halves)
+    @property
+    def width(self) -> int:
+        """The most bins that any feature has."""
+        return max(map(len, self.thresholds.values())) + 1
 
-        searches = (search(feature, 0, len(own)) for feature, own in self.thresholds.items())
-        return F.array(*map(F.expr, searches))
+    def numbers(self, samples: pa.RecordBatch) -> np.ndarray:
+        """For each feature and sample, how many of the thresholds lie below its value."""
+        places = [
+            np.searchsorted(own, samples[feature].to_numpy(zero_copy_only=False))
+            for feature, own in self.thresholds.items()
+        ]
+        return np.array(places, np.min_scalar_type(self.width))
 
     def units(self) -> tuple[float, float]:
         """A coarse unit for gradients, and a fine one for what that leaves.
@@ -100,6 +109,58 @@ class Bins:
         return coarse, coarse * share
 
 
+class _Block(NamedTuple):
+    """Some samples: their bin `numbers` by feature, `gradients`, and `hessians` by tree."""
+
+    numbers: np.ndarray
+    gradients: np.ndarray
+    hessians: np.ndarray
+
+
+def binned_blocks(
+    samples: DataFrame,
+    bins: Bins,
+    gradient: Column,
+    draws: Sequence[Column] = (),
+    bounds: Sequence[int] = (),
+) -> DataFrame:
+    """All `samples` in blocks of one row each, from which trees are grown.
+
+    There is a tree for each of the `draws`, in which a sample counts once for each of the rising
+    `bounds` that its draw reaches. Without draws there is one tree, and every sample counts once.
+    """
+
+    def binned(batch: pa.RecordBatch) -> _Block:
+        hessians = np.ones((1, len(batch)))
+        if "draws" in batch.schema.names:
+            drawn = batch["draws"].flatten().to_numpy().reshape(len(batch), -1)
+            hessians = sum((drawn >= bound).view(np.uint8) for bound in bounds).T
+        return _Block(bins.numbers(batch), np.array(batch["gradient"]), hessians.astype(np.uint8))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            parts.append(binned(batch))
+            if (size := size + len(batch)) >= BLOCK_SAMPLES:
+                yield _packed(parts)
+                parts, size = [], 0
+        if parts:
+            yield _packed(parts)
+
+    columns = [*bins.thresholds, gradient.cast("double").alias("gradient")]
+    columns += [F.array(*draws).alias("draws")] if draws else []
+    return samples.select(*columns).mapInArrow(pack, _BLOCK)
+
+
+def after_trees(blocks: DataFrame, bins: Bins, trees: Sequence[Tree]) -> DataFrame:
+    """The `blocks` with the forecast of some `trees` added to their gradients."""
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packed([block]) for block in _unpacked(batches, bins, trees))
+
+    return blocks.mapInArrow(advance, _BLOCK)
+
+
 def leaf_expression(tree: Tree, value: Callable[[int, Node], str], number: int = 1) -> str:
     """The SQL that takes a sample down a tree and gives the `value` of the leaf that it reaches."""
     node = tree[number]
@@ -110,35 +171,20 @@ def leaf_expression(tree: Tree, value: Callable[[int, Node], str], number: int =
 
 
 def grow_trees(
-    samples: DataFrame,
+    blocks: DataFrame,
     bins: Bins,
     growth: Growth,
     features_for: Callable[[int, int], Sequence[str]] | None = None,
+    earlier: Sequence[Tree] = (),
 ) -> list[Tree]:
-    """Grow a tree for each `tree_no` of the `samples`, all in the same passes.
+    """Grow each tree of some `binned_blocks`, all in the same passes.
 
-    A sample has its features, their `bins`, a whole `hessian` and the `gradient` for each unit of
-    that. If given, `features_for` a tree and a node are the only ones that the node may split on.
+    The forecast of the `earlier` trees is added to the gradients. If given, `features_for` a tree,
+    counted from 1, and a node are the only ones that the node may split on.
     """
-    coarse, fine = bins.units()
-    gradient, hessian = F.col("gradient"), F.col("hessian").cast("bigint")
-    whole = F.rint(gradient / coarse)
-    parts = {"coarse": whole, "fine": F.rint((gradient - whole * coarse) / fine)}
-    samples = samples.withColumns({n: part.cast("bigint") * hessian for n, part in parts.items()})
-    places = F.posexplode("bins").alias("feature_no", "bin")
-    sums = [F.sum(name) for name in ("coarse", "fine", "hessian")]
-
     trees: dict[int, Tree] = {}
     for level in range(growth.depth):
-        histograms = (
-            samples.withColumn("node_no", _node_reached(trees))
-            .where(F.col("node_no") >= 2**level)
-            .select("tree_no", "node_no", places, "coarse", "fine", "hessian")
-            .groupBy("tree_no", "node_no", "feature_no", "bin")
-            .agg(*sums)
-            .toArrow()
-            .to_pandas()
-        )
+        histograms = _histograms(blocks, bins, earlier, trees, level).toArrow().to_pandas()
         for (tree_no, number), counted in histograms.groupby(["tree_no", "node_no"]):
             tree_no, number = int(tree_no), int(number)
             allowed = features_for(tree_no, number) if features_for else bins.thresholds
@@ -151,10 +197,75 @@ def _branch(feature: str, threshold: float, left: str, right: str) -> str:
     return f"if(`{feature}` <= {threshold!r}D, {left}, {right})"
 
 
-def _node_reached(trees: Mapping[int, Tree]) -> Column:
-    leaves = (leaf_expression(tree, lambda number, _: str(number)) for tree in trees.values())
-    cases = " ".join(f"WHEN {tree_no} THEN {leaf}" for tree_no, leaf in zip(trees, leaves))
-    return F.expr(f"CASE tree_no {cases} END") if trees else F.lit(1)
+def _packed(parts: Sequence[_Block]) -> pa.RecordBatch:
+    fields = ([np.concatenate(own, axis=-1).tobytes()] for own in zip(*parts))
+    return pa.record_batch(dict(zip(_Block._fields, fields)))
+
+
+def _unpacked(
+    batches: Iterable[pa.RecordBatch], bins: Bins, earlier: Sequence[Tree]
+) -> Iterator[_Block]:
+    """Each block, with the forecast of the `earlier` trees added to its gradients."""
+    for batch in batches:
+        for fields in zip(*batch.columns):
+            kinds = np.min_scalar_type(bins.width), np.float64, np.uint8
+            numbers, gradients, hessians = map(np.frombuffer, (f.as_py() for f in fields), kinds)
+            size = len(gradients)
+            numbers, forecast = numbers.reshape(-1, size), np.zeros(size)
+            for tree in earlier:
+                for number, rows in _leaves(tree, bins, numbers, np.arange(size)):
+                    forecast[rows] += tree[number].weight
+            yield _Block(numbers, gradients + forecast, hessians.reshape(-1, size))
+
+
+def _leaves(
+    tree: Tree, bins: Bins, numbers: np.ndarray, rows: np.ndarray, number: int = 1
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf's number, and those of a block's `rows` that reach it."""
+    if not tree or (node := tree[number]).feature is None:
+        yield number, rows
+        return
+    own = numbers[list(bins.thresholds).index(node.feature)].take(rows)
+    goes_left = own <= bins.thresholds[node.feature].index(node.threshold)
+    for side, goes in enumerate((goes_left, ~goes_left)):
+        yield from _leaves(tree, bins, numbers, rows.compress(goes), 2 * number + side)
+
+
+def _histograms(
+    blocks: DataFrame, bins: Bins, earlier: Sequence[Tree], trees: Mapping[int, Tree], level: int
+) -> DataFrame:
+    """The sums of gradients and Hessians in each bin of the nodes on one `level` of the `trees`."""
+    (coarse, fine), shape = bins.units(), (len(bins.thresholds), len(_SUMS), bins.width)
+
+    def add(block: _Block, totals: dict[tuple[int, int], np.ndarray]) -> None:
+        whole = np.rint(block.gradients / coarse)
+        parts = np.array([whole, np.rint((block.gradients - whole * coarse) / fine)], np.int64)
+        for tree_no, hessians in enumerate(block.hessians, 1):
+            drawn = np.flatnonzero(hessians > 0)
+            for number, rows in _leaves(trees.get(tree_no, {}), bins, block.numbers, drawn):
+                if number < 2**level or not len(rows):
+                    continue
+                counts = hessians.take(rows).astype(np.int64)
+                terms = *(part.take(rows) * counts for part in parts), counts
+                histogram = totals.setdefault((tree_no, number), np.zeros(shape, np.int64))
+                for of_feature, numbers in zip(histogram, block.numbers):
+                    places = numbers.take(rows).astype(np.intp)
+                    for sums, own in zip(of_feature, terms):
+                        np.add.at(sums, places, own)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, cells = {}, []
+        for block in _unpacked(batches, bins, earlier):
+            add(block, totals)
+        for node, histogram in totals.items():
+            features, places = np.nonzero(histogram[:, -1])
+            sums = histogram[features, :, places].T
+            cells.append(np.broadcast_arrays(*node, features, places, *sums))
+        if cells:
+            yield pa.record_batch(dict(zip(_CELL + _SUMS, map(np.concatenate, zip(*cells)))))
+
+    of_tasks = blocks.mapInArrow(add_up, ", ".join(f"{name} bigint" for name in _CELL + _SUMS))
+    return of_tasks.groupBy(*_CELL).sum(*_SUMS)
 
 
 def _best_split(

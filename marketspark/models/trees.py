@@ -20,6 +20,8 @@ from marketspark.models.histograms import (
     Growth,
     Node,
     Tree,
+    after_trees,
+    binned_blocks,
     grow_trees,
     leaf_expression,
 )
@@ -85,14 +87,13 @@ def fit_boosted(
         raise ValueError("the learning rate lies above 0 and up to 1, and no penalty is negative")
     with cached(samples.select(*features, "next_return")) as training:
         bins, trees = Bins.of(training, features, "next_return", settings["bins"]), []
-        start = {"bins": bins.numbers(), "gradient": -F.col("next_return")}
-        staged, stage = training.withColumns(start | {"tree_no": F.lit(0), "hessian": F.lit(1)}), []
-        for _ in range(settings["trees"] if bins.size else 0):
-            rows = staged.withColumn("gradient", F.col("gradient") + _forecast(stage))
-            if len(stage) == TREES_PER_STAGE:
-                staged, stage = (rows := checkpointed(rows)), []
-            stage += grow_trees(rows, bins, growth)
-            trees.append(stage[-1])
+        with cached(binned_blocks(training, bins, -F.col("next_return"))) as blocks:
+            stage = []
+            for _ in range(settings["trees"] if bins.size else 0):
+                if len(stage) == TREES_PER_STAGE:
+                    blocks, stage = checkpointed(after_trees(blocks, bins, stage)), []
+                stage += grow_trees(blocks, bins, growth, earlier=stage)
+                trees.append(stage[-1])
     return TreeModel(BOOSTED_NAME, settings, trees)
 
 
@@ -114,12 +115,10 @@ def fit_forest(
     key = F.xxhash64("stock_id", "date_id", F.lit(seed)).alias("key")
     with cached(samples.select(*features, "next_return", key)) as training:
         bins = Bins.of(training, features, "next_return", settings["bins"])
-        drawn = (
-            training.withColumns({"bins": bins.numbers(), "gradient": -F.col("next_return")})
-            .withColumn("tree_no", F.explode(F.sequence(F.lit(1), F.lit(count))))
-            .withColumn("hessian", _poisson_count(F.xxhash64("key", "tree_no")))
-        )
-        trees = grow_trees(drawn.where(F.col("hessian") > 0), bins, growth, features_for)
+        draws = [F.xxhash64("key", F.lit(tree_no)) for tree_no in range(1, count + 1)]
+        drawn = binned_blocks(training, bins, -F.col("next_return"), draws, _poisson_bounds())
+        with cached(drawn) as blocks:
+            trees = grow_trees(blocks, bins, growth, features_for)
     return TreeModel(FOREST_NAME, settings, trees)
 
 
@@ -128,7 +127,7 @@ def _forecast(trees: Sequence[Tree]) -> Column:
     return F.expr(" + ".join(["0D", *weights]))
 
 
-def _poisson_count(hashed: Column) -> Column:
-    """A count with a mean of 1, as a bootstrap of many samples gives, from an even 64-bit hash."""
+def _poisson_bounds() -> list[int]:
+    """Bounds of which an even 64-bit hash reaches a count with a mean of 1, as in a bootstrap."""
     shares = accumulate(math.exp(-1) / math.factorial(count) for count in range(MAX_HESSIAN))
-    return sum((hashed >= int((share - 0.5) * 2**64)).cast("int") for share in shares)
+    return [int((share - 0.5) * 2**64) for share in shares]

@@ -144,7 +144,8 @@ def train_best_model(
     The settings and errors of all candidates are saved with it. Returns one row per candidate.
     """
     spark = daily.sparkSession
-    with cached(in_split(price_samples(daily, split_date), "train", "test")) as samples:
+    known = in_split(price_samples(daily, split_date), "train", "test")
+    with cached(known.drop("close_price", "next_date_id", "actual_close")) as samples:
         training = in_split(samples, "train")
         fits = [partial(fit, training) for fit in (fit_linear, fit_forest, fit_boosted)]
         models = [BASELINE_MODEL, *in_parallel(spark, fits)]

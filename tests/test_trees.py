@@ -3,13 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from marketspark.models import trees
-from marketspark.models.histograms import Bins
+from marketspark.models import histograms, trees
+from marketspark.models.histograms import Bins, Growth, binned_blocks, grow_trees
 from marketspark.plans import training
 from marketspark.queries.market_data import MarketData
 from marketspark.queries.models import second_order_boosted_trees
 from marketspark.session import checkpointed
+from tests.support import assert_loads_without_the_package
 from tests.test_models import rmse, train_and_test
 
 
@@ -82,3 +84,21 @@ def test_trees_are_the_same_to_the_last_bit_on_any_partitioning(spark, planted,
     samples = checkpointed(spark.createDataFrame(planted))
     few, many = (fit(samples.repartition(n), ["a", "b"], trees=2, depth=2) for n in (3, 64))
     assert few.trees == many.trees and any(len(tree) > 1 for tree in few.trees)
+
+
+def stepped(spark, size: int):
+    """Samples whose target steps from 0 to 1 where `x` reaches 5, and their bins."""
+    samples = spark.range(size, numPartitions=1).selectExpr(
+        "id AS stock_id", "1 AS date_id", "double(id % 10) AS x", "double(x >= 5) AS next_return"
+    )
+    return samples, Bins.of(samples, ["x"], "next_return", 32)
+
+
+def test_a_pass_reads_a_few_blocks_that_hold_every_sample(spark):
+    samples, bins = stepped(spark, 2 * histograms.BLOCK_SAMPLES + 10)
+    blocks = binned_blocks(samples, bins, -F.col("next_return"))
+    assert blocks.count() == 3
+    (tree,) = grow_trees(blocks, bins, Growth(2, 1, 0, 1))
+    half = bins.size / 2
+    assert [node[:2] for node in tree.values()] == [(-half, 2 * half), (0, half), (-half, half)]
+    assert_loads_without_the_package(binned_blocks, grow_trees, bins, tree)
