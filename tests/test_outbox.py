@@ -2,7 +2,7 @@ import pytest
 
 from marketspark.sources.feeds import TICK_MESSAGES
 from marketspark.sources.readers import stream_files
-from marketspark.sources.store import TableStore
+from marketspark.sources.store import Append, TableStore
 from marketspark.streaming import outbox
 from marketspark.streaming.outbox import OUTBOX, keep_outbox, whole_runs
 from marketspark.streaming.target import run_to_end
@@ -82,6 +82,28 @@ def test_pushes_worked_out_by_hand_across_restarts_and_a_crash(
     assert rows_ever_written(TableStore(spark, target.output), OUTBOX) == written().count()
 
 
+def test_many_symbols_share_a_few_timers_and_keep_their_own_pushes(spark, store, target, tmp_path):
+    stocks = spark.range(300).selectExpr("id AS stock_id", "concat('S', id) AS symbol")
+    store.publish(Append(DIM_STOCK, stocks))
+    ticks = [message(n, f"03:00:0{1 + n % 2 * 2}", f"S{n}", "03:00", n) for n in range(1, 300)]
+    clock = {"seq": 300, "received_at": at("03:00:16")}
+    write_file(TICK_MESSAGES, [*ticks, clock], tmp_path / "topic" / "all.parquet")
+    topic = stream_files(spark, TICK_MESSAGES, str(tmp_path / "topic"))
+    query = keep_outbox(topic, target, store, at("03:00"), state_partitions=2, symbol_groups=3)
+    run_to_end(query)
+
+    odd = [(2, 2, "fresh"), (4, 6, "stale")]
+    even = [(2, 2, "placeholder"), (4, 4, "fresh"), (6, 6, "stale")]
+    expected = {
+        (f"S{n}", first, last, status, None if status == "placeholder" else n)
+        for n in range(1, 300)
+        for first, last, status in (odd if n % 2 else even)
+    }
+    written = runs_of(TableStore(spark, target.output).read(OUTBOX))
+    assert written == expected | {("S0", 2, 6, "placeholder", None)}
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 3
+
+
 def test_pushes_need_a_time_between_them(spark, store, target):
     with pytest.raises(ValueError, match="millisecond"):
         keep_outbox(store.read(TICK_MESSAGES), target, store, at("03:00"), push_seconds=0)
