@@ -102,3 +102,12 @@ def test_a_pass_reads_a_few_blocks_that_hold_every_sample(spark):
     half = bins.size / 2
     assert [node[:2] for node in tree.values()] == [(-half, 2 * half), (0, half), (-half, half)]
     assert_loads_without_the_package(binned_blocks, grow_trees, bins, tree)
+
+
+def test_blocks_hold_how_often_each_tree_draws_a_sample(spark):
+    samples, bins = stepped(spark, 1000)
+    draws = [F.col("stock_id") % 10, F.lit(2), F.lit(9)]
+    blocks = binned_blocks(samples, bins, -F.col("next_return"), draws, bounds=[2, 8])
+    assert blocks.count() == 1
+    roots = [tree[1][:2] for tree in grow_trees(blocks, bins, Growth(1, 1, 0, 1))]
+    assert roots == [(-700, 1000), (-500, 1000), (-1000, 2000)]
