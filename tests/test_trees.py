@@ -111,3 +111,12 @@ def test_blocks_hold_how_often_each_tree_draws_a_sample(spark):
     assert blocks.count() == 1
     roots = [tree[1][:2] for tree in grow_trees(blocks, bins, Growth(1, 1, 0, 1))]
     assert roots == [(-700, 1000), (-500, 1000), (-1000, 2000)]
+
+
+def test_later_trees_grow_from_the_same_blocks_on_what_earlier_ones_left(spark):
+    samples, bins = stepped(spark, 1000)
+    blocks, growth = binned_blocks(samples, bins, -F.col("next_return")), Growth(1, 1, 0, 0.5)
+    first = grow_trees(blocks, bins, growth)
+    second = grow_trees(blocks, bins, growth, earlier=first)
+    assert [tree[3].weight for tree in first + second] == [0.5, 0.25]
+    assert grow_trees(histograms.after_trees(blocks, bins, first), bins, growth) == second
