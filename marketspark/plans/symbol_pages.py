@@ -27,7 +27,7 @@ from marketspark.operators.listings import with_company
 from marketspark.session import Totals, broadcast_if_small, checkpointed, in_parallel, small_frame
 from marketspark.sources.feeds import MINUTE_BARS
 from marketspark.sources.online import BARS, LATEST_PRICES
-from marketspark.sources.store import Change, Replace, TableStore
+from marketspark.sources.store import Append, Change, Replace, TableStore
 from marketspark.sources.table import Table
 from marketspark.sources.upserts import amending, files_of
 from marketspark.sources.warehouse import (
@@ -42,6 +42,9 @@ SYMBOLS_PER_BUCKET = 128
 MAX_BUCKETS = 1000
 GROUP_ROWS = 2048
 
+# Late ticks are expected for so many of the newest dates that have bars.
+OPEN_DATES = 7
+
 PAGE_FACTS = (FACT_DAILY_PRICES, FACT_PREDICTIONS, FACT_NEWS)
 
 PAGE_LAYOUT = Table(
@@ -113,12 +116,14 @@ def publish_pages(
     bars: DataFrame,
     dates: Collection[date] | None = None,
     sources: Sources = Sources(),
+    open_dates: Collection[date] = (),
 ) -> None:
     """Write the serving tables of all symbols into `pages`, and publish them together.
 
     With `dates`, only the bars of those sender dates are written anew and the others stay.
     Without, the number of buckets is fitted to the number of symbols again. A later refresh goes
-    on from the `sources`, if they are given.
+    on from the `sources`, if they are given. The daily prices of `open_dates` get files of their
+    own, so that correcting them does not rewrite all history.
     """
     quotes, buckets = _quotes(warehouse, latest)
     if dates is not None and pages.holds(PAGE_LAYOUT):
@@ -126,8 +131,8 @@ def publish_pages(
     tables = PageTables.in_buckets(buckets)
     stocks = broadcast_if_small(warehouse.read(DIM_STOCK).to(PAGE_STOCKS.schema))
     facts = (
-        Replace(table, warehouse.read(fact).join(stocks, "stock_id"), list(pages.pieces(table)))
-        for fact, table in tables.of_facts.items()
+        _replacing_fact(pages, table, warehouse.read(fact).join(stocks, "stock_id"), apart)
+        for (fact, table), apart in zip(tables.of_facts.items(), (open_dates, (), ()))
     )
     pages.publish(
         *facts,
@@ -152,7 +157,8 @@ def refresh_pages(pages: TableStore, warehouse: TableStore, online: TableStore)
     latest, listed = online.read(LATEST_PRICES), warehouse.read(DIM_STOCK).to(PAGE_STOCKS.schema)
 
     def whole() -> PageRefresh:
-        publish_pages(pages, warehouse, latest, online.read(BARS), sources=now)
+        newest = list(map(date.fromisoformat, online.days_changed_since(0, BARS)[-OPEN_DATES:]))
+        publish_pages(pages, warehouse, latest, online.read(BARS), sources=now, open_dates=newest)
         return PageRefresh(is_whole=True)
 
     buckets, *sources = pages.read(PAGE_LAYOUT).first() or [0]
@@ -206,6 +212,19 @@ def _quotes(warehouse: TableStore, latest: DataFrame) -> tuple[DataFrame, int]:
     return quotes, min(math.ceil(found["n"] / SYMBOLS_PER_BUCKET) or 1, MAX_BUCKETS)
 
 
+def _replacing_fact(
+    pages: TableStore, table: Table, rows: DataFrame, apart: Collection[date]
+) -> Change:
+    """The change that puts `rows` in place of a whole table, with some dates in files `apart`."""
+    if not apart:
+        return Replace(table, rows, list(pages.pieces(table)))
+    is_apart = among("date_id", list(map(date_key_value, apart)))
+    # Spark would write both parts from the same tasks if they were shuffled by the same key.
+    carried = rows.where(is_apart).repartition(table.slot().cast("string"))
+    emptied = {slot: [] for slot in pages.pieces(table)}
+    return Append(table, rows.where(F.isnull("date_id") | ~is_apart), emptied, carried)
+
+
 def _replacing_bars(
     pages: TableStore, tables: PageTables, bars: DataFrame, dates: Collection[date] | None
 ) -> Replace:

@@ -124,6 +124,24 @@ def test_a_refresh_writes_only_the_days_and_stocks_that_changed(spark, store, tm
     assert refreshed() == (PageRefresh(is_whole=True), 210)
 
 
+def test_correcting_a_recent_day_leaves_the_published_history_in_place(spark, store, tmp_path):
+    def load(days: range, close: int) -> None:
+        rows = spark.range(days.start, days.stop, numPartitions=1).selectExpr(
+            "id", "0L AS stock_id", "int(id) AS date_id", f"{close} AS close_price"
+        )
+        store.publish(Replace(FACT_DAILY_PRICES, rows))
+        refresh_pages(pages, store, store)
+
+    pages = TableStore(spark, str(tmp_path / "pages"))
+    list_stock(store, 0, "S0")
+    store.publish(Append(BARS, one_hour_of_bars(spark, 1)))
+    load(range(20250301, 20250308), close=1)
+    load(range(20250307, 20250308), close=2)
+    served = SymbolPages(pages)
+    assert rows_ever_written(pages, served.tables.daily) == 7 + 1
+    assert served.page("S0", DAY).first().daily_closes == [2, 1, 1, 1, 1, 1, 1]
+
+
 def test_a_page_skips_most_row_groups_of_its_own_bucket_and_date(spark, store):
     bars = one_hour_of_bars(spark, 1000)
     publish_pages(store, store, store.read(LATEST_PRICES), bars)
