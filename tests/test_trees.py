@@ -120,3 +120,12 @@ def test_later_trees_grow_from_the_same_blocks_on_what_earlier_ones_left(spark):
     second = grow_trees(blocks, bins, growth, earlier=first)
     assert [tree[3].weight for tree in first + second] == [0.5, 0.25]
     assert grow_trees(histograms.after_trees(blocks, bins, first), bins, growth) == second
+
+
+def test_a_split_keeps_its_exact_threshold_among_more_bins_than_a_byte_counts(spark):
+    samples = spark.range(400).selectExpr("pow(1.1, id) AS x", "double(id >= 300) AS next_return")
+    bins = Bins.of(samples, ["x"], "next_return", 400)
+    blocks = binned_blocks(samples, bins, -F.col("next_return"))
+    (tree,) = grow_trees(blocks, bins, Growth(1, 1, 10, 1))
+    assert 1.1**299 < tree[1].threshold < 1.1**300
+    assert tree[1].gain == pytest.approx(100**2 / 110 - 100**2 / 410)
