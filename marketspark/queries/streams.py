@@ -128,7 +128,8 @@ def stream_push_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pushes that timers have sent for good: all but those of the topic's last ten seconds."""
     data = MarketData(spark, data_dir)
     after = data[TICK_MESSAGES].agg(F.min("received_at")).first()[0] or DELIVERY_CUTS[0]
-    store = data.replay_topic(DELIVERY_CUTS[2:3], outbox.keep_outbox, data.warehouse_copy(), after)
+    warehouse = data.warehouse_copy()
+    store = data.replay_topic(DELIVERY_CUTS[2:3], outbox.catch_up_outbox, warehouse, after)
     return outbox.whole_runs(store.read(outbox.OUTBOX))
 
 

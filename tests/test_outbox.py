@@ -3,6 +3,7 @@ import pytest
 from marketspark.sources.feeds import TICK_MESSAGES
 from marketspark.sources.readers import stream_files
 from marketspark.sources.store import Append, TableStore
+from marketspark.sources.warehouse import DIM_STOCK
 from marketspark.streaming import outbox
 from marketspark.streaming.outbox import OUTBOX, keep_outbox, whole_runs
 from marketspark.streaming.target import run_to_end
@@ -92,8 +93,8 @@ def test_many_symbols_share_a_few_timers_and_keep_their_own_pushes(spark, store,
     query = keep_outbox(topic, target, store, at("03:00"), state_partitions=2, symbol_groups=3)
     run_to_end(query)
 
-    odd = [(2, 2, "fresh"), (4, 6, "stale")]
-    even = [(2, 2, "placeholder"), (4, 4, "fresh"), (6, 6, "stale")]
+    even = [(2, 2, "fresh"), (4, 6, "stale")]
+    odd = [(2, 2, "placeholder"), (4, 4, "fresh"), (6, 6, "stale")]
     expected = {
         (f"S{n}", first, last, status, None if status == "placeholder" else n)
         for n in range(1, 300)
