@@ -123,8 +123,12 @@ def fit_forest(
 
 
 def _forecast(trees: Sequence[Tree]) -> Column:
+    """The weights of the leaves reached, added up in the order of the trees.
+
+    As a chain of additions, a forest would become one method too long for the JVM to optimise.
+    """
     weights = [leaf_expression(tree, lambda _, leaf: f"{leaf.weight!r}D") for tree in trees]
-    return F.expr(" + ".join(["0D", *weights]))
+    return F.aggregate(F.array(*map(F.expr, weights)), F.lit(0.0), lambda total, own: total + own)
 
 
 def _poisson_bounds() -> list[int]:

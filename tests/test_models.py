@@ -1,5 +1,6 @@
 """Linear models against NumPy's least squares, and the others by their held-out accuracy."""
 
+import re
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -9,7 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketspark.models import features, linear, registry
+from marketspark.models import features, linear, registry, trees
+from marketspark.models.histograms import Node
 from marketspark.plans import training
 from marketspark.queries import models as queries
 from marketspark.queries.market_data import MarketData
@@ -192,3 +194,15 @@ def test_a_model_does_not_depend_on_the_parallelism(spark, awkward_market, fit):
         for tasks in (1, 5)
     )
     assert_same_rows(one, several)
+
+
+def test_a_forest_forecasts_without_code_too_long_for_the_jvm_to_optimise(spark, capsys):
+    splits = {number: Node(0, 0, 0, "x", 0.5, 1) for number in range(1, 16)}
+    forest = [splits | {n: Node(0, 0, n * no / 4) for n in range(16, 32)} for no in range(32)]
+    samples = spark.range(2).selectExpr("double(id) AS x")
+    forecasts = trees.TreeModel(trees.FOREST_NAME, {}, forest).predict(samples, "forecast")
+    assert values(forecasts) == [(0, 16 * sum(range(32)) / 4), (1, 31 * sum(range(32)) / 4)]
+
+    forecasts.explain("codegen")
+    method_bytes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert method_bytes and all(0 < int(size) <= 8000 for size in method_bytes)
