@@ -32,6 +32,9 @@ _LEAST_GAIN = 1e-9
 # A block is closed once it holds this many samples.
 BLOCK_SAMPLES = 60_000
 
+# A task adds up at most about so many samples in a pass.
+TASK_SAMPLES = 2_000_000
+
 _BLOCK = "numbers binary, gradients binary, hessians binary"
 _CELL = ("tree_no", "node_no", "feature_no", "bin")
 _SUMS = ("coarse", "fine", "hessian")
@@ -128,6 +131,9 @@ def binned_blocks(
 
     There is a tree for each of the `draws`, in which a sample counts once for each of the rising
     `bounds` that its draw reaches. Without draws there is one tree, and every sample counts once.
+
+    In every pass, a task sends whole histograms however few samples it holds. So small partitions
+    are gathered, without a shuffle, into as many waves of tasks as the samples fill.
     """
 
     def binned(batch: pa.RecordBatch) -> _Block:
@@ -149,7 +155,9 @@ def binned_blocks(
 
     columns = [*bins.thresholds, gradient.cast("double").alias("gradient")]
     columns += [F.array(*draws).alias("draws")] if draws else []
-    return samples.select(*columns).mapInArrow(pack, _BLOCK)
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    waves = max(math.ceil(bins.size / (cores * TASK_SAMPLES)), 1)
+    return samples.select(*columns).coalesce(waves * cores).mapInArrow(pack, _BLOCK)
 
 
 def after_trees(blocks: DataFrame, bins: Bins, trees: Sequence[Tree]) -> DataFrame:

@@ -129,3 +129,16 @@ def test_a_split_keeps_its_exact_threshold_among_more_bins_than_a_byte_counts(sp
     (tree,) = grow_trees(blocks, bins, Growth(1, 1, 10, 1))
     assert 1.1**299 < tree[1].threshold < 1.1**300
     assert tree[1].gain == pytest.approx(100**2 / 110 - 100**2 / 410)
+
+
+@pytest.mark.parametrize("waves", [1, 2])
+def test_the_tasks_of_a_pass_follow_the_samples_and_not_their_partitions(spark, monkeypatch, waves):
+    monkeypatch.setattr(histograms, "TASK_SAMPLES", 100)
+    cores, growth = spark.sparkContext.defaultParallelism, Growth(2, 1, 0, 1)
+    samples, bins = stepped(spark, 100 * cores * waves)
+    whole, gathered = (
+        binned_blocks(own, bins, -F.col("next_return"))
+        for own in (samples, samples.repartition(6 * cores))
+    )
+    assert gathered.select(F.spark_partition_id()).distinct().count() == cores * waves
+    assert grow_trees(gathered, bins, growth) == grow_trees(whole, bins, growth)
