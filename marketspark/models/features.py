@@ -38,10 +38,17 @@ def closes_for_scoring(daily: DataFrame) -> DataFrame:
 
 
 def split_closes(daily: DataFrame, split_date: date) -> tuple[DataFrame, DataFrame]:
-    """The daily rows that the 'train' samples rest on, and those that the 'test' samples do."""
-    is_earlier = F.col("date_id") < date_key_value(split_date)
-    lead_in = closes_for_scoring(daily.where(is_earlier))
-    return daily.where(is_earlier), lead_in.union(daily.where(~is_earlier).select(*lead_in.columns))
+    """The daily rows that the 'train' samples rest on, and those that the 'test' samples do.
+
+    The latter begin FEATURE_CLOSES closes before the split. They are picked in the order that the
+    features need, so both share one shuffle and one sort.
+    """
+    split = date_key_value(split_date)
+    closes = daily.where((F.col("close_price") > 0) & F.isnotnull("date_id"))
+    is_too_old = F.lead("date_id", FEATURE_CLOSES).over(stock_history()) < split
+    held_out = closes.withColumn("is_needed", ~is_too_old.eqNullSafe(True)).where("is_needed")
+    known = daily.where(F.col("date_id") < split)
+    return known, held_out.select("stock_id", "date_id", "close_price")
 
 
 def price_samples(daily: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:

@@ -1,12 +1,13 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from marketspark import session
-from marketspark.models.features import PRICE_FEATURES, all_features
+from marketspark.models.features import FEATURE_CLOSES, PRICE_FEATURES, all_features, split_closes
 from marketspark.operators.news import first_sightings, per_tagged_symbol
 from marketspark.plans.prediction import daily_prices_of
 from marketspark.queries import bars, board, daily, news, ticks
@@ -15,7 +16,7 @@ from marketspark.queries.market_data import MarketData
 from marketspark.sources.feeds import RAW_NEWS
 from marketspark.sources.warehouse import DIM_STOCK, FACT_DAILY_PRICES, FACT_NEWS
 from tests.awkward_market import STOCK_IDS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, values
 
 
 @pytest.fixture
@@ -70,6 +71,19 @@ def test_a_price_model_pays_nothing_for_the_news_features(spark, awkward_market,
     assert "Join" not in plan and plan.count(") Window") == 1
 
 
+def test_held_out_closes_and_their_features_share_one_shuffle_and_sort(spark, plan_of):
+    january = [(1, 20250100 + day, Decimal(day)) for day in range(1, 29)]
+    others = [(1, 20250201, Decimal(1)), (2, 20190102, Decimal(2)), (2, 20250203, Decimal(3))]
+    unusable = [(1, 20250129, Decimal(0)), (1, 20250130, None), (2, None, Decimal(4))]
+    columns = "stock_id bigint, date_id int, close_price decimal(18,4)"
+    closes = session.small_frame(spark, january + others + unusable, columns)
+
+    _, held_out = split_closes(closes, date(2025, 2, 1))
+    assert sorted(values(held_out)) == january[-FEATURE_CLOSES:] + others
+    plan = plan_of(all_features(held_out, None))
+    assert plan.count(") Exchange") == plan.count(") Sort") == 1
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     "query", [daily.sector_daily_performance, news.news_price_reaction, board.stock_overview]
